@@ -1,0 +1,253 @@
+"""Load, train on, score and count flight on-time data with Spark."""
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routecast.functions.splits import SPLIT_SEED
+from routecast.jobs import ingest, republish, training
+from routecast.jobs.whole_system import run_whole_system
+from routecast.models.fitting import FitSettings
+from routecast.plans import deliveries, features, flight_table, reports, scoring, streams, topics
+from routecast.plans import training as training_plans
+from routecast.schema import DATABASE_TABLE, EXPORT_FILE_NAME
+from routecast.session import build_session
+from routecast.sources.csv_folder import CsvFolder
+from routecast.sources.flight_tables import FlightTable
+from routecast.sources.locations import table_at, topic_at
+from routecast.sources.model_registry import ModelRegistry
+from routecast.streaming import counter, csv_watcher, route_table, scorer
+from routecast.streaming.chain import Topics, run_chain
+from routecast.streaming.runner import Run
+
+_TOPIC = "a folder or kafka://host:port/topic"
+_OPTIONS = {
+    "--folder": {"required": True, "help": "download folder, searched at any depth"},
+    "--file-name": {"default": EXPORT_FILE_NAME, "help": "exact name of the CSV files (default: %(default)s)"},
+    "--skipped": {"required": True, "help": "folder for the skipped CSV lines"},
+    "--table": {"required": True, "help": "flight table: a folder or a jdbc: address"},
+    "--table-name": {"default": DATABASE_TABLE, "help": "its name in a database (default: %(default)s)"},
+    "--into": {"required": True, "help": "folder of the table that this job keeps"},
+    "--models": {"required": True, "help": "folder of the saved models"},
+    "--mllib-model": {"required": True, "help": "folder of a LogisticRegressionModel saved by MLlib"},
+    "--max-iter": {"type": int, "default": FitSettings.max_iter, "help": "default: %(default)s"},
+    "--reg-param": {"type": float, "default": FitSettings.reg_param, "help": "default: %(default)s"},
+    "--elastic-net": {"type": float, "default": FitSettings.elastic_net, "help": "default: %(default)s"},
+    "--seed": {"type": int, "default": SPLIT_SEED, "help": "of the 80/20 split (default: %(default)s)"},
+    "--late-is-positive": {"action": "store_true", "help": "count positive delays as late"},
+    "--flights": {"required": True, "help": f"flight topic: {_TOPIC}"},
+    "--predictions": {"required": True, "help": f"prediction topic: {_TOPIC}"},
+    "--counts": {"required": True, "help": f"count topic: {_TOPIC}"},
+    "--topics": {"required": True, "help": "home of the three topics: a folder or kafka://host:port"},
+    "--state": {"required": True, "help": "folder for the job's progress and for what it rejects"},
+    "--every": {"help": "keep running, looking for input this often (e.g. '10 seconds'); default: end with it"},
+    "--follow-models": {"action": "store_true", "help": "score by the model in force at each message's time"},
+    "--mode": {"choices": ("update", "complete"), "default": "update", "help": "changed routes, or all"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to print (default: %(default)s)"},
+    "name": {"help": "one of those that list-queries prints"},
+    "--data": {"required": True, "help": "dataset folder"},
+    "--output": {"help": "new folder for the whole result as Parquet; default: print the first rows"},
+}
+_DELIVERY = ("--folder", "--file-name")
+_TABLE = ("--table", "--table-name")
+_FIT = ("--max-iter", "--reg-param", "--elastic-net")
+_STREAM = ("--state", "--every")
+
+
+def init_table(spark: SparkSession, args: Namespace) -> None:
+    """Create the flight table if it is absent, and show what it holds."""
+    table = _table(spark, args)
+    table.create_if_absent()
+    table.read().show(args.rows)
+
+
+def load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Append the CSV exports to the flight table."""
+    print(ingest.load_csv(_delivery(spark, args), _table(spark, args), ingest.line_quarantine(spark, args.skipped)))
+
+
+def merge_csv(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the CSV exports by row index into a keyed flight table."""
+    table, quarantine = ingest.keyed_flight_table(spark, args.into), ingest.line_quarantine(spark, args.skipped)
+    with _delivery(spark, args).lines() as lines:
+        ingest.merge_lines(lines, table, quarantine).groupBy("outcome").count().show()
+
+
+def watch_csv(spark: SparkSession, args: Namespace) -> None:
+    """Append each new CSV export to a table exactly once."""
+    table, quarantine = csv_watcher.delivered_flights(spark, args.into), ingest.line_quarantine(spark, args.skipped)
+    csv_watcher.start_csv_watcher(_delivery(spark, args), table, quarantine, _run(args)).awaitTermination()
+
+
+def publish_csv(spark: SparkSession, args: Namespace) -> None:
+    """Publish the schedules in the CSV exports to the flight topic."""
+    ingest.publish_csv(_delivery(spark, args), topic_at(spark, args.flights))
+
+
+def train(spark: SparkSession, args: Namespace) -> int:
+    """Train the four-class model and save it as the current one."""
+    flights, registry = _table(spark, args).read(), ModelRegistry(spark, args.models)
+    _, report = training.train(flights, registry, _fit_settings(args), args.seed, args.late_is_positive)
+    print(report)
+    return 1 if report.model_version is None else 0
+
+
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Train on a table that has flight ids, and save the model only if it beats the current one."""
+    flights = table_at(spark, args.table, args.table_name, with_ids=True).read()
+    training.promote_if_better(flights, ModelRegistry(spark, args.models)).show()
+
+
+def adopt_model(spark: SparkSession, args: Namespace) -> None:
+    """Take over a model that MLlib saved, rebuilding its code lists from the table that it was trained on."""
+    registry = ModelRegistry(spark, args.models)
+    print("saved as version", training.adopt_mllib_model(args.mllib_model, _table(spark, args).read(), registry))
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score the flight topic into the prediction topic."""
+    registry = ModelRegistry(spark, args.models)
+    flights, predictions = topic_at(spark, args.flights), topic_at(spark, args.predictions)
+    if args.follow_models:
+        query = scorer.start_switching_scorer(flights, registry, predictions, _run(args))
+    else:
+        query = scorer.start_scorer(flights, registry.current(), predictions, _run(args))
+    query.awaitTermination()
+
+
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Publish corrections for the predictions that the current model disagrees with."""
+    predictions = topic_at(spark, args.predictions)
+    changed = republish.publish_corrections(predictions, ModelRegistry(spark, args.models).current(), predictions)
+    print(changed.count(), "corrections published")
+
+
+def count(spark: SparkSession, args: Namespace) -> None:
+    """Count the prediction topic by route into the count topic."""
+    predictions, counts = topic_at(spark, args.predictions), topic_at(spark, args.counts)
+    counter.start_counter(predictions, counts, _run(args), args.mode).awaitTermination()
+
+
+def show_counts(spark: SparkSession, args: Namespace) -> None:
+    """Count the prediction topic by route onto the console."""
+    predictions = topic_at(spark, args.predictions)
+    counter.start_console_counter(predictions, _run(args), args.mode, args.rows).awaitTermination()
+
+
+def recount(spark: SparkSession, args: Namespace) -> None:
+    """Publish a full snapshot of the route counts, as after lost progress."""
+    republish.publish_count_snapshot(topic_at(spark, args.predictions), topic_at(spark, args.counts))
+
+
+def fold_counts(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of each route's latest totals from the count topic."""
+    table = route_table.route_table(spark, args.into)
+    route_table.start_route_table(topic_at(spark, args.counts), table, _run(args)).awaitTermination()
+
+
+def chain(spark: SparkSession, args: Namespace) -> None:
+    """Run scorer and counter together."""
+    run_chain(Topics.at(spark, args.topics), ModelRegistry(spark, args.models), _run(args))
+
+
+def run_all(spark: SparkSession, args: Namespace) -> None:
+    """Load, train, publish, score and count."""
+    places = _table(spark, args), ModelRegistry(spark, args.models), Topics.at(spark, args.topics), args.state
+    print(*run_whole_system(_delivery(spark, args), *places, _fit_settings(args)), sep="\n")
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a dataset folder."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+_COMMANDS = {
+    init_table: (*_TABLE, "--rows"),
+    load_csv: (*_DELIVERY, *_TABLE, "--skipped"),
+    merge_csv: (*_DELIVERY, "--into", "--skipped"),
+    watch_csv: (*_DELIVERY, "--into", "--skipped", *_STREAM),
+    publish_csv: (*_DELIVERY, "--flights"),
+    train: (*_TABLE, "--models", *_FIT, "--seed", "--late-is-positive"),
+    promote: (*_TABLE, "--models"),
+    adopt_model: ("--mllib-model", *_TABLE, "--models"),
+    score: ("--flights", "--predictions", "--models", *_STREAM, "--follow-models"),
+    rescore: ("--predictions", "--models"),
+    count: ("--predictions", "--counts", *_STREAM, "--mode"),
+    show_counts: ("--predictions", *_STREAM, "--mode", "--rows"),
+    recount: ("--predictions", "--counts"),
+    fold_counts: ("--counts", "--into", *_STREAM),
+    chain: ("--topics", "--models", *_STREAM),
+    run_all: (*_DELIVERY, *_TABLE, "--models", "--topics", "--state", *_FIT),
+    query: ("name", "--data", "--output", "--rows"),
+}
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the plan modules, by name."""
+    return {
+        name: plan
+        for module in (flight_table, deliveries, features, training_plans, scoring, topics, reports, streams)
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command is None:
+        for name, plan in named_queries().items():
+            print(f"{name:30}{inspect.getdoc(plan).splitlines()[0]}")
+        return 0
+    if args.command is query and args.name not in named_queries():
+        parser.error(f"there is no query {args.name}; see list-queries")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("routecast").setLevel(logging.INFO)
+    return args.command(build_session(args.master, dict(args.conf)), args) or 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="routecast", description=__doc__)
+    parser.add_argument("--master", help="Spark master; default: that of spark-submit, or local")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, options in _COMMANDS.items():
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in options:
+            subparser.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("list-queries", help="List the named queries.").set_defaults(command=None)
+    return parser
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
+def _delivery(spark: SparkSession, args: Namespace) -> CsvFolder:
+    return CsvFolder(spark, args.folder, args.file_name)
+
+
+def _table(spark: SparkSession, args: Namespace) -> FlightTable:
+    return table_at(spark, args.table, args.table_name)
+
+
+def _fit_settings(args: Namespace) -> FitSettings:
+    return FitSettings(args.max_iter, args.reg_param, args.elastic_net)
+
+
+def _run(args: Namespace) -> Run:
+    return Run(args.state, args.every)

@@ -25,5 +25,5 @@ def run_whole_system(
     loaded = load_csv(delivery, table, line_quarantine(delivery.spark, f"{state_folder}/skipped-lines"))
     _, trained = train(table.read(), registry, settings)
     publish_csv(delivery, topics.flights)
-    run_chain(topics, registry, f"{state_folder}/dead-letters", Run(f"{state_folder}/progress"))
+    run_chain(topics, registry, Run(state_folder))
     return loaded, trained

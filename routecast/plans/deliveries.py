@@ -77,7 +77,7 @@ def csv_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = ingest.line_quarantine(spark, f"{work}/skipped-lines")
     for wave in range(waves):
         arriving.deliver(downloads.path, wave, waves)
-        start_csv_watcher(downloads, table, quarantine, Run(f"{work}/progress")).awaitTermination()
+        start_csv_watcher(downloads, table, quarantine, Run(work)).awaitTermination()
     by_month = table.read().groupBy("file_path", "year", "month")
     return by_month.agg(F.count("*").alias("flight_count"), F.sum("distance").alias("total_distance"))
 
@@ -85,7 +85,7 @@ def csv_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the exports, and return the route counts that it ends up publishing."""
     work = new_work_folder(spark, "whole-system")
-    topics = Topics.in_folder(spark, f"{work}/topics")
+    topics = Topics.at(spark, f"{work}/topics")
     table, registry = ParquetFlightTable(spark, f"{work}/flights"), ModelRegistry(spark, f"{work}/models")
     run_whole_system(_restored_downloads(spark, data_dir), table, registry, topics, f"{work}/state")
     return published_totals(topics.counts).select(*ROUTE_COUNT_SCHEMA.names)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from routecast.functions.dates import utc_date
 from routecast.operators.messages import forwarded, parse_count_updates, parse_predictions
 from routecast.schema import MESSAGE_ID, PREDICTION_SCHEMA, ROUTE_COUNT_SCHEMA
-from routecast.session import settings_under
 from routecast.sources.dataset import Dataset
+from routecast.sources.locations import BROKER_SETTING
 from routecast.sources.topics import FolderTopic
 from routecast.streaming import counter, scorer
 from routecast.streaming.chain import Topics, run_chain, running_chain
@@ -28,7 +28,7 @@ def score_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, work = Dataset(spark, data_dir), new_work_folder(spark, "scorer")
     predictions = FolderTopic(spark, f"{work}/predictions")
     scorer.start_scorer(
-        dataset.flight_topic(), dataset.models().current(), predictions, f"{work}/dead-letters", Run(work)
+        dataset.flight_topic(), dataset.models().current(), predictions, Run(work)
     ).awaitTermination()
     return _answers(predictions, *PREDICTION_SCHEMA.names)
 
@@ -39,9 +39,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, model = Replay.in_halves(dataset.flight_topic().read()), dataset.models().current()
     predictions = FolderTopic(spark, f"{work}/predictions")
     run_no = _run_twice(
-        replay,
-        predictions,
-        lambda: scorer.start_scorer(replay.topic, model, predictions, f"{work}/dead-letters", Run(work)),
+        replay, predictions, lambda: scorer.start_scorer(replay.topic, model, predictions, Run(work))
     )
     return _answers(predictions, "predict", run_no.alias("run_no"))
 
@@ -51,18 +49,17 @@ def model_switch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, work = Dataset(spark, data_dir), new_work_folder(spark, "switching-scorer")
     predictions = FolderTopic(spark, f"{work}/predictions")
     scorer.start_switching_scorer(
-        dataset.flight_topic(), dataset.models(), predictions, f"{work}/dead-letters", Run(work)
+        dataset.flight_topic(), dataset.models(), predictions, Run(work)
     ).awaitTermination()
     return _answers(predictions, "model_version", "predict")
 
 
 def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the valid messages of the flight topic on; return the others with the reason."""
-    work = new_work_folder(spark, "gate")
-    dead_letters = scorer.dead_letter_log(spark, f"{work}/dead-letters")
-    flights, valid = Dataset(spark, data_dir).flight_topic(), FolderTopic(spark, f"{work}/valid")
-    scorer.start_gate(flights, valid, dead_letters.path, Run(work)).awaitTermination()
-    return dead_letters.read().select(*MESSAGE_ID, "msg_key", "reason", "bad_fields")
+    run = Run(new_work_folder(spark, "gate"))
+    valid = FolderTopic(spark, f"{run.folder}/valid")
+    scorer.start_gate(Dataset(spark, data_dir).flight_topic(), valid, run).awaitTermination()
+    return run.dead_letters(spark).read().select(*MESSAGE_ID, "msg_key", "reason", "bad_fields")
 
 
 def route_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,24 +109,20 @@ def score_and_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, work = Dataset(spark, data_dir), new_work_folder(spark, "chain")
     counts = FolderTopic(spark, f"{work}/counts")
     topics = Topics(dataset.flight_topic(), FolderTopic(spark, f"{work}/predictions"), counts)
-    run_chain(topics, dataset.models(), f"{work}/dead-letters", Run(work))
+    run_chain(topics, dataset.models(), Run(work))
     return counter.published_totals(counts).select(*ROUTE_COUNT_SCHEMA.names)
 
 
 def broker_topic_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the flight messages into a chain that is already running; return the last update for each route.
 
-    The chain uses three new topics on the broker in ``spark.routecast.kafka.bootstrap.servers``, with any
-    other ``spark.routecast.kafka.*`` settings as client options. Without a broker, folders stand in.
+    The chain uses three new topics on the broker ``kafka://host:port`` in the setting
+    ``spark.routecast.broker``. Without one, folders stand in for them.
     """
     dataset, work = Dataset(spark, data_dir), new_work_folder(spark, "live-chain")
-    client = {f"kafka.{name}": value for name, value in settings_under(spark, "spark.routecast.kafka.").items()}
-    if servers := client.pop("kafka.bootstrap.servers", None):
-        topics = Topics.on_broker(spark, servers, client, prefix=f"{unique_name('trial')}.")
-    else:
-        topics = Topics.in_folder(spark, f"{work}/topics")
+    topics = Topics.at(spark, spark.conf.get(BROKER_SETTING, work), prefix=f"{unique_name('trial')}-")
     topics.flights.create_if_absent()
-    with running_chain(topics, dataset.models(), f"{work}/dead-letters", Run(work, "0 seconds")) as queries:
+    with running_chain(topics, dataset.models(), Run(work, "0 seconds")) as queries:
         topics.flights.publish(forwarded(dataset.flight_topic().read()))
         for query in queries:
             catch_up(query)
@@ -140,7 +133,7 @@ def route_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the count topic into a stored table; return the table."""
     work = new_work_folder(spark, "route-table")
     counts, table = Dataset(spark, data_dir).count_topic(), route_table(spark, f"{work}/routes")
-    start_route_table(counts, table, f"{work}/dead-letters", Run(work)).awaitTermination()
+    start_route_table(counts, table, Run(work)).awaitTermination()
     return table.read().select(*ROUTE_COUNT_SCHEMA.names, F.col("msg_time").alias("updated_at"))
 
 

@@ -60,8 +60,9 @@ FLIGHT_COLUMNS = tuple(FLIGHT_SCHEMA.names)
 KEYED_FLIGHT_SCHEMA = record(StructField("flight_id", LONG), *FLIGHT_SCHEMA)
 MAX_TEXT_LENGTH = 255
 
-# The name under which the CSV export is downloaded.
+# The name under which the CSV export is downloaded, and that of the flight table in a database.
 EXPORT_FILE_NAME = "DelayedFlights (1).csv"
+DATABASE_TABLE = "delayedflight"
 
 # What is known of a flight before it leaves, in the order of the model's features.
 SCHEDULE_FIELDS = (

@@ -1,4 +1,4 @@
-"""Sessions and their settings. The library works with any session; the command line builds this one."""
+"""The Spark session of the command line. The library itself works with any session."""
 
 from collections.abc import Mapping
 
@@ -16,8 +16,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or start the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("routecast").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
-    """The session's settings whose names start with ``prefix``, without it."""
-    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}

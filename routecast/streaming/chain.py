@@ -1,6 +1,6 @@
 """Scorer and counter together: flight topic, prediction topic, count topic."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -8,14 +8,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.schema import COUNT_TOPIC, FLIGHT_TOPIC, PREDICTION_TOPIC
+from routecast.sources.locations import topic_at
 from routecast.sources.model_registry import ModelRegistry
-from routecast.sources.topics import FolderTopic, KafkaTopic, Topic
+from routecast.sources.topics import Topic
 from routecast.streaming.counter import start_counter
 from routecast.streaming.runner import Run
 from routecast.streaming.scorer import start_scorer
 
-_NAMES = (FLIGHT_TOPIC, PREDICTION_TOPIC, COUNT_TOPIC)
-
 
 @dataclass(frozen=True)
 class Topics:
@@ -26,21 +25,15 @@ class Topics:
     counts: Topic
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Topics":
-        """The topics as subfolders with their usual names."""
-        return cls(*(FolderTopic(spark, f"{folder}/{name}") for name in _NAMES))
-
-    @classmethod
-    def on_broker(
-        cls, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None, prefix: str = ""
-    ) -> "Topics":
-        """The topics on a Kafka broker, with ``prefix`` before their usual names."""
-        return cls(*(KafkaTopic(spark, servers, prefix + name, options or {}) for name in _NAMES))
+    def at(cls, spark: SparkSession, address: str, prefix: str = "") -> "Topics":
+        """The topics in a folder or on the broker ``kafka://host:port``, with ``prefix`` before their usual names."""
+        names = (FLIGHT_TOPIC, PREDICTION_TOPIC, COUNT_TOPIC)
+        return cls(*(topic_at(spark, f"{address.rstrip('/')}/{prefix}{name}") for name in names))
 
 
-def run_chain(topics: Topics, registry: ModelRegistry, dead_letters: str, run: Run) -> None:
+def run_chain(topics: Topics, registry: ModelRegistry, run: Run) -> None:
     """Run both streams until the input is used up or, with an interval, until either is stopped or fails."""
-    with running_chain(topics, registry, dead_letters, run) as (scorer, counter):
+    with running_chain(topics, registry, run) as (scorer, counter):
         watched = [scorer, counter] if run.interval else [counter]
         while not any(query.awaitTermination(timeout=1) for query in watched):
             pass
@@ -48,11 +41,11 @@ def run_chain(topics: Topics, registry: ModelRegistry, dead_letters: str, run: R
 
 @contextmanager
 def running_chain(
-    topics: Topics, registry: ModelRegistry, dead_letters: str, run: Run
+    topics: Topics, registry: ModelRegistry, run: Run
 ) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
     """Start the scorer, with the current model, and the counter. Leaving the block stops both."""
     with ExitStack() as stops:
-        scorer = start_scorer(topics.flights, registry.current(), topics.predictions, dead_letters, run.part("scorer"))
+        scorer = start_scorer(topics.flights, registry.current(), topics.predictions, run.part("scorer"))
         stops.callback(scorer.stop)
         if not run.interval:
             # The counter takes only what is there when it starts.

@@ -9,7 +9,6 @@ from routecast.schema import COUNT_COLUMNS, MESSAGE_ORDER, MESSAGE_SCHEMA, ROUTE
 from routecast.sources.keyed_table import KeyedTable
 from routecast.sources.topics import Topic
 from routecast.streaming.runner import Run, start_batches
-from routecast.streaming.scorer import dead_letter_log
 from routecast.workspace import cached
 
 _SCHEMA = record(*ROUTE_COUNT_SCHEMA, *(MESSAGE_SCHEMA[name] for name in MESSAGE_ORDER))
@@ -20,9 +19,9 @@ def route_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _SCHEMA, "xxhash64(origin, dest)", bucket_count=8)
 
 
-def start_route_table(counts: Topic, table: KeyedTable, dead_letters: str, run: Run) -> StreamingQuery:
+def start_route_table(counts: Topic, table: KeyedTable, run: Run) -> StreamingQuery:
     """Upsert each batch of updates. The later update wins, so late and repeated batches do no harm."""
-    quarantine = dead_letter_log(counts.spark, dead_letters)
+    quarantine = run.dead_letters(counts.spark)
 
     def handle(batch: DataFrame, token: str) -> None:
         with cached(messages.with_faults(messages.parse(batch, ROUTE_COUNT_SCHEMA), COUNT_COLUMNS)) as checked:

@@ -4,34 +4,31 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from routecast.operators.messages import DEAD_LETTER_SCHEMA
+from routecast.sources.batch_log import BatchLog
+
 
 @dataclass(frozen=True)
 class Run:
-    """Where a stream saves its progress, and how long it runs.
+    """The ``folder`` in which a stream keeps its progress and its dead letters, and how long it runs.
 
     Without an ``interval`` it ends when the input present at its start is used up. With one, such as
     ``"10 seconds"``, it looks for new input that often until it is stopped.
     """
 
-    progress: str
+    folder: str
     interval: str | None = None
 
     def part(self, name: str) -> "Run":
-        """The same kind of run for one of several streams, with a progress folder of its own."""
-        return replace(self, progress=f"{self.progress}/{name}")
-
-    @property
-    def checkpoint(self) -> str:
-        """The folder of Spark's offsets and state."""
-        return f"{self.progress}/checkpoint"
+        """The same kind of run for one of several streams, with a folder of its own."""
+        return replace(self, folder=f"{self.folder}/{name}")
 
-    def writer(self, stream: DataFrame, mode: str):
-        """A writer for ``stream`` that lacks only its sink."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
+    def dead_letters(self, spark: SparkSession) -> BatchLog:
+        """The messages that the stream has rejected, with their original bytes and the reason."""
+        return BatchLog(spark, f"{self.folder}/dead-letters", DEAD_LETTER_SCHEMA)
 
 
 def start_batches(
@@ -47,7 +44,9 @@ def start_batches(
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         handle(rows, f"{stream_id.result()}-{batch_id}")
 
-    query = run.writer(stream, mode).foreachBatch(handle_batch).start()
+    trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_batch)
+    query = writer.start(checkpointLocation=f"{run.folder}/progress")
     stream_id.set_result(str(query.id))
     return query
 

@@ -2,34 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.models.linear import SavedModel
 from routecast.models.serving import answer, answer_as_of
 from routecast.operators import messages
 from routecast.schema import MESSAGE_SCHEMA, SCHEDULE_FIELDS
-from routecast.sources.batch_log import BatchLog
 from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import Topic
 from routecast.streaming.runner import Run, start_batches
 from routecast.workspace import cached
 
 
-def dead_letter_log(spark: SparkSession, path: str) -> BatchLog:
-    """The folder that keeps rejected messages with their original bytes and the reason."""
-    return BatchLog(spark, path, messages.DEAD_LETTER_SCHEMA)
-
-
-def start_scorer(
-    flights: Topic, saved: SavedModel, predictions: Topic, dead_letters: str, run: Run
-) -> StreamingQuery:
+def start_scorer(flights: Topic, saved: SavedModel, predictions: Topic, run: Run) -> StreamingQuery:
     """Publish each valid flight with the class that one model predicts, under the flight's key."""
-    return _start(flights, lambda valid: messages.encode_predictions(answer(valid, saved)), predictions, dead_letters, run)
+    return _start(flights, lambda valid: messages.encode_predictions(answer(valid, saved)), predictions, run)
 
 
 def start_switching_scorer(
-    flights: Topic, registry: ModelRegistry, predictions: Topic, dead_letters: str, run: Run
+    flights: Topic, registry: ModelRegistry, predictions: Topic, run: Run
 ) -> StreamingQuery:
     """Like ``start_scorer``, but each message is scored by the model that was current at its own time.
 
@@ -41,18 +33,18 @@ def start_switching_scorer(
         models = [] if first is None else registry.in_force(first, last)
         return messages.encode_predictions(answer_as_of(valid, models))
 
-    return _start(flights, score, predictions, dead_letters, run)
+    return _start(flights, score, predictions, run)
 
 
-def start_gate(flights: Topic, valid_flights: Topic, dead_letters: str, run: Run) -> StreamingQuery:
+def start_gate(flights: Topic, valid_flights: Topic, run: Run) -> StreamingQuery:
     """Pass the valid flights on unchanged."""
-    return _start(flights, messages.forwarded, valid_flights, dead_letters, run)
+    return _start(flights, messages.forwarded, valid_flights, run)
 
 
 def _start(
-    flights: Topic, respond: Callable[[DataFrame], DataFrame], target: Topic, dead_letters: str, run: Run
+    flights: Topic, respond: Callable[[DataFrame], DataFrame], target: Topic, run: Run
 ) -> StreamingQuery:
-    quarantine = dead_letter_log(flights.spark, dead_letters)
+    quarantine = run.dead_letters(flights.spark)
 
     def handle(batch: DataFrame, token: str) -> None:
         with cached(messages.with_faults(messages.parse_flights(batch), SCHEDULE_FIELDS)) as checked:
