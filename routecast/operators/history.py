@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from routecast.functions.dates import flight_date
 from routecast.functions.status import DELAY_BOUNDS, class_counts
+from routecast.operators.frames import union_all
 from routecast.operators.joins import lookup
 from routecast.schema import CLASSES, COUNT_COLUMNS, ON_TIME, ROUTE
 from routecast.workspace import checkpointed
@@ -24,7 +25,10 @@ def carrier_rollup(labelled: DataFrame) -> DataFrame:
     levels = ("uniquecarrier", "year", "month")
     # Rolling up the monthly counts spares copying every flight once per level.
     monthly = labelled.groupBy(*levels).agg(*class_counts("status"))
-    return monthly.rollup(*levels).agg(*(F.sum(name).alias(name) for name in COUNT_COLUMNS))
+    sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in COUNT_COLUMNS]
+    subtotals = monthly.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(*sums)
+    # Spark's own rollup has no grand total for an empty table.
+    return union_all([subtotals, monthly.agg(*sums)])
 
 
 def delay_causes(flights: DataFrame, min_delay: float = DELAY_BOUNDS[0]) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line behind every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams checkpoint frames in every batch; Spark drops those files once the frames are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
