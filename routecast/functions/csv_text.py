@@ -1,20 +1,23 @@
-"""Strict reading of CSV text.
+"""Strict reading of a line of the CSV export: an unnamed row index, then the 29 flight columns.
 
-Spark's casts and its CSV parser accept more than the flight table should (padding, ``1.5f``, ``Infinity``),
-and the parser fails the whole job on a line with tens of thousands of fields. These expressions do neither.
+Spark's CSV parser accepts more than the flight table should (padding, ``1.5f``, ``Infinity``), does not tell
+which field is at fault, and fails the whole job on a line with tens of thousands of fields.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from routecast.schema import DOUBLE, TEXT
+from routecast.schema import DOUBLE, FLIGHT_SCHEMA, INT, LONG, MAX_TEXT_LENGTH, TEXT
 
-_INTEGER = r"\A-?[0-9]++\z"
-_DECIMAL = r"\A(?:-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?|NaN)\z"
+VALUE_KINDS = ("empty", "integer", "decimal", "other")
+
+_INTEGER = r"-?[0-9]++"
+_DECIMAL = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?|NaN"
 _COMMA_AND_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
-VALUE_KINDS = ("empty", "integer", "decimal", "other")
+# Spellings that are sound without a closer look: nine digits, for instance, always fit into 32 bits.
+_PLAIN_FIELD = {INT: r"-?[0-9]{1,9}+", DOUBLE: _DECIMAL, TEXT: f'[^,"]{{1,{MAX_TEXT_LENGTH}}}+'}
 
 
 def split_fields(column: str) -> Column:
@@ -26,15 +29,60 @@ def split_fields(column: str) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
+def row_index(column: str) -> Column:
+    """The first field of a line, if it is a 64-bit integer."""
+    digits = F.regexp_extract(column, rf'\A("?)({_INTEGER})\1,', 2)
+    return F.nullif(digits, F.lit("")).try_cast(LONG)
+
+
+def line_fault(column: str) -> Column:
+    """Why the flight table can't take a line, as a struct of ``position`` and ``reason``; null if it can.
+
+    The reason is ``field_count``, without a position, or else ``bad_number`` or ``too_long`` at the leftmost faulty
+    field. One match clears nearly every line; only the rest are taken apart.
+    """
+    spellings = (_PLAIN_FIELD[field.dataType] for field in FLIGHT_SCHEMA)
+    plain_line = ",".join(f'(?>{spelling}|"(?:{spelling})?"|)' for spelling in (_INTEGER, *spellings))
+    positions = F.sequence(F.lit(0), F.lit(len(FLIGHT_SCHEMA)))
+    faults = F.zip_with(split_fields(column), positions, _field_fault)
+    return F.when(~F.col(column).rlike(_whole(plain_line)), F.array_min(faults))
+
+
+def sound_value(field: str, kind: DataType) -> Column:
+    """The SQL expression ``field``, from a line without a fault, as a value of ``kind``; null if it is empty."""
+    return F.expr(f"CASE WHEN {field} <> '' THEN try_cast({field} AS {kind.simpleString()}) END")
+
+
 def typed_value(field: str, kind: DataType) -> Column:
-    """The SQL expression ``field`` as a value of ``kind``; null if it is empty or spelt any other way."""
+    """Like ``sound_value`` for a field of any line: a misspelt or oversized number is null too."""
     if kind == TEXT:
-        return F.expr(f"nullif({field}, '')")
+        return sound_value(field, kind)
     spelling = _DECIMAL if kind == DOUBLE else _INTEGER
-    return F.expr(f"CASE WHEN {field} RLIKE r'{spelling}' THEN try_cast({field} AS {kind.simpleString()}) END")
+    return F.when(F.expr(field).rlike(_whole(spelling)), sound_value(field, kind))
 
 
-def value_kind(column: str) -> Column:
+def value_kind(field: Column) -> Column:
     """The position in ``VALUE_KINDS`` of what a field looks like."""
-    field = F.col(column)
-    return F.when(field == "", 0).when(field.rlike(_INTEGER), 1).when(field.rlike(_DECIMAL), 2).otherwise(3)
+    is_integer, is_decimal = field.rlike(_whole(_INTEGER)), field.rlike(_whole(_DECIMAL))
+    return F.when(field == "", 0).when(is_integer, 1).when(is_decimal, 2).otherwise(3)
+
+
+def _field_fault(field: Column, position: Column) -> Column:
+    def is_declared(kind: DataType) -> Column:
+        return position.isin([place for place, column in enumerate(FLIGHT_SCHEMA, start=1) if column.dataType == kind])
+
+    fits_int = field.rlike(_whole(_INTEGER)) & field.try_cast(INT).isNotNull()
+    reason = (
+        F.when(field.isNull() | position.isNull(), "field_count")
+        .when(field == "", None)
+        .when(is_declared(INT) & ~fits_int, "bad_number")
+        .when(is_declared(DOUBLE) & ~field.rlike(_whole(_DECIMAL)), "bad_number")
+        .when(is_declared(TEXT) & (F.length(field) > MAX_TEXT_LENGTH), "too_long")
+    )
+    # A missing or surplus field has no position, which ranks it before every other fault.
+    fault = F.struct(F.when(field.isNotNull(), position).alias("position"), reason.alias("reason"))
+    return F.when(reason.isNotNull(), fault)
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A(?:{pattern})\z"

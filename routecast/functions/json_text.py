@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 # Without this, the parser picks up again in the middle of a text and may invent fields from its remainder.
 _READ_OPTIONS = {"allowUnquotedControlChars": "true"}
 _JSON_TEXT = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+# After a name and its colon: a number's first digit or a text's opening quote, and the plain characters that follow.
+_VALUE_START = r'(":(?<=\w":) ?)(?:([1-9])[0-9]*+|(")\w++)'
 
 
 def write_object(fields: Sequence[str], keep_nulls: bool) -> Column:
@@ -26,6 +28,11 @@ def is_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
+def skeleton(text: Column) -> Column:
+    """``text`` with most of each value left out. Its names and types stay, and so does whether it is valid."""
+    return F.regexp_replace(text, _VALUE_START, "$1$2$3")
+
+
 def field_types(text: Column) -> Column:
     """An array of ``(field_name, json_type)`` for the top level of an object; null if it is no object."""
     # Read as text, the number 7 and the string "7" look alike; so every string is first tagged with an "s".

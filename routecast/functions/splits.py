@@ -12,7 +12,8 @@ SPLIT_SEED = 42
 
 def hash_bucket() -> Column:
     """A number from 0 to 99 that follows from the MD5 of ``flight_id`` alone, so any tool can redo it."""
-    return F.expr("int(bigint(conv(left(md5(string(flight_id)), 8), 16, 10)) % 100)")
+    leading_digits = F.substring(F.md5(F.col("flight_id").cast("string")), 1, 8)
+    return (F.conv(leading_digits, 16, 10).cast("bigint") % 100).cast("int")
 
 
 def is_train() -> Column:

@@ -11,7 +11,7 @@ DELAY_BOUNDS = (15, 60)
 
 def is_disrupted() -> Column:
     """Whether the flight was cancelled or diverted. Never null."""
-    return F.expr("cancelled <=> 1 OR diverted <=> 1")
+    return F.col("cancelled").eqNullSafe(1) | F.col("diverted").eqNullSafe(1)
 
 
 def status(late_is_positive: bool = False, bounds: tuple[float, float] = DELAY_BOUNDS) -> Column:
@@ -20,8 +20,8 @@ def status(late_is_positive: bool = False, bounds: tuple[float, float] = DELAY_B
     The saved models and the published counts use the convention that a *negative* delay is late, so that is
     the default. ``late_is_positive`` reads the delays as minutes after schedule instead.
     """
-    sign = "" if late_is_positive else "-"
-    minutes_off = F.expr(f"greatest({sign}nanvl(arrdelay, NULL), {sign}nanvl(depdelay, NULL))")
+    sign = 1 if late_is_positive else -1
+    minutes_off = F.greatest(*(sign * F.nanvl(delay, F.lit(None)) for delay in ("arrdelay", "depdelay")))
     minor, major = bounds
     return (
         F.when(is_disrupted(), DISRUPTED)
@@ -33,17 +33,18 @@ def status(late_is_positive: bool = False, bounds: tuple[float, float] = DELAY_B
 
 def class_name(column: str) -> Column:
     """The published name of the class number in ``column``; null for any other value."""
-    cases = " ".join(f"WHEN {number} THEN '{name}'" for number, name in enumerate(CLASS_NAMES))
-    return F.expr(f"CASE {column} {cases} END")
+    value = F.col(column)
+    return F.coalesce(*(F.when(value == number, name) for number, name in enumerate(CLASS_NAMES)))
 
 
 def class_number(column: str) -> Column:
     """The number of the exactly spelt class name in ``column``; null for any other value."""
-    cases = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(CLASS_NAMES))
-    return F.expr(f"CASE {column} {cases} END")
+    value = F.col(column)
+    return F.coalesce(*(F.when(value == name, number) for number, name in enumerate(CLASS_NAMES)))
 
 
 def class_counts(column: str) -> list[Column]:
     """The five published aggregates. ``flight_count`` counts only rows that name an origin."""
-    per_class = [f"count_if({column} = {number}) AS {name}" for name, number in CLASS_COUNT_COLUMNS.items()]
-    return [F.count("origin").alias("flight_count"), *map(F.expr, per_class)]
+    value = F.col(column)
+    per_class = (F.count_if(value == number).alias(name) for name, number in CLASS_COUNT_COLUMNS.items())
+    return [F.count("origin").alias("flight_count"), *per_class]

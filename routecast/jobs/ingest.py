@@ -14,7 +14,6 @@ from routecast.sources.csv_folder import CsvFolder
 from routecast.sources.flight_tables import FlightTable
 from routecast.sources.keyed_table import KeyedTable
 from routecast.sources.topics import Topic
-from routecast.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -33,21 +32,31 @@ def line_quarantine(spark: SparkSession, path: str) -> BatchLog:
 
 
 def load_csv(delivery: CsvFolder, table: FlightTable, quarantine: BatchLog) -> LoadReport:
+    """Append the sound lines of a folder's exports to the table, and quarantine the others."""
+    with delivery.lines() as lines:
+        return load_lines(lines, table, quarantine)
+
+
+def load_lines(lines: DataFrame, table: FlightTable, quarantine: BatchLog) -> LoadReport:
     """Append the sound lines to the table, which is created if absent, and quarantine the others."""
     table.create_if_absent()
-    with delivery.lines() as lines, cached(csv_lines.checked_lines(lines)) as checked:
-        by_reason = dict(checked.groupBy("reason").count().collect())
-        quarantine.append(csv_lines.rejected_lines(checked))
-        table.append(csv_lines.accepted_flights(checked))
-    report = LoadReport(by_reason.pop(None, 0), by_reason)
-    logger.info("loaded %s: %s; skipped lines are in %s", delivery.path, report, quarantine.path)
+    quarantine.append(csv_lines.rejected_lines(lines))
+    table.append(csv_lines.accepted_flights(lines))
+    skipped = dict(quarantine.read_last().groupBy("reason").count().collect())
+    report = LoadReport(csv_lines.data_lines(lines).count() - sum(skipped.values()), skipped)
+    logger.info("%s; the skipped lines are in %s", report, quarantine.path)
     return report
 
 
 def publish_csv(delivery: CsvFolder, topic: Topic) -> None:
-    """Publish the schedule of every data line, keyed by the line's position in its file."""
+    """Publish the schedules in a folder's exports."""
     with delivery.lines() as lines:
-        topic.publish(encode_flights(csv_lines.numbered_schedules(lines), key="position"))
+        publish_lines(lines, topic)
+
+
+def publish_lines(lines: DataFrame, topic: Topic) -> None:
+    """Publish the schedule of every data line, keyed by the line's position in its file."""
+    topic.publish(encode_flights(csv_lines.numbered_schedules(lines), key="position"))
 
 
 def keyed_flight_table(spark: SparkSession, path: str, ids_per_run: int = 1 << 20) -> KeyedTable:
@@ -66,14 +75,18 @@ def upsert_flights(flights: DataFrame, table: KeyedTable) -> int:
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         old = stored.select("flight_id", "inserted_in", "changed_in", F.struct(*FLIGHT_COLUMNS).alias("old"))
         new = changes.select("flight_id", F.struct(*FLIGHT_COLUMNS).alias("new"))
-        return old.join(new, "flight_id", "full").selectExpr(
+        is_kept = F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old"))
+        return old.join(new, "flight_id", "full").select(
             "flight_id",
-            "inline(array(nvl(new, old)))",
-            f"nvl(inserted_in, {version}) AS inserted_in",
-            f"if(new IS NULL OR new <=> old, changed_in, {version}) AS changed_in",
+            F.coalesce("inserted_in", F.lit(version)).alias("inserted_in"),
+            F.when(is_kept, F.col("changed_in")).otherwise(version).alias("changed_in"),
+            F.inline(F.array(F.coalesce("new", "old"))),
         )
 
-    table.upsert(flights, merge)
+    if version == 1:
+        table.create(flights.withColumns(dict.fromkeys(("inserted_in", "changed_in"), F.lit(version))))
+    else:
+        table.upsert(flights, merge)
     return version
 
 
@@ -82,8 +95,11 @@ def merge_lines(lines: DataFrame, table: KeyedTable, quarantine: BatchLog) -> Da
 
     Merging the same lines again changes no flight, so a merge that was stopped is simply run again.
     """
-    with cached(csv_lines.require_index(csv_lines.checked_lines(lines))) as checked:
-        quarantine.append(csv_lines.rejected_lines(checked))
-        version = upsert_flights(csv_lines.last_delivered(checked), table)
-    outcome = f"CASE {version} WHEN inserted_in THEN 'inserted' WHEN changed_in THEN 'updated' ELSE 'kept' END"
-    return table.read().selectExpr(*KEYED_FLIGHT_SCHEMA.names, f"{outcome} AS outcome")
+    quarantine.append(csv_lines.rejected_lines(lines, need_index=True))
+    version = upsert_flights(csv_lines.last_delivered(lines), table)
+    outcome = (
+        F.when(F.col("inserted_in") == version, "inserted")
+        .when(F.col("changed_in") == version, "updated")
+        .otherwise("kept")
+    )
+    return table.read().select(*KEYED_FLIGHT_SCHEMA.names, outcome.alias("outcome"))

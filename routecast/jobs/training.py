@@ -7,14 +7,14 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.functions.splits import SPLIT_SEED, TEST, TRAIN, is_train, random_side
+from routecast.functions.splits import SPLIT_SEED, TEST, TRAIN, random_side
 from routecast.models.codes import fit_codes
 from routecast.models.fitting import CONVERGED, FitSettings, TrainingSet
 from routecast.models.linear import LinearClassifier, StatusModel
 from routecast.models.serving import outcomes_by_model
 from routecast.operators.evaluation import is_correct, quality
 from routecast.operators.frames import small_frame
-from routecast.operators.labelling import drop_incomplete, labelled_schedules, training_rows
+from routecast.operators.labelling import drop_incomplete, hash_sides, labelled_schedules, training_rows
 from routecast.operators.profiling import missing_counts
 from routecast.schema import BOOLEAN, DOUBLE, LONG, SCHEDULE_FIELDS, TEXT, record
 from routecast.sources.model_registry import ModelRegistry
@@ -88,10 +88,11 @@ def promote_if_better(flights: DataFrame, registry: ModelRegistry, settings: Fit
     """
     labelled = training_rows(flights)
     codes = fit_codes(labelled)
-    candidate = StatusModel(codes, TrainingSet(codes.encode(labelled.where(is_train()))).fit(settings))
+    train_side, test_side = hash_sides(labelled)
+    candidate = StatusModel(codes, TrainingSet(codes.encode(train_side)).fit(settings))
     models = {"saved": registry.current().model, "candidate": candidate}
 
-    measured = quality(outcomes_by_model(labelled.where(~is_train()), models), "model").collect()
+    measured = quality(outcomes_by_model(test_side, models), "model").collect()
     figures = {row.model: (row.flight_count, row.accuracy, row.log_loss) for row in measured}
     losses = {row.model: row.log_loss for row in measured}
     chosen = "candidate" if losses and losses["candidate"] < losses["saved"] else "saved"

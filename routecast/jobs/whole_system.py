@@ -1,6 +1,6 @@
 """Everything in one run, from a CSV delivery to the route counts."""
 
-from routecast.jobs.ingest import LoadReport, line_quarantine, load_csv, publish_csv
+from routecast.jobs.ingest import LoadReport, line_quarantine, load_lines, publish_lines
 from routecast.jobs.training import TrainingReport, train
 from routecast.models.fitting import FitSettings
 from routecast.sources.csv_folder import CsvFolder
@@ -18,12 +18,16 @@ def run_whole_system(
     state_folder: str,
     settings: FitSettings = FitSettings(),
 ) -> tuple[LoadReport, TrainingReport]:
-    """Load the table, train and save a model, publish the flights, score them and count them by route.
+    """Load and publish the flights, train and save a model, score the flights and count them by route.
 
-    ``state_folder`` receives the skipped lines, the dead letters and the progress of the two streams.
+    ``state_folder`` receives the skipped lines, the dead letters and the progress of the two streams. If the table
+    has nothing to learn from, the flights wait in their topic.
     """
-    loaded = load_csv(delivery, table, line_quarantine(delivery.spark, f"{state_folder}/skipped-lines"))
+    with delivery.lines() as lines:
+        loaded = load_lines(lines, table, line_quarantine(delivery.spark, f"{state_folder}/skipped-lines"))
+        publish_lines(lines, topics.flights)
     _, trained = train(table.read(), registry, settings)
-    publish_csv(delivery, topics.flights)
-    run_chain(topics, registry, Run(state_folder))
+    topics.counts.create_if_absent()
+    if trained.model_version is not None:
+        run_chain(topics, registry, Run(state_folder))
     return loaded, trained

@@ -1,24 +1,35 @@
-"""A logistic regression that treats carriers, airports, months and hours as unordered categories."""
+"""A logistic regression that treats carriers, airports, months and hours as unordered categories.
 
+The ridge penalty amounts to a normal prior on each category's effect on the log odds. Hours differ far more than
+months do, so every field has a prior of its own, whose spread is estimated from the training flights. Rare
+categories stay near zero, and the penalty fades as the table grows.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from routecast.functions.dates import clock_hour
 from routecast.models.codes import MAX_LISTED_CODES
 from routecast.operators.evaluation import PROBABILITY_COLUMNS
 from routecast.schema import CLASSES, CODE_FIELDS
+from routecast.workspace import checkpointed
+
+CATEGORY_FIELDS = (*CODE_FIELDS, "month", "hour")
 
-# The ridge penalty amounts to a normal prior of this spread on each category's effect on the log odds.
-# Rare categories stay near zero, and the penalty fades as the table grows.
-EFFECT_SPREAD = 0.2
+# With fewer flights, a category's class shares are mostly noise, and it gets no effect of its own.
+MIN_CATEGORY_FLIGHTS = 20
 
-_MILES_PER_UNIT = 1000
+# A prior spread of 1 per this many miles leaves the distance's weight practically free.
+_MILES_PER_UNIT = 100
 
 
 @dataclass(frozen=True)
@@ -33,7 +44,7 @@ class CategoricalModel:
         if self.stages is None:
             scored, seen = flights, F.lit([1 / len(self.classes)] * len(self.classes))
         else:
-            scored, seen = self.stages.transform(_with_inputs(flights)), vector_to_array("probability")
+            scored, seen = self.stages.transform(_with_inputs(_with_hour(flights))), vector_to_array("probability")
         probabilities = (
             (F.col("seen")[self.classes.index(number)] if number in self.classes else F.lit(0.0)).alias(name)
             for number, name in enumerate(PROBABILITY_COLUMNS)
@@ -46,28 +57,78 @@ class CategoricalModel:
         )
 
 
-def fit_categorical(labelled: DataFrame, effect_spread: float = EFFECT_SPREAD) -> CategoricalModel:
-    """Fit ``status`` from the distance and one indicator per category."""
-    sizes = dict(labelled.groupBy("status").count().collect())
-    classes = tuple(sorted(sizes))
-    if len(classes) < 2:
-        return CategoricalModel(classes or CLASSES, None)
-
-    stages = [
-        CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=MAX_LISTED_CODES),
-        VectorAssembler(inputCols=["indicators", "length"], outputCol="features"),
-        LogisticRegression(
-            family="multinomial",
-            standardization=False,
-            regParam=1 / (effect_spread**2 * sum(sizes.values())),
-            tol=1e-5,
-        ),
+def fit_categorical(labelled: DataFrame) -> CategoricalModel:
+    """Fit ``status`` from the distance and one indicator per category.
+
+    Flights that look alike to the model become one weighted row, so an iteration costs by the size of the
+    timetable and not by the number of flights.
+    """
+    alike = _with_hour(labelled).groupBy(*CATEGORY_FIELDS, "distance", "status")
+    groups = _with_inputs(checkpointed(alike.agg(F.count("*").alias("flights"))))
+    sizes = dict(sorted(groups.groupBy("status").sum("flights").collect()))
+    if len(sizes) < 2:
+        return CategoricalModel(tuple(sizes) or CLASSES, None)
+
+    regression = LogisticRegression(
+        family="multinomial", weightCol="flights", standardization=False, regParam=1 / sum(sizes.values()), tol=1e-5
+    )
+    pipeline = Pipeline(stages=[*_feature_stages(_prior_spreads(groups, sizes)), regression])
+    label = F.array_position(F.lit(list(sizes)), F.col("status")) - 1
+    return CategoricalModel(tuple(sizes), pipeline.fit(groups.withColumn("label", label)))
+
+
+def _prior_spreads(groups: DataFrame, class_sizes: Mapping[int, int]) -> dict[str, float]:
+    """The categories that get an effect, each with the spread of its field's prior."""
+    total = sum(class_sizes.values())
+    # A least share of the flights bounds the number of categories, and with it the size of the model.
+    min_flights = max(MIN_CATEGORY_FLIGHTS, total * len(CATEGORY_FIELDS) / MAX_LISTED_CODES)
+    by_class = (F.sum(F.when(F.col("status") == number, F.col("flights")).otherwise(0)) for number in class_sizes)
+    tallies = sorted(
+        groups.select("status", "flights", F.posexplode("categories").alias("field", "category"))
+        .groupBy("field", "category")
+        .agg(F.sum("flights").alias("size"), F.array(*by_class).alias("by_class"))
+        .where(F.col("size") >= min_flights)
+        .collect()
+    )
+    shares = [size / total for size in class_sizes.values()]
+    spreads = {
+        field: _effect_spread([tally for tally in tallies if tally.field == field], shares)
+        for field in {tally.field for tally in tallies}
+    }
+    # Where the prior outweighs a category's flights, its effect would come out next to zero anyway.
+    return {tally.category: spreads[tally.field] for tally in tallies if tally.size * spreads[tally.field] ** 2 >= 1}
+
+
+def _effect_spread(tallies: Sequence[Row], shares: Sequence[float]) -> float:
+    """How much the effects of one field's categories vary, by the excess of chi-squared over what chance gives."""
+    chi_squared = sum(
+        (count - tally.size * share) ** 2 / (tally.size * share)
+        for tally in tallies
+        for count, share in zip(tally.by_class, shares, strict=True)
+    )
+    excess = max(0.0, chi_squared - len(tallies) * (len(shares) - 1))
+    impurity = 1 - sum(share**2 for share in shares)
+    return math.sqrt(excess / (impurity * sum(tally.size for tally in tallies)))
+
+
+def _feature_stages(spreads: Mapping[str, float]) -> list[Transformer]:
+    """Indicators as large as their prior's spread, so that one ridge penalty serves all fields."""
+    if not spreads:
+        return [VectorAssembler(inputCols=["length"], outputCol="features")]
+    return [
+        CountVectorizerModel.from_vocabulary(list(spreads), inputCol="categories", outputCol="indicators"),
+        VectorAssembler(inputCols=["indicators", "length"], outputCol="unscaled"),
+        ElementwiseProduct(scalingVec=Vectors.dense([*spreads.values(), 1]), inputCol="unscaled", outputCol="features"),
     ]
-    label = F.array_position(F.lit(list(classes)), F.col("status")) - 1
-    return CategoricalModel(classes, Pipeline(stages=stages).fit(_with_inputs(labelled).withColumn("label", label)))
+
+
+def _with_hour(flights: DataFrame) -> DataFrame:
+    return flights.withColumn("hour", clock_hour("crsdeptime"))
 
 
 def _with_inputs(flights: DataFrame) -> DataFrame:
-    values = {**{name: F.col(name) for name in (*CODE_FIELDS, "month")}, "hour": clock_hour("crsdeptime")}
-    categories = F.array(*(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()))
+    def category(name: str) -> Column:
+        return F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
+
+    categories = F.array(*map(category, CATEGORY_FIELDS))
     return flights.withColumns({"categories": categories, "length": F.col("distance") / _MILES_PER_UNIT})

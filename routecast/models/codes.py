@@ -1,8 +1,10 @@
 """Carrier and airport codes as numbers: the more flights a code has, the lower its index."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,35 +23,56 @@ MAX_LISTED_CODES = 50_000
 
 @dataclass(frozen=True)
 class CodeLists:
-    """The known codes of each column, in index order. This is the form that is saved with a model."""
+    """The known codes of each column, in index order."""
 
     labels: Mapping[str, tuple[str, ...]]
 
+    @property
+    def sizes(self) -> dict[str, int]:
+        """The number of known codes of each column, which is also the index of an unknown one."""
+        return {name: len(self.labels[name]) for name in CODE_FIELDS}
+
     def encode(self, flights: DataFrame) -> DataFrame:
-        """Add the index columns, replacing earlier ones. An unknown code gets the number of known codes."""
-        flights = flights.drop(*INDEX_COLUMNS.values())
-        for name, index in INDEX_COLUMNS.items():
-            indexer = StringIndexerModel.from_labels(list(self.labels[name]), name, index, "keep")
-            flights = indexer.transform(flights)
-        return flights
+        """Add the index columns, replacing earlier ones. Filter first: Spark pushes no filter past an indexer."""
+        return self.indexers.transform(flights.drop(*INDEX_COLUMNS.values()))
+
+    @cached_property
+    def indexers(self) -> PipelineModel:
+        """The lists as MLlib stages."""
+        return PipelineModel(
+            [
+                StringIndexerModel.from_labels(list(self.labels[name]), name, index, handleInvalid="keep")
+                for name, index in INDEX_COLUMNS.items()
+            ]
+        )
 
 
 @dataclass(frozen=True)
 class CodeTable:
-    """The same mapping as a stored table, for more codes than one process should hold."""
+    """The same mapping as a stored table of ``ranked_codes``, for more codes than one process should hold."""
 
     index: DataFrame
 
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """The number of known codes of each column, which is also the index of an unknown one."""
+        counts = (F.count_if(F.col("column_name") == name).alias(name) for name in CODE_FIELDS)
+        return self.index.agg(*counts).first().asDict()
+
     def encode(self, flights: DataFrame) -> DataFrame:
-        """Add the index columns, replacing earlier ones. An unknown code gets the number of known codes."""
+        """Add the index columns, replacing earlier ones."""
         flights = flights.drop(*INDEX_COLUMNS.values())
         for name, index in INDEX_COLUMNS.items():
             known = self.index.where(F.col("column_name") == name).select("code", "code_index").toDF(name, index)
-            flights = lookup(flights, known, [name], flights.columns).fillna({index: known.count()})
+            joined = lookup(flights, known, [name], flights.columns)
+            flights = joined.select(*flights.columns, index).fillna({index: self.sizes[name]})
         return flights
 
 
-def fit_codes(flights: DataFrame, max_listed: int = MAX_LISTED_CODES) -> CodeLists | CodeTable:
+Codes = CodeLists | CodeTable
+
+
+def fit_codes(flights: DataFrame, max_listed: int = MAX_LISTED_CODES) -> Codes:
     """Index the codes of complete flights: as lists if there are few enough, otherwise as a table."""
     counts = _code_counts(flights).orderBy(*_index_order()).limit(max_listed + 1).collect()
     if len(counts) > max_listed:
@@ -59,15 +82,13 @@ def fit_codes(flights: DataFrame, max_listed: int = MAX_LISTED_CODES) -> CodeLis
 
 def ranked_codes(flights: DataFrame) -> DataFrame:
     """Every code of the complete flights with its frequency and index. Ties go by code point order."""
-    ranked = with_preceding(
-        _code_counts(flights), ["column_name"], _index_order(), {"code_index": (F.sum, F.lit(1.0))}
-    )
+    ranked = with_preceding(_code_counts(flights), ["column_name"], _index_order(), {"code_index": (F.sum, F.lit(1.0))})
     return ranked.fillna({"code_index": 0.0})
 
 
-def feature_array(columns: tuple[str, ...] = FEATURE_COLUMNS) -> Column:
+def feature_array(columns: Sequence[str] = FEATURE_COLUMNS) -> Column:
     """The unscaled features of an encoded flight."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in columns)})")
+    return F.array(*columns).cast("array<double>")
 
 
 def _code_counts(flights: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.models.codes import FEATURE_COLUMNS, CodeLists, CodeTable
+from routecast.models.codes import FEATURE_COLUMNS, Codes
+from routecast.operators.frames import with_fields_of
 from routecast.schema import CLASSES
 
 # The intercept of a class that had no training flights: finite, yet low enough that it never wins.
@@ -54,16 +55,17 @@ class LinearClassifier:
         This is plain column arithmetic, so it is compiled with the scan and unused outputs cost nothing.
         """
         scores = {
-            f"_score{number}": F.expr(_score_sql(intercept, weights))
+            f"_score{number}": _score(intercept, weights)
             for number, (intercept, weights) in enumerate(zip(self.intercepts, self.coefficients, strict=True))
         }
-        winner = " ".join(f"WHEN {name} THEN {number}D" for number, name in enumerate(scores))
+        # Taking the top score off all of them keeps the exponentials from overflowing.
         odds = [f"exp({name} - _top)" for name in scores]
-        outputs = {f"p{number}": F.expr(f"{share} / ({' + '.join(odds)})") for number, share in enumerate(odds)}
+        probabilities = {f"p{number}": F.expr(f"{share} / ({' + '.join(odds)})") for number, share in enumerate(odds)}
+        winner = " ".join(f"WHEN {name} THEN {number}D" for number, name in enumerate(scores))
         return (
-            encoded.withColumns(scores)
+            with_fields_of(encoded, F.struct(*(score.alias(name) for name, score in scores.items())))
             .withColumn("_top", F.greatest(*scores))
-            .withColumns({**outputs, "prediction": F.expr(f"CASE _top {winner} END")})
+            .withColumns({**probabilities, "prediction": F.expr(f"CASE _top {winner} END")})
             .drop("_top", *scores)
         )
 
@@ -72,7 +74,7 @@ class LinearClassifier:
 class StatusModel:
     """A classifier together with the code indexes that it was trained on. One is useless without the other."""
 
-    codes: CodeLists | CodeTable
+    codes: Codes
     classifier: LinearClassifier
 
     def score(self, flights: DataFrame) -> DataFrame:
@@ -89,6 +91,6 @@ class SavedModel:
     model: StatusModel
 
 
-def _score_sql(intercept: float, weights: tuple[float, ...]) -> str:
+def _score(intercept: float, weights: tuple[float, ...]) -> Column:
     terms = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, FEATURE_COLUMNS, strict=True))
-    return f"{intercept!r}D + ({terms})"
+    return F.expr(f"{intercept!r}D + ({terms})")

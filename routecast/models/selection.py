@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.functions.splits import hash_bucket
-from routecast.models.codes import fit_codes
+from routecast.models.codes import FEATURE_COLUMNS, fit_codes
 from routecast.models.fitting import CONVERGED, FitSettings, TrainingSet, run_fits
 from routecast.operators.evaluation import outcome, quality
 from routecast.operators.frames import small_frame
 from routecast.schema import BOOLEAN, DOUBLE, INT, LONG, SCHEDULE_FIELDS, TEXT, record
+from routecast.workspace import cached
 
 REG_PARAMS = (0.3, 0.1, 0.01)
 ELASTIC_NETS = (0.8, 0.0)
@@ -20,21 +22,32 @@ ELASTIC_NETS = (0.8, 0.0)
 # Weights settle later than predictions: shifting one feature's weight in all classes changes no probability.
 _WEIGHT_TOLERANCE = 1e-10
 
+_WEIGHT_SCHEMA = record(reg_param=DOUBLE, status=INT, feature_name=TEXT, weight=DOUBLE, train_flights=LONG)
+_TRIAL_SCHEMA = record(
+    reg_param=DOUBLE, elastic_net=DOUBLE, flight_count=LONG, log_loss=DOUBLE, accuracy=DOUBLE, is_best=BOOLEAN
+)
+_BACKTEST_SCHEMA = record(test_year=INT, train_flights=LONG, test_flights=LONG, accuracy=DOUBLE, log_loss=DOUBLE)
+
+
+class _Score(NamedTuple):
+    flight_count: int = 0
+    log_loss: float | None = None
+    accuracy: float | None = None
+
 
 def weight_path(encoded: DataFrame, reg_params: Sequence[float] = REG_PARAMS) -> DataFrame:
     """The standardised weight of every feature for every class, at each strength of the penalty."""
-    training = TrainingSet(encoded)
     settings = [replace(CONVERGED, reg_param=value, tolerance=_WEIGHT_TOLERANCE) for value in reg_params]
+    with cached(encoded.select(*FEATURE_COLUMNS, "status")) as rows:
+        training = TrainingSet(rows)
+        classifiers = run_fits(training.fit, settings, rows)
     weights = [
         (reg_param, number, name, coefficient * deviation, training.size)
-        for reg_param, classifier in zip(reg_params, run_fits(training.fit, settings, encoded))
+        for reg_param, classifier in zip(reg_params, classifiers)
         for number in training.classes
-        for name, coefficient, deviation in zip(
-            SCHEDULE_FIELDS, classifier.coefficients[number], training.deviations
-        )
+        for name, coefficient, deviation in zip(SCHEDULE_FIELDS, classifier.coefficients[number], training.deviations)
     ]
-    schema = record(reg_param=DOUBLE, status=INT, feature_name=TEXT, weight=DOUBLE, train_flights=LONG)
-    return small_frame(encoded.sparkSession, weights, schema)
+    return small_frame(encoded.sparkSession, weights, _WEIGHT_SCHEMA)
 
 
 def cross_validate(
@@ -44,24 +57,20 @@ def cross_validate(
     folds: int = 3,
 ) -> DataFrame:
     """Log loss and accuracy of each penalty when every flight is predicted by a fit on the other folds."""
-    fold_no = hash_bucket() % folds
-    held_out = [encoded.where(fold_no == fold) for fold in range(folds)]
-    training = run_fits(TrainingSet, [encoded.where(fold_no != fold) for fold in range(folds)], encoded)
     grid = [replace(CONVERGED, reg_param=reg, elastic_net=mix) for reg, mix in product(reg_params, elastic_nets)]
+    tasks = list(product(grid, range(folds)))
+    with cached(encoded.select(*FEATURE_COLUMNS, "status", (hash_bucket() % folds).alias("fold"))) as rows:
+        training = run_fits(TrainingSet, [rows.where(F.col("fold") != fold) for fold in range(folds)], rows)
 
-    def trial(task: tuple[FitSettings, int]) -> Row:
-        settings, fold = task
-        return _measure(training[fold].fit(settings).predict(held_out[fold]))
+        def trial(task: tuple[FitSettings, int]) -> _Score:
+            settings, fold = task
+            return _measure(training[fold].fit(settings).predict(rows.where(F.col("fold") == fold)))
 
-    tasks = list(product(grid, range(folds)))
-    trials = dict(zip(tasks, run_fits(trial, tasks, encoded)))
+        trials = dict(zip(tasks, run_fits(trial, tasks, rows)))
     scores = {settings: _pooled([trials[settings, fold] for fold in range(folds)]) for settings in grid}
     best = min(grid, key=lambda settings: scores[settings].log_loss or 0.0)
-    schema = record(
-        reg_param=DOUBLE, elastic_net=DOUBLE, flight_count=LONG, log_loss=DOUBLE, accuracy=DOUBLE, is_best=BOOLEAN
-    )
-    rows = [(each.reg_param, each.elastic_net, *scores[each], each is best) for each in grid]
-    return small_frame(encoded.sparkSession, rows, schema)
+    results = [(each.reg_param, each.elastic_net, *scores[each], each is best) for each in grid]
+    return small_frame(encoded.sparkSession, results, _TRIAL_SCHEMA)
 
 
 def backtest_by_year(labelled: DataFrame, settings: FitSettings = CONVERGED) -> DataFrame:
@@ -72,21 +81,21 @@ def backtest_by_year(labelled: DataFrame, settings: FitSettings = CONVERGED) ->
         earlier = labelled.where(F.col("year") < year)
         codes = fit_codes(earlier)
         training = TrainingSet(codes.encode(earlier))
-        result = _measure(training.fit(settings).predict(codes.encode(labelled.where(F.col("year") == year))))
-        return year, training.size, result.flight_count, result.accuracy, result.log_loss
+        score = _measure(training.fit(settings).predict(codes.encode(labelled.where(F.col("year") == year))))
+        return year, training.size, score.flight_count, score.accuracy, score.log_loss
 
-    schema = record(test_year=INT, train_flights=LONG, test_flights=LONG, accuracy=DOUBLE, log_loss=DOUBLE)
-    return small_frame(labelled.sparkSession, run_fits(trial, years[1:], labelled), schema)
+    return small_frame(labelled.sparkSession, run_fits(trial, years[1:], labelled), _BACKTEST_SCHEMA)
 
 
-def _measure(scored: DataFrame) -> Row:
-    return quality(scored.select(outcome().alias("outcome"))).first()
+def _measure(scored: DataFrame) -> _Score:
+    return _Score(*quality(scored.select(outcome().alias("outcome"))).select(*_Score._fields).first())
 
 
-def _pooled(folds: Sequence[Row]) -> Row:
-    flights = sum(fold.flight_count for fold in folds)
-    if not flights:
-        return Row(flight_count=0, log_loss=None, accuracy=None)
-    loss = sum(fold.log_loss * fold.flight_count for fold in folds if fold.flight_count)
-    correct = sum(fold.correct_count for fold in folds)
-    return Row(flight_count=flights, log_loss=loss / flights, accuracy=correct / flights)
+def _pooled(folds: Sequence[_Score]) -> _Score:
+    used = [fold for fold in folds if fold.flight_count]
+    if not used:
+        return _Score()
+    flights = sum(fold.flight_count for fold in used)
+    loss = sum(fold.log_loss * fold.flight_count for fold in used)
+    correct = sum(fold.accuracy * fold.flight_count for fold in used)
+    return _Score(flights, loss / flights, correct / flights)

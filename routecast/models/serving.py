@@ -1,15 +1,17 @@
 """Put saved models to use and watch them. All inputs are complete: they have the nine schedule fields."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.functions.status import class_name
-from routecast.models.codes import INDEX_COLUMNS, CodeLists
+from routecast.models.codes import INDEX_COLUMNS, Codes
 from routecast.models.linear import SavedModel, StatusModel
 from routecast.operators.evaluation import outcome
 from routecast.operators.frames import union_all
+from routecast.schema import INT, LONG, TEXT
 
 
 def answer(flights: DataFrame, saved: SavedModel) -> DataFrame:
@@ -17,45 +19,50 @@ def answer(flights: DataFrame, saved: SavedModel) -> DataFrame:
     return saved.model.score(flights).select(
         *flights.columns,
         class_name("prediction").alias("predict"),
-        F.lit(saved.version).cast("bigint").alias("model_version"),
+        F.lit(saved.version).cast(LONG).alias("model_version"),
     )
 
 
 def answer_as_of(messages: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
     """``answer`` each message by the model last saved at its ``msg_time``; with nulls if there was none yet."""
     succession = sorted(models, key=lambda saved: (saved.saved_at_micros, saved.version))
-    saved_before = [f"int(unix_micros(msg_time) >= {saved.saved_at_micros})" for saved in succession]
-    place = F.expr(" + ".join(["0", *saved_before]))
-    unanswered = messages.where(place == 0).selectExpr("*", "string(NULL) AS predict", "bigint(NULL) AS model_version")
-    answered = (answer(messages.where(place == n), saved) for n, saved in enumerate(succession, start=1))
-    return union_all([unanswered, *answered])
+    was_saved = [F.col("msg_time") >= F.timestamp_micros(F.lit(saved.saved_at_micros)) for saved in succession]
+    too_early, *terms = (
+        messages.where(begun & ~ended) for begun, ended in pairwise([F.lit(True), *was_saved, F.lit(False)])
+    )
+    unanswered = too_early.withColumns({"predict": F.lit(None).cast(TEXT), "model_version": F.lit(None).cast(LONG)})
+    return union_all([unanswered, *map(answer, terms, succession)])
 
 
 def corrections(predictions: DataFrame, saved: SavedModel) -> DataFrame:
     """The published predictions that ``saved`` disagrees with: theirs is ``old_predict``, its own ``predict``."""
     rescored = answer(predictions.withColumnRenamed("predict", "old_predict"), saved)
-    return rescored.where("NOT old_predict <=> predict")
+    return rescored.where(~F.col("old_predict").eqNullSafe(F.col("predict")))
 
 
 def outcomes_by_model(labelled: DataFrame, models: Mapping[int | str, StatusModel]) -> DataFrame:
     """One row per flight and ``model`` (its key in ``models``) with the ``outcome``, from a single scan."""
-    columns = labelled.columns
-    rows = labelled
-    for position, (name, model) in enumerate(models.items()):
-        result = F.struct(F.lit(name).alias("model"), outcome().alias("outcome"))
-        rows = model.score(rows).select(*rows.columns, result.alias(f"_result{position}"))
-    return rows.select(*columns, F.inline(F.array(*rows.columns[len(columns) :])))
-
-
-def unseen_codes(messages: DataFrame, codes: CodeLists) -> DataFrame:
+    if not models:
+        raise LookupError("there is no model to judge")
+    rows, results = labelled, [f"_result{position}" for position in range(len(models))]
+    for column, (name, model) in zip(results, models.items()):
+        result = F.struct(F.lit(name).alias("model"), outcome().alias("outcome")).alias(column)
+        # Spark compiles what follows a generator over all columns as a method of its own. One method for all
+        # models would be too long for the JVM to optimise.
+        rows = model.score(rows).select(*rows.columns, result).select(F.inline(F.array(F.struct("*"))))
+    return rows.select(*labelled.columns, F.inline(F.array(*results)))
+
+
+def unseen_codes(messages: DataFrame, codes: Codes) -> DataFrame:
     """The codes in ``messages`` that a model does not know, how often they occur, and since when."""
-    checks = ", ".join(
-        f"'{name}', {name}, {index} = {len(codes.labels[name])}" for name, index in INDEX_COLUMNS.items()
+    unseen = (
+        F.when(F.col(index) == codes.sizes[name], F.col(name)).alias(name) for name, index in INDEX_COLUMNS.items()
     )
     return (
         codes.encode(messages)
-        .selectExpr("msg_time", f"stack({len(INDEX_COLUMNS)}, {checks}) AS (column_name, code, is_unseen)")
-        .where("is_unseen")
+        .select("msg_time", *unseen)
+        .unpivot("msg_time", None, "column_name", "code")
+        .where(F.col("code").isNotNull())
         .groupBy("column_name", "code")
         .agg(F.count("*").alias("message_count"), F.min("msg_time").alias("first_seen"))
     )
@@ -66,8 +73,8 @@ def cost_of_lost_codes(messages: DataFrame, model: StatusModel) -> DataFrame:
 
     The second is what a scorer gets that indexes the codes of each message afresh.
     """
-    with_lists = model.score(messages).withColumn("saved_class", F.col("prediction").cast("int"))
+    predicted_class = F.col("prediction").cast(INT)
+    with_lists = model.score(messages).withColumn("saved_class", predicted_class)
     without = model.classifier.predict(with_lists.withColumns(dict.fromkeys(INDEX_COLUMNS.values(), F.lit(0.0))))
-    return without.groupBy("saved_class", F.col("prediction").cast("int").alias("zero_index_class")).agg(
-        F.count("*").alias("message_count")
-    )
+    by_classes = without.groupBy("saved_class", predicted_class.alias("zero_index_class"))
+    return by_classes.agg(F.count("*").alias("message_count"))

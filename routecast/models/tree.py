@@ -10,33 +10,44 @@ from pyspark.sql import functions as F
 
 from routecast.functions.splits import SPLIT_SEED
 from routecast.models.codes import FEATURE_COLUMNS, feature_array
+from routecast.schema import DOUBLE, INT
+from routecast.workspace import cached
 
 _THRESHOLDS_PER_FEATURE = 128
 
 
 @dataclass(frozen=True)
 class StatusTree:
-    """A fitted tree."""
+    """A fitted tree; ``fitted`` is None if there were no flights to learn from."""
 
-    fitted: DecisionTreeClassificationModel
+    fitted: DecisionTreeClassificationModel | None
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add the ``leaf_id`` that each flight ends in and that leaf's ``prediction``."""
-        scored = self.fitted.transform(_with_vector(encoded))
-        return scored.select(*encoded.columns, F.col("leaf_id").cast("int"), "prediction")
+        """Add the ``leaf_id`` that each flight ends in and that leaf's ``prediction``; both null without a tree."""
+        if self.fitted is None:
+            scored = encoded.withColumns({"leaf_id": F.lit(None), "prediction": F.lit(None)})
+        else:
+            scored = self.fitted.transform(_with_vector(encoded))
+        return scored.select(*encoded.columns, F.col("leaf_id").cast(INT), F.col("prediction").cast(DOUBLE))
 
     def rules(self) -> str:
         """The tree as indented if/else lines over the features' names."""
+        if self.fitted is None:
+            return ""
         _, body = self.fitted.toDebugString.split("\n", 1)
         return re.sub(r"feature (\d+)", lambda match: FEATURE_COLUMNS[int(match[1])], body)
 
 
 def fit_tree(encoded: DataFrame, max_depth: int = 5) -> StatusTree:
     """Grow a tree that predicts ``status``."""
+    if encoded.isEmpty():
+        return StatusTree(None)
     grower = DecisionTreeClassifier(
         labelCol="status", leafCol="leaf_id", maxDepth=max_depth, maxBins=_THRESHOLDS_PER_FEATURE, seed=SPLIT_SEED
     )
-    return StatusTree(grower.fit(_with_vector(encoded)))
+    # MLlib reads its input four times before it starts on the first level.
+    with cached(encoded.select(*FEATURE_COLUMNS, "status")) as rows:
+        return StatusTree(grower.fit(_with_vector(rows)))
 
 
 def _with_vector(encoded: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Work on the lines of a CSV delivery, given as ``(file_path, line_no, line_text)``.
 
-Line 1 of a file is its header. A data line has an unnamed row index and then the 29 flight columns.
+Line 1 of a file is its header. The data lines are the non-empty lines after it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.functions.csv_text import VALUE_KINDS, split_fields, typed_value, value_kind
+from routecast.functions import csv_text
 from routecast.operators.frames import latest, with_fields_of
 from routecast.operators.joins import lookup, salted_join
 from routecast.operators.running import with_preceding
@@ -16,19 +16,15 @@ from routecast.schema import (
     FLIGHT_SCHEMA,
     KEYED_FLIGHT_SCHEMA,
     LONG,
-    MAX_TEXT_LENGTH,
-    SCHEDULE_FIELDS,
+    SCHEDULE_SCHEMA,
     TEXT,
     record,
 )
-from routecast.workspace import checkpointed
 
 REJECTED_LINE_SCHEMA = record(file_path=TEXT, line_no=LONG, reason=TEXT, column_name=TEXT, line_text=TEXT)
 
 _LINE_ID = ("file_path", "line_no")
-_IS_DATA_LINE = "line_no > 1 AND line_text <> ''"
-_HAS_ALL_FIELDS = f"size(fields) = {len(KEYED_FLIGHT_SCHEMA)}"
-_LINES_PER_BLOCK = 1 << 16
+_LINES_PER_BLOCK = 1 << 14
 
 
 def in_files_named(lines: DataFrame, file_name: str = EXPORT_FILE_NAME) -> DataFrame:
@@ -36,97 +32,99 @@ def in_files_named(lines: DataFrame, file_name: str = EXPORT_FILE_NAME) -> DataF
     return lines.where(F.substring_index("file_path", "/", -1) == file_name)
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with their typed fields, and the ``reason`` why the flight table can't take them.
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are meant to hold a flight."""
+    return lines.where(_is_data_line())
 
-    ``reason`` is null for a sound line. Otherwise it is ``field_count``, or it is ``bad_number`` or
-    ``too_long`` and ``column_name`` tells the leftmost column at fault. The row index becomes ``flight_id``
-    and is never at fault. A field that is missing, empty or unreadable is null.
-    """
-    return _with_faults(_with_values(lines.where(_IS_DATA_LINE)))
-
-
-def accepted_flights(checked: DataFrame, *extra: str) -> DataFrame:
-    """The 29 flight columns of the sound lines, without the row index."""
-    return checked.where("reason IS NULL").select(*FLIGHT_COLUMNS, *extra)
 
+def accepted_flights(lines: DataFrame, *extra: str) -> DataFrame:
+    """The 29 typed flight columns of the data lines without a fault, followed by the ``extra`` columns."""
+    return _with_fields(_sound_lines(lines)).select(*_flight_values(), *extra)
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The faulty lines, unchanged, with their place and fault."""
-    return checked.where("reason IS NOT NULL").select(*REJECTED_LINE_SCHEMA.names)
 
+def rejected_lines(lines: DataFrame, need_index: bool = False) -> DataFrame:
+    """The other data lines, unchanged, with their ``reason`` and the leftmost column at fault.
 
-def require_index(checked: DataFrame) -> DataFrame:
-    """Also reject, as ``bad_index``, the lines whose row index is no 64-bit integer."""
-    return checked.withColumn("reason", F.expr("nvl(reason, if(flight_id IS NULL, 'bad_index', NULL))"))
+    The reasons are ``field_count``, ``bad_number`` and ``too_long``. With ``need_index``, a line that is otherwise
+    sound is a ``bad_index`` unless its row index is a 64-bit integer.
+    """
+    lacks_index = csv_text.row_index("line_text").isNull() if need_index else F.lit(False)
+    return (
+        data_lines(lines)
+        .withColumn("fault", csv_text.line_fault("line_text"))
+        .withColumn("reason", F.coalesce("fault.reason", F.when(lacks_index, "bad_index")))
+        .where(F.col("reason").isNotNull())
+        .withColumn("column_name", _column_at(F.col("fault.position")))
+        .select(*REJECTED_LINE_SCHEMA.names)
+    )
 
 
-def last_delivered(checked: DataFrame) -> DataFrame:
-    """One flight per row index: the last sound line, by file path and then line number."""
-    sound = accepted_flights(checked, "flight_id", *_LINE_ID)
-    return latest(sound, ["flight_id"], _LINE_ID).drop(*_LINE_ID)
+def last_delivered(lines: DataFrame) -> DataFrame:
+    """One flight per row index, which becomes its ``flight_id``: the last sound line by path and line number."""
+    indexed = _sound_lines(lines).withColumn("flight_id", csv_text.row_index("line_text"))
+    last = latest(indexed.where(F.col("flight_id").isNotNull()), ["flight_id"], _LINE_ID)
+    return _with_fields(last).select("flight_id", *_flight_values())
 
 
 def numbered_schedules(lines: DataFrame) -> DataFrame:
-    """The schedule fields of every data line, faulty or not, and its ``position`` among its file's."""
-    schedules = _with_values(lines.where(_IS_DATA_LINE)).select(*_LINE_ID, *SCHEDULE_FIELDS)
+    """The schedule fields of every data line, null where unreadable, and its ``position`` among its file's."""
+    values = (csv_text.typed_value(_field(each.name), each.dataType).alias(each.name) for each in SCHEDULE_SCHEMA)
     numbered = with_preceding(
-        schedules,
+        data_lines(lines),
         keys=["file_path"],
         order=["line_no"],
         measures={"position": (F.sum, F.lit(1))},
-        block=F.expr(f"line_no div {_LINES_PER_BLOCK}"),
+        block=F.floor(F.col("line_no") / _LINES_PER_BLOCK),
     )
-    return numbered.fillna({"position": 0})
+    return _with_fields(numbered).select(*_LINE_ID, *values, F.coalesce("position", F.lit(0)).alias("position"))
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
     """For each file and flight column, how many values look like what, and the type that fits them all."""
-    headers = lines.where("line_no = 1").select("file_path", F.col("line_text").alias("header"))
-    data = lookup(lines.where(_IS_DATA_LINE), checkpointed(headers), ["file_path"], ["line_no"])
+    headers = lines.where(F.col("line_no") == 1).select("file_path", F.col("line_text").alias("header"))
+    beside_header = lookup(data_lines(lines), headers, ["file_path"], ["line_no"])
+    kinds = F.transform(csv_text.split_fields("line_text"), csv_text.value_kind)
+    # Lines come in few patterns of kinds, so those are counted before they are taken apart.
     values = (
-        _with_fields(data.where("NOT line_text <=> header"))
-        .where(_HAS_ALL_FIELDS)
-        .select("file_path", F.posexplode("fields").alias("position", "value"))
-        .where("position > 0")
-        .withColumn("kind", value_kind("value"))
+        beside_header.where(~F.col("line_text").eqNullSafe(F.col("header")))
+        .groupBy("file_path", kinds.alias("kinds"))
+        .count()
+        .select("file_path", "count", F.posexplode(_if_all_fields(F.col("kinds"))).alias("position", "kind"))
+        .where(F.col("position") > 0)
     )
-    tallies = {f"{name}_values": F.count_if(F.col("kind") == kind) for kind, name in enumerate(VALUE_KINDS)}
+    tallies = {
+        f"{name}_values": F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0))
+        for kind, name in enumerate(csv_text.VALUE_KINDS)
+    }
     fitting_type = (
         F.when(F.col("other_values") > 0, "text")
         .when(F.col("empty_values") + F.col("decimal_values") > 0, "float")
         .otherwise("integer")
     )
     return (
-        values.groupBy("file_path", "position")
+        values.groupBy("file_path", _column_at(F.col("position")).alias("column_name"))
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
-        .select(
-            "file_path",
-            F.lit(KEYED_FLIGHT_SCHEMA.names)[F.col("position")].alias("column_name"),
-            fitting_type.alias("inferred_type"),
-            *tallies,
-        )
+        .select("file_path", "column_name", fitting_type.alias("inferred_type"), *tallies)
     )
 
 
 def reconcile(lines: DataFrame, flights: DataFrame) -> DataFrame:
     """For each file, how many data lines are faulty, not in ``flights``, there unchanged, or different."""
     outcomes = ("rejected", "missing", "equal", "differing")
-    row = F.struct(*FLIGHT_COLUMNS)
+    stored = flights.select("flight_id", F.struct(*FLIGHT_COLUMNS).alias("stored"))
     # Headers and empty lines stay in, so that a file without data lines gets its row too.
-    delivered = _with_faults(_with_values(lines)).select(
-        *_LINE_ID, "flight_id", "reason", F.expr(_IS_DATA_LINE).alias("is_data"), row.alias("delivered")
-    )
-    paired = salted_join(delivered, flights.select("flight_id", row.alias("stored")), ["flight_id"], _LINE_ID)
+    indexed = lines.withColumn("flight_id", csv_text.row_index("line_text"))
+    paired = salted_join(indexed, stored, ["flight_id"], _LINE_ID)
     outcome = (
-        F.when(~F.col("is_data"), None)
-        .when(F.col("reason").isNotNull(), "rejected")
+        F.when(~_is_data_line(), None)
+        .when(csv_text.line_fault("line_text").isNotNull(), "rejected")
         .when(F.col("stored").isNull(), "missing")
-        .when(F.col("delivered") == F.col("stored"), "equal")
+        .when(F.struct(*_flight_values()) == F.col("stored"), "equal")
         .otherwise("differing")
     )
     return (
-        paired.select("file_path", outcome.alias("outcome"))
+        _with_fields(paired)
+        .select("file_path", outcome.alias("outcome"))
         .groupBy("file_path")
         .agg(
             F.count("outcome").alias("data_lines"),
@@ -135,31 +133,29 @@ def reconcile(lines: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+
+
+def _sound_lines(lines: DataFrame) -> DataFrame:
+    return data_lines(lines).where(csv_text.line_fault("line_text").isNull())
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return with_fields_of(lines, F.struct(split_fields("line_text").alias("fields")))
+    return with_fields_of(lines, F.struct(csv_text.split_fields("line_text").alias("fields")))
 
 
-def _with_values(lines: DataFrame) -> DataFrame:
-    return _with_fields(lines).withColumns(
-        {
-            field.name: typed_value(f"get(fields, {position})", field.dataType)
-            for position, field in enumerate(KEYED_FLIGHT_SCHEMA)
-        }
-    )
+def _if_all_fields(fields: Column) -> Column:
+    return F.when(F.size(fields) == len(KEYED_FLIGHT_SCHEMA), fields)
 
 
-def _with_faults(typed: DataFrame) -> DataFrame:
-    texts = [field.name for field in FLIGHT_SCHEMA if field.dataType == TEXT]
-    checks = " ".join(
-        f"WHEN length({name}) > {MAX_TEXT_LENGTH} THEN '{name}'"
-        if name in texts
-        else f"WHEN {name} IS NULL AND get(fields, {position}) <> '' THEN '{name}'"
-        for position, name in enumerate(FLIGHT_COLUMNS, start=1)
-    )
-    column_at_fault = F.expr(f"CASE WHEN NOT {_HAS_ALL_FIELDS} THEN NULL {checks} END")
-    reason = (
-        F.when(~F.expr(_HAS_ALL_FIELDS), "field_count")
-        .when(F.col("column_name").isin(texts), "too_long")
-        .when(F.col("column_name").isNotNull(), "bad_number")
-    )
-    return typed.withColumn("column_name", column_at_fault).withColumn("reason", reason).drop("fields")
+def _field(column_name: str) -> str:
+    return f"get(fields, {KEYED_FLIGHT_SCHEMA.names.index(column_name)})"
+
+
+def _column_at(position: Column) -> Column:
+    return F.get(F.lit(KEYED_FLIGHT_SCHEMA.names), position)
+
+
+def _flight_values() -> list[Column]:
+    return [csv_text.sound_value(_field(each.name), each.dataType).alias(each.name) for each in FLIGHT_SCHEMA]

@@ -1,11 +1,11 @@
 """How far the flights being scored have moved from those that the model was trained on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.operators.frames import small_frame, union_all
+from routecast.operators.frames import union_all, with_blank_rows
 from routecast.operators.running import with_preceding
-from routecast.schema import CODE_FIELDS, SCHEDULE_FIELDS, TEXT, record
+from routecast.schema import CODE_FIELDS, LONG, SCHEDULE_FIELDS
 from routecast.workspace import checkpointed
 
 # Cuts the 32-bit integers into at most 2^16 blocks of at most 2^16 different values.
@@ -20,42 +20,48 @@ def schedule_drift(table: DataFrame, topic: DataFrame) -> DataFrame:
     """
     values = union_all([_values(table, in_table=True), _values(topic, in_table=False)])
     counts = checkpointed(
-        values.groupBy("column_name", "code", "number").agg(
+        values.groupBy("field", "code", "number").agg(
             F.count_if("in_table").alias("table_count"), F.count_if(~F.col("in_table")).alias("topic_count")
         )
     )
-    one_field = counts.where(F.col("column_name") == SCHEDULE_FIELDS[0])
-    table_rows, topic_rows = one_field.selectExpr("nvl(sum(table_count), 0)", "nvl(sum(topic_count), 0)").first()
-
-    def gap(in_table: str, in_topic: str) -> str:
-        return f"abs(try_divide({in_table}, {table_rows}) - try_divide({in_topic}, {topic_rows}))"
-
-    numbers = with_preceding(
-        counts.where("number IS NOT NULL"),
-        keys=["column_name"],
-        order=["number"],
-        measures={"table_below": (F.sum, F.col("table_count")), "topic_below": (F.sum, F.col("topic_count"))},
-        block=F.shiftright("number", _BLOCK_BITS),
-    ).withColumn("cdf_gap", F.expr(gap("nvl(table_below, 0) + table_count", "nvl(topic_below, 0) + topic_count")))
-    every_field = small_frame(table.sparkSession, [[name] for name in SCHEDULE_FIELDS], record(column_name=TEXT))
+    table_count, topic_count = F.col("table_count"), F.col("topic_count")
+    sizes = counts.where(F.col("field") == 0).agg(F.sum(table_count), F.sum(topic_count)).first()
+    table_rows, topic_rows = (F.lit(size or 0).cast(LONG) for size in sizes)
+
+    def share_gap(in_table: Column, in_topic: Column) -> Column:
+        return F.abs(F.try_divide(in_table, table_rows) - F.try_divide(in_topic, topic_rows))
+
+    numbers = (
+        with_preceding(
+            counts.where(F.col("number").isNotNull()),
+            keys=["field"],
+            order=["number"],
+            measures={"table_below": (F.sum, table_count), "topic_below": (F.sum, topic_count)},
+            block=F.shiftright("number", _BLOCK_BITS),
+        )
+        .fillna(0, ["table_below", "topic_below"])
+        .withColumn("cdf_gap", share_gap(F.col("table_below") + table_count, F.col("topic_below") + topic_count))
+    )
+    codes = counts.where(F.col("code").isNotNull())
     return (
-        union_all([numbers, counts.where("code IS NOT NULL"), every_field])
-        .groupBy("column_name")
+        with_blank_rows(union_all([numbers, codes]), "field", len(SCHEDULE_FIELDS))
+        .groupBy(F.get(F.lit(list(SCHEDULE_FIELDS)), "field").alias("column_name"))
         .agg(
-            F.expr(f"{table_rows}L AS table_rows"),
-            F.expr(f"{topic_rows}L AS topic_rows"),
-            F.expr(f"sum({gap('table_count', 'topic_count')}) / 2 AS total_variation"),
+            table_rows.alias("table_rows"),
+            topic_rows.alias("topic_rows"),
+            (F.sum(share_gap(table_count, topic_count)) / 2).alias("total_variation"),
             F.max("cdf_gap").alias("max_cdf_gap"),
         )
     )
 
 
 def _values(schedules: DataFrame, in_table: bool) -> DataFrame:
-    """One row per flight and field, with the value in ``code`` or in ``number``."""
-    cells = ", ".join(
-        f"'{name}', {name}, NULL" if name in CODE_FIELDS else f"'{name}', NULL, {name}"
+    """One row per flight and number of a ``field``, with the value in ``code`` or in ``number``."""
+    cells = (
+        F.struct(F.col(name).alias("code"), F.lit(None).alias("number"))
+        if name in CODE_FIELDS
+        else F.struct(F.lit(None).alias("code"), F.col(name).alias("number"))
         for name in SCHEDULE_FIELDS
     )
-    return schedules.selectExpr(
-        f"stack({len(SCHEDULE_FIELDS)}, {cells}) AS (column_name, code, number)", f"{in_table} AS in_table"
-    )
+    exploded = schedules.select(F.posexplode(F.array(*cells)).alias("field", "cell"))
+    return exploded.select("field", "cell.*", F.lit(in_table).alias("in_table"))

@@ -5,12 +5,11 @@ A *scored* frame has the true ``status``, the ``prediction`` and the class proba
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.functions.status import status
-from routecast.operators.frames import latest, union_all
-from routecast.operators.running import with_preceding
+from routecast.operators.frames import latest, place_in_partition, with_blank_rows
 from routecast.schema import CLASSES, CODE_FIELDS, MESSAGE_ORDER, ROUTE
 
 PROBABILITY_COLUMNS = tuple(f"p{number}" for number in CLASSES)
@@ -25,8 +24,8 @@ def is_correct() -> Column:
 
 def outcome() -> Column:
     """A struct of ``correct`` and ``loss``, the negative logarithm of the true class's probability."""
-    cases = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(PROBABILITY_COLUMNS))
-    loss = -F.log(F.greatest(F.expr(f"CASE status {cases} END"), F.lit(_PROBABILITY_FLOOR)))
+    of_true_class = F.get(F.array(*PROBABILITY_COLUMNS), "status")
+    loss = -F.log(F.greatest(of_true_class, F.lit(_PROBABILITY_FLOOR)))
     return F.struct(is_correct().alias("correct"), loss.alias("loss"))
 
 
@@ -43,33 +42,32 @@ def quality(outcomes: DataFrame, *groups: str) -> DataFrame:
 
 def confusion(scored: DataFrame) -> DataFrame:
     """One row per true class: what it is predicted as, and the class's precision, recall and F1."""
-    cells = scored.groupBy(F.col("status").alias("actual"), "prediction").count()
+    cells = scored.groupBy(F.col("status").alias("actual"), F.col("prediction").cast("int").alias("predicted")).count()
     # A cell counts towards the recall of its true class and towards the precision of its predicted one.
-    by_class = cells.withColumn("status", F.expr("explode(array_distinct(array(actual, int(prediction))))"))
+    by_class = cells.withColumn("status", F.explode(F.array_distinct(F.array("actual", "predicted"))))
 
-    def flights(condition: str) -> str:
-        return f"sum(if({condition}, count, 0))"
+    def flights(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    actual, predicted = flights("actual = status"), flights("prediction = status")
-    hits = flights("actual = prediction")
-    measures = [
-        *(f"{flights(f'actual = status AND prediction = {k}')} AS predicted_{k}" for k in CLASSES),
-        f"try_divide({hits}, {predicted}) AS class_precision",
-        f"try_divide({hits}, {actual}) AS class_recall",
-        f"try_divide(2 * {hits}, {predicted} + {actual}) AS f1",
-    ]
-    return _with_every_class(by_class, "status").groupBy("status").agg(*map(F.expr, measures))
+    is_actual, is_predicted = F.col("actual") == F.col("status"), F.col("predicted") == F.col("status")
+    actual, predicted, hits = flights(is_actual), flights(is_predicted), flights(is_actual & is_predicted)
+    return (
+        with_blank_rows(by_class, "status", len(CLASSES))
+        .groupBy("status")
+        .agg(
+            *(flights(is_actual & (F.col("predicted") == number)).alias(f"predicted_{number}") for number in CLASSES),
+            F.try_divide(hits, predicted).alias("class_precision"),
+            F.try_divide(hits, actual).alias("class_recall"),
+            F.try_divide(2 * hits, predicted + actual).alias("f1"),
+        )
+    )
 
 
 def sliced_accuracy(scored: DataFrame, columns: Sequence[str] = (*CODE_FIELDS, "month")) -> DataFrame:
     """Accuracy for each value of each of ``columns``, beside that of always guessing its commonest class."""
-    slices = ", ".join(f"'{name}', string({name})" for name in columns)
     by_class = (
-        scored.select(
-            "status",
-            is_correct().alias("correct"),
-            F.expr(f"stack({len(columns)}, {slices}) AS (slice_column, slice_value)"),
-        )
+        scored.select("status", is_correct().alias("correct"), *(F.col(name).cast("string") for name in columns))
+        .unpivot(["status", "correct"], list(columns), "slice_column", "slice_value")
         .groupBy("slice_column", "slice_value", "status")
         .agg(F.count("*").alias("flights"), F.count_if("correct").alias("hits"))
     )
@@ -81,25 +79,41 @@ def sliced_accuracy(scored: DataFrame, columns: Sequence[str] = (*CODE_FIELDS, "
     )
 
 
-def one_vs_rest_auc(scored: DataFrame) -> DataFrame:
-    """The exact area under each class's ROC curve, from ranks rather than from pairs of flights."""
-    levels = (
-        _row_per_class(scored)
-        .groupBy("class_no", "probability")
-        .agg(F.count_if("is_class").alias("positives"), F.count_if(~F.col("is_class")).alias("negatives"))
-    )
-    ranked = with_preceding(
-        levels, ["class_no"], ["probability"], {"negatives_below": (F.sum, F.col("negatives"))}
+def one_vs_rest_auc(scored: DataFrame, row_id: str = "flight_id") -> DataFrame:
+    """The exact area under each class's ROC curve, from rank sums rather than from pairs of flights.
+
+    One range shuffle sorts the probabilities, and ``row_id`` lets it cut a long run of equal ones. Each sorted
+    block is summed up by itself, so only one row per block is left to be put together.
+    """
+    # A positive stands once before and once after the negatives that it ties with, so a tie counts one half.
+    sides = F.when(F.col("is_class"), F.lit([-1, 1])).otherwise(F.lit([0]))
+    order = ("class_no", "probability", "side")
+    blocks = (
+        _row_per_class(scored, row_id)
+        .select(row_id, "class_no", "probability", F.explode(sides).alias("side"))
+        .repartitionByRange(*order, row_id)
+        .sortWithinPartitions(*order)
+        .withColumns({"block": F.spark_partition_id(), "place": place_in_partition()})
+        .groupBy("class_no", "block")
+        .agg(
+            F.count_if(F.col("side") != 0).alias("stands"),
+            F.count_if(F.col("side") == 0).alias("negatives"),
+            F.sum(F.when(F.col("side") != 0, F.col("place")).otherwise(0)).alias("place_sum"),
+            F.min("place").alias("first_place"),
+        )
     )
-    pairs_won = F.sum(F.col("positives") * (F.col("negatives_below") + F.col("negatives") / 2))
+    stands = F.col("stands").cast("double")
+    won_in_block = F.col("place_sum") - stands * F.col("first_place") - stands * (stands - 1) / 2
+    negatives_before = F.sum("negatives").over(Window.partitionBy("class_no").orderBy("block")) - F.col("negatives")
+    tallies = blocks.withColumn("pairs_won", won_in_block + stands * negatives_before)
     return (
-        _with_every_class(ranked, "class_no")
+        with_blank_rows(tallies, "class_no", len(CLASSES))
         .fillna(0)
         .groupBy("class_no")
         .agg(
-            F.sum("positives").alias("positives"),
+            F.expr("sum(stands) div 2").alias("positives"),
             F.sum("negatives").alias("negatives"),
-            F.try_divide(pairs_won, F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"),
+            F.try_divide(F.sum("pairs_won"), F.sum(stands) * F.sum("negatives")).alias("auc"),
         )
     )
 
@@ -138,12 +152,6 @@ def published_vs_actual(predictions: DataFrame, flights: DataFrame) -> DataFrame
     )
 
 
-def _row_per_class(scored: DataFrame) -> DataFrame:
+def _row_per_class(scored: DataFrame, *extra: str) -> DataFrame:
     probabilities = F.posexplode(F.array(*PROBABILITY_COLUMNS)).alias("class_no", "probability")
-    return scored.select("status", probabilities).withColumn("is_class", F.col("status") == F.col("class_no"))
-
-
-def _with_every_class(rows: DataFrame, column: str) -> DataFrame:
-    """Add a blank row per class, so that a class without flights is reported too."""
-    classes = rows.sparkSession.range(len(CLASSES), numPartitions=1).selectExpr(f"int(id) AS {column}")
-    return union_all([rows, classes])
+    return scored.select("status", probabilities, *extra).withColumn("is_class", F.col("status") == F.col("class_no"))

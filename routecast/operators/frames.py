@@ -21,6 +21,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_blank_rows(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Add a row of nulls for each number below ``count`` in ``column``, so that grouping by it misses none."""
+    numbers = rows.sparkSession.range(count, numPartitions=1).select(F.col("id").cast("int").alias(column))
+    return union_all([rows, numbers])
+
+
 def with_fields_of(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct, computing it once per row.
 
@@ -40,6 +46,11 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return last.select(*keys, "last_row.*")
 
 
+def place_in_partition() -> Column:
+    """A row's position in its partition, from 0. Spark keeps it in the low 33 bits of its generated ids."""
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def total_of(rows: DataFrame, column: str) -> Column:
     """The sum of a column over all ``rows``, as a value that any frame can select."""
     return rows.agg(F.sum(column)).scalar()

@@ -63,7 +63,7 @@ def recent_route_record(labelled: DataFrame, days: int = 28) -> DataFrame:
             {name: F.nvl(F.sum(name).over(before), F.lit(0)) for name in ("prior_flights", "prior_ontime")}
         )
     )
-    return lookup(dated, checkpointed(records), [*ROUTE, "flight_date"], ["flight_id"]).select(
+    return lookup(dated, records, [*ROUTE, "flight_date"], ["flight_id"]).select(
         "flight_id",
         "flight_date",
         "prior_flights",

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.schema import TEXT
+from routecast.schema import LONG, TEXT
+from routecast.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
+
 _BYTES_PER_VALUE = 16
 _MAX_HOT_KEYS = 1000
 
@@ -22,9 +24,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a flat ``table`` that has one row per key and is usually, but not always, small.
 
-    The table is measured and broadcast if it fits; otherwise this is a ``salted_join``. Since it is read
-    twice, pass one that is checkpointed or cheap.
+    The table is computed once and measured. It is broadcast if it fits; otherwise this is a ``salted_join``.
     """
+    table = checkpointed(table)
     if _size_in_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, row_id, how)
@@ -35,23 +37,23 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` (inner, left or semi) to a ``table`` of any size that has one row per key.
 
-    One pass without a shuffle finds the keys frequent enough to overload a task. Their rows are dealt out
-    over all tasks by the columns ``row_id``, and only their rows of the table are copied to meet them.
+    One pass with a sketch finds the keys frequent enough to overload a task. Their rows are dealt out over all
+    tasks by the columns ``row_id``, and only their rows of the table are copied to meet them.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = f"xxhash64({', '.join(keys)})"
+    key_hash = F.xxhash64(*keys)
     hot_share = max(0.25 / tasks, 1 / _MAX_HOT_KEYS)
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], hot_share).first()[0]
+    (hot_hashes,) = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], hot_share).first()
     if not hot_hashes:
         return rows.join(table, list(keys), how)
 
-    salts = F.expr(f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)}), {tasks}, 1)")
+    salts = F.when(key_hash.isin(hot_hashes), tasks).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [f"nvl(octet_length({field.name}), 0)" for field in table.schema if field.dataType == TEXT]
-    row_size = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
-    return table.selectExpr(f"sum({row_size})").first()[0] or 0
+    texts = [field.name for field in table.schema if field.dataType == TEXT]
+    row_size = F.octet_length(F.concat_ws("", *texts)).cast(LONG) + _BYTES_PER_VALUE * len(table.columns)
+    return table.agg(F.sum(row_size)).first()[0] or 0

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.functions.splits import TRAIN
+from routecast.functions.splits import TRAIN, is_train
 from routecast.functions.status import status
 from routecast.operators.frames import total_of
 from routecast.schema import SCHEDULE_FIELDS
@@ -33,6 +33,11 @@ def training_rows(flights: DataFrame, late_is_positive: bool = False) -> DataFra
     return drop_incomplete(labelled_schedules(flights, late_is_positive))
 
 
+def hash_sides(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The train side and the test side of the hash split."""
+    return flights.where(is_train()), flights.where(~is_train())
+
+
 def sign_crosstab(flights: DataFrame) -> DataFrame:
     """Flights by their class under either reading of a delay's sign."""
     pairs = flights.groupBy(status().alias("status"), status(late_is_positive=True).alias("late_status"))

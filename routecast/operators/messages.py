@@ -91,13 +91,20 @@ def forwarded(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Which top-level fields occur with which JSON types, how often, and from when until when."""
-    fields = messages.where(F.is_valid_utf8(_value_text())).select(
-        "msg_time", F.inline(json_text.field_types(_value_text()))
+    # Messages share few skeletons, so those are counted before they are parsed.
+    skeletons = (
+        messages.where(F.is_valid_utf8(_value_text()))
+        .groupBy(json_text.skeleton(_value_text()).alias("skeleton"))
+        .agg(F.count("*").alias("messages"), F.min("msg_time").alias("earliest"), F.max("msg_time").alias("latest"))
     )
-    return fields.groupBy("field_name", "json_type").agg(
-        F.count("*").alias("message_count"),
-        F.min("msg_time").alias("first_seen"),
-        F.max("msg_time").alias("last_seen"),
+    return (
+        skeletons.select("*", F.inline(json_text.field_types(F.col("skeleton"))))
+        .groupBy("field_name", "json_type")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.min("earliest").alias("first_seen"),
+            F.max("latest").alias("last_seen"),
+        )
     )
 
 

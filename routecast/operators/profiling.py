@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StructField
 
+from routecast.operators.frames import with_blank_rows
+
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _SKETCH_MERGE_TASKS = 256
@@ -19,34 +21,39 @@ def preview(rows: DataFrame, order: str, count: int = 5) -> DataFrame:
 def missing_counts(rows: DataFrame) -> DataFrame:
     """For each column, how many values are null and how many are NaN."""
 
-    def measures(field: StructField) -> dict[str, str]:
-        can_be_nan = isinstance(field.dataType, FractionalType)
-        return {
-            "missing_values": f"count(*) - count({_quoted(field)})",
-            "nan_values": f"count_if(isnan({_quoted(field)}))" if can_be_nan else "0L",
-            "total_rows": "count(*)",
-        }
+    def counts(field: StructField) -> Column:
+        nans = f"count_if(isnan({_quoted(field)}))" if isinstance(field.dataType, FractionalType) else "0L"
+        return F.expr(f"struct(count(*) - count({_quoted(field)}) AS missing_values, {nans} AS nan_values)")
 
-    return _row_per_column(rows, measures)
+    return (
+        rows.agg(F.array(*map(counts, rows.schema)).alias("columns"), F.count("*").alias("total_rows"))
+        .select("total_rows", F.posexplode("columns").alias("position", "counts"))
+        .select(_at_position(rows.columns).alias("column_name"), "counts.*", "total_rows")
+    )
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's position and type; for numbers also range, mean and spread, leaving out NaN."""
-    statistics = {"min_value": "min", "max_value": "max", "mean_value": "avg", "stddev_value": "stddev_samp"}
+    is_numeric = [isinstance(field.dataType, NumericType) for field in rows.schema]
 
-    def measures(field: StructField) -> dict[str, str]:
-        value, is_number = _without_nan(field), isinstance(field.dataType, NumericType)
-        return {
-            "column_no": str(rows.columns.index(field.name) + 1),
-            "data_type": f"'{field.dataType.simpleString()}'",
-            "value_count": f"count({value})",
-            **{
-                name: f"{function}(double({value}))" if is_number else "double(NULL)"
-                for name, function in statistics.items()
-            },
-        }
+    def as_number(field: StructField) -> str:
+        value = _without_nan(field)
+        return f"double({value})" if isinstance(field.dataType, NumericType) else f"nvl2({value}, 0D, NULL)"
 
-    return _row_per_column(rows, measures)
+    statistics = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg, "stddev_value": F.stddev_samp}
+    has_statistics = _at_position(is_numeric)
+    return (
+        with_blank_rows(_cells(rows, as_number), "position", len(rows.columns))
+        .groupBy("position")
+        .agg(F.count("value").alias("value_count"), *(of("value").alias(name) for name, of in statistics.items()))
+        .select(
+            _at_position(rows.columns).alias("column_name"),
+            (F.col("position") + 1).alias("column_no"),
+            _at_position([kind for _, kind in rows.dtypes]).alias("data_type"),
+            "value_count",
+            *(F.when(has_statistics, F.col(name)).alias(name) for name in statistics),
+        )
+    )
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
@@ -59,32 +66,30 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
         value = _without_nan(field)
         return f"nvl2({value}, xxhash64({value}), NULL)"
 
-    values = rows.selectExpr(
-        f"spark_partition_id() % {_SKETCH_MERGE_TASKS} AS lane",
-        f"posexplode(array({', '.join(map(hashed, rows.schema))})) AS (position, value)",
-    )
-    sketches = values.groupBy("lane", "position").agg(
-        F.count("value").alias("value_count"), F.hll_sketch_agg("value", _SKETCH_BITS).alias("sketch")
+    sketches = (
+        _cells(rows, hashed)
+        .withColumn("lane", F.spark_partition_id() % _SKETCH_MERGE_TASKS)
+        .groupBy("lane", "position")
+        .agg(F.count("value").alias("value_count"), F.hll_sketch_agg("value", _SKETCH_BITS).alias("sketch"))
     )
-    every_column = rows.sparkSession.range(len(rows.columns)).selectExpr("int(id) AS position", "0L AS value_count")
     return (
-        sketches.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.lit(rows.columns)[F.col("position")].alias("column_name"))
+        with_blank_rows(sketches, "position", len(rows.columns))
+        .groupBy(_at_position(rows.columns).alias("column_name"))
         .agg(
-            F.sum("value_count").alias("value_count"),
+            F.coalesce(F.sum("value_count"), F.lit(0)).alias("value_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
 
 
-def _row_per_column(rows: DataFrame, measures: Callable[[StructField], dict[str, str]]) -> DataFrame:
-    """Compute the SQL aggregates that ``measures`` names for each column, and turn them into rows."""
+def _cells(rows: DataFrame, value_sql: Callable[[StructField], str]) -> DataFrame:
+    """One row per cell that has a ``value``, with the ``position`` of its column."""
+    values = F.expr(f"array({', '.join(map(value_sql, rows.schema))})")
+    return rows.select(F.posexplode(values).alias("position", "value")).where(F.col("value").isNotNull())
 
-    def summary(field: StructField):
-        values = (F.expr(f"{sql} AS {name}") for name, sql in measures(field).items())
-        return F.struct(F.lit(field.name).alias("column_name"), *values)
 
-    return rows.agg(F.array(*map(summary, rows.schema)).alias("summaries")).select(F.inline("summaries"))
+def _at_position(values: list) -> Column:
+    return F.get(F.lit(values), "position")
 
 
 def _quoted(field: StructField) -> str:

@@ -9,7 +9,7 @@ from routecast.operators.frames import latest, total_of
 from routecast.operators.labelling import drop_incomplete
 from routecast.operators.running import with_preceding
 from routecast.schema import COUNT_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, ON_TIME, ROUTE
-from routecast.workspace import checkpointed
+from routecast.workspace import cached, checkpointed
 
 
 def count_routes(rows: DataFrame, class_column: str = "predicted_class") -> DataFrame:
@@ -52,26 +52,26 @@ def last_updates(updates: DataFrame) -> DataFrame:
 
 def totals_by_day(updates: DataFrame) -> DataFrame:
     """Each route's totals at the end of every UTC day on which any route was updated."""
-    daily = checkpointed(latest(updates.withColumn("day", utc_date("msg_time")), [*ROUTE, "day"], MESSAGE_ORDER))
+    dated = updates.withColumn("day", utc_date("msg_time"))
+    daily = checkpointed(latest(dated, [*ROUTE, "day"], MESSAGE_ORDER))
     # Both the list of days and a route's window have at most one entry per calendar day.
-    active_days = daily.agg(F.collect_set("day")).scalar()
-    spans = daily.withColumns(
-        {"next_day": F.lead("day").over(Window.partitionBy(*ROUTE).orderBy("day")), "days": active_days}
-    )
-    in_force = F.expr("filter(days, d -> d >= day AND (next_day IS NULL OR d < next_day))")
-    return spans.select(
-        F.explode(in_force).alias("as_of_date"), *ROUTE, *COUNT_COLUMNS, F.col("msg_time").alias("updated_at")
+    active_days = daily.agg(F.sort_array(F.collect_set("day"))).scalar()
+    next_start = F.coalesce(F.lead("start").over(Window.partitionBy(*ROUTE).orderBy("start")), F.size(active_days) + 1)
+    return (
+        daily.withColumn("start", F.array_position(active_days, F.col("day")).cast("int"))
+        .withColumn("days_in_force", F.slice(active_days, F.col("start"), next_start - F.col("start")))
+        .withColumn("as_of_date", F.explode("days_in_force"))
+        .select("as_of_date", *ROUTE, *COUNT_COLUMNS, F.col("msg_time").alias("updated_at"))
     )
 
 
 def falling_counts(updates: DataFrame) -> DataFrame:
     """The updates whose ``flight_count`` is below that of the route's update just before."""
-    with_previous = with_preceding(
-        updates.select(*ROUTE, *MESSAGE_ORDER, "flight_count"),
-        keys=ROUTE,
-        order=MESSAGE_ORDER,
-        measures={"previous": (F.max, F.struct(*MESSAGE_ORDER, "flight_count"))},
-    )
-    return with_previous.where("flight_count < previous.flight_count").selectExpr(
-        *MESSAGE_ID, "msg_time", *ROUTE, "previous.flight_count AS previous_count", "flight_count"
+    previous = {"previous": (F.max, F.struct(*MESSAGE_ORDER, "flight_count"))}
+    # Choosing the ranges takes a pass of its own; the cache spares it parsing the messages again.
+    with cached(updates.select(*ROUTE, *MESSAGE_ORDER, "flight_count")) as counts:
+        with_previous = with_preceding(counts, ROUTE, MESSAGE_ORDER, previous)
+    previous_count = F.col("previous.flight_count")
+    return with_previous.where(F.col("flight_count") < previous_count).select(
+        *MESSAGE_ID, "msg_time", *ROUTE, previous_count.alias("previous_count"), "flight_count"
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routecast.operators.frames import union_all
 from routecast.workspace import checkpointed
 
 Measure = tuple[Callable[[str], Column], Column]
@@ -28,8 +29,7 @@ def with_preceding(
     it they are Spark's sampled ranges, which fit any distribution and are pinned by a checkpoint.
     """
     if block is None:
-        ranged = rows.repartitionByRange(*keys, *order)
-        blocked = checkpointed(ranged.withColumn("_block", F.spark_partition_id()))
+        blocked = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     else:
         blocked = rows.withColumn("_block", block)
     blocked = blocked.withColumns({name: value for name, (_, value) in measures.items()})
@@ -44,10 +44,9 @@ def with_preceding(
         .withColumns(over_earlier(keys, ["_block"]))
         .dropna(how="all", subset=list(measures))
     )
-    return (
-        blocked.withColumn("_is_input", F.lit(True))
-        .unionByName(openings.withColumn("_is_input", F.lit(False)), allowMissingColumns=True)
-        .withColumns(over_earlier([*keys, "_block"], ["_is_input", *order]))
-        .where("_is_input")
-        .drop("_block", "_is_input")
-    )
+    opened = union_all([blocked.withColumn("_is_input", F.lit(True)), openings.withColumn("_is_input", F.lit(False))])
+    if block is None:
+        # The ranges are as large as a task should be; hashing would give several of them to the same one.
+        opened = opened.repartitionById(blocked.rdd.getNumPartitions() or 1, "_block")
+    running = opened.withColumns(over_earlier([*keys, "_block"], ["_is_input", *order]))
+    return running.where("_is_input").drop("_block", "_is_input")

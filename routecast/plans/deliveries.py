@@ -12,7 +12,7 @@ from routecast.jobs.whole_system import run_whole_system
 from routecast.operators import csv_lines
 from routecast.operators.messages import parse_flights
 from routecast.schema import ROUTE_COUNT_SCHEMA, SCHEDULE_FIELDS
-from routecast.sources.csv_folder import CsvFolder, RestoredFiles
+from routecast.sources.csv_archive import RestoredFiles, RestoredFolder
 from routecast.sources.dataset import Dataset
 from routecast.sources.flight_tables import ParquetFlightTable
 from routecast.sources.model_registry import ModelRegistry
@@ -32,7 +32,7 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that the flight table can't take, and return the quarantine."""
     quarantine = ingest.line_quarantine(spark, new_work_folder(spark, "skipped-lines"))
-    quarantine.append(csv_lines.rejected_lines(csv_lines.checked_lines(_export_lines(spark, data_dir))))
+    quarantine.append(csv_lines.rejected_lines(_export_lines(spark, data_dir)))
     return quarantine.read().drop("batch_no")
 
 
@@ -72,11 +72,11 @@ def csv_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the files arrive in two waves, restarting the watcher for each; tally its table by file and month."""
     work, waves = new_work_folder(spark, "watch"), 2
     arriving = RestoredFiles(Dataset(spark, data_dir).csv_lines())
-    downloads = CsvFolder(spark, f"{work}/downloads")
+    downloads = RestoredFolder(spark, f"{work}/downloads")
     table = delivered_flights(spark, f"{work}/flights")
     quarantine = ingest.line_quarantine(spark, f"{work}/skipped-lines")
     for wave in range(waves):
-        arriving.deliver(downloads.path, wave, waves)
+        arriving.deliver(downloads, wave, waves)
         start_csv_watcher(downloads, table, quarantine, Run(work)).awaitTermination()
     by_month = table.read().groupBy("file_path", "year", "month")
     return by_month.agg(F.count("*").alias("flight_count"), F.sum("distance").alias("total_distance"))
@@ -95,7 +95,7 @@ def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.in_files_named(Dataset(spark, data_dir).csv_lines())
 
 
-def _restored_downloads(spark: SparkSession, data_dir: str) -> CsvFolder:
-    downloads = CsvFolder(spark, new_work_folder(spark, "downloads"))
-    RestoredFiles(Dataset(spark, data_dir).csv_lines()).deliver(downloads.path)
+def _restored_downloads(spark: SparkSession, data_dir: str) -> RestoredFolder:
+    downloads = RestoredFolder(spark, new_work_folder(spark, "downloads"))
+    RestoredFiles(Dataset(spark, data_dir).csv_lines()).deliver(downloads)
     return downloads

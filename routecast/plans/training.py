@@ -15,7 +15,7 @@ from routecast.models.fitting import CONVERGED, TrainingSet
 from routecast.models.tree import fit_tree
 from routecast.operators.evaluation import PROBABILITY_COLUMNS
 from routecast.operators.history import majority_baseline
-from routecast.operators.labelling import training_rows
+from routecast.operators.labelling import hash_sides, training_rows
 from routecast.plans.features import training_frame
 from routecast.schema import DISRUPTED
 from routecast.sources import files
@@ -43,12 +43,14 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features keep a weight as the penalty is relaxed."""
-    return selection.weight_path(_encoded(spark, data_dir).where(is_train()))
+    train_side, _ = _encoded_sides(training_frame(spark, data_dir))
+    return selection.weight_path(train_side)
 
 
 def tune_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six penalties compared by three-fold cross-validation."""
-    return selection.cross_validate(_encoded(spark, data_dir))
+    labelled = training_frame(spark, data_dir)
+    return selection.cross_validate(fit_codes(labelled).encode(labelled))
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,45 +60,46 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_late_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test flights scored by a model of real lateness, where positive delays are late."""
-    labelled = training_rows(Dataset(spark, data_dir).flights(), late_is_positive=True)
-    scored = fit_categorical(labelled.where(is_train())).score(labelled.where(~is_train()))
+    train_side, test_side = hash_sides(training_rows(Dataset(spark, data_dir).flights(), late_is_positive=True))
+    scored = fit_categorical(train_side).score(test_side)
     return scored.select("flight_id", F.col("status").alias("late_status"), "prediction", *PROBABILITY_COLUMNS)
 
 
 def train_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test flights scored by a model in which all classes weigh the same, so that rare ones get predicted."""
-    encoded = _encoded(spark, data_dir)
-    training = TrainingSet(encoded.where(is_train()), balanced=True)
-    scored = training.fit(CONVERGED).predict(encoded.where(~is_train()))
-    return scored.select(
-        "flight_id", "status", training.weight().alias("class_weight"), "prediction", *PROBABILITY_COLUMNS
-    )
+    train_side, test_side = _encoded_sides(training_frame(spark, data_dir))
+    training = TrainingSet(train_side, balanced=True)
+    scored = training.fit(CONVERGED).predict(test_side).withColumn("class_weight", training.weight())
+    return scored.select("flight_id", "status", "class_weight", "prediction", *PROBABILITY_COLUMNS)
 
 
 def train_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test flight's risk of being cancelled or diverted, from an unpenalised two-class model."""
-    encoded = _encoded(spark, data_dir).withColumn("disrupted", (F.col("status") == DISRUPTED).cast("int"))
-    training = TrainingSet(encoded.where(is_train()), label="disrupted", class_count=2)
-    classifier = training.fit(replace(CONVERGED, reg_param=0.0))
-    return classifier.predict(encoded.where(~is_train())).selectExpr("flight_id", "disrupted", "p1 AS risk")
+    labelled = training_frame(spark, data_dir).withColumn("disrupted", (F.col("status") == DISRUPTED).cast("int"))
+    train_side, test_side = _encoded_sides(labelled)
+    classifier = TrainingSet(train_side, label="disrupted", class_count=2).fit(replace(CONVERGED, reg_param=0.0))
+    return classifier.predict(test_side).select("flight_id", "disrupted", F.col("p1").alias("risk"))
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete flights with their leaf in a tree of depth 5, whose rules are written to a text file."""
-    encoded = _encoded(spark, data_dir)
-    tree = fit_tree(encoded.where(is_train()))
+    labelled = training_frame(spark, data_dir)
+    codes = fit_codes(labelled)
+    tree = fit_tree(codes.encode(labelled.where(is_train())))
     rules_file = f"{new_work_folder(spark, 'tree')}/rules.txt"
     files.write_text(spark, rules_file, tree.rules())
     logger.info("the tree's rules are in %s", rules_file)
-    return tree.predict(encoded).select("flight_id", hash_side().alias("split"), "status", "leaf_id", "prediction")
+    scored = tree.predict(codes.encode(labelled))
+    return scored.select("flight_id", hash_side().alias("split"), "status", "leaf_id", "prediction")
 
 
 def route_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test flight predicted by its route's commonest class: the baseline that a model has to beat."""
-    labelled = training_frame(spark, data_dir)
-    return majority_baseline(labelled.where(is_train()), labelled.where(~is_train()))
+    return majority_baseline(*hash_sides(training_frame(spark, data_dir)))
 
 
-def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = training_frame(spark, data_dir)
-    return fit_codes(labelled).encode(labelled)
+def _encoded_sides(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The train and the test side, with the codes indexed over both."""
+    codes = fit_codes(labelled)
+    train_side, test_side = hash_sides(labelled)
+    return codes.encode(train_side), codes.encode(test_side)

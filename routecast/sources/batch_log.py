@@ -11,16 +11,16 @@ from routecast.operators.frames import small_frame
 from routecast.schema import LONG, record
 from routecast.sources import files
 
-_DIGITS = 12
-_NUMBER = "[0-9]" * _DIGITS
+_PREFIX, _DIGITS = "batch=", 12
 
 
 @dataclass(frozen=True)
 class BatchLog:
     """A Parquet folder that grows by whole batches, numbered from 0 in the column ``number_column``.
 
-    A batch is filed under a token. Appending under the same token again does nothing, so a batch that is
-    repeated after a crash adds no rows. One job writes to a log at a time.
+    Each batch is a partition ``batch=<number>-<token>``, so any Parquet reader can read the folder. Appending under
+    the same token again does nothing: a batch that is repeated after a crash adds no rows. One job writes to a log
+    at a time.
     """
 
     spark: SparkSession
@@ -36,7 +36,9 @@ class BatchLog:
         given = rows.columns
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema if field.name in given]
         numbered = rows.select(*columns, F.lit(number).cast(LONG).alias(self.number_column))
-        files.write_atomically(numbered, f"{self.path}/{number:0{_DIGITS}}-{token or uuid.uuid4().hex}")
+        name = f"{_PREFIX}{number:0{_DIGITS}}-{token or uuid.uuid4().hex}"
+        with files.atomic_folder(self.spark, f"{self.path}/{name}") as draft:
+            numbered.write.parquet(draft)
         return True
 
     def holds(self, token: str) -> bool:
@@ -46,7 +48,7 @@ class BatchLog:
     def batch_count(self) -> int:
         """How many batches were appended; also the number of the next one."""
         last = self._last_batch()
-        return int(last[:_DIGITS]) + 1 if last else 0
+        return int(last.removeprefix(_PREFIX)[:_DIGITS]) + 1 if last else 0
 
     def read(self) -> DataFrame:
         """All batches so far."""
@@ -58,7 +60,7 @@ class BatchLog:
         return self._scan(last and f"{self.path}/{last}")
 
     def _last_batch(self, token_pattern: str = "*") -> str | None:
-        return files.last_name(self.spark, self.path, f"{_NUMBER}-{token_pattern}")
+        return files.last_name(self.spark, self.path, f"{_PREFIX}{'[0-9]' * _DIGITS}-{token_pattern}")
 
     def _scan(self, path: str | None) -> DataFrame:
         schema = record(*self.schema, **{self.number_column: LONG})

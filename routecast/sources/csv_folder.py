@@ -1,11 +1,8 @@
-"""A download folder: find the CSV exports in it and read their lines, or restore it from archived lines."""
+"""A download folder: find the CSV exports in it and read their lines."""
 
-import posixpath
-import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,14 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from routecast.operators.joins import lookup
 from routecast.schema import EXPORT_FILE_NAME
 from routecast.sources import files
-from routecast.workspace import cached, checkpointed, new_work_folder
-
-LINES_PER_PIECE = 2_000_000
-
-# Marks in the folder names of a restored tree. One task writes a file, so a long file continues in pieces
-# under "~from-line~N/". "~name~" precedes a name that Spark would skip or that could lead out of the tree.
-_PIECE_MARK, _NAME_MARK = "~from-line~", "~name~"
-_NEEDS_MARK = re.compile(r"[_.~]|$")
+from routecast.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -34,6 +24,7 @@ class CsvFolder:
     spark: SparkSession
     path: str
     file_name: str = EXPORT_FILE_NAME
+    max_batch_bytes: int = 1 << 40
 
     def lines(self) -> AbstractContextManager[DataFrame]:
         """The files' ``(file_path, line_no, line_text)``, for the length of a ``with`` block."""
@@ -41,31 +32,32 @@ class CsvFolder:
 
     def scan_stream(self) -> DataFrame:
         """The lines of each file as it appears, however old its timestamp. Pass each batch to ``numbered``."""
-        return self._scan(self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=1 << 40))
+        return self._scan(self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.max_batch_bytes))
 
     @contextmanager
     def numbered(self, scanned: DataFrame) -> Iterator[DataFrame]:
         """Give scanned lines their relative path and line number, without a shuffle of the lines.
 
         Spark reads a large file in splits and numbers the rows of a task consecutively. So a line's number
-        is its row number plus a shift per split. The cache makes both passes see the same splits.
+        is its row number plus a shift per split. The cache makes all passes see the same splits.
         """
         split = ["location", "split_start"]
+        up_to_split = Window.partitionBy("location").orderBy("split_start")
+        lines_before = F.sum("line_count").over(up_to_split) - F.col("line_count")
+        file_path, first_line = self._origin_of(self._relative_location())
+        shift = first_line + lines_before - F.col("first_row")
         with cached(scanned.withColumn("row_no", F.monotonically_increasing_id())) as rows:
-            up_to_split = Window.partitionBy("location").orderBy("split_start")
-            lines_before = F.sum("line_count").over(up_to_split) - F.col("line_count")
-            file_path, first_line = _origin_of(self._relative_location())
             shifts = (
                 rows.groupBy(*split)
                 .agg(F.count("*").alias("line_count"), F.min("row_no").alias("first_row"))
-                .select(
-                    *split,
-                    file_path.alias("file_path"),
-                    (first_line + lines_before - F.col("first_row")).alias("shift"),
-                )
+                .select(*split, file_path.alias("file_path"), shift.alias("shift"))
             )
-            placed = lookup(rows, checkpointed(shifts), split, ["row_no"])
-            yield placed.selectExpr("file_path", "row_no + shift AS line_no", "line_text")
+            placed = lookup(rows, shifts, split, ["row_no"])
+            yield placed.select("file_path", (F.col("row_no") + F.col("shift")).alias("line_no"), "line_text")
+
+    def _origin_of(self, place: Column) -> tuple[Column, Column]:
+        """The path under which the file at ``place`` is reported, and the number of its first line."""
+        return place, F.lit(1)
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         found = reader.text(self.path, recursiveFileLookup=True, pathGlobFilter=files.escape_glob(self.file_name))
@@ -78,48 +70,3 @@ class CsvFolder:
         path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
         root = files.absolute_path(self.spark, self.path).rstrip("/")
         return F.substr(path, F.lit(len(root) + 2))
-
-
-class RestoredFiles:
-    """The files of an archived download folder, written by Spark and waiting to be moved into a tree."""
-
-    def __init__(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> None:
-        self._spark = lines.sparkSession
-        self._staging = new_work_folder(self._spark, "restored-files")
-        pieces = (
-            lines.where("line_no >= 1")
-            .withColumn("first_line", F.expr(f"line_no - (line_no - 1) % {lines_per_piece}"))
-            .withColumn("piece", F.md5(F.concat_ws("/", "first_line", "file_path")))
-        )
-        self._pieces = pieces.select("file_path", "first_line", "piece").distinct().orderBy("file_path")
-
-        # Empty lines fill any gaps, so that every line keeps its number.
-        previous = F.lag("line_no").over(Window.partitionBy("piece").orderBy("line_no"))
-        gap = F.col("line_no") - F.coalesce(previous + 1, "first_line")
-        texts = pieces.withColumn("text", F.concat(F.repeat(F.lit("\n"), gap.cast("int")), "line_text"))
-        writer = texts.sortWithinPartitions("piece", "line_no").select("piece", "text").write
-        writer.partitionBy("piece").option("maxRecordsPerFile", 0).text(self._staging, compression="none")
-
-    def deliver(self, folder: str, wave: int = 0, waves: int = 1) -> None:
-        """Move the files to their places under ``folder``: all of them, or every ``waves``-th from ``wave`` on."""
-        files.make_folder(self._spark, folder)
-        by_file = groupby(self._pieces.toLocalIterator(), key=lambda piece: piece.file_path)
-        for file_path, pieces in islice(by_file, wave, None, waves):
-            for piece in pieces:
-                staged = f"{self._staging}/piece={piece.piece}"
-                (part,) = files.names(self._spark, staged, "part-*")
-                files.move(self._spark, f"{staged}/{part}", f"{folder}/{_place_of(file_path, piece.first_line)}")
-
-
-def _place_of(file_path: str, first_line: int) -> str:
-    """Where in a restored tree the piece of a file lies that starts at ``first_line``."""
-    *folders, name = (_NAME_MARK + part if _NEEDS_MARK.match(part) else part for part in file_path.split("/"))
-    continuation = [f"{_PIECE_MARK}{first_line}"] if first_line > 1 else []
-    return posixpath.join(*folders, *continuation, name)
-
-
-def _origin_of(place: Column) -> tuple[Column, Column]:
-    """The inverse of ``_place_of``. A path without marks is a whole file."""
-    continuation = f"(?<![^/]){_PIECE_MARK}([0-9]+)/"
-    file_path = F.regexp_replace(place, f"{continuation}|(?<![^/]){_NAME_MARK}", "")
-    return file_path, F.coalesce(F.regexp_extract(place, continuation, 1).try_cast("bigint"), F.lit(1))

@@ -3,9 +3,10 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -62,15 +63,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def write_atomically(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder that readers see either whole or not at all.
+@contextmanager
+def atomic_folder(spark: SparkSession, target: str) -> Iterator[str]:
+    """Give a path to write a folder at. When the block succeeds, the folder appears whole at ``target``.
 
-    It is written under a name that Spark's readers skip and then renamed. Like Spark's own stream
-    checkpoints, this needs a file system on which a rename is atomic.
+    Until then it has a name that Spark's readers skip. Like Spark's own stream checkpoints, this needs a file
+    system on which a rename is atomic.
     """
     draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
-    rows.write.partitionBy(*partition_by).parquet(draft)
-    move(rows.sparkSession, draft, target)
+    yield draft
+    move(spark, draft, target)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -46,7 +46,8 @@ class ParquetFlightTable:
         flights.to(_schema(self.with_ids)).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_schema(self.with_ids)).parquet(self.path)
+        schema = _schema(self.with_ids)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
 
 @dataclass(frozen=True)

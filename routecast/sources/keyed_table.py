@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts."""
+"""A partitioned Parquet table that takes upserts."""
 
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from routecast.operators.frames import small_frame
 from routecast.sources import files
+from routecast.workspace import cached
+
+_MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,7 @@ class KeyedTable:
     bucket_count: int
 
     def version(self) -> int:
-        """The number of upserts so far."""
+        """The number of writes so far."""
         last = files.last_name(self.spark, self.path, "version-*")
         return int(last.removeprefix("version-")) if last else 0
 
@@ -43,26 +46,37 @@ class KeyedTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*current.values(), recursiveFileLookup=True)
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that have ``changes`` by ``merge(their rows, changes)``, which drops no key.
+    def create(self, rows: DataFrame) -> None:
+        """Write the first version, from rows with unique keys. It fails if there is one already.
 
-        ``changes`` are read twice unless the table is empty, so pass a frame that is cached or cheap.
+        Rows that come in key order, with few buckets to a partition, are written without a shuffle.
         """
-        version = self.version()
-        touched = [row[0] for row in changes.select(self._bucket()).distinct().collect()] if version else []
-        merged = merge(self.read(touched), changes).to(self.schema).withColumn("bucket", self._bucket())
-        # Rebalancing gathers each bucket's rows, yet lets several tasks write a large bucket.
-        files.write_atomically(
-            merged.hint("rebalance", "bucket"), f"{self.path}/version-{version + 1:012}", ["bucket"]
-        )
+        placements = rows.select(F.spark_partition_id().alias("task"), self._bucket()).distinct()
+        scattered = placements.groupBy("task").count().where(F.col("count") > _MAX_FILES_PER_TASK)
+        self._write(rows, version=1, regroup=not scattered.isEmpty())
+
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the buckets that have ``changes`` by ``merge(their rows, changes)``, which drops no key."""
+        version = self.version() + 1
+        with cached(changes):
+            touched = [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
+            self._write(merge(self.read(touched), changes), version, regroup=True)
 
     def superseded(self) -> list[str]:
         """The bucket folders that newer versions have replaced, for a retention job to remove."""
         newest: dict[int, str] = {}
         return [folder for bucket, folder in self._bucket_folders() if newest.setdefault(bucket, folder) != folder]
 
+    def _write(self, rows: DataFrame, version: int, regroup: bool) -> None:
+        bucketed = rows.to(self.schema).withColumn("bucket", self._bucket())
+        if regroup:
+            # Rebalancing gathers each bucket's rows, yet lets several tasks write a large bucket.
+            bucketed = bucketed.hint("rebalance", "bucket")
+        with files.atomic_folder(self.spark, f"{self.path}/version-{version:012}") as draft:
+            bucketed.write.partitionBy("bucket").parquet(draft)
+
     def _bucket(self) -> Column:
-        return F.expr(f"pmod({self.bucket_by}, {self.bucket_count})")
+        return F.pmod(F.expr(self.bucket_by), F.lit(self.bucket_count))
 
     def _bucket_folders(self) -> Iterator[tuple[int, str]]:
         """Every written bucket and its folder, newest first."""

@@ -1,11 +1,14 @@
-"""Saved models: one Parquet row each, with weights and code lists. The highest version is the current one."""
+"""Saved models: one Parquet row each, with weights and code lists. The highest version is the current one.
+
+A model with too many codes to list has null lists, and keeps its codes in a table beside its row.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.models.codes import FEATURE_COLUMNS, MAX_LISTED_CODES, CodeLists
+from routecast.models.codes import FEATURE_COLUMNS, CodeLists, Codes, CodeTable
 from routecast.models.linear import LinearClassifier, SavedModel, StatusModel
 from routecast.operators.frames import small_frame
 from routecast.schema import SAVED_MODEL_SCHEMA
@@ -13,6 +16,9 @@ from routecast.sources import files
 
 _LABEL_COLUMNS = {"uniquecarrier": "carrier_labels", "origin": "origin_labels", "dest": "dest_labels"}
 
+# The underscore keeps the table out of the scan of the models' rows.
+_CODE_TABLE = "_codes/index"
+
 
 @dataclass(frozen=True)
 class ModelRegistry:
@@ -23,53 +29,59 @@ class ModelRegistry:
 
     def current(self) -> SavedModel:
         """The model with the highest version."""
-        newest = _load(self._rows().orderBy(F.desc("model_version")).limit(1))
+        newest = self._load(self._rows().orderBy(F.desc("model_version")).limit(1))
         if not newest:
             raise LookupError(f"no model has been saved in {self.path}")
         return newest[0]
 
     def history(self) -> list[SavedModel]:
         """All models, by version."""
-        return _load(self._rows())
+        return self._load(self._rows())
 
     def in_force(self, first_micros: int, last_micros: int) -> list[SavedModel]:
         """The models saved during a span of time, and the last saved before it."""
         rows = self._rows()
         saved_at = F.unix_micros("saved_at")
         at_start = rows.where(saved_at <= first_micros).agg(F.max(saved_at)).scalar()
-        return _load(rows.where(saved_at.between(F.nvl(at_start, F.lit(first_micros)), last_micros)))
+        return self._load(rows.where(saved_at.between(F.nvl(at_start, F.lit(first_micros)), last_micros)))
 
     def save(self, model: StatusModel, version: int | None = None) -> int:
         """Store a model, by default under the next version, and return the version. No version is saved twice."""
-        if not isinstance(model.codes, CodeLists):
-            raise ValueError(f"a saved model lists at most {MAX_LISTED_CODES} codes; check the code columns")
         if version is None:
             version = (self._rows().agg(F.max("model_version")).first()[0] or 0) + 1
-        row = (
-            version,
-            None,
-            *(model.codes.labels[name] for name in _LABEL_COLUMNS),
-            model.classifier.intercepts,
-            [weight for weights in model.classifier.coefficients for weight in weights],
-        )
+        is_listed = isinstance(model.codes, CodeLists)
+        labels = [model.codes.labels[name] if is_listed else None for name in _LABEL_COLUMNS]
+        coefficients = [weight for weights in model.classifier.coefficients for weight in weights]
+        row = (version, None, *labels, model.classifier.intercepts, coefficients)
         saved = small_frame(self.spark, [row], SAVED_MODEL_SCHEMA).withColumn("saved_at", F.current_timestamp())
-        files.write_atomically(saved, f"{self.path}/version-{version}")
+        with files.atomic_folder(self.spark, self._folder_of(version)) as draft:
+            saved.write.parquet(draft)
+            if not is_listed:
+                model.codes.index.write.parquet(f"{draft}/{_CODE_TABLE}")
         return version
 
+    def _folder_of(self, version: int) -> str:
+        return f"{self.path}/version-{version}"
+
     def _rows(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return small_frame(self.spark, [], SAVED_MODEL_SCHEMA)
         return self.spark.read.schema(SAVED_MODEL_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
+    def _load(self, rows: DataFrame) -> list[SavedModel]:
+        fetched = rows.withColumn("saved_at", F.unix_micros("saved_at")).collect()
+        return [
+            SavedModel(row.model_version, row.saved_at, StatusModel(self._codes_of(row), _classifier_of(row)))
+            for row in sorted(fetched, key=lambda row: row.model_version)
+        ]
 
-def _load(rows: DataFrame) -> list[SavedModel]:
-    fetched = rows.withColumn("saved_at", F.unix_micros("saved_at")).collect()
-    return sorted(map(_from_row, fetched), key=lambda saved: saved.version)
+    def _codes_of(self, row: Row) -> Codes:
+        if row.carrier_labels is None:
+            return CodeTable(self.spark.read.parquet(f"{self._folder_of(row.model_version)}/{_CODE_TABLE}"))
+        return CodeLists({name: tuple(row[column]) for name, column in _LABEL_COLUMNS.items()})
 
 
-def _from_row(row: Row) -> SavedModel:
+def _classifier_of(row: Row) -> LinearClassifier:
     width = len(FEATURE_COLUMNS)
-    weights = tuple(tuple(row.coefficients[start : start + width]) for start in range(0, len(row.coefficients), width))
-    codes = CodeLists({name: tuple(row[column]) for name, column in _LABEL_COLUMNS.items()})
-    model = StatusModel(codes, LinearClassifier(tuple(row.intercepts), weights))
-    return SavedModel(row.model_version, row.saved_at, model)
+    by_class = (row.coefficients[start : start + width] for start in range(0, len(row.coefficients), width))
+    return LinearClassifier(tuple(row.intercepts), tuple(map(tuple, by_class)))

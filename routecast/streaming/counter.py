@@ -12,16 +12,23 @@ from routecast.operators.messages import encode_route_counts, parse_count_update
 from routecast.operators.routes import count_routes, last_updates
 from routecast.schema import ROUTE
 from routecast.sources.topics import Topic
-from routecast.streaming.runner import Run, start_aggregate, start_batches
+from routecast.streaming.runner import Run, start_aggregate
 from routecast.workspace import cached
 
 
-def start_counter(predictions: Topic, counts: Topic, run: Run, mode: str = "update") -> StreamingQuery:
-    """After each batch publish the totals of the routes that it touched, or of all in mode ``complete``."""
+def start_counter(
+    predictions: Topic, counts: Topic, run: Run, mode: str = "update", keep_nulls: bool = False
+) -> StreamingQuery:
+    """After each batch publish the totals of the routes that it touched, or of all in mode ``complete``.
+
+    A null origin or dest is left out of the message, unless ``keep_nulls`` is set.
+    """
+
+    def publish(routes: DataFrame, token: str) -> bool:
+        return counts.publish(encode_route_counts(routes, keep_nulls), token)
+
     counts.create_if_absent()
-    return start_aggregate(
-        _running_counts(predictions), lambda rows, token: counts.publish(encode_route_counts(rows), token), run, mode
-    )
+    return start_aggregate(_running_counts(predictions), publish, run, mode)
 
 
 def start_console_counter(
@@ -32,14 +39,15 @@ def start_console_counter(
     Spark's console sink would fetch all the rows of a batch in order to print the first few.
     """
 
-    def show(batch: DataFrame, token: str) -> None:
+    def show(batch: DataFrame, token: str) -> bool:
         with cached(batch) as routes:
             print(f"Batch {token.rpartition('-')[2]}: {routes.count()} routes")
             routes.orderBy(F.desc("flight_count"), *ROUTE).show(shown)
             if counts is not None:
                 counts.publish(encode_route_counts(routes), token)
+        return True
 
-    return start_batches(_running_counts(predictions), show, run, mode)
+    return start_aggregate(_running_counts(predictions), show, run, mode)
 
 
 def published_totals(counts: Topic) -> DataFrame:

@@ -8,7 +8,6 @@ from routecast.schema import FLIGHT_SCHEMA, TEXT, record
 from routecast.sources.batch_log import BatchLog
 from routecast.sources.csv_folder import CsvFolder
 from routecast.streaming.runner import Run, start_batches
-from routecast.workspace import cached
 
 
 def delivered_flights(spark: SparkSession, path: str) -> BatchLog:
@@ -20,8 +19,8 @@ def start_csv_watcher(downloads: CsvFolder, table: BatchLog, quarantine: BatchLo
     """Append the sound lines of each new file exactly once. Files must appear whole, as after a rename."""
 
     def handle(batch: DataFrame, token: str) -> None:
-        with downloads.numbered(batch) as lines, cached(csv_lines.checked_lines(lines)) as checked:
-            quarantine.append(csv_lines.rejected_lines(checked), token)
-            table.append(csv_lines.accepted_flights(checked, "file_path"), token)
+        with downloads.numbered(batch) as lines:
+            quarantine.append(csv_lines.rejected_lines(lines), token)
+            table.append(csv_lines.accepted_flights(lines, "file_path"), token)
 
     return start_batches(downloads.scan_stream(), handle, run)

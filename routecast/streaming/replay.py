@@ -7,7 +7,7 @@ from routecast.operators.joins import lookup
 from routecast.schema import MESSAGE_SCHEMA
 from routecast.sources import files
 from routecast.sources.topics import FolderTopic
-from routecast.workspace import checkpointed, new_work_folder
+from routecast.workspace import new_work_folder
 
 
 class Replay:
@@ -28,7 +28,7 @@ class Replay:
         middles = messages.groupBy("msg_partition").agg(
             F.expr("bigint(floor((cast(min(msg_offset) AS decimal(20)) + max(msg_offset)) / 2)) AS middle")
         )
-        placed = lookup(messages, checkpointed(middles), ["msg_partition"], ["msg_offset"])
+        placed = lookup(messages, middles, ["msg_partition"], ["msg_offset"])
         return cls(placed, F.expr("if(msg_offset <= middle, 'first', 'second')"))
 
     def release(self, wave: str) -> None:

@@ -27,6 +27,7 @@ def start_route_table(counts: Topic, table: KeyedTable, run: Run) -> StreamingQu
         with cached(messages.with_faults(messages.parse(batch, ROUTE_COUNT_SCHEMA), COUNT_COLUMNS)) as checked:
             updates, rejected = messages.split_valid(checked)
             quarantine.append(rejected, token)
-            table.upsert(updates.select(*_SCHEMA.names), lambda old, new: last_updates(old.unionByName(new)))
+            newest = last_updates(updates.select(*_SCHEMA.names))
+            table.upsert(newest, lambda stored, changes: last_updates(stored.unionByName(changes)))
 
     return start_batches(counts.read_stream(), handle, run)

@@ -10,6 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from routecast.operators.messages import DEAD_LETTER_SCHEMA
 from routecast.sources.batch_log import BatchLog
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# For a cluster that has yet to get its executors.
+_MIN_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Run:
@@ -56,7 +61,8 @@ def start_aggregate(
 ) -> StreamingQuery:
     """``write`` the groups of a running aggregate that each batch touched, or all in mode ``complete``.
 
-    ``write`` returns false for a batch that it already has.
+    ``write`` returns false for a batch that it already has. The first run fixes the number of state partitions.
+    Each of them costs every batch a commit, so there are no more than the cluster can run at once.
     """
 
     def handle(rows: DataFrame, token: str) -> None:
@@ -64,7 +70,15 @@ def start_aggregate(
             # Spark saves a batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
 
-    return start_batches(totals, handle, run, mode)
+    spark = totals.sparkSession
+    configured = int(spark.conf.get(_PARTITIONS_SETTING))
+    one_wave = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    spark.conf.set(_PARTITIONS_SETTING, min(configured, one_wave))
+    try:
+        # A stream takes its own copy of the settings as it starts.
+        return start_batches(totals, handle, run, mode)
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
 
 
 def catch_up(query: StreamingQuery) -> None:

@@ -6,14 +6,15 @@ from routecast.jobs import ingest
 from routecast.operators.frames import small_frame
 from routecast.schema import CSV_LINE_SCHEMA, EXPORT_FILE_NAME
 from routecast.sources import files
-from routecast.sources.csv_folder import CsvFolder, RestoredFiles
+from routecast.sources.csv_archive import RestoredFiles, RestoredFolder
+from routecast.sources.csv_folder import CsvFolder
 from routecast.sources.flight_tables import ParquetFlightTable
 from routecast.sources.topics import FolderTopic
 from tests.support import HEADER, csv_line, flight, flight_frame, rows_of, write_lines
 
 
-def read_lines(spark, folder, **options):
-    with CsvFolder(spark, str(folder), **options).lines() as lines:
+def read_lines(folder):
+    with folder.lines() as lines:
         return rows_of(lines)
 
 
@@ -35,13 +36,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     for path, lines in contents.items():
         write_lines(root / path, lines, ending)
     expected = [(path, n, text) for path, lines in contents.items() for n, text in enumerate(lines, start=1)]
-    assert read_lines(spark, root) == sorted(expected)
+    assert read_lines(CsvFolder(spark, str(root))) == sorted(expected)
 
 
 def test_only_the_exact_file_name_is_read(spark, tmp_path):
     for name in ("data[1].csv", "data1.csv", "DATA[1].csv", "old data[1].csv"):
         write_lines(tmp_path / "deep" / name, [name])
-    assert read_lines(spark, tmp_path, file_name="data[1].csv") == [("deep/data[1].csv", 1, "data[1].csv")]
+    assert read_lines(CsvFolder(spark, str(tmp_path), "data[1].csv")) == [("deep/data[1].csv", 1, "data[1].csv")]
 
 
 def test_a_restored_folder_reads_back_as_its_archive(spark, tmp_path):
@@ -49,17 +50,18 @@ def test_a_restored_folder_reads_back_as_its_archive(spark, tmp_path):
     lines = [(f"{folder}/{EXPORT_FILE_NAME}", n, f"{folder} {n}") for folder in folders for n in (1, 2)]
     lines += [(f"long/{EXPORT_FILE_NAME}", n, "" if n % 10 == 1 else str(n)) for n in range(3, 48)]
     root = tmp_path / "downloads"
+    restored = RestoredFolder(spark, str(root))
 
-    RestoredFiles(small_frame(spark, lines[::-1], CSV_LINE_SCHEMA), lines_per_piece=10).deliver(str(root))
+    RestoredFiles(small_frame(spark, lines[::-1], CSV_LINE_SCHEMA), lines_per_piece=10).deliver(restored)
 
-    assert read_lines(spark, root) == sorted(lines)
+    assert read_lines(restored) == sorted(lines)
     assert list(tmp_path.iterdir()) == [root]
     assert max(len(path.read_text().splitlines()) for path in root.rglob(EXPORT_FILE_NAME)) == 10
 
 
 def test_a_short_file_is_restored_byte_for_byte(spark, tmp_path):
     lines = [("a b/notes.txt", n, text) for n, text in enumerate(['say "é"', "", " x "], start=1)]
-    RestoredFiles(small_frame(spark, lines, CSV_LINE_SCHEMA)).deliver(str(tmp_path))
+    RestoredFiles(small_frame(spark, lines, CSV_LINE_SCHEMA)).deliver(RestoredFolder(spark, str(tmp_path)))
     assert (tmp_path / "a b/notes.txt").read_bytes() == 'say "é"\n\n x \n'.encode()
 
 

@@ -69,7 +69,7 @@ def test_present_classes_are_learnt_and_absent_ones_never_predicted(spark, class
     absent = " + ".join(["0", *(f"p{number}" for number in range(4) if number not in classes)])
     for scored in (
         TrainingSet(flights).fit(CONVERGED).predict(flights),
-        fit_categorical(flights, effect_spread=5).score(flights.withColumn("dest", F.lit("unseen"))),
+        fit_categorical(flights).score(flights.withColumn("dest", F.lit("unseen"))),
     ):
         assert scored.where(f"prediction <> status OR {absent} > 0").count() == 0
 
