@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routecast.operators import csv_lines
 from routecast.operators.messages import encode_flights
-from routecast.schema import FLIGHT_COLUMNS, KEYED_FLIGHT_SCHEMA, LONG, record
+from routecast.schema import FLIGHT_COLUMNS, KEYED_FLIGHT_SCHEMA
 from routecast.sources.batch_log import BatchLog
 from routecast.sources.csv_folder import CsvFolder
 from routecast.sources.flight_tables import FlightTable
@@ -59,34 +59,23 @@ def publish_lines(lines: DataFrame, topic: Topic) -> None:
     topic.publish(encode_flights(csv_lines.numbered_schedules(lines), key="position"))
 
 
-def keyed_flight_table(spark: SparkSession, path: str, ids_per_run: int = 1 << 20) -> KeyedTable:
-    """A flight table keyed by ``flight_id``; it notes the versions that inserted and last changed each flight.
-
-    Runs of consecutive ids share a bucket, so a delivery of recent flights rewrites few buckets.
-    """
-    schema = record(*KEYED_FLIGHT_SCHEMA, inserted_in=LONG, changed_in=LONG)
-    return KeyedTable(spark, path, schema, f"flight_id div {ids_per_run}", bucket_count=4096)
-
-
 def upsert_flights(flights: DataFrame, table: KeyedTable) -> int:
-    """Insert or replace flights that have unique ids. Returns the table's new version."""
+    """Insert or replace flights with unique ids in a ``keyed_flight_table``. Returns the table's new version."""
     version = table.version() + 1
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         old = stored.select("flight_id", "inserted_in", "changed_in", F.struct(*FLIGHT_COLUMNS).alias("old"))
         new = changes.select("flight_id", F.struct(*FLIGHT_COLUMNS).alias("new"))
         is_kept = F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old"))
-        return old.join(new, "flight_id", "full").select(
-            "flight_id",
-            F.coalesce("inserted_in", F.lit(version)).alias("inserted_in"),
-            F.when(is_kept, F.col("changed_in")).otherwise(version).alias("changed_in"),
-            F.inline(F.array(F.coalesce("new", "old"))),
-        )
-
-    if version == 1:
-        table.create(flights.withColumns(dict.fromkeys(("inserted_in", "changed_in"), F.lit(version))))
-    else:
-        table.upsert(flights, merge)
+        merged = {
+            "flight": F.coalesce("new", "old"),
+            "inserted_in": F.coalesce("inserted_in", F.lit(version)),
+            "changed_in": F.when(is_kept, F.col("changed_in")).otherwise(version),
+        }
+        paired = old.join(new, "flight_id", "full").withColumns(merged)
+        return paired.select("flight_id", "flight.*", "inserted_in", "changed_in")
+
+    table.upsert(flights.withColumns({"inserted_in": F.lit(version), "changed_in": F.lit(version)}), merge)
     return version
 
 

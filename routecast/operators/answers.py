@@ -17,28 +17,27 @@ def answers_within(requests: DataFrame, answers: DataFrame, max_wait_micros: int
     """
     identity = (*MESSAGE_ID, "msg_key")
     sent = F.unix_micros("msg_time")
-    probes = requests.select(
-        *identity, F.posexplode(F.array(sent, sent + max_wait_micros + 1)).alias("past_end", "micros")
-    )
-    timeline = union_all([probes, answers.select(*identity, sent.alias("micros"))])
-    is_answer = F.col("past_end").isNull()
+    probe_times = F.posexplode(F.array(sent, sent + max_wait_micros + 1)).alias("probe", "micros")
+    timeline = union_all([requests.select(*identity, probe_times), answers.select(*identity, sent.alias("micros"))])
+
+    is_answer, is_start = F.col("probe").isNull(), F.col("probe") == 0
     probed = with_preceding(
         timeline,
         keys=["msg_key"],
-        order=[F.desc("micros"), F.asc_nulls_first("past_end"), *MESSAGE_ID],
+        order=[F.desc("micros"), F.asc_nulls_first("probe"), *MESSAGE_ID],
         measures={
             "later_answers": (F.sum, F.when(is_answer, 1)),
             "next_answer": (F.min, F.when(is_answer, F.col("micros"))),
         },
     )
-    wait = "next_answer - micros"
+    later_answers = F.coalesce("later_answers", F.lit(0))
+    wait = F.col("next_answer") - F.col("micros")
     return (
         probed.where(~is_answer)
         .groupBy(*identity)
         .agg(
-            F.expr("sum(nvl(later_answers, 0) * if(past_end = 1, -1, 1)) AS answer_count"),
-            F.expr(f"min(({wait}) div 1000) FILTER (WHERE past_end = 0 AND {wait} <= {max_wait_micros})").alias(
-                "lag_ms"
-            ),
+            F.sum(F.when(is_start, later_answers).otherwise(-later_answers)).alias("answer_count"),
+            F.min(F.when(is_start & (wait <= max_wait_micros), wait)).alias("lag_micros"),
         )
+        .selectExpr(*identity, "answer_count", "lag_micros div 1000 AS lag_ms")
     )

@@ -31,9 +31,10 @@ def schedule_drift(table: DataFrame, topic: DataFrame) -> DataFrame:
     def share_gap(in_table: Column, in_topic: Column) -> Column:
         return F.abs(F.try_divide(in_table, table_rows) - F.try_divide(in_topic, topic_rows))
 
+    is_code = F.col("field").isin([SCHEDULE_FIELDS.index(name) for name in CODE_FIELDS])
     numbers = (
         with_preceding(
-            counts.where(F.col("number").isNotNull()),
+            counts.where(~is_code),
             keys=["field"],
             order=["number"],
             measures={"table_below": (F.sum, table_count), "topic_below": (F.sum, topic_count)},
@@ -42,9 +43,8 @@ def schedule_drift(table: DataFrame, topic: DataFrame) -> DataFrame:
         .fillna(0, ["table_below", "topic_below"])
         .withColumn("cdf_gap", share_gap(F.col("table_below") + table_count, F.col("topic_below") + topic_count))
     )
-    codes = counts.where(F.col("code").isNotNull())
     return (
-        with_blank_rows(union_all([numbers, codes]), "field", len(SCHEDULE_FIELDS))
+        with_blank_rows(union_all([numbers, counts.where(is_code)]), "field", len(SCHEDULE_FIELDS))
         .groupBy(F.get(F.lit(list(SCHEDULE_FIELDS)), "field").alias("column_name"))
         .agg(
             table_rows.alias("table_rows"),
@@ -56,11 +56,14 @@ def schedule_drift(table: DataFrame, topic: DataFrame) -> DataFrame:
 
 
 def _values(schedules: DataFrame, in_table: bool) -> DataFrame:
-    """One row per flight and number of a ``field``, with the value in ``code`` or in ``number``."""
+    """One row per flight and number of a ``field``, with the value in ``code`` or in ``number``.
+
+    The other of the two is blank rather than null, since Spark groups by null keys far more slowly.
+    """
     cells = (
-        F.struct(F.col(name).alias("code"), F.lit(None).alias("number"))
+        F.struct(F.col(name).alias("code"), F.lit(0).alias("number"))
         if name in CODE_FIELDS
-        else F.struct(F.lit(None).alias("code"), F.col(name).alias("number"))
+        else F.struct(F.lit("").alias("code"), F.col(name).alias("number"))
         for name in SCHEDULE_FIELDS
     )
     exploded = schedules.select(F.posexplode(F.array(*cells)).alias("field", "cell"))

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +51,11 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id() % (1 << 33)
 
 
+def bounds_of(rows: DataFrame, column: str | Column) -> Row:
+    """The lowest and the highest value of a column; both None if it has no values."""
+    return rows.agg(F.min(column), F.max(column)).first()
+
+
 def total_of(rows: DataFrame, column: str) -> Column:
     """The sum of a column over all ``rows``, as a value that any frame can select."""
     return rows.agg(F.sum(column)).scalar()

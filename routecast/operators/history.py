@@ -25,7 +25,7 @@ def carrier_rollup(labelled: DataFrame) -> DataFrame:
     levels = ("uniquecarrier", "year", "month")
     # Rolling up the monthly counts spares copying every flight once per level.
     monthly = labelled.groupBy(*levels).agg(*class_counts("status"))
-    sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in COUNT_COLUMNS]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNT_COLUMNS]
     subtotals = monthly.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(*sums)
     # Spark's own rollup has no grand total for an empty table.
     return union_all([subtotals, monthly.agg(*sums)])
@@ -34,10 +34,11 @@ def carrier_rollup(labelled: DataFrame) -> DataFrame:
 def delay_causes(flights: DataFrame, min_delay: float = DELAY_BOUNDS[0]) -> DataFrame:
     """Late arrivals by carrier and year, with their minutes in all and by recorded cause."""
     late = flights.where((F.col("arrdelay") >= min_delay) & ~F.isnan("arrdelay"))
-    return late.groupBy("uniquecarrier", "year").agg(
+    by_carrier = late.fillna(0, list(_DELAY_CAUSES.values())).groupBy("uniquecarrier", "year")
+    return by_carrier.agg(
         F.count("*").alias("late_flights"),
         F.sum("arrdelay").alias("delay_minutes"),
-        *(F.expr(f"sum(nvl(nanvl({cause}, 0), 0)) AS {name}") for name, cause in _DELAY_CAUSES.items()),
+        *(F.sum(cause).alias(name) for name, cause in _DELAY_CAUSES.items()),
     )
 
 

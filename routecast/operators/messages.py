@@ -51,21 +51,22 @@ def with_faults(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
 
     It is ``empty``, ``malformed`` (no JSON object) or ``incomplete``; for the last, ``bad_fields`` lists them.
     """
-    absent = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in required)
+    absent = [F.when(F.isnull(name), name) for name in required]
     reason = (
-        F.when(F.expr(f"coalesce({absent}) IS NULL"), None)
-        .when(F.expr("nvl(octet_length(msg_value), 0) = 0"), "empty")
+        F.when(F.coalesce(*absent).isNull(), None)
+        .when(F.isnull("msg_value") | (F.octet_length("msg_value") == 0), "empty")
         .when(json_text.is_object(_value_text()), "incomplete")
         .otherwise("malformed")
     )
-    bad_fields = F.expr(f"if(reason = 'incomplete', concat_ws(',', {absent}), NULL)")
+    bad_fields = F.when(F.col("reason") == "incomplete", F.concat_ws(",", *absent))
     return parsed.withColumn("reason", reason).withColumn("bad_fields", bad_fields)
 
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The output of ``with_faults`` as valid messages and dead letters, which keep their original bytes."""
-    dead_letters = checked.where("reason IS NOT NULL").select(*DEAD_LETTER_SCHEMA.names)
-    return checked.where("reason IS NULL").drop("reason", "bad_fields"), dead_letters
+    is_valid = F.isnull("reason")
+    dead_letters = checked.where(~is_valid).select(*DEAD_LETTER_SCHEMA.names)
+    return checked.where(is_valid).drop("reason", "bad_fields"), dead_letters
 
 
 def encode_flights(flights: DataFrame, key: str) -> DataFrame:

@@ -9,12 +9,12 @@ from routecast.schema import CODE_FIELDS, FLIGHT_COLUMNS
 
 def rule_violations(flights: DataFrame) -> DataFrame:
     """One row per flight and rule that it breaks. A missing value breaks none."""
-    has_date = F.expr("year IS NOT NULL AND month IS NOT NULL AND dayofmonth IS NOT NULL")
+    has_date = F.isnotnull("year") & F.isnotnull("month") & F.isnotnull("dayofmonth")
     broken = {
         "bad_date": has_date & flight_date().isNull(),
         "bad_clock": ~(is_clock("crsdeptime") & is_clock("crsarrtime")),
         "bad_distance": F.col("distance") <= 0,
-        "bad_flag": F.expr("cancelled NOT IN (0, 1) OR diverted NOT IN (0, 1)"),
+        "bad_flag": ~(F.col("cancelled").isin(0, 1) & F.col("diverted").isin(0, 1)),
     }
     names = [F.when(condition, name) for name, condition in broken.items()]
     return (

@@ -14,7 +14,7 @@ from routecast.operators.messages import parse_flights
 from routecast.schema import ROUTE_COUNT_SCHEMA, SCHEDULE_FIELDS
 from routecast.sources.csv_archive import RestoredFiles, RestoredFolder
 from routecast.sources.dataset import Dataset
-from routecast.sources.flight_tables import ParquetFlightTable
+from routecast.sources.flight_tables import ParquetFlightTable, keyed_flight_table
 from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import FolderTopic
 from routecast.streaming.chain import Topics
@@ -53,7 +53,7 @@ def load_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_csv_into_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the exports into a copy of the flight table, and return it with what happened to each flight."""
     work = new_work_folder(spark, "merge")
-    table = ingest.keyed_flight_table(spark, f"{work}/flights")
+    table = keyed_flight_table(spark, f"{work}/flights")
     ingest.upsert_flights(Dataset(spark, data_dir).flights(), table)
     quarantine = ingest.line_quarantine(spark, f"{work}/skipped-lines")
     return ingest.merge_lines(_export_lines(spark, data_dir), table, quarantine)

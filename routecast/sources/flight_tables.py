@@ -1,22 +1,26 @@
-"""The flight table: in Parquet files or in a relational database. It has no key, and rows may repeat."""
+"""The flight table: in Parquet files or in a relational database."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routecast.operators.frames import small_frame, union_all
 from routecast.operators.labelling import lower_columns
-from routecast.schema import DOUBLE, FLIGHT_SCHEMA, KEYED_FLIGHT_SCHEMA, MAX_TEXT_LENGTH, TEXT
+from routecast.schema import DOUBLE, FLIGHT_SCHEMA, KEYED_FLIGHT_SCHEMA, LONG, MAX_TEXT_LENGTH, TEXT, record
 from routecast.sources import files
+from routecast.sources.keyed_table import KeyedTable
 from routecast.workspace import is_single_process
 
+DATABASE_CONNECTIONS = 8
+
 
 class FlightTable(Protocol):
-    """The 29 flight columns; with ``with_ids``, after the export's row index ``flight_id``."""
+    """The 29 flight columns; with ``with_ids``, after the export's row index ``flight_id``. Rows may repeat."""
 
     def create_if_absent(self) -> None:
         """Create the empty typed table. An existing table keeps its rows, but must have the columns."""
@@ -54,8 +58,8 @@ class ParquetFlightTable:
 class DatabaseFlightTable:
     """A flight table behind JDBC. ``properties`` hold the credentials and any other connection options.
 
-    It is read in ``month_ranges`` times ``day_ranges`` parallel ranges, so that even a single busy month is
-    shared out, and written over at most as many connections, with one transaction for each.
+    It is read in up to ``connections`` parallel ranges of month and day, so that even a single busy month is
+    shared out. It is written over at most as many connections, with one transaction for each.
     """
 
     spark: SparkSession
@@ -63,8 +67,7 @@ class DatabaseFlightTable:
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     with_ids: bool = False
-    month_ranges: int = 4
-    day_ranges: int = 2
+    connections: int = DATABASE_CONNECTIONS
     rows_per_trip: int = 10_000
 
     def create_if_absent(self) -> None:
@@ -82,18 +85,18 @@ class DatabaseFlightTable:
         self._write(rows, mode="append")
 
     def read(self) -> DataFrame:
+        month_ranges = min(12, self.connections // math.isqrt(self.connections))
+        day_ranges = min(31, self.connections // month_ranges)
         # The outer ranges are open-ended and the first takes the nulls, so impossible dates arrive too.
-        reader = self._reader().options(
-            partitionColumn="month", lowerBound=1, upperBound=13, numPartitions=self.month_ranges
-        )
-        by_month = lower_columns(reader.load()).to(_schema(self.with_ids))
-        return union_all(by_month.where(days) for days in _day_ranges(self.day_ranges))
+        scan = self._reader().load(partitionColumn="month", lowerBound=1, upperBound=13, numPartitions=month_ranges)
+        by_month = lower_columns(scan).to(_schema(self.with_ids))
+        return union_all(by_month.where(days) for days in _day_ranges(day_ranges))
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "dbtable": self.table, "fetchsize": self.rows_per_trip, **self.properties}
         return self.spark.read.format("jdbc").options(**options)
 
@@ -102,7 +105,7 @@ class DatabaseFlightTable:
             "url": self.url,
             "dbtable": self.table,
             "batchsize": self.rows_per_trip,
-            "numPartitions": self.month_ranges * self.day_ranges,
+            "numPartitions": self.connections,
         }
         # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
         if not self._is_derby:
@@ -111,6 +114,15 @@ class DatabaseFlightTable:
         rows.write.format("jdbc").options(**{**options, **self.properties}).mode(mode).save()
 
 
+def keyed_flight_table(spark: SparkSession, path: str, ids_per_run: int = 1 << 20) -> KeyedTable:
+    """A flight table with one row per ``flight_id``, and the versions that inserted and last changed it.
+
+    Runs of consecutive ids share a bucket, so a delivery of recent flights rewrites few buckets.
+    """
+    schema = record(*KEYED_FLIGHT_SCHEMA, inserted_in=LONG, changed_in=LONG)
+    return KeyedTable(spark, path, schema, f"flight_id div {ids_per_run}", bucket_count=4096)
+
+
 def embedded_database_url(spark: SparkSession, folder: str) -> str:
     """The address of a new Derby database in a local folder. Only this process can reach it; it opens no port."""
     if not is_single_process(spark):

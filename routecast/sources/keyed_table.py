@@ -46,18 +46,15 @@ class KeyedTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*current.values(), recursiveFileLookup=True)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the first version, from rows with unique keys. It fails if there is one already.
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the buckets that have ``changes`` by ``merge(their rows, changes)``, which drops no key.
 
-        Rows that come in key order, with few buckets to a partition, are written without a shuffle.
+        ``changes`` have one row per key. The first ones are the table as they are.
         """
-        placements = rows.select(F.spark_partition_id().alias("task"), self._bucket()).distinct()
-        scattered = placements.groupBy("task").count().where(F.col("count") > _MAX_FILES_PER_TASK)
-        self._write(rows, version=1, regroup=not scattered.isEmpty())
-
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that have ``changes`` by ``merge(their rows, changes)``, which drops no key."""
         version = self.version() + 1
+        if version == 1:
+            self._write(changes, version, regroup=self._is_scattered(changes))
+            return
         with cached(changes):
             touched = [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
             self._write(merge(self.read(touched), changes), version, regroup=True)
@@ -75,6 +72,13 @@ class KeyedTable:
         with files.atomic_folder(self.spark, f"{self.path}/version-{version:012}") as draft:
             bucketed.write.partitionBy("bucket").parquet(draft)
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether writing ``rows`` without a shuffle would leave many small files."""
+        if self.bucket_count <= _MAX_FILES_PER_TASK:
+            return False
+        placements = rows.select(F.spark_partition_id().alias("task"), self._bucket()).distinct()
+        return not placements.groupBy("task").count().where(F.col("count") > _MAX_FILES_PER_TASK).isEmpty()
+
     def _bucket(self) -> Column:
         return F.pmod(F.expr(self.bucket_by), F.lit(self.bucket_count))
 

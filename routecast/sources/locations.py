@@ -4,23 +4,50 @@ Credentials are no part of an address. They come from the session's settings, wh
 from a properties file: ``spark.routecast.jdbc.*`` for databases and ``spark.routecast.kafka.*`` for brokers.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from routecast.schema import DATABASE_TABLE
-from routecast.sources.flight_tables import DatabaseFlightTable, FlightTable, ParquetFlightTable
+from routecast.schema import DATABASE_TABLE, KEYED_FLIGHT_SCHEMA
+from routecast.sources.flight_tables import (
+    DATABASE_CONNECTIONS,
+    DatabaseFlightTable,
+    FlightTable,
+    ParquetFlightTable,
+    keyed_flight_table,
+)
 from routecast.sources.topics import FolderTopic, KafkaTopic, Topic
 
 DATABASE_SETTING = "spark.routecast.database"
 BROKER_SETTING = "spark.routecast.broker"
 
-_KAFKA_SCHEME = "kafka://"
+_JDBC_SCHEME, _KAFKA_SCHEME = "jdbc:", "kafka://"
 
 
-def table_at(spark: SparkSession, address: str, name: str = DATABASE_TABLE, with_ids: bool = False) -> FlightTable:
+def table_at(
+    spark: SparkSession,
+    address: str,
+    name: str = DATABASE_TABLE,
+    with_ids: bool = False,
+    connections: int = DATABASE_CONNECTIONS,
+) -> FlightTable:
     """The table ``name`` in the database at a ``jdbc:`` address, or else the table in that folder."""
-    if address.startswith("jdbc:"):
-        return DatabaseFlightTable(spark, address, name, _settings_under(spark, "spark.routecast.jdbc."), with_ids)
-    return ParquetFlightTable(spark, address, with_ids)
+    if not address.startswith(_JDBC_SCHEME):
+        return ParquetFlightTable(spark, address, with_ids)
+    properties = _settings_under(spark, "spark.routecast.jdbc.")
+    return DatabaseFlightTable(spark, address, name, properties, with_ids, connections)
+
+
+def read_flights_at(
+    spark: SparkSession,
+    address: str,
+    name: str = DATABASE_TABLE,
+    with_ids: bool = False,
+    connections: int = DATABASE_CONNECTIONS,
+) -> DataFrame:
+    """The rows of ``table_at``, or of the keyed table in that folder, which always has ids."""
+    keyed = keyed_flight_table(spark, address)
+    if not address.startswith(_JDBC_SCHEME) and keyed.version():
+        return keyed.read().select(*KEYED_FLIGHT_SCHEMA.names)
+    return table_at(spark, address, name, with_ids, connections).read()
 
 
 def topic_at(spark: SparkSession, address: str) -> Topic:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.functions.status import class_counts
-from routecast.operators.frames import union_all
+from routecast.operators.frames import bounds_of, union_all
 from routecast.operators.labelling import drop_incomplete
 from routecast.operators.messages import parse_predictions
 from routecast.schema import (
@@ -61,26 +61,24 @@ class DistinctCounter:
             with cached(batch) as arrived:
                 self._ledger.append(_ledger_entries(arrived, self._ledger.read()), token)
         by_sign = self._ledger.read_last().groupBy(*ROUTE, "sign").agg(*class_counts("predicted_class"))
-        self._totals.add(by_sign.selectExpr(*ROUTE, *(f"sign * {name} AS {name}" for name in COUNT_COLUMNS)), token)
+        amounts = by_sign.select(*ROUTE, *((F.col("sign") * F.col(name)).alias(name) for name in COUNT_COLUMNS))
+        self._totals.add(amounts, token)
 
 
 def _ledger_entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
-    keyed = arrived.where("msg_key IS NOT NULL")
-    lowest, highest = keyed.agg(F.min("msg_key"), F.max("msg_key")).first()
+    """What a batch adds to the ledger. A key's latest +1 so far holds it; a later message wins it."""
+    has_key, has_counted, entry = F.col("msg_key").isNotNull(), F.col("sign") == 1, F.struct(*_ENTRY)
+    keyed = arrived.where(has_key)
     # Keys are row indexes that mostly rise, so their range lets the scan skip most of the ledger.
-    earlier = ledger.where((F.col("sign") == 1) & F.col("msg_key").between(lowest, highest)).join(
-        keyed.select("msg_key").distinct(), "msg_key", "semi"
-    )
-    entry = F.struct(*_ENTRY)
-    contests = (
+    in_range = ledger.where(has_counted & F.col("msg_key").between(*bounds_of(keyed, "msg_key")))
+    earlier = in_range.join(keyed.select("msg_key").distinct(), "msg_key", "semi")
+    changes = (
         union_all([keyed, earlier])
         .groupBy("msg_key")
-        .agg(F.max(entry).alias("winner"), F.max(F.when(F.col("sign") == 1, entry)).alias("holder"))
-    )
-    changes = (
-        contests.where("NOT winner <=> holder")
+        .agg(F.max(entry).alias("winner"), F.max(F.when(has_counted, entry)).alias("holder"))
+        .where(~F.col("winner").eqNullSafe(F.col("holder")))
         .selectExpr("msg_key", "stack(2, winner, 1, holder, -1) AS (entry, sign)")
-        .where("entry IS NOT NULL")
+        .where(F.col("entry").isNotNull())
         .select("msg_key", "entry.*", "sign")
     )
-    return changes.unionByName(arrived.where("msg_key IS NULL").withColumn("sign", F.lit(1)))
+    return changes.unionByName(arrived.where(~has_key).withColumn("sign", F.lit(1)))

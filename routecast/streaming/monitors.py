@@ -1,12 +1,13 @@
 """Watch the scorer: is it right, and is it keeping up?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.functions.dates import MICROS_PER_HOUR, utc_date
 from routecast.functions.status import status
 from routecast.operators.answers import answers_within
+from routecast.operators.frames import bounds_of
 from routecast.operators.joins import lookup
 from routecast.operators.messages import parse_predictions
 from routecast.schema import BOOLEAN, DATE, LONG, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA, record
@@ -16,40 +17,43 @@ from routecast.streaming.runner import Run, start_batches
 from routecast.streaming.totals import RunningTotals
 from routecast.workspace import cached
 
+_DAY_SCHEMA = record(msg_date=DATE, message_count=LONG, matched_count=LONG, correct_count=LONG)
+_ENVELOPE_SCHEMA = record(*(MESSAGE_SCHEMA[name] for name in (*MESSAGE_ORDER, "msg_key")), is_answer=BOOLEAN)
+_FINDING_SCHEMA = record(msg_partition=LONG, msg_offset=LONG, msg_key=LONG, answer_count=LONG, lag_ms=LONG)
+
 
 class AccuracyMonitor:
     """Published predictions against the flights' real outcomes, by UTC day; kept in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = record(msg_date=DATE, message_count=LONG, matched_count=LONG, correct_count=LONG)
         self._folder = folder
-        self._totals = RunningTotals(BatchLog(spark, f"{folder}/totals", schema), ["msg_date"])
+        self._totals = RunningTotals(BatchLog(spark, f"{folder}/totals", _DAY_SCHEMA), ["msg_date"])
 
     def start(self, predictions: Topic, flights: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the topic. A message is matched if it names a class and its key is a ``flight_id``."""
         outcomes = flights.select(F.col("flight_id").alias("msg_key"), status().alias("status"))
-
-        def handle(batch: DataFrame, token: str) -> None:
-            # Counting first leaves a hot key with a few rows to join.
-            with cached(batch.groupBy(*batch.columns).count()) as votes:
-                lowest, highest = votes.agg(F.min("msg_key"), F.max("msg_key")).first()
-                judged = votes.join(outcomes.where(F.col("msg_key").between(lowest, highest)), "msg_key", "left")
-                amounts = judged.selectExpr(
-                    "msg_date",
-                    "count AS message_count",
-                    "if(status IS NOT NULL AND predicted_class IS NOT NULL, count, 0) AS matched_count",
-                    "if(status = predicted_class, count, 0) AS correct_count",
-                )
-                self._totals.add(amounts, token)
-
         messages = parse_predictions(predictions.read_stream())
         dated = messages.select(utc_date("msg_time").alias("msg_date"), "msg_key", "predicted_class")
-        return start_batches(dated, handle, Run(self._folder, interval))
+        return start_batches(dated, lambda batch, token: self._add(batch, outcomes, token), Run(self._folder, interval))
 
     def read(self) -> DataFrame:
         """Each day's messages, matches, hits and accuracy."""
         return self._totals.read().withColumn("accuracy", F.try_divide("correct_count", "matched_count"))
 
+    def _add(self, batch: DataFrame, outcomes: DataFrame, token: str) -> None:
+        # Null unless both classes are known.
+        is_correct = F.col("status") == F.col("predicted_class")
+        amounts = {
+            "message_count": F.col("count"),
+            "matched_count": F.when(is_correct.isNotNull(), F.col("count")).otherwise(0),
+            "correct_count": F.when(is_correct, F.col("count")).otherwise(0),
+        }
+        # Counting first leaves a hot key with a few rows to join, and the keys' range prunes the flights' scan.
+        with cached(batch.groupBy(*batch.columns).count()) as votes:
+            candidates = outcomes.where(F.col("msg_key").between(*bounds_of(votes, "msg_key")))
+            judged = votes.join(candidates, "msg_key", "left").withColumns(amounts)
+            self._totals.add(judged.select(*_DAY_SCHEMA.names), token)
+
 
 class LagMonitor:
     """For each keyed flight message, how many predictions answered it and how soon; kept in ``folder``.
@@ -59,17 +63,15 @@ class LagMonitor:
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_wait_micros: int = MICROS_PER_HOUR) -> None:
-        envelope = record(*(MESSAGE_SCHEMA[name] for name in (*MESSAGE_ORDER, "msg_key")), is_answer=BOOLEAN)
-        finding = record(msg_partition=LONG, msg_offset=LONG, msg_key=LONG, answer_count=LONG, lag_ms=LONG)
         self._folder, self._max_wait = folder, max_wait_micros
-        self._envelopes = BatchLog(spark, f"{folder}/envelopes", envelope)
-        self._findings = BatchLog(spark, f"{folder}/findings", finding)
+        self._envelopes = BatchLog(spark, f"{folder}/envelopes", _ENVELOPE_SCHEMA)
+        self._findings = BatchLog(spark, f"{folder}/findings", _FINDING_SCHEMA)
 
     def start(self, flights: Topic, predictions: Topic, interval: str | None = None) -> StreamingQuery:
         """Follow both topics. Message values are not read."""
 
         def envelopes(topic: Topic, is_answer: bool) -> DataFrame:
-            keyed = topic.read_stream().where("msg_key IS NOT NULL")
+            keyed = topic.read_stream().where(F.col("msg_key").isNotNull())
             return keyed.select(*MESSAGE_ORDER, "msg_key", F.lit(is_answer).alias("is_answer"))
 
         both = envelopes(flights, is_answer=False).union(envelopes(predictions, is_answer=True))
@@ -84,18 +86,17 @@ class LagMonitor:
         # Findings go first: while they are missing, the logged envelopes are those of earlier batches only.
         if not self._findings.holds(token):
             affected = batch.unionByName(self._related(batch)) if self._envelopes.batch_count() else batch
-            requests, answers = affected.where("NOT is_answer"), affected.where("is_answer")
+            requests, answers = affected.where(~F.col("is_answer")), affected.where("is_answer")
             self._findings.append(answers_within(requests, answers, self._max_wait), token)
         self._envelopes.append(batch, token)
 
     def _related(self, batch: DataFrame) -> DataFrame:
         """The earlier requests that the batch may answer, and the earlier answers to these and to its own."""
-        first, last = batch.selectExpr("unix_micros(min(msg_time))", "unix_micros(max(msg_time))").first()
-        since, until, answered_by = (
-            F.timestamp_micros(F.lit(micros).cast(LONG) + shift)
-            for micros, shift in ((first, -self._max_wait), (last, 0), (last, self._max_wait))
-        )
-        time = F.col("msg_time")
-        nearby = self._envelopes.read().where(time.between(since, answered_by) & (F.col("is_answer") | (time <= until)))
-        keys = batch.select("msg_key").distinct()
+        first, last = (F.lit(micros).cast(LONG) for micros in bounds_of(batch, F.unix_micros("msg_time")))
+
+        def is_sent_by(end: Column) -> Column:
+            return F.col("msg_time").between(F.timestamp_micros(first - self._max_wait), F.timestamp_micros(end))
+
+        is_nearby = is_sent_by(last) | (F.col("is_answer") & is_sent_by(last + self._max_wait))
+        nearby, keys = self._envelopes.read().where(is_nearby), batch.select("msg_key").distinct()
         return lookup(nearby, keys, ["msg_key"], MESSAGE_ID, how="semi").select(*batch.columns)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from routecast.operators import messages
+from routecast.operators.messages import parse
 from routecast.operators.routes import last_updates
 from routecast.schema import COUNT_COLUMNS, MESSAGE_ORDER, MESSAGE_SCHEMA, ROUTE_COUNT_SCHEMA, record
 from routecast.sources.keyed_table import KeyedTable
 from routecast.sources.topics import Topic
-from routecast.streaming.runner import Run, start_batches
-from routecast.workspace import cached
+from routecast.streaming.runner import Run, start_validated
 
 _SCHEMA = record(*ROUTE_COUNT_SCHEMA, *(MESSAGE_SCHEMA[name] for name in MESSAGE_ORDER))
 
@@ -21,13 +20,11 @@ def route_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_route_table(counts: Topic, table: KeyedTable, run: Run) -> StreamingQuery:
     """Upsert each batch of updates. The later update wins, so late and repeated batches do no harm."""
-    quarantine = run.dead_letters(counts.spark)
 
-    def handle(batch: DataFrame, token: str) -> None:
-        with cached(messages.with_faults(messages.parse(batch, ROUTE_COUNT_SCHEMA), COUNT_COLUMNS)) as checked:
-            updates, rejected = messages.split_valid(checked)
-            quarantine.append(rejected, token)
-            newest = last_updates(updates.select(*_SCHEMA.names))
-            table.upsert(newest, lambda stored, changes: last_updates(stored.unionByName(changes)))
+    def keep_later(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return last_updates(stored.unionByName(changes))
 
-    return start_batches(counts.read_stream(), handle, run)
+    def upsert(updates: DataFrame, _token: str) -> None:
+        table.upsert(last_updates(updates.select(*_SCHEMA.names)), keep_later)
+
+    return start_validated(parse(counts.read_stream(), ROUTE_COUNT_SCHEMA), COUNT_COLUMNS, upsert, run)

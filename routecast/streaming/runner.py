@@ -1,16 +1,27 @@
-"""Start and stop streams."""
+"""Start, watch and stop streams."""
 
-from collections.abc import Callable
+import logging
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from routecast.operators.messages import DEAD_LETTER_SCHEMA
+from routecast.operators import messages
 from routecast.sources.batch_log import BatchLog
+from routecast.workspace import cached
+
+logger = logging.getLogger(__name__)
+
+BatchHandler = Callable[[DataFrame, str], object]
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_partitions_lock = threading.Lock()
 
 # For a cluster that has yet to get its executors.
 _MIN_STATE_PARTITIONS = 8
@@ -33,12 +44,26 @@ class Run:
 
     def dead_letters(self, spark: SparkSession) -> BatchLog:
         """The messages that the stream has rejected, with their original bytes and the reason."""
-        return BatchLog(spark, f"{self.folder}/dead-letters", DEAD_LETTER_SCHEMA)
+        return BatchLog(spark, f"{self.folder}/dead-letters", messages.DEAD_LETTER_SCHEMA)
 
 
-def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, str], object], run: Run, mode: str = "append"
-) -> StreamingQuery:
+class ProgressLog(StreamingQueryListener):
+    """Logs a line for each batch that a stream of the session has delivered."""
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        logger.info("stream %s started", event.id)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        batch = event.progress
+        logger.info(
+            "stream %s: batch %s, %s rows, %s ms", batch.id, batch.batchId, batch.numInputRows, batch.batchDuration
+        )
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        logger.info("stream %s %s", event.id, "failed" if event.exception else "ended")
+
+
+def start_batches(stream: DataFrame, handle: BatchHandler, run: Run, mode: str = "append") -> StreamingQuery:
     """Call ``handle(rows, token)`` for each batch.
 
     The token is the same when a batch is repeated after a crash. It differs between streams, and after a
@@ -56,13 +81,33 @@ def start_batches(
     return query
 
 
+def start_validated(
+    parsed: DataFrame, required: Sequence[str], handle: BatchHandler, run: Run, keep_bytes: bool = False
+) -> StreamingQuery:
+    """``handle`` the messages that have all ``required`` fields, and send the others to the run's dead letters.
+
+    A batch is parsed once and cached for both. The valid messages' ``msg_value`` is null unless ``keep_bytes``.
+    """
+    quarantine = run.dead_letters(parsed.sparkSession)
+    checked = messages.with_faults(parsed, required)
+    if not keep_bytes:
+        checked = checked.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+
+    def split(batch: DataFrame, token: str) -> None:
+        with cached(batch):
+            valid, rejected = messages.split_valid(batch)
+            quarantine.append(rejected, token)
+            handle(valid, token)
+
+    return start_batches(checked, split, run)
+
+
 def start_aggregate(
     totals: DataFrame, write: Callable[[DataFrame, str], bool], run: Run, mode: str = "update"
 ) -> StreamingQuery:
     """``write`` the groups of a running aggregate that each batch touched, or all in mode ``complete``.
 
-    ``write`` returns false for a batch that it already has. The first run fixes the number of state partitions.
-    Each of them costs every batch a commit, so there are no more than the cluster can run at once.
+    ``write`` returns false for a batch that it already has.
     """
 
     def handle(rows: DataFrame, token: str) -> None:
@@ -70,15 +115,8 @@ def start_aggregate(
             # Spark saves a batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
 
-    spark = totals.sparkSession
-    configured = int(spark.conf.get(_PARTITIONS_SETTING))
-    one_wave = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-    spark.conf.set(_PARTITIONS_SETTING, min(configured, one_wave))
-    try:
-        # A stream takes its own copy of the settings as it starts.
+    with _one_wave_of_state_partitions(totals.sparkSession):
         return start_batches(totals, handle, run, mode)
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -86,3 +124,19 @@ def catch_up(query: StreamingQuery) -> None:
     # The first wait can be ended by a look at the source that began before the call; the second can't.
     query.processAllAvailable()
     query.processAllAvailable()
+
+
+@contextmanager
+def _one_wave_of_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block no more state partitions than the cluster can run at once.
+
+    Each of them costs every batch a commit. A stream copies the setting as it starts and keeps it for good.
+    """
+    one_wave = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    with _partitions_lock:
+        configured = int(spark.conf.get(_PARTITIONS_SETTING))
+        spark.conf.set(_PARTITIONS_SETTING, min(configured, one_wave))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, configured)

@@ -3,16 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.models.linear import SavedModel
 from routecast.models.serving import answer, answer_as_of
 from routecast.operators import messages
+from routecast.operators.frames import bounds_of
 from routecast.schema import MESSAGE_SCHEMA, SCHEDULE_FIELDS
 from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import Topic
-from routecast.streaming.runner import Run, start_batches
-from routecast.workspace import cached
+from routecast.streaming.runner import Run, start_validated
 
 
 def start_scorer(flights: Topic, saved: SavedModel, predictions: Topic, run: Run) -> StreamingQuery:
@@ -20,16 +21,14 @@ def start_scorer(flights: Topic, saved: SavedModel, predictions: Topic, run: Run
     return _start(flights, lambda valid: messages.encode_predictions(answer(valid, saved)), predictions, run)
 
 
-def start_switching_scorer(
-    flights: Topic, registry: ModelRegistry, predictions: Topic, run: Run
-) -> StreamingQuery:
+def start_switching_scorer(flights: Topic, registry: ModelRegistry, predictions: Topic, run: Run) -> StreamingQuery:
     """Like ``start_scorer``, but each message is scored by the model that was current at its own time.
 
     The registry is consulted for every batch, so a newly saved model takes over without a restart.
     """
 
     def score(valid: DataFrame) -> DataFrame:
-        first, last = valid.selectExpr("unix_micros(min(msg_time))", "unix_micros(max(msg_time))").first()
+        first, last = bounds_of(valid, F.unix_micros("msg_time"))
         models = [] if first is None else registry.in_force(first, last)
         return messages.encode_predictions(answer_as_of(valid, models))
 
@@ -38,19 +37,15 @@ def start_switching_scorer(
 
 def start_gate(flights: Topic, valid_flights: Topic, run: Run) -> StreamingQuery:
     """Pass the valid flights on unchanged."""
-    return _start(flights, messages.forwarded, valid_flights, run)
+    return _start(flights, messages.forwarded, valid_flights, run, keep_bytes=True)
 
 
 def _start(
-    flights: Topic, respond: Callable[[DataFrame], DataFrame], target: Topic, run: Run
+    flights: Topic, respond: Callable[[DataFrame], DataFrame], target: Topic, run: Run, keep_bytes: bool = False
 ) -> StreamingQuery:
-    quarantine = run.dead_letters(flights.spark)
-
-    def handle(batch: DataFrame, token: str) -> None:
-        with cached(messages.with_faults(messages.parse_flights(batch), SCHEDULE_FIELDS)) as checked:
-            valid, rejected = messages.split_valid(checked)
-            quarantine.append(rejected, token)
-            target.publish(respond(valid), token)
+    def publish(valid: DataFrame, token: str) -> None:
+        target.publish(respond(valid), token)
 
     target.create_if_absent()
-    return start_batches(flights.read_stream().select(*MESSAGE_SCHEMA.names), handle, run)
+    parsed = messages.parse_flights(flights.read_stream().select(*MESSAGE_SCHEMA.names))
+    return start_validated(parsed, SCHEDULE_FIELDS, publish, run, keep_bytes)

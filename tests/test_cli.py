@@ -1,9 +1,12 @@
 """The command line, from CSV files to a table of route counts."""
 
+import re
+
 import pytest
 
-from routecast.cli import main, named_queries
-from routecast.schema import EXPORT_FILE_NAME
+from routecast.cli import main
+from routecast.plans.catalog import named_queries
+from routecast.schema import CLASS_NAMES, EXPORT_FILE_NAME
 from routecast.streaming.route_table import route_table
 from tests.support import HEADER, csv_line, flight, rows_of, write_lines
 
@@ -51,6 +54,29 @@ def test_merging_and_watching(spark, routecast, tmp_path):
     assert "table_rows=40" in routecast("train --table @/watched --models @/models")
 
 
+def test_a_merged_table_is_profiled_trained_on_scored_and_monitored(spark, routecast, tmp_path):
+    def result_of(line):
+        name = line.split()[0]
+        routecast(f"{line} --output @/results/{name}")
+        return spark.read.parquet(f"{tmp_path}/results/{name}").toPandas()
+
+    routecast("merge-csv --folder @/downloads --into @/table --skipped @/skipped")
+    assert "missing_values" in routecast("profile --table @/table")
+    routecast("train --table @/table --models @/models --reg-param 5")
+    assert re.search(r"candidate.*true", routecast("promote --table @/table --models @/models"))
+    assert set(result_of("score-table --table @/table --models @/models").predict) == set(CLASS_NAMES[:2])
+    assert list(result_of("evaluate --table @/table --models @/models").f1.dropna()) == [1, 1]
+
+    routecast("publish-table --table @/table --flights @/raw")
+    routecast("gate --flights @/raw --valid @/flights --state @/gate")
+    routecast("score --flights @/flights --predictions @/out --models @/models --state @/scorer --follow-models")
+    assert list(result_of("count-distinct --predictions @/out --state @/distinct").flight_count) == [20, 20]
+    assert list(result_of("count-hourly --predictions @/out --state @/hourly").flight_count) == [40]
+    assert list(result_of("monitor-repeats --predictions @/out --state @/repeats").distinct_estimate) == [20, 20]
+    assert list(result_of("monitor-accuracy --predictions @/out --table @/table --state @/hits").accuracy) == [1]
+    assert set(result_of("monitor-lag --flights @/flights --predictions @/out --state @/lag").answer_count) == {1}
+
+
 def test_named_queries(spark, routecast, small_dir, tmp_path):
     assert len(routecast("list-queries").splitlines()) == len(named_queries())
     assert "total_rows" in routecast(f"query preview_flights --data {small_dir}")

@@ -8,7 +8,7 @@ from routecast.schema import CSV_LINE_SCHEMA, EXPORT_FILE_NAME
 from routecast.sources import files
 from routecast.sources.csv_archive import RestoredFiles, RestoredFolder
 from routecast.sources.csv_folder import CsvFolder
-from routecast.sources.flight_tables import ParquetFlightTable
+from routecast.sources.flight_tables import ParquetFlightTable, keyed_flight_table
 from routecast.sources.topics import FolderTopic
 from tests.support import HEADER, csv_line, flight, flight_frame, rows_of, write_lines
 
@@ -99,7 +99,7 @@ def test_messages_are_keyed_by_position_among_the_data_lines(spark, tmp_path):
 class TestMerge:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = ingest.keyed_flight_table(spark, str(tmp_path / "table"), ids_per_run=10)
+        table = keyed_flight_table(spark, str(tmp_path / "table"), ids_per_run=10)
         ingest.upsert_flights(flight_frame(spark, [flight(1), flight(2), flight(15), flight(25)]), table)
         return table
 
@@ -121,6 +121,16 @@ class TestMerge:
         assert merge() == self.MERGED
         assert merge() == [(flight_id, dest, "kept") for flight_id, dest, _ in self.MERGED]
 
+    def test_a_line_without_an_index_is_quarantined(self, spark, merge, tmp_path):
+        merge()
+        skipped = ingest.line_quarantine(spark, str(tmp_path / "skipped")).read()
+        assert rows_of(skipped.select("line_no", "reason", "column_name")) == [(6, "bad_index", None)]
+
+    def test_scattered_ids_are_gathered_into_one_file_per_bucket(self, spark, tmp_path):
+        table = keyed_flight_table(spark, str(tmp_path), ids_per_run=10)
+        ingest.upsert_flights(flight_frame(spark, [flight(n) for n in range(200)]).repartition(2), table)
+        assert (table.read().count(), len(table.read().inputFiles())) == (200, 20)
+
     def test_only_touched_buckets_are_rewritten(self, merge, table):
         merge()
         assert table.superseded() == [f"{table.path}/version-{1:012}/bucket=0"]

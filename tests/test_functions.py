@@ -6,14 +6,14 @@ import json
 from datetime import date, datetime, timezone
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from routecast.functions import csv_text, dates, json_text, status
 from routecast.operators.frames import small_frame
 from routecast.schema import CLASS_NAMES, DOUBLE, INT, SCHEDULE_SCHEMA, TEXT, TIMESTAMP, record
-from tests.support import schedule
+from tests.support import csv_line, flight, schedule
 
 NAN = float("nan")
 OUTCOME = record(cancelled=INT, diverted=INT, arrdelay=DOUBLE, depdelay=DOUBLE)
@@ -118,6 +118,29 @@ def test_numbers_must_be_spelt_strictly(spark, either_mode):
     assert evaluate_on(spark, csv_text.typed_value("value", DOUBLE), doubles) == list(doubles.values())
 
 
+def test_the_leftmost_fault_of_a_line_is_found(spark, either_mode):
+    sound = csv_line(flight())
+    cases = {
+        sound: None,
+        "," * 29: None,
+        csv_line(flight("no, index", distance="-2147483648", month="00000000005")): None,
+        csv_line(flight(origin='"' * 255)): None,
+        csv_line(flight(origin='"' * 256, distance="far")): (17, "too_long"),
+        csv_line(flight(month="2147483648", origin="x" * 256)): (2, "bad_number"),
+        csv_line(flight(lateaircraftdelay="1e")): (29, "bad_number"),
+        sound + ",": (None, "field_count"),
+        "1,bad year": (None, "field_count"),
+    }
+    found = evaluate_on(spark, csv_text.line_fault("value"), cases)
+    assert [fault and tuple(fault) for fault in found] == list(cases.values())
+
+
+def test_the_row_index_is_a_64_bit_integer(spark, either_mode):
+    indexes = {"7,": 7, '"-7",': -7, f"{(1 << 63) - 1},": (1 << 63) - 1}
+    indexes |= dict.fromkeys([f"{1 << 63},", ",7,", "7.0,", " 7,", '"7,', '"7,8",'])
+    assert evaluate_on(spark, csv_text.row_index("value"), indexes) == list(indexes.values())
+
+
 def test_a_cut_off_object_has_no_fields(spark):
     whole = json.dumps(schedule(year="x", origin='A"\\', via={"a": [1, {"b": 2}]}), indent=1)
     parts = [whole[:length] for length in range(len(whole))]
@@ -145,3 +168,25 @@ def test_field_types_go_by_spelling(spark):
     cases = {f'{{"s \\u0041": {text}}}': kind for kind, texts in spellings.items() for text in texts}
     found = evaluate_on(spark, json_text.field_types(F.col("value")), cases)
     assert [list(map(tuple, fields)) for fields in found] == [[("s A", kind)] for kind in cases.values()]
+
+
+TRICKY_TEXT = st.text('a1":\\ ,é', max_size=6)
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TRICKY_TEXT,
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(TRICKY_TEXT, inner, max_size=2),
+    max_leaves=3,
+)
+JSON_TYPES = {type(None): "null", bool: "boolean", int: "integer", str: "string", list: "array", dict: "object"}
+
+
+@settings(max_examples=15, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(
+    objects=st.lists(st.dictionaries(TRICKY_TEXT, JSON_VALUES, max_size=4), min_size=10, max_size=20),
+    colon=st.sampled_from([":", ": "]),
+)
+def test_a_skeleton_has_the_names_and_types_of_its_object(spark, objects, colon):
+    texts = [json.dumps(value, separators=(",", colon)) for value in objects]
+    found = evaluate_on(spark, json_text.field_types(json_text.skeleton(F.col("value"))), texts)
+    assert [dict(fields) for fields in found] == [
+        {name: JSON_TYPES.get(type(field), "float") for name, field in value.items()} for value in objects
+    ]

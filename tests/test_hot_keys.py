@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from routecast.operators.answers import answers_within
+from routecast.operators.evaluation import PROBABILITY_COLUMNS, one_vs_rest_auc
 from routecast.operators.frames import small_frame
 from routecast.operators.joins import lookup, salted_join
 from routecast.operators.running import with_preceding
-from routecast.schema import LONG, MESSAGE_SCHEMA, TEXT, record
+from routecast.schema import DOUBLE, INT, LONG, MESSAGE_SCHEMA, TEXT, record
 from tests.support import assert_same_rows, frame, message, rows_of
 
 
@@ -85,3 +86,18 @@ def test_answers_are_counted_as_if_by_pairs(spark):
         return 0, request["msg_offset"], request["msg_key"], len(lags), min(lags, default=None)
 
     assert_same_rows(rows_of(result), map(expected, requests))
+
+
+def test_auc_is_exact_when_equal_probabilities_span_many_tasks(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "32")
+    draw = random.Random(4)
+    rows = [(n, draw.randrange(3), *(draw.choice([0.25, 0.25, draw.random()]) for _ in range(4))) for n in range(300)]
+    schema = record(flight_id=LONG, status=INT, **dict.fromkeys(PROBABILITY_COLUMNS, DOUBLE))
+
+    def expected(number):
+        positives = [row[2 + number] for row in rows if row[1] == number]
+        negatives = [row[2 + number] for row in rows if row[1] != number]
+        wins = [(p > n) + (p == n) / 2 for p in positives for n in negatives]
+        return number, len(positives), len(negatives), sum(wins) / len(wins) if wins else None
+
+    assert_same_rows(rows_of(one_vs_rest_auc(small_frame(spark, rows, schema))), map(expected, range(4)))

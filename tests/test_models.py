@@ -16,7 +16,7 @@ from routecast.models.fitting import CONVERGED, FitSettings, TrainingSet
 from routecast.models.linear import LinearClassifier, StatusModel
 from routecast.models.tree import fit_tree
 from routecast.operators.labelling import training_rows
-from routecast.plans import training
+from routecast.plans import deliveries, training
 from routecast.sources.model_registry import ModelRegistry
 from tests.support import assert_same_rows, flight, flight_frame, rows_of
 
@@ -74,6 +74,21 @@ def test_present_classes_are_learnt_and_absent_ones_never_predicted(spark, class
         assert scored.where(f"prediction <> status OR {absent} > 0").count() == 0
 
 
+def test_only_fields_that_matter_get_effects(spark):
+    rows = [
+        flight(origin=origin, dest=dest, cancelled=int(number < (30 if origin == "STORMY" else 4)))
+        for origin in ("CALM", "STORMY")
+        for dest in ("EAST", "WEST")
+        for number in range(40)
+    ]
+    labelled = training_rows(flight_frame(spark, rows))
+    scored = fit_categorical(labelled).score(labelled)
+    assert rows_of(scored.select("origin", "p3").distinct()) == [
+        ("CALM", pytest.approx(0.1, abs=0.02)),
+        ("STORMY", pytest.approx(0.75, abs=0.02)),
+    ]
+
+
 def test_without_varying_features_the_model_gives_the_class_shares(spark):
     flights = encoded(flight_frame(spark, [flight(), flight(), flight(), flight(cancelled=1)]))
     for balanced, shares in ((False, (0.75, 0.25)), (True, (0.5, 0.5))):
@@ -147,6 +162,7 @@ def test_an_adopted_model_scores_as_it_does_in_mllib(spark, registry, tmp_path,
         (training.train_weighted_model, 0),
         (training.train_cancellation_model, 0),
         (training.train_decision_tree, 0),
+        (deliveries.csv_to_route_counts, 0),
     ],
 )
 def test_training_plans_take_an_empty_table(spark, empty_dir, plan, rows):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from routecast import workspace
-from routecast.models.codes import CodeLists, CodeTable
+from routecast.models.codes import CodeLists, CodeTable, fit_codes
 from routecast.models.linear import LinearClassifier, StatusModel
 from routecast.schema import FLIGHT_SCHEMA, LONG, record
 from routecast.sources.batch_log import BatchLog
@@ -60,6 +60,12 @@ def test_another_table_is_not_taken_for_a_flight_table(table):
         replace(table, with_ids=True).create_if_absent()
 
 
+def test_a_table_may_be_partitioned_by_its_columns(spark, tmp_path):
+    flights = flight_frame(spark, [flight(1, year=2023), flight(2, year=None)])
+    flights.write.partitionBy("year").parquet(str(tmp_path / "table"))
+    assert rows_of(ParquetFlightTable(spark, str(tmp_path / "table"), with_ids=True).read()) == rows_of(flights)
+
+
 def test_parquet_keeps_nan_apart_from_null(spark, tmp_path):
     table = ParquetFlightTable(spark, str(tmp_path))
     table.append(flight_frame(spark, [flight(arrdelay=float("nan"), depdelay=None)]))
@@ -67,12 +73,12 @@ def test_parquet_keeps_nan_apart_from_null(spark, tmp_path):
     assert math.isnan(row.arrdelay) and row.depdelay is None
 
 
-@pytest.mark.parametrize(("month_ranges", "day_ranges"), [(1, 1), (4, 2), (12, 3)])
-def test_parallel_ranges_take_every_row_once(spark, database_url, month_ranges, day_ranges):
+@pytest.mark.parametrize("connections", [1, 8, 36])
+def test_parallel_ranges_take_every_row_once(spark, database_url, connections):
     name, flights = workspace.unique_name("flights"), flight_frame(spark, ODD_FLIGHTS)
-    table = DatabaseFlightTable(spark, database_url, name, {}, True, month_ranges, day_ranges)
+    table = DatabaseFlightTable(spark, database_url, name, {}, True, connections)
     table.append(flights)
-    assert table.read().rdd.getNumPartitions() == month_ranges * day_ranges
+    assert table.read().rdd.getNumPartitions() == connections
     assert rows_of(table.read()) == rows_of(flights)
 
 
@@ -136,9 +142,15 @@ class TestRegistry:
         with pytest.raises(LookupError):
             ModelRegistry(spark, str(tmp_path / "models")).current()
 
-    def test_codes_too_many_to_list_are_refused(self, spark, tmp_path):
-        with pytest.raises(ValueError, match="at most"):
-            ModelRegistry(spark, str(tmp_path)).save(replace(self.MODEL, codes=CodeTable(spark.range(0))))
+    def test_codes_too_many_to_list_are_saved_as_a_table(self, spark, tmp_path):
+        known, scored = (flight_frame(spark, [flight(origin=code) for code in codes]) for codes in ("aabc", "abcZ"))
+        registry = ModelRegistry(spark, str(tmp_path))
+        registry.save(replace(self.MODEL, codes=fit_codes(known, max_listed=2)))
+
+        (reloaded,) = registry.history()
+        assert isinstance(reloaded.model.codes, CodeTable)
+        with_lists = replace(self.MODEL, codes=fit_codes(known))
+        assert rows_of(reloaded.model.score(scored)) == rows_of(with_lists.score(scored))
 
     @pytest.mark.parametrize(
         ("first_hour", "last_hour", "versions"), [(0, 0, []), (0, 1, [1, 2]), (25, 30, [9]), (24, 99, [3, 9])]

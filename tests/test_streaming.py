@@ -203,6 +203,30 @@ def test_a_counter_that_lost_its_progress_publishes_afresh(topic, run):
     assert counter.published_totals(counts).first().flight_count == 2
 
 
+def test_state_is_not_cut_finer_than_the_cores_can_use(spark, topic, run, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "5000")
+    predictions, counts = topic("predictions"), topic("counts")
+    write_rows(f"{predictions.path}/0.parquet", [message(0, {"dest": "B"})])
+    query = counter.start_counter(predictions, counts, run, keep_nulls=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == max(8, spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert counts.read().first().msg_value.startswith(b'{"origin":null,"dest":"B","flight_count":0,')
+
+
+def test_a_lateness_limit_closes_old_hours(spark, topic, run):
+    predictions, job = topic("predictions"), HourlyOriginCounts(spark, run.folder)
+    for batch, hours in enumerate([(0, 9), (0, 8)]):
+        messages = [message(hour, schedule(), seconds=3600 * hour) for hour in hours]
+        write_rows(f"{predictions.path}/{batch}.parquet", messages)
+        job.start(predictions, max_lateness="2 hours").awaitTermination()
+    assert [(start.astimezone(START.tzinfo).hour, count) for start, _, count, *_ in rows_of(job.read())] == [
+        (0, 1),
+        (8, 1),
+        (9, 1),
+    ]
+
+
 def test_a_newly_saved_model_takes_over_without_a_restart(spark, topic, run):
     flights, predictions, registry = topic("flights"), topic("predictions"), ModelRegistry(spark, f"{run.folder}/m")
     query = scorer.start_switching_scorer(flights, registry, predictions, Run(run.folder, "0 seconds"))
