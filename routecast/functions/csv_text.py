@@ -1,7 +1,8 @@
 """Strict reading of a line of the CSV export: an unnamed row index, then the 29 flight columns.
 
 Spark's CSV parser accepts more than the flight table should (padding, ``1.5f``, ``Infinity``), does not tell
-which field is at fault, and fails the whole job on a line with tens of thousands of fields.
+which field is at fault, and fails the whole job on a line with tens of thousands of fields. So lines are checked
+by their spelling first, and only the sound ones are given to it.
 """
 
 from pyspark.sql import Column
@@ -16,6 +17,9 @@ _INTEGER = r"-?[0-9]++"
 _DECIMAL = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?|NaN"
 _COMMA_AND_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
+# The second option defaults to the NUL character, which would then get lost; a line break can't occur.
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+
 # Spellings that are sound without a closer look: nine digits, for instance, always fit into 32 bits.
 _PLAIN_FIELD = {INT: r"-?[0-9]{1,9}+", DOUBLE: _DECIMAL, TEXT: f'[^,"]{{1,{MAX_TEXT_LENGTH}}}+'}
 
@@ -23,10 +27,7 @@ _PLAIN_FIELD = {INT: r"-?[0-9]{1,9}+", DOUBLE: _DECIMAL, TEXT: f'[^,"]{{1,{MAX_T
 def split_fields(column: str) -> Column:
     """The unquoted, untrimmed fields of a line. Quotes may wrap a field and are doubled inside it."""
     line = F.col(column)
-    # A line holds no line break, so one can stand for the separating commas while the quotes come off.
-    broken_up = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
-    unquoted = F.replace(F.substr(broken_up, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.split(_field_per_line(line), "\n")).otherwise(F.split(line, ","))
 
 
 def row_index(column: str) -> Column:
@@ -48,17 +49,22 @@ def line_fault(column: str) -> Column:
     return F.when(~F.col(column).rlike(_whole(plain_line)), F.array_min(faults))
 
 
-def sound_value(field: str, kind: DataType) -> Column:
-    """The SQL expression ``field``, from a line without a fault, as a value of ``kind``; null if it is empty."""
-    return F.expr(f"CASE WHEN {field} <> '' THEN try_cast({field} AS {kind.simpleString()}) END")
+def read_flight(column: str) -> Column:
+    """A line without a fault as a struct of the 29 typed columns. Empty fields are null and nothing is trimmed."""
+    line = F.col(column)
+    # Quoting afresh makes sure that the parser sees the very fields that were checked, stray quotes or not.
+    after_index = F.regexp_replace(_field_per_line(line), r"\A[^\n]*+\n", "")
+    requoted = F.regexp_replace(F.regexp_replace(after_index, '"', '""'), "\n", '","')
+    unquoted = F.substr(line, F.instr(line, ",") + 1)
+    values = F.when(line.contains('"'), F.format_string('"%s"', requoted)).otherwise(unquoted)
+    return F.from_csv(values, FLIGHT_SCHEMA.simpleString(), _PARSER_OPTIONS)
 
 
-def typed_value(field: str, kind: DataType) -> Column:
-    """Like ``sound_value`` for a field of any line: a misspelt or oversized number is null too."""
+def typed_value(field: Column, kind: DataType) -> Column:
+    """A field of any line as a value of ``kind``; null if it is empty, misspelt or too large."""
     if kind == TEXT:
-        return sound_value(field, kind)
-    spelling = _DECIMAL if kind == DOUBLE else _INTEGER
-    return F.when(F.expr(field).rlike(_whole(spelling)), sound_value(field, kind))
+        return F.nullif(field, F.lit(""))
+    return F.when(field.rlike(_whole(_DECIMAL if kind == DOUBLE else _INTEGER)), field.try_cast(kind))
 
 
 def value_kind(field: Column) -> Column:
@@ -67,16 +73,21 @@ def value_kind(field: Column) -> Column:
     return F.when(field == "", 0).when(is_integer, 1).when(is_decimal, 2).otherwise(3)
 
 
+def _field_per_line(line: Column) -> Column:
+    """The unquoted fields with line breaks between them, which is unambiguous since a line holds none."""
+    broken_up = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
+    return F.replace(F.substr(broken_up, F.lit(2)), F.lit('""'), F.lit('"'))
+
+
 def _field_fault(field: Column, position: Column) -> Column:
     def is_declared(kind: DataType) -> Column:
         return position.isin([place for place, column in enumerate(FLIGHT_SCHEMA, start=1) if column.dataType == kind])
 
-    fits_int = field.rlike(_whole(_INTEGER)) & field.try_cast(INT).isNotNull()
     reason = (
         F.when(field.isNull() | position.isNull(), "field_count")
         .when(field == "", None)
-        .when(is_declared(INT) & ~fits_int, "bad_number")
-        .when(is_declared(DOUBLE) & ~field.rlike(_whole(_DECIMAL)), "bad_number")
+        .when(is_declared(INT) & typed_value(field, INT).isNull(), "bad_number")
+        .when(is_declared(DOUBLE) & typed_value(field, DOUBLE).isNull(), "bad_number")
         .when(is_declared(TEXT) & (F.length(field) > MAX_TEXT_LENGTH), "too_long")
     )
     # A missing or surplus field has no position, which ranks it before every other fault.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from routecast.operators.joins import lookup
 from routecast.operators.running import with_preceding
 from routecast.schema import CODE_FIELDS, SCHEDULE_FIELDS
-from routecast.workspace import stored
+from routecast.workspace import checkpointed, stored
 
 INDEX_COLUMNS = {name: f"{name}_index" for name in CODE_FIELDS}
 FEATURE_COLUMNS = tuple(INDEX_COLUMNS.get(name, name) for name in SCHEDULE_FIELDS)
@@ -82,7 +82,8 @@ def fit_codes(flights: DataFrame, max_listed: int = MAX_LISTED_CODES) -> Codes:
 
 def ranked_codes(flights: DataFrame) -> DataFrame:
     """Every code of the complete flights with its frequency and index. Ties go by code point order."""
-    ranked = with_preceding(_code_counts(flights), ["column_name"], _index_order(), {"code_index": (F.sum, F.lit(1.0))})
+    counts = checkpointed(_code_counts(flights))
+    ranked = with_preceding(counts, ["column_name"], _index_order(), {"code_index": (F.sum, F.lit(1.0))})
     return ranked.fillna({"code_index": 0.0})
 
 

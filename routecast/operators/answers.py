@@ -3,28 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.operators.frames import union_all
 from routecast.operators.running import with_preceding
-from routecast.schema import MESSAGE_ID
+from routecast.schema import BOOLEAN, LONG, MESSAGE_ID, record
 
+# The time is a plain number, because Spark writes timestamps in a form by which Parquet can't skip data.
+ENVELOPE_SCHEMA = record(msg_partition=LONG, msg_offset=LONG, msg_key=LONG, sent_micros=LONG, is_answer=BOOLEAN)
 
-def answers_within(requests: DataFrame, answers: DataFrame, max_wait_micros: int) -> DataFrame:
+
+def envelopes_of(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Place, key and time of the keyed messages of two topics. Works on batches and on streams."""
+
+    def marked(messages: DataFrame, is_answer: bool) -> DataFrame:
+        marks = {"sent_micros": F.unix_micros("msg_time"), "is_answer": F.lit(is_answer)}
+        return messages.where(F.isnotnull("msg_key")).withColumns(marks).select(*ENVELOPE_SCHEMA.names)
+
+    return marked(requests, is_answer=False).union(marked(answers, is_answer=True))
+
+
+def answers_within(envelopes: DataFrame, max_wait_micros: int) -> DataFrame:
     """For each request, the number of answers under its key within the wait, and the lag of the first.
 
     Both ends of the wait count. A range join would pair every request of a hot key with every answer.
     Instead, each request puts a probe at the start of its wait and one just past the end; a running count
     tells how many answers lie at or after each probe, and the difference is the number within the wait.
     """
-    identity = (*MESSAGE_ID, "msg_key")
-    sent = F.unix_micros("msg_time")
-    probe_times = F.posexplode(F.array(sent, sent + max_wait_micros + 1)).alias("probe", "micros")
-    timeline = union_all([requests.select(*identity, probe_times), answers.select(*identity, sent.alias("micros"))])
-
-    is_answer, is_start = F.col("probe").isNull(), F.col("probe") == 0
+    sent, is_answer, is_start = F.col("sent_micros"), F.col("is_answer"), F.col("probe") == 0
+    moments = F.when(is_answer, F.array(sent)).otherwise(F.array(sent, sent + max_wait_micros + 1))
     probed = with_preceding(
-        timeline,
+        envelopes.select(*MESSAGE_ID, "msg_key", is_answer, F.posexplode(moments).alias("probe", "micros")),
         keys=["msg_key"],
-        order=[F.desc("micros"), F.asc_nulls_first("probe"), *MESSAGE_ID],
+        order=[F.desc("micros"), is_answer.desc(), *MESSAGE_ID],
         measures={
             "later_answers": (F.sum, F.when(is_answer, 1)),
             "next_answer": (F.min, F.when(is_answer, F.col("micros"))),
@@ -34,10 +42,10 @@ def answers_within(requests: DataFrame, answers: DataFrame, max_wait_micros: int
     wait = F.col("next_answer") - F.col("micros")
     return (
         probed.where(~is_answer)
-        .groupBy(*identity)
+        .groupBy(*MESSAGE_ID, "msg_key")
         .agg(
             F.sum(F.when(is_start, later_answers).otherwise(-later_answers)).alias("answer_count"),
             F.min(F.when(is_start & (wait <= max_wait_micros), wait)).alias("lag_micros"),
         )
-        .selectExpr(*identity, "answer_count", "lag_micros div 1000 AS lag_ms")
+        .selectExpr(*MESSAGE_ID, "msg_key", "answer_count", "lag_micros div 1000 AS lag_ms")
     )

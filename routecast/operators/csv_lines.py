@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.functions import csv_text
-from routecast.operators.frames import latest, with_fields_of
+from routecast.operators.frames import bounds_of, latest, with_fields_of
 from routecast.operators.joins import lookup, salted_join
 from routecast.operators.running import with_preceding
 from routecast.schema import (
     EXPORT_FILE_NAME,
     FLIGHT_COLUMNS,
-    FLIGHT_SCHEMA,
     KEYED_FLIGHT_SCHEMA,
     LONG,
     SCHEDULE_SCHEMA,
@@ -23,6 +22,7 @@ from routecast.schema import (
 
 REJECTED_LINE_SCHEMA = record(file_path=TEXT, line_no=LONG, reason=TEXT, column_name=TEXT, line_text=TEXT)
 
+_FIELD_NAMES = KEYED_FLIGHT_SCHEMA.names
 _LINE_ID = ("file_path", "line_no")
 _LINES_PER_BLOCK = 1 << 14
 
@@ -39,7 +39,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_flights(lines: DataFrame, *extra: str) -> DataFrame:
     """The 29 typed flight columns of the data lines without a fault, followed by the ``extra`` columns."""
-    return _with_fields(_sound_lines(lines)).select(*_flight_values(), *extra)
+    return _with_flight(_sound_lines(lines)).select(*FLIGHT_COLUMNS, *extra)
 
 
 def rejected_lines(lines: DataFrame, need_index: bool = False) -> DataFrame:
@@ -63,12 +63,11 @@ def last_delivered(lines: DataFrame) -> DataFrame:
     """One flight per row index, which becomes its ``flight_id``: the last sound line by path and line number."""
     indexed = _sound_lines(lines).withColumn("flight_id", csv_text.row_index("line_text"))
     last = latest(indexed.where(F.col("flight_id").isNotNull()), ["flight_id"], _LINE_ID)
-    return _with_fields(last).select("flight_id", *_flight_values())
+    return _with_flight(last).select("flight_id", *FLIGHT_COLUMNS)
 
 
 def numbered_schedules(lines: DataFrame) -> DataFrame:
     """The schedule fields of every data line, null where unreadable, and its ``position`` among its file's."""
-    values = (csv_text.typed_value(_field(each.name), each.dataType).alias(each.name) for each in SCHEDULE_SCHEMA)
     numbered = with_preceding(
         data_lines(lines),
         keys=["file_path"],
@@ -76,7 +75,12 @@ def numbered_schedules(lines: DataFrame) -> DataFrame:
         measures={"position": (F.sum, F.lit(1))},
         block=F.floor(F.col("line_no") / _LINES_PER_BLOCK),
     )
-    return _with_fields(numbered).select(*_LINE_ID, *values, F.coalesce("position", F.lit(0)).alias("position"))
+    values = (
+        csv_text.typed_value(F.get("fields", _FIELD_NAMES.index(field.name)), field.dataType).alias(field.name)
+        for field in SCHEDULE_SCHEMA
+    )
+    split = with_fields_of(numbered, F.struct(csv_text.split_fields("line_text").alias("fields")))
+    return split.select(*_LINE_ID, *values, F.coalesce("position", F.lit(0)).alias("position"))
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
@@ -111,20 +115,21 @@ def inferred_types(lines: DataFrame) -> DataFrame:
 def reconcile(lines: DataFrame, flights: DataFrame) -> DataFrame:
     """For each file, how many data lines are faulty, not in ``flights``, there unchanged, or different."""
     outcomes = ("rejected", "missing", "equal", "differing")
-    stored = flights.select("flight_id", F.struct(*FLIGHT_COLUMNS).alias("stored"))
     # Headers and empty lines stay in, so that a file without data lines gets its row too.
     indexed = lines.withColumn("flight_id", csv_text.row_index("line_text"))
+    # A delivery covers a stretch of recent ids; the rest of the table is neither read nor shuffled.
+    in_stretch = flights.where(F.col("flight_id").between(*bounds_of(indexed, "flight_id")))
+    stored = in_stretch.select("flight_id", F.struct(*FLIGHT_COLUMNS).alias("stored"))
     paired = salted_join(indexed, stored, ["flight_id"], _LINE_ID)
     outcome = (
         F.when(~_is_data_line(), None)
         .when(csv_text.line_fault("line_text").isNotNull(), "rejected")
         .when(F.col("stored").isNull(), "missing")
-        .when(F.struct(*_flight_values()) == F.col("stored"), "equal")
+        .when(csv_text.read_flight("line_text") == F.col("stored"), "equal")
         .otherwise("differing")
     )
     return (
-        _with_fields(paired)
-        .select("file_path", outcome.alias("outcome"))
+        paired.select("file_path", outcome.alias("outcome"))
         .groupBy("file_path")
         .agg(
             F.count("outcome").alias("data_lines"),
@@ -141,21 +146,13 @@ def _sound_lines(lines: DataFrame) -> DataFrame:
     return data_lines(lines).where(csv_text.line_fault("line_text").isNull())
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return with_fields_of(lines, F.struct(csv_text.split_fields("line_text").alias("fields")))
+def _with_flight(sound: DataFrame) -> DataFrame:
+    return with_fields_of(sound, csv_text.read_flight("line_text"))
 
 
 def _if_all_fields(fields: Column) -> Column:
-    return F.when(F.size(fields) == len(KEYED_FLIGHT_SCHEMA), fields)
-
-
-def _field(column_name: str) -> str:
-    return f"get(fields, {KEYED_FLIGHT_SCHEMA.names.index(column_name)})"
+    return F.when(F.size(fields) == len(_FIELD_NAMES), fields)
 
 
 def _column_at(position: Column) -> Column:
-    return F.get(F.lit(KEYED_FLIGHT_SCHEMA.names), position)
-
-
-def _flight_values() -> list[Column]:
-    return [csv_text.sound_value(_field(each.name), each.dataType).alias(each.name) for each in FLIGHT_SCHEMA]
+    return F.get(F.lit(_FIELD_NAMES), position)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routecast.operators.skew import find_hot_keys, shuffle_tasks
 from routecast.schema import LONG, TEXT
 from routecast.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_VALUE = 16
-_MAX_HOT_KEYS = 1000
+_SALTS_PER_TASK = 2
 
 
 def lookup(
@@ -37,17 +38,14 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` (inner, left or semi) to a ``table`` of any size that has one row per key.
 
-    One pass with a sketch finds the keys frequent enough to overload a task. Their rows are dealt out over all
-    tasks by the columns ``row_id``, and only their rows of the table are copied to meet them.
+    The rows of hot keys are dealt out over all tasks by the columns ``row_id``, and only those keys' rows of the
+    table are copied to meet them.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    hot_share = max(0.25 / tasks, 1 / _MAX_HOT_KEYS)
-    (hot_hashes,) = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], hot_share).first()
-    if not hot_hashes:
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
         return rows.join(table, list(keys), how)
 
-    salts = F.when(key_hash.isin(hot_hashes), tasks).otherwise(1)
+    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ from routecast.operators.frames import latest, total_of
 from routecast.operators.labelling import drop_incomplete
 from routecast.operators.running import with_preceding
 from routecast.schema import COUNT_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, ON_TIME, ROUTE
-from routecast.workspace import cached, checkpointed
+from routecast.workspace import checkpointed
 
 
 def count_routes(rows: DataFrame, class_column: str = "predicted_class") -> DataFrame:
@@ -67,10 +67,9 @@ def totals_by_day(updates: DataFrame) -> DataFrame:
 
 def falling_counts(updates: DataFrame) -> DataFrame:
     """The updates whose ``flight_count`` is below that of the route's update just before."""
-    previous = {"previous": (F.max, F.struct(*MESSAGE_ORDER, "flight_count"))}
-    # Choosing the ranges takes a pass of its own; the cache spares it parsing the messages again.
-    with cached(updates.select(*ROUTE, *MESSAGE_ORDER, "flight_count")) as counts:
-        with_previous = with_preceding(counts, ROUTE, MESSAGE_ORDER, previous)
+    counts = checkpointed(updates.select(*ROUTE, *MESSAGE_ORDER, "flight_count"))
+    latest_so_far = (F.max, F.struct(*MESSAGE_ORDER, "flight_count"))
+    with_previous = with_preceding(counts, ROUTE, MESSAGE_ORDER, {"previous": latest_so_far})
     previous_count = F.col("previous.flight_count")
     return with_previous.where(F.col("flight_count") < previous_count).select(
         *MESSAGE_ID, "msg_time", *ROUTE, previous_count.alias("previous_count"), "flight_count"

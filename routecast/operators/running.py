@@ -6,47 +6,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.operators.frames import union_all
+from routecast.operators.skew import find_hot_keys, shuffle_tasks
 from routecast.workspace import checkpointed
 
-Measure = tuple[Callable[[str], Column], Column]
+Measures = Mapping[str, tuple[Callable[[str], Column], Column]]
+Order = Sequence[str | Column]
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    measures: Mapping[str, Measure],
-    block: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: Measures, block: Column | None = None
 ) -> DataFrame:
     """Give each row aggregates of the rows before it in its group; they are null for a group's first row.
 
     ``measures`` maps each new column to an aggregate that can be taken in stages (``F.sum``, ``F.min`` or
-    ``F.max``) and its input. ``order`` must be unique within a group.
+    ``F.max``) and its input. ``order`` must be unique within a group. ``rows`` are read more than once, so pass a
+    frame that is checkpointed or cheap.
 
-    A window would sort a whole group in one task. Here groups are cut into consecutive blocks, each block
-    gets an opening row that sums up the blocks before it, and the window runs per block. ``block`` numbers
-    the blocks, if the caller knows an expression that rises with ``order`` and bounds their size. Without
-    it they are Spark's sampled ranges, which fit any distribution and are pinned by a checkpoint.
+    A window would sort a whole group in one task, so large groups are cut into consecutive blocks. ``block`` numbers
+    them, if the caller knows an expression that rises with ``order`` and bounds their size. Otherwise the large
+    groups are looked for, and cut along Spark's ranges, which fit any distribution.
     """
-    if block is None:
-        blocked = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
-    else:
-        blocked = rows.withColumn("_block", block)
-    blocked = blocked.withColumns({name: value for name, (_, value) in measures.items()})
+    rows = rows.withColumns({name: value for name, (_, value) in measures.items()})
+    if block is not None:
+        return _by_blocks(rows.withColumn("_block", block), keys, order, measures)
 
-    def over_earlier(partition: Sequence[str], by: Sequence[str | Column]) -> dict[str, Column]:
-        earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate(name).over(earlier) for name, (aggregate, _) in measures.items()}
+    is_hot = find_hot_keys(rows, keys)
+    by_group = _over_earlier(keys, order, measures)
+    if is_hot is None:
+        return rows.withColumns(by_group)
 
+    # The checkpoint pins the ranges, which Spark would otherwise choose anew for each use.
+    ranged = rows.where(is_hot).repartitionByRange(*keys, *order)
+    blocked = checkpointed(ranged.withColumn("_block", F.spark_partition_id()))
+    hot = _by_blocks(blocked, keys, order, measures, task_per_block=True)
+    return union_all([rows.where(~is_hot).withColumns(by_group), hot])
+
+
+def _by_blocks(
+    blocked: DataFrame, keys: Sequence[str], order: Order, measures: Measures, task_per_block: bool = False
+) -> DataFrame:
+    """Run the window per block, after an opening row that sums up the blocks before it."""
     openings = (
         blocked.groupBy(*keys, "_block")
         .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()))
-        .withColumns(over_earlier(keys, ["_block"]))
+        .withColumns(_over_earlier(keys, ["_block"], measures))
         .dropna(how="all", subset=list(measures))
     )
     opened = union_all([blocked.withColumn("_is_input", F.lit(True)), openings.withColumn("_is_input", F.lit(False))])
-    if block is None:
-        # The ranges are as large as a task should be; hashing would give several of them to the same one.
-        opened = opened.repartitionById(blocked.rdd.getNumPartitions() or 1, "_block")
-    running = opened.withColumns(over_earlier([*keys, "_block"], ["_is_input", *order]))
+    if task_per_block:
+        # Hashing so few blocks would give several of them to the same task.
+        opened = opened.repartitionById(shuffle_tasks(blocked), "_block")
+    running = opened.withColumns(_over_earlier([*keys, "_block"], ["_is_input", *order], measures))
     return running.where("_is_input").drop("_block", "_is_input")
+
+
+def _over_earlier(partition: Sequence[str], order: Order, measures: Measures) -> dict[str, Column]:
+    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {name: aggregate(name).over(earlier) for name, (aggregate, _) in measures.items()}

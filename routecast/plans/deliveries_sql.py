@@ -6,6 +6,7 @@ from routecast.plans.sql_parts import (
     DECIMAL_TEXT,
     EXPORT_LINES,
     INTEGER_TEXT,
+    IS_COMPLETE,
     SCHEDULE,
 )
 from routecast.schema import FLIGHT_COLUMNS
@@ -61,3 +62,6 @@ PUBLISHED_FLIGHTS = f"""
 FLIGHTS_BY_FILE_AND_MONTH = f"""
     SELECT file_path, year, month, count(*) AS flight_count, sum(distance)::BIGINT AS total_distance
     FROM {DATA_LINES} WHERE fault IS NULL GROUP BY ALL"""
+
+COMPLETE_LINES_BY_ROUTE = f"""
+    SELECT origin, dest, count(*) AS flight_count FROM {DATA_LINES} WHERE {IS_COMPLETE} GROUP BY ALL"""

@@ -67,3 +67,5 @@ _CAUSES = ", ".join(
 DELAY_CAUSES = f"""
     SELECT uniquecarrier, year, count(*) AS late_flights, sum(arrdelay) AS delay_minutes, {_CAUSES}
     FROM flights WHERE arrdelay >= 15 AND NOT isnan(arrdelay) GROUP BY uniquecarrier, year"""
+
+ARRIVAL_DELAYS_BY_ORIGIN = "SELECT origin, list(arrdelay) AS delays FROM flights WHERE NOT isnan(arrdelay) GROUP BY ALL"

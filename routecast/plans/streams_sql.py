@@ -44,6 +44,9 @@ DEAD_LETTERS = f"""
         CASE WHEN doc IS NOT NULL THEN concat_ws(',', {_ABSENT}) END AS bad_fields
     FROM {FLIGHT_MESSAGES} WHERE NOT ({IS_COMPLETE})"""
 
+DEAD_LETTERS_WITH_BYTES = f"""
+    SELECT d.*, msg_value FROM ({DEAD_LETTERS}) d JOIN flight_messages USING (msg_partition, msg_offset)"""
+
 ROUTE_COUNTS_BY_LAST_RUN = f"""
     SELECT origin, dest, {class_counts("predicted_class")}, max(run_no) AS last_run
     FROM (SELECT *, {_RUN_NO} AS run_no FROM {PREDICTIONS}) GROUP BY origin, dest"""
@@ -86,3 +89,7 @@ DAILY_ACCURACY = f"""
         avg((status = predicted_class)::INTEGER) AS accuracy
     FROM {PREDICTIONS} LEFT JOIN (SELECT flight_id, {STATUS} AS status FROM flights) ON flight_id = msg_key
     GROUP BY msg_date"""
+
+EXACT_KEYS_BY_ROUTE = f"""
+    SELECT origin, dest, count(*) AS message_count, count(DISTINCT msg_key) AS distinct_keys FROM {PREDICTIONS}
+    WHERE origin IS NOT NULL AND dest IS NOT NULL AND msg_key IS NOT NULL GROUP BY ALL"""

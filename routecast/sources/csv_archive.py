@@ -7,8 +7,9 @@ that Spark would skip or that could lead out of the tree.
 
 import posixpath
 import re
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from routecast.schema import LONG
@@ -20,6 +21,7 @@ _PIECE_MARK, _NAME_MARK = "~from-line~", "~name~"
 _NEEDS_MARK = re.compile(r"[_.~]|$")
 _MIN_LINES_PER_PIECE, _MAX_LINES_PER_PIECE = 20_000, 2_000_000
 _PIECES_PER_CORE = 4
+_CONCURRENT_RENAMES = 8
 
 
 class RestoredFolder(CsvFolder):
@@ -51,11 +53,14 @@ class RestoredFiles:
         """Move the files to their places in ``folder``: all of them, or every ``waves``-th from ``wave`` on."""
         files.make_folder(self._spark, folder.path)
         due = set(sorted({entry.file_path for entry in self._listing})[wave::waves])
-        for file_path, first_line, piece in self._listing:
-            if file_path in due:
-                staged = f"{self._staging}/piece={piece}"
-                (part,) = files.names(self._spark, staged, "part-*")
-                files.move(self._spark, f"{staged}/{part}", f"{folder.path}/{_place_of(file_path, first_line)}")
+
+        def put_in_place(entry: Row) -> None:
+            staged = f"{self._staging}/piece={entry.piece}"
+            (part,) = files.names(self._spark, staged, "part-*")
+            files.move(self._spark, f"{staged}/{part}", f"{folder.path}/{_place_of(entry.file_path, entry.first_line)}")
+
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(put_in_place, (entry for entry in self._listing if entry.file_path in due)))
 
 
 def _even_piece_length(lines: DataFrame) -> int:

@@ -68,7 +68,7 @@ class DatabaseFlightTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     with_ids: bool = False
     connections: int = DATABASE_CONNECTIONS
-    rows_per_trip: int = 10_000
+    rows_per_fetch: int = 10_000
 
     def create_if_absent(self) -> None:
         self._write(small_frame(self.spark, [], _schema(self.with_ids)), mode="ignore")
@@ -97,16 +97,11 @@ class DatabaseFlightTable:
         return self.url.startswith("jdbc:derby:")
 
     def _reader(self) -> DataFrameReader:
-        options = {"url": self.url, "dbtable": self.table, "fetchsize": self.rows_per_trip, **self.properties}
+        options = {"url": self.url, "dbtable": self.table, "fetchsize": self.rows_per_fetch, **self.properties}
         return self.spark.read.format("jdbc").options(**options)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        options = {
-            "url": self.url,
-            "dbtable": self.table,
-            "batchsize": self.rows_per_trip,
-            "numPartitions": self.connections,
-        }
+        options = {"url": self.url, "dbtable": self.table, "numPartitions": self.connections}
         # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
         if not self._is_derby:
             texts = [column.name for column in FLIGHT_SCHEMA if column.dataType == TEXT]

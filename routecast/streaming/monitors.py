@@ -1,16 +1,16 @@
 """Watch the scorer: is it right, and is it keeping up?"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.functions.dates import MICROS_PER_HOUR, utc_date
 from routecast.functions.status import status
-from routecast.operators.answers import answers_within
+from routecast.operators.answers import ENVELOPE_SCHEMA, answers_within, envelopes_of
 from routecast.operators.frames import bounds_of
 from routecast.operators.joins import lookup
 from routecast.operators.messages import parse_predictions
-from routecast.schema import BOOLEAN, DATE, LONG, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA, record
+from routecast.schema import DATE, LONG, MESSAGE_ID, record
 from routecast.sources.batch_log import BatchLog
 from routecast.sources.topics import Topic
 from routecast.streaming.runner import Run, start_batches
@@ -18,7 +18,6 @@ from routecast.streaming.totals import RunningTotals
 from routecast.workspace import cached
 
 _DAY_SCHEMA = record(msg_date=DATE, message_count=LONG, matched_count=LONG, correct_count=LONG)
-_ENVELOPE_SCHEMA = record(*(MESSAGE_SCHEMA[name] for name in (*MESSAGE_ORDER, "msg_key")), is_answer=BOOLEAN)
 _FINDING_SCHEMA = record(msg_partition=LONG, msg_offset=LONG, msg_key=LONG, answer_count=LONG, lag_ms=LONG)
 
 
@@ -64,18 +63,13 @@ class LagMonitor:
 
     def __init__(self, spark: SparkSession, folder: str, max_wait_micros: int = MICROS_PER_HOUR) -> None:
         self._folder, self._max_wait = folder, max_wait_micros
-        self._envelopes = BatchLog(spark, f"{folder}/envelopes", _ENVELOPE_SCHEMA)
+        self._envelopes = BatchLog(spark, f"{folder}/envelopes", ENVELOPE_SCHEMA)
         self._findings = BatchLog(spark, f"{folder}/findings", _FINDING_SCHEMA)
 
     def start(self, flights: Topic, predictions: Topic, interval: str | None = None) -> StreamingQuery:
         """Follow both topics. Message values are not read."""
-
-        def envelopes(topic: Topic, is_answer: bool) -> DataFrame:
-            keyed = topic.read_stream().where(F.col("msg_key").isNotNull())
-            return keyed.select(*MESSAGE_ORDER, "msg_key", F.lit(is_answer).alias("is_answer"))
-
-        both = envelopes(flights, is_answer=False).union(envelopes(predictions, is_answer=True))
-        return start_batches(both, self._handle, Run(self._folder, interval))
+        envelopes = envelopes_of(flights.read_stream(), predictions.read_stream())
+        return start_batches(envelopes, self._handle, Run(self._folder, interval))
 
     def read(self) -> DataFrame:
         """The latest finding for every request: answers only add up, and the lag only shrinks."""
@@ -86,17 +80,14 @@ class LagMonitor:
         # Findings go first: while they are missing, the logged envelopes are those of earlier batches only.
         if not self._findings.holds(token):
             affected = batch.unionByName(self._related(batch)) if self._envelopes.batch_count() else batch
-            requests, answers = affected.where(~F.col("is_answer")), affected.where("is_answer")
-            self._findings.append(answers_within(requests, answers, self._max_wait), token)
+            self._findings.append(answers_within(affected, self._max_wait), token)
         self._envelopes.append(batch, token)
 
     def _related(self, batch: DataFrame) -> DataFrame:
         """The earlier requests that the batch may answer, and the earlier answers to these and to its own."""
-        first, last = (F.lit(micros).cast(LONG) for micros in bounds_of(batch, F.unix_micros("msg_time")))
-
-        def is_sent_by(end: Column) -> Column:
-            return F.col("msg_time").between(F.timestamp_micros(first - self._max_wait), F.timestamp_micros(end))
-
-        is_nearby = is_sent_by(last) | (F.col("is_answer") & is_sent_by(last + self._max_wait))
+        sent = F.col("sent_micros")
+        first, last = (F.lit(micros).cast(LONG) for micros in bounds_of(batch, sent))
+        is_in_time = (sent <= last) | (F.col("is_answer") & (sent <= last + self._max_wait))
+        is_nearby = (sent >= first - self._max_wait) & is_in_time
         nearby, keys = self._envelopes.read().where(is_nearby), batch.select("msg_key").distinct()
         return lookup(nearby, keys, ["msg_key"], MESSAGE_ID, how="semi").select(*batch.columns)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from routecast.operators import skew
 from routecast.session import build_session
 from tests.odd_dataset import write_odd_dataset
 
@@ -27,6 +28,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_groups_can_be_hot():
+    """The tests' busy keys have only dozens of rows, yet are to be handled as they would be with billions."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_HOT_ROWS", 0)
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -102,6 +102,21 @@ def test_splitting_undoes_what_a_csv_writer_did(spark, rows, quoting):
     assert evaluate_on(spark, csv_text.split_fields("value"), text.getvalue().splitlines()) == rows
 
 
+@settings(max_examples=15, deadline=None, database=None)
+@given(texts=st.lists(st.text('a ,"\\#%\t\0\ufeffé', max_size=5), min_size=30, max_size=60))
+def test_a_written_flight_reads_back_unchanged(spark, texts):
+    rows = [flight(text, year=None, origin=text or None, dest=text[::-1] or None, arrdelay=-0.1) for text in texts]
+    found = evaluate_on(spark, csv_text.read_flight("value"), map(csv_line, rows))
+    assert [{"flight_id": text, **row.asDict()} for text, row in zip(texts, found)] == rows
+
+
+def test_stray_quotes_shift_no_field(spark):
+    codes = ['"open', 'in"side', '"closed"early']
+    lines = [csv_line(flight(origin="?")).replace("?", code) for code in codes]
+    found = evaluate_on(spark, csv_text.read_flight("value"), lines)
+    assert [(row.origin, row.distance) for row in found] == [(code, 400) for code in codes]
+
+
 def test_splitting_takes_very_long_lines(spark):
     field = 'a,"' * 100_000
     quoted = '"' + field.replace('"', '""') + '"'
@@ -111,11 +126,11 @@ def test_splitting_takes_very_long_lines(spark):
 def test_numbers_must_be_spelt_strictly(spark, either_mode):
     integers = {"7": 7, "-007": -7, "2147483647": 2147483647, "-2147483648": -2147483648}
     integers |= dict.fromkeys(["2147483648", "+1", " 1", "1 ", "1 ", "1.0", "1e3", "٣", "-", "", "NaN"])
-    assert evaluate_on(spark, csv_text.typed_value("value", INT), integers) == list(integers.values())
+    assert evaluate_on(spark, csv_text.typed_value(F.col("value"), INT), integers) == list(integers.values())
 
     doubles = {"12": 12.0, "-3.5": -3.5, "1e3": 1000.0, "2.5E-1": 0.25, ".5": 0.5}
     doubles |= dict.fromkeys(["nan", "-NaN", "Infinity", "1d", "0x1p3", " 1", "1e", ".", ""])
-    assert evaluate_on(spark, csv_text.typed_value("value", DOUBLE), doubles) == list(doubles.values())
+    assert evaluate_on(spark, csv_text.typed_value(F.col("value"), DOUBLE), doubles) == list(doubles.values())
 
 
 def test_the_leftmost_fault_of_a_line_is_found(spark, either_mode):

@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from routecast.operators.answers import answers_within
+from routecast.operators.answers import answers_within, envelopes_of
 from routecast.operators.evaluation import PROBABILITY_COLUMNS, one_vs_rest_auc
 from routecast.operators.frames import small_frame
 from routecast.operators.joins import lookup, salted_join
 from routecast.operators.running import with_preceding
+from routecast.operators.skew import find_hot_keys
 from routecast.schema import DOUBLE, INT, LONG, MESSAGE_SCHEMA, TEXT, record
 from tests.support import assert_same_rows, frame, message, rows_of
 
@@ -23,6 +24,12 @@ def skewed_rows(spark, count=6000):
     return spark.range(count).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
 
 
+def test_only_busy_keys_are_hot(spark):
+    rows = skewed_rows(spark, 60_000)
+    assert rows_of(rows.where(find_hot_keys(rows, ["key"])).select("key").distinct()) == [(7,), (None,)]
+    assert find_hot_keys(rows, ["id"]) is None
+
+
 @pytest.mark.parametrize("block", [None, "position div 7", "0"])
 def test_preceding_aggregates_cross_block_borders(spark, block):
     draw = random.Random(1)
@@ -77,7 +84,8 @@ def test_answers_are_counted_as_if_by_pairs(spark):
         return [message(n, None, key=draw.choice([1, 1, 2, n]), seconds=draw.randrange(40)) for n in range(150)]
 
     requests, answers = topic(), topic()
-    result = answers_within(frame(spark, requests, MESSAGE_SCHEMA), frame(spark, answers, MESSAGE_SCHEMA), 5_000_000)
+    envelopes = envelopes_of(frame(spark, requests, MESSAGE_SCHEMA), frame(spark, answers, MESSAGE_SCHEMA))
+    result = answers_within(envelopes, 5_000_000)
 
     def expected(request):
         same_key = (answer for answer in answers if answer["msg_key"] == request["msg_key"])

@@ -105,10 +105,8 @@ def test_scorer(spark, odd_dir, topic, run, rough_ride):
         "source_partition AS msg_partition", "source_offset AS msg_offset", "msg_key", *PREDICTION_SCHEMA.names
     )
     assert_matches_sql(answers, odd_dir, streams_sql.SCORED_MESSAGES)
-    with_bytes = f"""SELECT d.*, msg_value FROM ({streams_sql.DEAD_LETTERS}) d
-        JOIN flight_messages USING (msg_partition, msg_offset)"""
     columns = ("msg_partition", "msg_offset", "msg_key", "reason", "bad_fields", "msg_value")
-    assert_matches_sql(run.dead_letters(spark).read().select(*columns), odd_dir, with_bytes)
+    assert_matches_sql(run.dead_letters(spark).read().select(*columns), odd_dir, streams_sql.DEAD_LETTERS_WITH_BYTES)
 
 
 def test_counter(odd_dir, topic, run, rough_ride):

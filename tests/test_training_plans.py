@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from routecast.plans import deliveries, scoring, sql_parts, training
+from routecast.plans import deliveries, deliveries_sql, scoring, training
 from routecast.plans.features import random_split
 from routecast.schema import SCHEDULE_FIELDS
 from tests.exact_fit import ExactFit, accuracy, features, log_loss, read_flights
@@ -152,7 +152,6 @@ def test_categories_predict_lateness_better_than_indexes(spark, sample_dir):
 
 def test_the_whole_system_counts_every_complete_line(spark, data_dir):
     counts = rows_of(deliveries.csv_to_route_counts(spark, data_dir))
-    complete_lines = f"{sql_parts.DATA_LINES} WHERE {sql_parts.IS_COMPLETE}"
-    _, expected = run_sql(data_dir, f"SELECT origin, dest, count(*) FROM {complete_lines} GROUP BY ALL")
+    _, expected = run_sql(data_dir, deliveries_sql.COMPLETE_LINES_BY_ROUTE)
     assert [row[:3] for row in counts] == expected
     assert all(sum(row[3:]) == row[2] for row in counts)
