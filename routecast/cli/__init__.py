@@ -2,13 +2,15 @@
 
 import argparse
 import logging
+import signal
+import sys
 from collections.abc import Sequence
 
 from routecast.cli.commands import COMMANDS
 from routecast.cli.options import OPTIONS
 from routecast.plans.catalog import named_queries, purpose
 from routecast.session import build_session
-from routecast.streaming.runner import ProgressLog
+from routecast.sources.model_registry import NoModelError
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -21,12 +23,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("routecast").setLevel(logging.INFO)
-    spark, progress = build_session(args.master, dict(args.conf)), ProgressLog()
-    spark.streams.addListener(progress)
+    spark = build_session(args.master, dict(args.conf))
+    # Ctrl-C simply ends the process, as a crash would. PySpark's own handler fails in mid-call.
+    interrupt_handler = signal.signal(signal.SIGINT, signal.SIG_DFL)
     try:
         return args.command(spark, args) or 0
+    except NoModelError as error:
+        print(f"routecast: {error}", file=sys.stderr)
+        return 1
     finally:
-        spark.streams.removeListener(progress)
+        signal.signal(signal.SIGINT, interrupt_handler)
 
 
 def _parser() -> argparse.ArgumentParser:

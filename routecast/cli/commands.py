@@ -1,7 +1,9 @@
 """The commands. Each turns its options into tables and topics and hands them to one job of the library."""
 
+import json
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +52,8 @@ def init_table(spark: SparkSession, args: Namespace) -> None:
 @command(*DELIVERY, *TABLE, "--skipped")
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Append the CSV exports to the flight table."""
-    print(ingest.load_csv(_delivery(spark, args), _table(spark, args), ingest.line_quarantine(spark, args.skipped)))
+    quarantine = ingest.line_quarantine(spark, args.skipped)
+    _print_reports(ingest.load_csv(_delivery(spark, args), _table(spark, args), quarantine))
 
 
 @command(*DELIVERY, "--into", "--skipped")
@@ -81,7 +84,7 @@ def train(spark: SparkSession, args: Namespace) -> int:
     """Train the four-class model and save it as the current one."""
     flights, registry = _flights(spark, args), ModelRegistry(spark, args.models)
     _, report = training.train(flights, registry, _fit_settings(args), args.seed, args.late_is_positive)
-    print(report)
+    _print_reports(report)
     return 1 if report.model_version is None else 0
 
 
@@ -229,7 +232,7 @@ def run_all(spark: SparkSession, args: Namespace) -> int:
     """Load, publish, train, score and count."""
     places = _table(spark, args), ModelRegistry(spark, args.models), Topics.at(spark, args.topics), args.state
     loaded, trained = run_whole_system(_delivery(spark, args), *places, _fit_settings(args))
-    print(loaded, trained, sep="\n")
+    _print_reports(loaded, trained)
     return 1 if trained.model_version is None else 0
 
 
@@ -259,6 +262,11 @@ def _run(args: Namespace) -> Run:
     return Run(args.state, args.every)
 
 
+def _print_reports(*reports: ingest.LoadReport | training.TrainingReport) -> None:
+    for report in reports:
+        print(json.dumps(asdict(report)))
+
+
 def _hand_over(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

@@ -44,7 +44,10 @@ def load_lines(lines: DataFrame, table: FlightTable, quarantine: BatchLog) -> Lo
     table.append(csv_lines.accepted_flights(lines))
     skipped = dict(quarantine.read_last().groupBy("reason").count().collect())
     report = LoadReport(csv_lines.data_lines(lines).count() - sum(skipped.values()), skipped)
-    logger.info("%s; the skipped lines are in %s", report, quarantine.path)
+    for reason, count in skipped.items():
+        logger.warning("skipped %s lines for %s; they are in %s", count, reason, quarantine.path)
+    if not report.accepted_lines:
+        logger.warning("no line was loaded; check the folder and the file name")
     return report
 
 

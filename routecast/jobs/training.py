@@ -48,13 +48,13 @@ def train(
 
     The scores come from the model as reloaded from the registry, so they are those that a scorer will give.
     """
+    drawn = labelled_schedules(flights, late_is_positive).withColumn("split", random_side(seed))
     # Stored, so that a database is read only once and every later step sees the same draw.
-    schedules = stored(labelled_schedules(flights, late_is_positive).withColumn("split", random_side(seed)), "split")
-    missing = missing_counts(schedules.select(*SCHEDULE_FIELDS, "status")).collect()
+    schedules = stored(drawn, "split")
+    complete = drop_incomplete(schedules)
 
-    used = drop_incomplete(schedules)
-    codes = fit_codes(used)
-    training = TrainingSet(codes.encode(used.where(F.col("split") == TRAIN)))
+    codes = fit_codes(complete)
+    training = TrainingSet(codes.encode(complete.where(F.col("split") == TRAIN)))
     model, version = StatusModel(codes, training.fit(settings)), None
     if training.size:
         version = registry.save(model)
@@ -62,23 +62,8 @@ def train(
     else:
         logger.warning("no complete flight to train on; %s is left as it was", registry.path)
 
-    scored = model.score(used)
-    is_test = F.col("split") == TEST
-    totals = scored.agg(
-        F.count("*").alias("used_rows"),
-        F.try_divide(F.count_if(~is_test), F.count("*")).alias("train_share"),
-        F.count_if(is_correct()).alias("correct_rows"),
-        F.count_if(is_test).alias("test_rows"),
-        F.count_if(is_test & is_correct()).alias("correct_test_rows"),
-    )
-    report = TrainingReport(
-        model_version=version,
-        table_rows=missing[0].total_rows,
-        missing_values={row.column_name: row.missing_values for row in missing},
-        **totals.first().asDict(),
-    )
-    logger.info("%s", report)
-    return scored, report
+    scored = model.score(complete)
+    return scored, _report(schedules, scored, version)
 
 
 def promote_if_better(flights: DataFrame, registry: ModelRegistry, settings: FitSettings = CONVERGED) -> DataFrame:
@@ -111,3 +96,26 @@ def adopt_mllib_model(model_path: str, flights: DataFrame, registry: ModelRegist
     """
     classifier = LinearClassifier.from_mllib(LogisticRegressionModel.load(model_path))
     return registry.save(StatusModel(fit_codes(training_rows(flights)), classifier))
+
+
+def _report(schedules: DataFrame, scored: DataFrame, version: int | None) -> TrainingReport:
+    missing = missing_counts(schedules.select(*SCHEDULE_FIELDS, "status")).collect()
+    is_test = F.col("split") == TEST
+    totals = scored.agg(
+        F.count("*").alias("used_rows"),
+        F.try_divide(F.count_if(~is_test), F.count("*")).alias("train_share"),
+        F.count_if(is_correct()).alias("correct_rows"),
+        F.count_if(is_test).alias("test_rows"),
+        F.count_if(is_test & is_correct()).alias("correct_test_rows"),
+    )
+    report = TrainingReport(
+        model_version=version,
+        table_rows=missing[0].total_rows,
+        missing_values={row.column_name: row.missing_values for row in missing},
+        **totals.first().asDict(),
+    )
+    logger.info("%s rows, %s complete; missing values: %s", report.table_rows, report.used_rows, report.missing_values)
+    logger.info("train share: %s", report.train_share)
+    logger.info("correct on all rows: %s of %s", report.correct_rows, report.used_rows)
+    logger.info("correct on the test rows: %s of %s", report.correct_test_rows, report.test_rows)
+    return report

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.operators.frames import total_of
+from routecast.workspace import PARTITIONS_SETTING
 
 # A group of fewer rows is no burden to any task.
 MIN_HOT_ROWS = 1000
@@ -13,7 +14,7 @@ MIN_HOT_ROWS = 1000
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """Over how many tasks a shuffle spreads the rows."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -29,6 +29,19 @@ FIELD_TYPES = f"""
         count(*) AS message_count, min(msg_time) AS first_seen, max(msg_time) AS last_seen
     FROM {FLIGHT_MESSAGES} m, json_each(m.doc) field GROUP BY 1, 2"""
 
+LATENESS_BY_PARTITION = " UNION ALL ".join(
+    f"""SELECT '{topic}' AS topic, msg_partition, count(*) AS message_count, min(msg_offset) AS first_offset,
+        max(msg_offset) AS last_offset, count(*) FILTER (msg_time < newest) AS late_messages,
+        max(epoch_us(newest) - epoch_us(msg_time)) // 1000 AS max_lateness_ms
+    FROM (SELECT *, max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS newest FROM {table})
+    GROUP BY msg_partition"""
+    for topic, table in (
+        ("flight", "flight_messages"),
+        ("flight-prediction", "prediction_messages"),
+        ("origin_dest_count", "route_count_messages"),
+    )
+)
+
 UNSEEN_CODES = f"WITH valid AS {VALID_FLIGHT_MESSAGES} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {name} AS code, count(*) AS message_count, min(msg_time) AS first_seen
     FROM valid, {CURRENT_MODEL} WHERE NOT list_contains({labels}, {name}) GROUP BY {name}"""

@@ -20,6 +20,10 @@ _LABEL_COLUMNS = {"uniquecarrier": "carrier_labels", "origin": "origin_labels",
 _CODE_TABLE = "_codes/index"
 
 
+class NoModelError(LookupError):
+    """A model was asked for before any was saved."""
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
     """A folder of saved models. Saving replaces the current model but keeps the earlier ones."""
@@ -31,7 +35,7 @@ class ModelRegistry:
         """The model with the highest version."""
         newest = self._load(self._rows().orderBy(F.desc("model_version")).limit(1))
         if not newest:
-            raise LookupError(f"no model has been saved in {self.path}")
+            raise NoModelError(f"no model has been saved in {self.path}")
         return newest[0]
 
     def history(self) -> list[SavedModel]:

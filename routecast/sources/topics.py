@@ -28,8 +28,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def read_stream(self) -> DataFrame:
-        """All messages from the earliest on, or from where the stream's saved progress ends."""
+    def read_stream(self, whole_backlog: bool = False) -> DataFrame:
+        """All messages from the earliest on, or from where the stream's saved progress ends.
+
+        ``whole_backlog`` lifts the limit on a batch's size, for jobs that join every batch to a large table.
+        """
 
     def publish(self, messages: DataFrame, token: str | None = None) -> bool:
         """Send ``msg_value``, with ``msg_key`` and headers where given.
@@ -55,8 +58,8 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def read_stream(self) -> DataFrame:
-        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+    def read_stream(self, whole_backlog: bool = False) -> DataFrame:
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes and not whole_backlog else {}
         return self.spark.readStream.schema(_SCHEMA).options(**limit).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> bool:
@@ -92,8 +95,11 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return _from_records(self.spark.read.format(self.connector).options(**self._read_options()).load())
 
-    def read_stream(self) -> DataFrame:
-        return _from_records(self.spark.readStream.format(self.connector).options(**self._read_options()).load())
+    def read_stream(self, whole_backlog: bool = False) -> DataFrame:
+        options = self._read_options()
+        if whole_backlog:
+            options.pop("maxOffsetsPerTrigger", None)
+        return _from_records(self.spark.readStream.format(self.connector).options(**options).load())
 
     def publish(self, messages: DataFrame, token: str | None = None) -> bool:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}

@@ -49,7 +49,7 @@ class DistinctCounter:
 
     def start(self, predictions: Topic, interval: str | None = None) -> StreamingQuery:
         """Count the messages that name both airports. Those without a key each count."""
-        routed = drop_incomplete(parse_predictions(predictions.read_stream()), ROUTE)
+        routed = drop_incomplete(parse_predictions(predictions.read_stream(whole_backlog=True)), ROUTE)
         return start_batches(routed.select("msg_key", *_ENTRY), self._handle, Run(self._folder, interval))
 
     def read(self) -> DataFrame:

@@ -31,7 +31,7 @@ class AccuracyMonitor:
     def start(self, predictions: Topic, flights: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the topic. A message is matched if it names a class and its key is a ``flight_id``."""
         outcomes = flights.select(F.col("flight_id").alias("msg_key"), status().alias("status"))
-        messages = parse_predictions(predictions.read_stream())
+        messages = parse_predictions(predictions.read_stream(whole_backlog=True))
         dated = messages.select(utc_date("msg_time").alias("msg_date"), "msg_key", "predicted_class")
         return start_batches(dated, lambda batch, token: self._add(batch, outcomes, token), Run(self._folder, interval))
 
@@ -68,7 +68,7 @@ class LagMonitor:
 
     def start(self, flights: Topic, predictions: Topic, interval: str | None = None) -> StreamingQuery:
         """Follow both topics. Message values are not read."""
-        envelopes = envelopes_of(flights.read_stream(), predictions.read_stream())
+        envelopes = envelopes_of(flights.read_stream(whole_backlog=True), predictions.read_stream(whole_backlog=True))
         return start_batches(envelopes, self._handle, Run(self._folder, interval))
 
     def read(self) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Start, watch and stop streams."""
+"""Start and stop streams."""
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -9,18 +10,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.streaming import StreamingQuery
 
 from routecast.operators import messages
 from routecast.sources.batch_log import BatchLog
-from routecast.workspace import cached
+from routecast.workspace import PARTITIONS_SETTING, cached
 
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], object]
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _partitions_lock = threading.Lock()
 
 # For a cluster that has yet to get its executors.
@@ -47,22 +46,6 @@ class Run:
         return BatchLog(spark, f"{self.folder}/dead-letters", messages.DEAD_LETTER_SCHEMA)
 
 
-class ProgressLog(StreamingQueryListener):
-    """Logs a line for each batch that a stream of the session has delivered."""
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        logger.info("stream %s started", event.id)
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        batch = event.progress
-        logger.info(
-            "stream %s: batch %s, %s rows, %s ms", batch.id, batch.batchId, batch.numInputRows, batch.batchDuration
-        )
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        logger.info("stream %s %s", event.id, "failed" if event.exception else "ended")
-
-
 def start_batches(stream: DataFrame, handle: BatchHandler, run: Run, mode: str = "append") -> StreamingQuery:
     """Call ``handle(rows, token)`` for each batch.
 
@@ -72,7 +55,9 @@ def start_batches(stream: DataFrame, handle: BatchHandler, run: Run, mode: str =
     stream_id: Future[str] = Future()
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         handle(rows, f"{stream_id.result()}-{batch_id}")
+        logger.info("%s: delivered batch %s in %.1f s", run.folder, batch_id, time.monotonic() - started)
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_batch)
@@ -134,9 +119,9 @@ def _one_wave_of_state_partitions(spark: SparkSession) -> Iterator[None]:
     """
     one_wave = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
     with _partitions_lock:
-        configured = int(spark.conf.get(_PARTITIONS_SETTING))
-        spark.conf.set(_PARTITIONS_SETTING, min(configured, one_wave))
+        configured = int(spark.conf.get(PARTITIONS_SETTING))
+        spark.conf.set(PARTITIONS_SETTING, min(configured, one_wave))
         try:
             yield
         finally:
-            spark.conf.set(_PARTITIONS_SETTING, configured)
+            spark.conf.set(PARTITIONS_SETTING, configured)

@@ -28,8 +28,9 @@ def routecast(spark, tmp_path, capsys, set_conf):
 def test_step_by_step(spark, routecast, tmp_path):
     assert "lateaircraftdelay" in routecast("init-table --table @/table")
     routecast("train --table @/table --models @/models", status=1)
-    assert "accepted_lines=40" in routecast("load-csv --folder @/downloads --table @/table --skipped @/skipped")
-    assert "correct_rows=40" in routecast("train --table @/table --models @/models --reg-param 0.01")
+    routecast("evaluate --table @/table --models @/models", status=1)
+    assert '"accepted_lines": 40,' in routecast("load-csv --folder @/downloads --table @/table --skipped @/skipped")
+    assert '"correct_rows": 40,' in routecast("train --table @/table --models @/models --reg-param 0.01")
     routecast("publish-csv --folder @/downloads --flights @/flights")
     routecast("score --flights @/flights --predictions @/predictions --models @/models --state @/scorer")
     assert routecast("rescore --predictions @/predictions --models @/models").startswith("0 corrections")
@@ -51,7 +52,7 @@ def test_all_at_once_and_then_nothing_new(routecast, tmp_path):
 def test_merging_and_watching(spark, routecast, tmp_path):
     assert "inserted|   40" in routecast("merge-csv --folder @/downloads --into @/keyed --skipped @/skipped")
     routecast("watch-csv --folder @/downloads --into @/watched --skipped @/skipped --state @/watcher")
-    assert "table_rows=40" in routecast("train --table @/watched --models @/models")
+    assert '"table_rows": 40,' in routecast("train --table @/watched --models @/models")
 
 
 def test_a_merged_table_is_profiled_trained_on_scored_and_monitored(spark, routecast, tmp_path):

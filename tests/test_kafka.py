@@ -6,10 +6,20 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
-
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
+
+from routecast.jobs.republish import replay_flights
+from routecast.sources.dataset import Dataset
 from routecast.sources.topics import KafkaTopic
-from tests.support import START, rows_of
+from routecast.streaming.chain import Topics, run_chain
+from routecast.streaming.runner import Run
+from tests.support import START, flight, flight_frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +33,20 @@ def connector(spark):
             for offset, row in enumerate(sent):
                 yield row["key"], row["value"], 3, offset, START, row.get("headers")
 
+    class StreamReader(SimpleDataSourceStreamReader):
+        def __init__(self, folder):
+            self.records = Reader(folder)
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            records = list(self.records.read(None))
+            return iter(records[start["next"] :]), {"next": len(records)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.records.read(None))[start["next"] : end["next"]])
+
     class Writer(DataSourceWriter):
         def __init__(self, folder):
             self.folder = folder
@@ -42,6 +66,9 @@ def connector(spark):
         def reader(self, schema):
             return Reader(self.note_options("read"))
 
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.note_options("read"))
+
         def writer(self, schema, overwrite):
             return Writer(self.note_options("write"))
 
@@ -77,3 +104,20 @@ def test_keys_and_headers_travel_as_decimal_text(spark, topic, tmp_path):
 def test_a_message_needs_no_key(spark, topic):
     topic.publish(spark.sql("SELECT binary('{}') AS msg_value"))
     assert rows_of(topic.read()) == [(3, 0, START, None, b"{}", None, None, None)]
+
+
+def test_the_chain_runs_from_topic_to_topic(spark, connector, odd_dir, tmp_path):
+    def topic_named(name):
+        (tmp_path / name).mkdir()
+        return KafkaTopic(spark, "broker.invalid:9092", name, {"folder": str(tmp_path / name)}, connector)
+
+    def sent_to(name):
+        return [row for path in (tmp_path / name).glob("*.sent") for row in pickle.loads(path.read_bytes())]
+
+    topics = Topics(*map(topic_named, ("flights", "predictions", "counts")))
+    replay_flights(flight_frame(spark, [flight(5), flight(6), flight(7, dest=None)]).coalesce(1), topics.flights)
+    run_chain(topics, Dataset(spark, odd_dir).models(), Run(str(tmp_path / "run")))
+
+    assert sorted(row["key"] for row in sent_to("predictions")) == [b"5", b"6"]
+    (update,) = sent_to("counts")
+    assert update["key"] is None and update["value"].startswith(b'{"origin":"AAA","dest":"BBB","flight_count":2,')
