@@ -12,7 +12,7 @@ from routecast.operators.messages import (
     parse_predictions,
 )
 from routecast.operators.routes import count_routes
-from routecast.schema import MESSAGE_ID, PREDICTION_SCHEMA
+from routecast.schema import MESSAGE_ID, PREDICTION_SCHEMA, ROUTE
 from routecast.sources.topics import Topic
 from routecast.workspace import stored
 
@@ -34,4 +34,4 @@ def publish_corrections(predictions: Topic, saved: SavedModel, target: Topic) ->
 
 def publish_count_snapshot(predictions: Topic, counts: Topic) -> None:
     """Recount the whole prediction topic and publish the totals of every route."""
-    counts.publish(encode_route_counts(count_routes(parse_predictions(predictions.read()))))
+    counts.publish(encode_route_counts(count_routes(parse_predictions(predictions.read(), ROUTE))))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.functions import csv_text
-from routecast.operators.frames import bounds_of, latest, with_fields_of
-from routecast.operators.joins import lookup, salted_join
+from routecast.operators.frames import latest, with_fields_of
+from routecast.operators.joins import lookup, near_keys_of, salted_join
 from routecast.operators.running import with_preceding
 from routecast.schema import (
     EXPORT_FILE_NAME,
@@ -117,9 +117,8 @@ def reconcile(lines: DataFrame, flights: DataFrame) -> DataFrame:
     outcomes = ("rejected", "missing", "equal", "differing")
     # Headers and empty lines stay in, so that a file without data lines gets its row too.
     indexed = lines.withColumn("flight_id", csv_text.row_index("line_text"))
-    # A delivery covers a stretch of recent ids; the rest of the table is neither read nor shuffled.
-    in_stretch = flights.where(F.col("flight_id").between(*bounds_of(indexed, "flight_id")))
-    stored = in_stretch.select("flight_id", F.struct(*FLIGHT_COLUMNS).alias("stored"))
+    nearby = flights.where(near_keys_of(indexed, "flight_id"))
+    stored = nearby.select("flight_id", F.struct(*FLIGHT_COLUMNS).alias("stored"))
     paired = salted_join(indexed, stored, ["flight_id"], _LINE_ID)
     outcome = (
         F.when(~_is_data_line(), None)

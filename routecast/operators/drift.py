@@ -18,7 +18,11 @@ def schedule_drift(table: DataFrame, topic: DataFrame) -> DataFrame:
     ``total_variation`` is half the summed difference of the values' shares. ``max_cdf_gap``, for numbers
     only, is the Kolmogorov-Smirnov distance. Both are null if a side is empty.
     """
-    values = union_all([_values(table, in_table=True), _values(topic, in_table=False)])
+    schedules = union_all(
+        side.select(*SCHEDULE_FIELDS, F.lit(in_table).alias("in_table"))
+        for side, in_table in ((table, True), (topic, False))
+    )
+    values = _values(schedules)
     counts = checkpointed(
         values.groupBy("field", "code", "number").agg(
             F.count_if("in_table").alias("table_count"), F.count_if(~F.col("in_table")).alias("topic_count")
@@ -55,7 +59,7 @@ def schedule_drift(table: DataFrame, topic: DataFrame) -> DataFrame:
     )
 
 
-def _values(schedules: DataFrame, in_table: bool) -> DataFrame:
+def _values(schedules: DataFrame) -> DataFrame:
     """One row per flight and number of a ``field``, with the value in ``code`` or in ``number``.
 
     The other of the two is blank rather than null, since Spark groups by null keys far more slowly.
@@ -66,5 +70,5 @@ def _values(schedules: DataFrame, in_table: bool) -> DataFrame:
         else F.struct(F.lit("").alias("code"), F.col(name).alias("number"))
         for name in SCHEDULE_FIELDS
     )
-    exploded = schedules.select(F.posexplode(F.array(*cells)).alias("field", "cell"))
-    return exploded.select("field", "cell.*", F.lit(in_table).alias("in_table"))
+    exploded = schedules.select("in_table", F.posexplode(F.array(*cells)).alias("field", "cell"))
+    return exploded.select("field", "cell.*", "in_table")

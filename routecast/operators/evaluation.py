@@ -87,7 +87,8 @@ def one_vs_rest_auc(scored: DataFrame, row_id: str = "flight_id") -> DataFrame:
     """
     # A positive stands once before and once after the negatives that it ties with, so a tie counts one half.
     sides = F.when(F.col("is_class"), F.lit([-1, 1])).otherwise(F.lit([0]))
-    order = ("class_no", "probability", "side")
+    # The same order as by class first, but Spark sorts much faster when the first key tells most rows apart.
+    order = (2 * F.col("class_no") + F.col("probability"), "probability", "side")
     blocks = (
         _row_per_class(scored, row_id)
         .select(row_id, "class_no", "probability", F.explode(sides).alias("side"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.operators.skew import find_hot_keys, shuffle_tasks
@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_VALUE = 16
 _SALTS_PER_TASK = 2
+_KEYS_PER_RUN, _RUN_SLOTS = 1 << 16, 1 << 12
 
 
 def lookup(
@@ -51,6 +52,21 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def near_keys_of(rows: DataFrame, key: str) -> Column:
+    """A cheap condition on the integer column ``key`` that holds at least for its values in ``rows``.
+
+    Keys are row indexes, and a delivery or a batch has only some stretches of them. Applied to a large table before
+    a join, their range lets the scan skip files; the slots of their runs spare the shuffle even if a few keys stray.
+    """
+    slot = f"pmod({key} div {_KEYS_PER_RUN}, {_RUN_SLOTS})"
+    by_slot = rows.groupBy(F.expr(slot).alias("slot")).agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
+    used = [row for row in by_slot.collect() if row.slot is not None]
+    if not used:
+        return F.lit(False)
+    in_range = F.col(key).between(min(row.lowest for row in used), max(row.highest for row in used))
+    return in_range & F.expr(f"{slot} IN ({', '.join(str(row.slot) for row in used)})")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     texts = [field.name for field in table.schema if field.dataType == TEXT]
     row_size = F.octet_length(F.concat_ws("", *texts)).cast(LONG) + _BYTES_PER_VALUE * len(table.columns)

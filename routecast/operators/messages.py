@@ -30,14 +30,15 @@ def parse(messages: DataFrame, schema: StructType) -> DataFrame:
     return with_fields_of(messages, json_text.read_object(_value_text(), schema))
 
 
-def parse_flights(messages: DataFrame) -> DataFrame:
-    """Messages of the flight topic with their nine schedule fields."""
-    return parse(messages, SCHEDULE_SCHEMA)
+def parse_flights(messages: DataFrame, fields: Sequence[str] = SCHEDULE_FIELDS) -> DataFrame:
+    """Messages of the flight topic with their schedule ``fields``. Parsing is faster for fewer of them."""
+    return parse(messages, record(*(SCHEDULE_SCHEMA[name] for name in fields)))
 
 
-def parse_predictions(messages: DataFrame) -> DataFrame:
-    """Messages of the prediction topic with their schedule fields, ``predict`` and ``predicted_class``."""
-    return parse(messages, PREDICTION_SCHEMA).withColumn("predicted_class", class_number("predict"))
+def parse_predictions(messages: DataFrame, fields: Sequence[str] = SCHEDULE_FIELDS) -> DataFrame:
+    """Messages of the prediction topic with their schedule ``fields``, ``predict`` and ``predicted_class``."""
+    parsed = parse(messages, record(*(PREDICTION_SCHEMA[name] for name in (*fields, "predict"))))
+    return parsed.withColumn("predicted_class", class_number("predict"))
 
 
 def parse_count_updates(messages: DataFrame) -> DataFrame:

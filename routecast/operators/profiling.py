@@ -1,7 +1,5 @@
 """Descriptions of a table. Each profile covers all columns in a single scan."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StructField
@@ -34,16 +32,17 @@ def missing_counts(rows: DataFrame) -> DataFrame:
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's position and type; for numbers also range, mean and spread, leaving out NaN."""
-    is_numeric = [isinstance(field.dataType, NumericType) for field in rows.schema]
 
     def as_number(field: StructField) -> str:
         value = _without_nan(field)
         return f"double({value})" if isinstance(field.dataType, NumericType) else f"nvl2({value}, 0D, NULL)"
 
     statistics = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg, "stddev_value": F.stddev_samp}
-    has_statistics = _at_position(is_numeric)
+    has_statistics = _at_position([isinstance(field.dataType, NumericType) for field in rows.schema])
+    values = F.expr(f"array({', '.join(map(as_number, rows.schema))})")
     return (
-        with_blank_rows(_cells(rows, as_number), "position", len(rows.columns))
+        with_blank_rows(rows, "_blank", 1)
+        .select(F.posexplode(values).alias("position", "value"))
         .groupBy("position")
         .agg(F.count("value").alias("value_count"), *(of("value").alias(name) for name, of in statistics.items()))
         .select(
@@ -64,13 +63,18 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
 
     def hashed(field: StructField) -> str:
         value = _without_nan(field)
-        return f"nvl2({value}, xxhash64({value}), NULL)"
+        return f"nvl2({value}, xxhash64({value}), NULL) AS {_quoted(field)}"
+
+    def summary(field: StructField) -> Column:
+        value = _quoted(field)
+        return F.expr(f"struct(count({value}) AS value_count, hll_sketch_agg({value}, {_SKETCH_BITS}) AS sketch)")
 
+    hashes = rows.selectExpr(*map(hashed, rows.schema), f"spark_partition_id() % {_SKETCH_MERGE_TASKS} AS _lane")
     sketches = (
-        _cells(rows, hashed)
-        .withColumn("lane", F.spark_partition_id() % _SKETCH_MERGE_TASKS)
-        .groupBy("lane", "position")
-        .agg(F.count("value").alias("value_count"), F.hll_sketch_agg("value", _SKETCH_BITS).alias("sketch"))
+        hashes.groupBy("_lane")
+        .agg(F.array(*map(summary, rows.schema)).alias("columns"))
+        .select(F.posexplode("columns").alias("position", "summary"))
+        .select("position", "summary.*")
     )
     return (
         with_blank_rows(sketches, "position", len(rows.columns))
@@ -82,12 +86,6 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, value_sql: Callable[[StructField], str]) -> DataFrame:
-    """One row per cell that has a ``value``, with the ``position`` of its column."""
-    values = F.expr(f"array({', '.join(map(value_sql, rows.schema))})")
-    return rows.select(F.posexplode(values).alias("position", "value")).where(F.col("value").isNotNull())
-
-
 def _at_position(values: list) -> Column:
     return F.get(F.lit(values), "position")
 

@@ -52,7 +52,7 @@ def top_disrupted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry at least half a percent of the flight topic. The estimate is the exact count."""
-    flights = messages.parse_flights(Dataset(spark, data_dir).flight_topic().read())
+    flights = messages.parse_flights(Dataset(spark, data_dir).flight_topic().read(), ROUTE)
     return routes.busiest(flights).withColumnRenamed("message_count", "count_estimate")
 
 
@@ -72,7 +72,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.parse_predictions(Dataset(spark, data_dir).prediction_topic().read())
+    return messages.parse_predictions(Dataset(spark, data_dir).prediction_topic().read(), ROUTE)
 
 
 def _count_updates(spark: SparkSession, data_dir: str) -> DataFrame:

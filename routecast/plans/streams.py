@@ -1,6 +1,6 @@
 """Run each streaming job on the dataset's topics until they are used up, and return what it wrote."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routecast.functions.dates import utc_date
 from routecast.operators.messages import forwarded, parse_count_updates, parse_predictions
-from routecast.schema import MESSAGE_ID, PREDICTION_SCHEMA, ROUTE_COUNT_SCHEMA
+from routecast.schema import MESSAGE_ID, ROUTE_COUNT_SCHEMA, SCHEDULE_FIELDS
 from routecast.sources.dataset import Dataset
 from routecast.sources.locations import BROKER_SETTING
 from routecast.sources.topics import FolderTopic
@@ -30,7 +30,7 @@ def score_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer.start_scorer(
         dataset.flight_topic(), dataset.models().current(), predictions, Run(work)
     ).awaitTermination()
-    return _answers(predictions, *PREDICTION_SCHEMA.names)
+    return _answers(predictions, "predict", fields=SCHEDULE_FIELDS)
 
 
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,10 +172,10 @@ def live_accuracy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def _answers(predictions: FolderTopic, *columns: str | Column) -> DataFrame:
+def _answers(predictions: FolderTopic, *columns: str | Column, fields: Sequence[str] = ()) -> DataFrame:
     """Published predictions, each under the partition and offset of the flight message that it answers."""
     source = [F.col("source_partition").alias("msg_partition"), F.col("source_offset").alias("msg_offset")]
-    return parse_predictions(predictions.read()).select(*source, "msg_key", *columns)
+    return parse_predictions(predictions.read(), fields).select(*source, "msg_key", *fields, *columns)
 
 
 def _run_twice(halves: Replay, output: FolderTopic, start: Callable[[], StreamingQuery]) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.functions.status import class_counts
-from routecast.operators.frames import bounds_of, union_all
+from routecast.operators.frames import union_all
+from routecast.operators.joins import near_keys_of
 from routecast.operators.labelling import drop_incomplete
 from routecast.operators.messages import parse_predictions
 from routecast.schema import (
@@ -49,7 +50,7 @@ class DistinctCounter:
 
     def start(self, predictions: Topic, interval: str | None = None) -> StreamingQuery:
         """Count the messages that name both airports. Those without a key each count."""
-        routed = drop_incomplete(parse_predictions(predictions.read_stream(whole_backlog=True)), ROUTE)
+        routed = drop_incomplete(parse_predictions(predictions.read_stream(whole_backlog=True), ROUTE), ROUTE)
         return start_batches(routed.select("msg_key", *_ENTRY), self._handle, Run(self._folder, interval))
 
     def read(self) -> DataFrame:
@@ -69,9 +70,8 @@ def _ledger_entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
     """What a batch adds to the ledger. A key's latest +1 so far holds it; a later message wins it."""
     has_key, has_counted, entry = F.col("msg_key").isNotNull(), F.col("sign") == 1, F.struct(*_ENTRY)
     keyed = arrived.where(has_key)
-    # Keys are row indexes that mostly rise, so their range lets the scan skip most of the ledger.
-    in_range = ledger.where(has_counted & F.col("msg_key").between(*bounds_of(keyed, "msg_key")))
-    earlier = in_range.join(keyed.select("msg_key").distinct(), "msg_key", "semi")
+    nearby = ledger.where(has_counted & near_keys_of(keyed, "msg_key"))
+    earlier = nearby.join(keyed.select("msg_key").distinct(), "msg_key", "semi")
     changes = (
         union_all([keyed, earlier])
         .groupBy("msg_key")

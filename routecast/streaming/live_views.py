@@ -27,7 +27,7 @@ class HourlyOriginCounts:
 
     def start(self, predictions: Topic, interval: str | None = None, max_lateness: str | None = None) -> StreamingQuery:
         """Count every message; or, with ``max_lateness``, close older hours and free their state."""
-        messages = parse_predictions(predictions.read_stream()).where("origin IS NOT NULL")
+        messages = parse_predictions(predictions.read_stream(), ["origin"]).where(F.isnotnull("origin"))
         if max_lateness:
             messages = messages.withWatermark("msg_time", max_lateness)
         counts = messages.groupBy(F.window("msg_time", "1 hour"), "origin").agg(*class_counts("predicted_class"))
@@ -49,7 +49,7 @@ class RouteKeyEstimates:
 
     def start(self, predictions: Topic, interval: str | None = None) -> StreamingQuery:
         """Follow the messages that have a key and both airports, with one HyperLogLog sketch per route."""
-        messages = drop_incomplete(parse_predictions(predictions.read_stream()), (*ROUTE, "msg_key"))
+        messages = drop_incomplete(parse_predictions(predictions.read_stream(), ROUTE), (*ROUTE, "msg_key"))
         estimates = messages.groupBy(*ROUTE).agg(
             F.count("*").alias("message_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg("msg_key", _SKETCH_BITS)).alias("distinct_estimate"),

@@ -8,7 +8,7 @@ from routecast.functions.dates import MICROS_PER_HOUR, utc_date
 from routecast.functions.status import status
 from routecast.operators.answers import ENVELOPE_SCHEMA, answers_within, envelopes_of
 from routecast.operators.frames import bounds_of
-from routecast.operators.joins import lookup
+from routecast.operators.joins import lookup, near_keys_of
 from routecast.operators.messages import parse_predictions
 from routecast.schema import DATE, LONG, MESSAGE_ID, record
 from routecast.sources.batch_log import BatchLog
@@ -31,7 +31,7 @@ class AccuracyMonitor:
     def start(self, predictions: Topic, flights: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the topic. A message is matched if it names a class and its key is a ``flight_id``."""
         outcomes = flights.select(F.col("flight_id").alias("msg_key"), status().alias("status"))
-        messages = parse_predictions(predictions.read_stream(whole_backlog=True))
+        messages = parse_predictions(predictions.read_stream(whole_backlog=True), fields=())
         dated = messages.select(utc_date("msg_time").alias("msg_date"), "msg_key", "predicted_class")
         return start_batches(dated, lambda batch, token: self._add(batch, outcomes, token), Run(self._folder, interval))
 
@@ -47,10 +47,9 @@ class AccuracyMonitor:
             "matched_count": F.when(is_correct.isNotNull(), F.col("count")).otherwise(0),
             "correct_count": F.when(is_correct, F.col("count")).otherwise(0),
         }
-        # Counting first leaves a hot key with a few rows to join, and the keys' range prunes the flights' scan.
+        # Counting first leaves a hot key with a few rows to join.
         with cached(batch.groupBy(*batch.columns).count()) as votes:
-            candidates = outcomes.where(F.col("msg_key").between(*bounds_of(votes, "msg_key")))
-            judged = votes.join(candidates, "msg_key", "left").withColumns(amounts)
+            judged = votes.join(outcomes.where(near_keys_of(votes, "msg_key")), "msg_key", "left").withColumns(amounts)
             self._totals.add(judged.select(*_DAY_SCHEMA.names), token)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routecast.operators.answers import answers_within, envelopes_of
 from routecast.operators.evaluation import PROBABILITY_COLUMNS, one_vs_rest_auc
 from routecast.operators.frames import small_frame
-from routecast.operators.joins import lookup, salted_join
+from routecast.operators.joins import lookup, near_keys_of, salted_join
 from routecast.operators.running import with_preceding
 from routecast.operators.skew import find_hot_keys
 from routecast.schema import DOUBLE, INT, LONG, MESSAGE_SCHEMA, TEXT, record
@@ -77,6 +77,14 @@ def test_salting_evens_out_a_hot_key_and_the_nulls(spark, no_automatic_broadcast
     assert max(row[1] for row in tasks) < 6000 / 6
 
 
+def test_a_stray_key_does_not_draw_the_whole_table_into_a_join(spark):
+    wanted = [-70_000, 3, 900_000, 900_001]
+    is_near = near_keys_of(small_frame(spark, [[key] for key in (*wanted, None)], record(id=LONG)), "id")
+    kept = spark.range(-1_000_000, 1_000_000).where(is_near)
+    assert kept.where(F.col("id").isin(wanted)).count() == len(wanted)
+    assert kept.count() < 200_000
+
+
 def test_answers_are_counted_as_if_by_pairs(spark):
     draw = random.Random(2)
 
