@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from routecast.models.codes import FEATURE_COLUMNS, feature_array
 from routecast.models.linear import NEVER, LinearClassifier
-from routecast.operators.frames import place_in_partition
 from routecast.schema import CLASSES
 
 Task, Result = TypeVar("Task"), TypeVar("Result")
 
 _MAX_CONCURRENT_FITS = 8
-_MIN_FLIGHTS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -50,10 +48,7 @@ class TrainingSet:
         self._encoded, self._label, self._balanced = encoded, label, balanced
         sizes = (F.count_if(F.col(label) == number) for number in range(class_count))
         deviations = (F.expr(f"if(min({name}) < max({name}), stddev_samp({name}), 0)") for name in FEATURE_COLUMNS)
-        summary = encoded.withColumn("_place", place_in_partition()).agg(
-            F.array(*sizes), F.array(*deviations), F.max("_place") + 1
-        )
-        self.class_sizes, self.deviations, self._largest_partition = summary.first()
+        self.class_sizes, self.deviations = encoded.agg(F.array(*sizes), F.array(*deviations)).first()
 
     @property
     def size(self) -> int:
@@ -74,7 +69,7 @@ class TrainingSet:
 
     def weight(self) -> Column:
         """The weight of a flight by its label; null for a class that the set lacks."""
-        return F.lit(self.class_weights)[F.col(self._label)].cast("double")
+        return F.get(F.lit(self.class_weights), self._label).cast("double")
 
     def fit(self, settings: FitSettings) -> LinearClassifier:
         """Fit a logistic regression with unpenalised intercepts on the standardised features."""
@@ -83,7 +78,7 @@ class TrainingSet:
             masses = zip(self.class_sizes, self.class_weights)
             return LinearClassifier.constant([math.log(size * weight) if size else NEVER for size, weight in masses])
 
-        instances = self._shared_out().select(
+        instances = self._encoded.select(
             (F.array_position(F.lit(list(self.classes)), F.col(self._label)) - 1).alias("label"),
             self.weight().alias("weight"),
             array_to_vector(feature_array(features)).alias("features"),
@@ -98,13 +93,6 @@ class TrainingSet:
         ).fit(instances)
         return LinearClassifier.from_mllib(fitted, len(self.class_sizes), self.classes, features)
 
-    def _shared_out(self) -> DataFrame:
-        """The flights, shuffled only if they come in so few partitions that every iteration would leave cores idle."""
-        cores = self._encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, self.size // _MIN_FLIGHTS_PER_TASK))
-        rows = self._encoded.select(*FEATURE_COLUMNS, self._label)
-        return rows.repartition(tasks) if self._largest_partition >= 2 * self.size / tasks else rows
-
 
 def run_fits(fit: Callable[[Task], Result], tasks: Sequence[Task], flights: DataFrame) -> list[Result]:
     """Apply ``fit`` to each task, several at a time if one fit on ``flights`` would leave cores idle.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.functions.status import status
-from routecast.operators.frames import latest, place_in_partition, with_blank_rows
+from routecast.operators.frames import latest, with_blank_rows
 from routecast.schema import CLASSES, CODE_FIELDS, MESSAGE_ORDER, ROUTE
 
 PROBABILITY_COLUMNS = tuple(f"p{number}" for number in CLASSES)
@@ -82,33 +82,14 @@ def sliced_accuracy(scored: DataFrame, columns: Sequence[str] = (*CODE_FIELDS, "
 def one_vs_rest_auc(scored: DataFrame, row_id: str = "flight_id") -> DataFrame:
     """The exact area under each class's ROC curve, from rank sums rather than from pairs of flights.
 
-    One range shuffle sorts the probabilities, and ``row_id`` lets it cut a long run of equal ones. Each sorted
-    block is summed up by itself, so only one row per block is left to be put together.
+    A positive stands once before and once after the negatives that it ties with, so a tie counts one half.
     """
-    # A positive stands once before and once after the negatives that it ties with, so a tie counts one half.
-    sides = F.when(F.col("is_class"), F.lit([-1, 1])).otherwise(F.lit([0]))
-    # The same order as by class first, but Spark sorts much faster when the first key tells most rows apart.
-    order = (2 * F.col("class_no") + F.col("probability"), "probability", "side")
-    blocks = (
-        _row_per_class(scored, row_id)
-        .select(row_id, "class_no", "probability", F.explode(sides).alias("side"))
-        .repartitionByRange(*order, row_id)
-        .sortWithinPartitions(*order)
-        .withColumns({"block": F.spark_partition_id(), "place": place_in_partition()})
-        .groupBy("class_no", "block")
-        .agg(
-            F.count_if(F.col("side") != 0).alias("stands"),
-            F.count_if(F.col("side") == 0).alias("negatives"),
-            F.sum(F.when(F.col("side") != 0, F.col("place")).otherwise(0)).alias("place_sum"),
-            F.min("place").alias("first_place"),
-        )
-    )
     stands = F.col("stands").cast("double")
     won_in_block = F.col("place_sum") - stands * F.col("first_place") - stands * (stands - 1) / 2
     negatives_before = F.sum("negatives").over(Window.partitionBy("class_no").orderBy("block")) - F.col("negatives")
-    tallies = blocks.withColumn("pairs_won", won_in_block + stands * negatives_before)
+    blocks = _ranked_blocks(scored, row_id).withColumn("pairs_won", won_in_block + stands * negatives_before)
     return (
-        with_blank_rows(tallies, "class_no", len(CLASSES))
+        with_blank_rows(blocks, "class_no", len(CLASSES))
         .fillna(0)
         .groupBy("class_no")
         .agg(
@@ -153,6 +134,33 @@ def published_vs_actual(predictions: DataFrame, flights: DataFrame) -> DataFrame
     )
 
 
+def _ranked_blocks(scored: DataFrame, row_id: str) -> DataFrame:
+    """Sort each class's probabilities with one range shuffle, and sum up each sorted block in one row.
+
+    ``row_id`` lets the ranges cut a long run of equal probabilities.
+    """
+    sides = F.when(F.col("is_class"), F.lit([-1, 1])).otherwise(F.lit([0]))
+    is_positive = F.col("side") != 0
+    # The same order as by class first, but Spark sorts faster when the first key tells most rows apart.
+    order = (2 * F.col("class_no") + F.col("probability"), "probability", "side")
+    # The low 33 bits of a generated id are the row's place in its partition.
+    place = F.monotonically_increasing_id() % (1 << 33)
+    return (
+        _row_per_class(scored, row_id)
+        .select(row_id, "class_no", "probability", F.explode(sides).alias("side"))
+        .repartitionByRange(*order, row_id)
+        .sortWithinPartitions(*order)
+        .withColumns({"block": F.spark_partition_id(), "place": place})
+        .groupBy("class_no", "block")
+        .agg(
+            F.count_if(is_positive).alias("stands"),
+            F.count_if(~is_positive).alias("negatives"),
+            F.sum(F.when(is_positive, F.col("place")).otherwise(0)).alias("place_sum"),
+            F.min("place").alias("first_place"),
+        )
+    )
+
+
 def _row_per_class(scored: DataFrame, *extra: str) -> DataFrame:
     probabilities = F.posexplode(F.array(*PROBABILITY_COLUMNS)).alias("class_no", "probability")
     return scored.select("status", probabilities, *extra).withColumn("is_class", F.col("status") == F.col("class_no"))

@@ -46,11 +46,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return last.select(*keys, "last_row.*")
 
 
-def place_in_partition() -> Column:
-    """A row's position in its partition, from 0. Spark keeps it in the low 33 bits of its generated ids."""
-    return F.monotonically_increasing_id() % (1 << 33)
-
-
 def bounds_of(rows: DataFrame, column: str | Column) -> Row:
     """The lowest and the highest value of a column; both None if it has no values."""
     return rows.agg(F.min(column), F.max(column)).first()

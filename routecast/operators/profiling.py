@@ -40,9 +40,9 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     statistics = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg, "stddev_value": F.stddev_samp}
     has_statistics = _at_position([isinstance(field.dataType, NumericType) for field in rows.schema])
     values = F.expr(f"array({', '.join(map(as_number, rows.schema))})")
+    never_empty = with_blank_rows(rows, "_blank", 1)
     return (
-        with_blank_rows(rows, "_blank", 1)
-        .select(F.posexplode(values).alias("position", "value"))
+        never_empty.select(F.posexplode(values).alias("position", "value"))
         .groupBy("position")
         .agg(F.count("value").alias("value_count"), *(of("value").alias(name) for name, of in statistics.items()))
         .select(

@@ -43,7 +43,7 @@ class RestoredFiles:
         pieces = (
             lines.where(line_no >= 1)
             .withColumn("first_line", line_no - (line_no - 1) % (lines_per_piece or _even_piece_length(lines)))
-            .withColumn("piece", F.md5(F.concat_ws("/", "first_line", "file_path")))
+            .withColumn("piece", F.xxhash64("file_path", "first_line"))
         )
         _write_pieces(pieces, self._staging)
         # One entry per written file, as in the listing that Spark itself holds of any folder that it reads.

@@ -82,6 +82,25 @@ def test_parallel_ranges_take_every_row_once(spark, database_url, connections):
     assert rows_of(table.read()) == rows_of(flights)
 
 
+def test_texts_are_bounded_where_the_database_allows_it(spark, database_url, monkeypatch):
+    monkeypatch.setattr(DatabaseFlightTable, "_is_derby", False)
+    table = table_at(spark, database_url, workspace.unique_name("flights"))
+    table.create_if_absent()
+    table.append(flight_frame(spark, [flight(tailnum="x" * 255)]))
+    with pytest.raises(Exception, match="truncation"):
+        table.append(flight_frame(spark, [flight(tailnum="x" * 256)]))
+    assert table.read().where("origin = 'AAA'").count() == 1
+
+
+def test_a_table_made_by_another_tool_may_spell_its_columns_differently(spark, database_url):
+    name, flights = workspace.unique_name("flights"), flight_frame(spark, [flight()]).drop("flight_id")
+    flights.toDF(*map(str.upper, flights.columns)).write.jdbc(database_url, name)
+    table = table_at(spark, database_url, name)
+    table.create_if_absent()
+    table.append(flights)
+    assert (table.read().columns, rows_of(table.read())) == (flights.columns, 2 * rows_of(flights))
+
+
 def test_credentials_come_from_the_session_and_are_not_printed(spark, set_conf):
     # The hosts and passwords are made up for the test.
     set_conf("spark.routecast.jdbc.password", "not-a-password")
