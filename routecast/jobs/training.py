@@ -22,6 +22,8 @@ from routecast.workspace import stored
 
 logger = logging.getLogger(__name__)
 
+_CONTEST_SCHEMA = record(model_name=TEXT, test_flights=LONG, accuracy=DOUBLE, log_loss=DOUBLE, chosen=BOOLEAN)
+
 
 @dataclass(frozen=True)
 class TrainingReport:
@@ -71,22 +73,24 @@ def promote_if_better(flights: DataFrame, registry: ModelRegistry, settings: Fit
 
     Returns the figures of ``candidate`` and ``saved``. The flights need a ``flight_id`` for the hash split.
     """
+    models = {"saved": registry.current().model}
     labelled = training_rows(flights)
     codes = fit_codes(labelled)
     train_side, test_side = hash_sides(labelled)
-    candidate = StatusModel(codes, TrainingSet(codes.encode(train_side)).fit(settings))
-    models = {"saved": registry.current().model, "candidate": candidate}
-
-    measured = quality(outcomes_by_model(test_side, models), "model").collect()
-    figures = {row.model: (row.flight_count, row.accuracy, row.log_loss) for row in measured}
-    losses = {row.model: row.log_loss for row in measured}
-    chosen = "candidate" if losses and losses["candidate"] < losses["saved"] else "saved"
-    if chosen == "candidate":
-        logger.info("promoted the candidate to version %s", registry.save(candidate))
-
-    rows = [(name, *figures.get(name, (0, None, None)), name == chosen) for name in models]
-    schema = record(model_name=TEXT, test_flights=LONG, accuracy=DOUBLE, log_loss=DOUBLE, chosen=BOOLEAN)
-    return small_frame(flights.sparkSession, rows, schema)
+    training = TrainingSet(codes.encode(train_side))
+    if training.size:
+        models["candidate"] = StatusModel(codes, training.fit(settings))
+
+    measured = {row.model: row for row in quality(outcomes_by_model(test_side, models), "model").collect()}
+    is_better = "candidate" in measured and measured["candidate"].log_loss < measured["saved"].log_loss
+    if is_better:
+        version = registry.save(models["candidate"])
+        logger.info("promoted the candidate to version %s", version)
+
+    figures = {name: (row.flight_count, row.accuracy, row.log_loss) for name, row in measured.items()}
+    verdicts = {"saved": not is_better, "candidate": is_better}
+    rows = [(name, *figures.get(name, (0, None, None)), chosen) for name, chosen in verdicts.items()]
+    return small_frame(flights.sparkSession, rows, _CONTEST_SCHEMA)
 
 
 def adopt_mllib_model(model_path: str, flights: DataFrame, registry: ModelRegistry) -> int:

@@ -1,8 +1,8 @@
 """Restore a download folder from its archive, a table of ``(file_path, line_no, line_text)``.
 
 A restored tree has the original paths, with two exceptions that ``RestoredFolder`` undoes when it reads the tree.
-One task writes a file, so a long file continues in pieces under ``~from-line~N/``. And ``~name~`` precedes a name
-that Spark would skip or that could lead out of the tree.
+One task writes a file, so a long file continues in pieces under ``~from-line-N/``. And characters for which Spark would
+skip or refuse a name, or that could lead out of the tree, are percent-encoded; an empty name becomes ``~``.
 """
 
 import posixpath
@@ -17,8 +17,8 @@ from routecast.sources import files
 from routecast.sources.csv_folder import CsvFolder
 from routecast.workspace import new_work_folder
 
-_PIECE_MARK, _NAME_MARK = "~from-line~", "~name~"
-_NEEDS_MARK = re.compile(r"[_.~]|$")
+_PIECE_MARK, _EMPTY_NAME = "~from-line-", "~"
+_UNSAFE_CHARACTER = re.compile(r"^[_.]|_$|[~%+:\x00-\x1f]")
 _MIN_LINES_PER_PIECE, _MAX_LINES_PER_PIECE = 20_000, 2_000_000
 _PIECES_PER_CORE = 4
 _CONCURRENT_RENAMES = 8
@@ -28,8 +28,8 @@ class RestoredFolder(CsvFolder):
     """A download folder that ``RestoredFiles`` fills. Its lines read back with their archived paths and numbers."""
 
     def _origin_of(self, place: Column) -> tuple[Column, Column]:
-        continuation = f"(?<![^/]){_PIECE_MARK}([0-9]+)/"
-        file_path = F.regexp_replace(place, f"{continuation}|(?<![^/]){_NAME_MARK}", "")
+        continuation = f"{_PIECE_MARK}([0-9]+)/"
+        file_path = F.url_decode(F.regexp_replace(place, f"{continuation}|{_EMPTY_NAME}", ""))
         return file_path, F.coalesce(F.regexp_extract(place, continuation, 1).try_cast(LONG), F.lit(1))
 
 
@@ -80,6 +80,10 @@ def _write_pieces(pieces: DataFrame, folder: str) -> None:
 
 def _place_of(file_path: str, first_line: int) -> str:
     """Where in a restored tree the piece of a file lies that starts at ``first_line``."""
-    *folders, name = (_NAME_MARK + part if _NEEDS_MARK.match(part) else part for part in file_path.split("/"))
+    *folders, name = map(_safe_name, file_path.split("/"))
     continuation = [f"{_PIECE_MARK}{first_line}"] if first_line > 1 else []
     return posixpath.join(*folders, *continuation, name)
+
+
+def _safe_name(name: str) -> str:
+    return _UNSAFE_CHARACTER.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME

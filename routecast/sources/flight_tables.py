@@ -25,8 +25,11 @@ class FlightTable(Protocol):
     def create_if_absent(self) -> None:
         """Create the empty typed table. An existing table keeps its rows, but must have the columns."""
 
+    def check_columns(self) -> None:
+        """Raise ``ValueError`` unless the stored table has the columns with their types."""
+
     def append(self, flights: DataFrame) -> None:
-        """Add rows; columns that the table lacks are left out."""
+        """Add rows, which must have the table's columns; any others are left out."""
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -44,10 +47,13 @@ class ParquetFlightTable:
         if files.last_name(self.spark, self.path, "[!_.]*") is None:
             self.append(small_frame(self.spark, [], _schema(self.with_ids)))
         else:
-            _require_columns(self.spark.read.parquet(self.path), _schema(self.with_ids), self.path)
+            self.check_columns()
+
+    def check_columns(self) -> None:
+        _require_columns(self.spark.read.parquet(self.path), _schema(self.with_ids), self.path)
 
     def append(self, flights: DataFrame) -> None:
-        flights.to(_schema(self.with_ids)).write.mode("append").parquet(self.path)
+        _conformed(flights, self.with_ids).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         schema = _schema(self.with_ids)
@@ -72,10 +78,13 @@ class DatabaseFlightTable:
 
     def create_if_absent(self) -> None:
         self._write(small_frame(self.spark, [], _schema(self.with_ids)), mode="ignore")
+        self.check_columns()
+
+    def check_columns(self) -> None:
         _require_columns(self._reader().load(), _schema(self.with_ids), self.table)
 
     def append(self, flights: DataFrame) -> None:
-        rows = flights.to(_schema(self.with_ids))
+        rows = _conformed(flights, self.with_ids)
         if self._is_derby:
             # Derby has neither NaN nor infinity.
             doubles = [column.name for column in FLIGHT_SCHEMA if column.dataType == DOUBLE]
@@ -89,7 +98,7 @@ class DatabaseFlightTable:
         day_ranges = min(31, self.connections // month_ranges)
         # The outer ranges are open-ended and the first takes the nulls, so impossible dates arrive too.
         scan = self._reader().load(partitionColumn="month", lowerBound=1, upperBound=13, numPartitions=month_ranges)
-        by_month = lower_columns(scan).to(_schema(self.with_ids))
+        by_month = _conformed(scan, self.with_ids)
         return union_all(by_month.where(days) for days in _day_ranges(day_ranges))
 
     @property
@@ -132,6 +141,12 @@ def _schema(with_ids: bool) -> StructType:
     return KEYED_FLIGHT_SCHEMA if with_ids else FLIGHT_SCHEMA
 
 
+def _conformed(flights: DataFrame, with_ids: bool) -> DataFrame:
+    schema = _schema(with_ids)
+    # Without the selection, a missing column would silently be filled with nulls.
+    return lower_columns(flights).select(*schema.names).to(schema)
+
+
 def _require_columns(existing: DataFrame, schema: StructType, name: str) -> None:
     types = {column.name.lower(): column.dataType for column in existing.schema}
     unfit = [column.name for column in schema if types.get(column.name) != column.dataType]

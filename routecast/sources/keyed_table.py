@@ -69,7 +69,7 @@ class KeyedTable:
         if regroup:
             # Rebalancing gathers each bucket's rows, yet lets several tasks write a large bucket.
             bucketed = bucketed.hint("rebalance", "bucket")
-        with files.atomic_folder(self.spark, f"{self.path}/version-{version:012}") as draft:
+        with files.atomic_folder(self.spark, self._folder_of(version)) as draft:
             bucketed.write.partitionBy("bucket").parquet(draft)
 
     def _is_scattered(self, rows: DataFrame) -> bool:
@@ -84,6 +84,9 @@ class KeyedTable:
 
     def _bucket_folders(self) -> Iterator[tuple[int, str]]:
         """Every written bucket and its folder, newest first."""
-        for version in reversed(files.names(self.spark, self.path, "version-*")):
-            for name in files.names(self.spark, f"{self.path}/{version}", "bucket=*"):
-                yield int(name.removeprefix("bucket=")), f"{self.path}/{version}/{name}"
+        for folder in map(self._folder_of, range(self.version(), 0, -1)):
+            for name in files.names(self.spark, folder, "bucket=*"):
+                yield int(name.removeprefix("bucket=")), f"{folder}/{name}"
+
+    def _folder_of(self, version: int) -> str:
+        return f"{self.path}/version-{version:012}"

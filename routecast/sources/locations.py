@@ -47,7 +47,9 @@ def read_flights_at(
     keyed = keyed_flight_table(spark, address)
     if not address.startswith(_JDBC_SCHEME) and keyed.version():
         return keyed.read().select(*KEYED_FLIGHT_SCHEMA.names)
-    return table_at(spark, address, name, with_ids, connections).read()
+    table = table_at(spark, address, name, with_ids, connections)
+    table.check_columns()
+    return table.read()
 
 
 def topic_at(spark: SparkSession, address: str) -> Topic:

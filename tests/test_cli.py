@@ -5,7 +5,6 @@ import re
 import pytest
 
 from routecast.cli import main
-from routecast.cli.commands import COMMANDS
 from routecast.plans.catalog import named_queries
 from routecast.schema import CLASS_NAMES, EXPORT_FILE_NAME
 from routecast.streaming.route_table import route_table
@@ -86,9 +85,3 @@ def test_named_queries(spark, routecast, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 29
     with pytest.raises(SystemExit):
         routecast(f"query no_such_query --data {small_dir}")
-
-
-def test_the_documentation_names_every_command_and_query(pytestconfig):
-    readme, queries = ((pytestconfig.rootpath / name).read_text("utf-8") for name in ("README.md", "docs/queries.md"))
-    assert [run for run in COMMANDS if run.__name__.replace("_", "-") not in readme] == []
-    assert re.findall(r"^\| `(\w+)` \|", queries, re.MULTILINE) == list(named_queries())

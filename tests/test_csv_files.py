@@ -46,13 +46,14 @@ def test_only_the_exact_file_name_is_read(spark, tmp_path):
 
 
 def test_a_restored_folder_reads_back_as_its_archive(spark, tmp_path):
-    folders = ["long", "../out", "/root", "a//b", "_skipped/.hidden", "~name~x/~from-line~7"]
+    folders = ["long", "../out", "/root", "a//b", "_skipped/.hidden", "~/~from-line-7", "%5F+1", "x._COPYING_"]
     lines = [(f"{folder}/{EXPORT_FILE_NAME}", n, f"{folder} {n}") for folder in folders for n in (1, 2)]
     lines += [(f"long/{EXPORT_FILE_NAME}", n, "" if n % 10 == 1 else str(n)) for n in range(3, 48)]
+    archive = small_frame(spark, [("notes 10:30.txt", 1, "no export"), *lines[::-1]], CSV_LINE_SCHEMA)
     root = tmp_path / "downloads"
     restored = RestoredFolder(spark, str(root))
 
-    RestoredFiles(small_frame(spark, lines[::-1], CSV_LINE_SCHEMA), lines_per_piece=10).deliver(restored)
+    RestoredFiles(archive, lines_per_piece=10).deliver(restored)
 
     assert read_lines(restored) == sorted(lines)
     assert list(tmp_path.iterdir()) == [root]

@@ -15,7 +15,7 @@ from routecast.models.codes import FEATURE_COLUMNS, INDEX_COLUMNS, CodeLists, Co
 from routecast.models.fitting import CONVERGED, FitSettings, TrainingSet
 from routecast.models.linear import LinearClassifier, StatusModel
 from routecast.models.tree import fit_tree
-from routecast.operators.labelling import training_rows
+from routecast.operators.labelling import hash_sides, training_rows
 from routecast.plans import deliveries, training
 from routecast.sources.model_registry import ModelRegistry
 from tests.support import assert_same_rows, flight, flight_frame, rows_of
@@ -131,6 +131,13 @@ def test_a_candidate_is_promoted_only_if_it_is_better(spark, registry):
     assert registry.current().version == 2
 
 
+def test_a_candidate_that_learnt_nothing_is_never_promoted(spark, registry):
+    _, test_side = hash_sides(learnable(spark))
+    registry.save(StatusModel(fit_codes(test_side), LinearClassifier.constant([9.0, 0.0, 0.0, 0.0])))
+    verdicts = promote_if_better(test_side, registry).select("model_name", "chosen")
+    assert rows_of(verdicts) == [("candidate", False), ("saved", True)] and registry.current().version == 1
+
+
 @pytest.mark.parametrize("classes", [(0, 1, 2, 3), (0, 1)])
 def test_an_adopted_model_scores_as_it_does_in_mllib(spark, registry, tmp_path, classes):
     flights = learnable(spark, classes)

@@ -5,6 +5,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from routecast import workspace
 from routecast.models.codes import CodeLists, CodeTable, fit_codes
@@ -13,7 +14,7 @@ from routecast.schema import FLIGHT_SCHEMA, LONG, record
 from routecast.sources.batch_log import BatchLog
 from routecast.sources.dataset import Dataset
 from routecast.sources.flight_tables import DatabaseFlightTable, ParquetFlightTable, embedded_database_url
-from routecast.sources.locations import table_at, topic_at
+from routecast.sources.locations import read_flights_at, table_at, topic_at
 from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import FolderTopic, KafkaTopic
 from tests.support import START, assert_same_rows, flight, flight_frame, rows_of
@@ -60,6 +61,15 @@ def test_another_table_is_not_taken_for_a_flight_table(table):
         replace(table, with_ids=True).create_if_absent()
 
 
+def test_missing_columns_are_an_error_rather_than_nulls(spark, tmp_path):
+    table, flights = ParquetFlightTable(spark, str(tmp_path)), flight_frame(spark, [flight()])
+    with pytest.raises(AnalysisException, match="origin"):
+        table.append(flights.drop("origin"))
+    table.append(flights)
+    with pytest.raises(ValueError, match="flight_id"):
+        read_flights_at(spark, table.path, with_ids=True)
+
+
 def test_a_table_may_be_partitioned_by_its_columns(spark, tmp_path):
     flights = flight_frame(spark, [flight(1, year=2023), flight(2, year=None)])
     flights.write.partitionBy("year").parquet(str(tmp_path / "table"))

@@ -109,7 +109,9 @@ def test_scorer(spark, odd_dir, topic, run, rough_ride):
     assert_matches_sql(run.dead_letters(spark).read().select(*columns), odd_dir, streams_sql.DEAD_LETTERS_WITH_BYTES)
 
 
-def test_counter(odd_dir, topic, run, rough_ride):
+@pytest.mark.parametrize("store", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_counter(odd_dir, topic, run, rough_ride, set_conf, store):
+    set_conf("spark.sql.streaming.stateStore.providerClass", f"org.apache.spark.sql.execution.streaming.state.{store}")
     predictions, counts = topic("prediction_messages"), topic("out")
     rough_ride(lambda: counter.start_counter(predictions, counts, run), "prediction_messages", writes_per_batch=1)
     assert counts.batch_count() == WAVES

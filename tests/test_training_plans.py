@@ -1,6 +1,7 @@
 """The fitted models against exact fits in NumPy."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -12,6 +13,17 @@ from tests.exact_fit import ExactFit, accuracy, features, log_loss, read_flights
 from tests.support import rows_of, run_sql
 
 PROBABILITIES = ["p0", "p1", "p2", "p3"]
+FITTING_PLANS = (
+    training.train_status_model,
+    training.regularization_path,
+    training.tune_regularization,
+    training.yearly_backtest,
+    training.retrain_and_promote,
+    training.train_weighted_model,
+    training.train_cancellation_model,
+    training.train_decision_tree,
+    deliveries.csv_to_route_counts,
+)
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
@@ -34,6 +46,14 @@ def train(flights):
     return (flights.bucket < 80).to_numpy()
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """The plans' results. They are fitted side by side, since on so little data one fit leaves most cores idle."""
+    with ThreadPoolExecutor(len(FITTING_PLANS)) as pool:
+        running = {plan: pool.submit(plan, spark, data_dir) for plan in FITTING_PLANS}
+        yield lambda plan: running[plan].result()
+
+
 def by_flight(result):
     return result.toPandas().set_index("flight_id").sort_index()
 
@@ -50,8 +70,8 @@ def test_random_split_is_whole_even_and_repeatable(spark, data_dir, flights):
     assert split.equals(by_flight(random_split(spark, data_dir)))
 
 
-def test_the_standard_model_is_close_to_converged(spark, data_dir, flights, x):
-    scored = by_flight(training.train_status_model(spark, data_dir))
+def test_the_standard_model_is_close_to_converged(result_of, flights, x):
+    scored = by_flight(result_of(training.train_status_model))
     assert scored.status.to_dict() == flights.status.to_dict()
     assert_is_a_distribution(scored)
     used = (scored.split == "train").to_numpy()
@@ -61,8 +81,8 @@ def test_the_standard_model_is_close_to_converged(spark, data_dir, flights, x):
     assert loss == pytest.approx(log_loss(exact, flights.status[used]), abs=0.02)
 
 
-def test_weights_along_the_regularization_path(spark, data_dir, flights, x, train):
-    path = training.regularization_path(spark, data_dir).toPandas()
+def test_weights_along_the_regularization_path(result_of, flights, x, train):
+    path = result_of(training.regularization_path).toPandas()
     assert set(path.train_flights) == {train.sum()}
     for reg_param in (0.3, 0.1, 0.01):
         found = path[path.reg_param == reg_param].pivot(index="status", columns="feature_name", values="weight")
@@ -70,8 +90,8 @@ def test_weights_along_the_regularization_path(spark, data_dir, flights, x, trai
         assert np.abs(found[list(SCHEDULE_FIELDS)].to_numpy() - exact).max() < 0.005
 
 
-def test_cross_validation(spark, data_dir, flights, x):
-    trials = training.tune_regularization(spark, data_dir).collect()
+def test_cross_validation(result_of, flights, x):
+    trials = result_of(training.tune_regularization).collect()
     assert len(trials) == 6
     assert [trial.log_loss for trial in trials if trial.is_best] == [min(trial.log_loss for trial in trials)]
     for trial in trials:
@@ -85,8 +105,8 @@ def test_cross_validation(spark, data_dir, flights, x):
         assert trial.accuracy == pytest.approx(accuracy(predicted, flights.status), rel=0.02)
 
 
-def test_backtest_knows_only_earlier_years(spark, data_dir, flights):
-    years = training.yearly_backtest(spark, data_dir).collect()
+def test_backtest_knows_only_earlier_years(result_of, flights):
+    years = result_of(training.yearly_backtest).collect()
     assert [row.test_year for row in years] == sorted(set(flights.year))[1:]
     for row in years:
         earlier, tested = flights[flights.year < row.test_year], flights[flights.year == row.test_year]
@@ -96,8 +116,8 @@ def test_backtest_knows_only_earlier_years(spark, data_dir, flights):
         assert row.accuracy == pytest.approx(accuracy(predicted, tested.status), rel=0.02)
 
 
-def test_the_candidate_meets_the_saved_model_on_the_test_side(spark, data_dir, flights, x, train):
-    rows = {row.model_name: row for row in training.retrain_and_promote(spark, data_dir).collect()}
+def test_the_candidate_meets_the_saved_model_on_the_test_side(spark, data_dir, result_of, flights, x, train):
+    rows = {row.model_name: row for row in result_of(training.retrain_and_promote).collect()}
     exact = ExactFit(x[train], flights.status[train], 0.01).probabilities(x[~train])
     assert rows["candidate"].log_loss == pytest.approx(log_loss(exact, flights.status[~train]), rel=0.005)
     saved = scoring.model_accuracy(spark, data_dir).where("scope = 'test'").orderBy("model_version").tail(1)[0]
@@ -105,8 +125,8 @@ def test_the_candidate_meets_the_saved_model_on_the_test_side(spark, data_dir, f
     assert [name for name in rows if rows[name].chosen] == [min(rows, key=lambda name: rows[name].log_loss)]
 
 
-def test_balanced_classes(spark, data_dir, flights, x, train):
-    scored = by_flight(training.train_weighted_model(spark, data_dir))
+def test_balanced_classes(result_of, flights, x, train):
+    scored = by_flight(result_of(training.train_weighted_model))
     sizes = flights.status[train].value_counts()
     weights = flights.status.map(train.sum() / (len(sizes) * sizes))
     exact = ExactFit(x[train], flights.status[train], 0.01, weights=weights[train]).probabilities(x[~train])
@@ -115,16 +135,16 @@ def test_balanced_classes(spark, data_dir, flights, x, train):
     assert np.abs(scored[PROBABILITIES].to_numpy() - exact).mean() < 0.003
 
 
-def test_cancellation_risk_is_the_maximum_likelihood_fit(spark, data_dir, flights, x, train):
-    scored = by_flight(training.train_cancellation_model(spark, data_dir))
+def test_cancellation_risk_is_the_maximum_likelihood_fit(result_of, flights, x, train):
+    scored = by_flight(result_of(training.train_cancellation_model))
     disrupted = (flights.status == 3).astype(int)
     exact = ExactFit(x[train], disrupted[train], 0.0).probabilities(x[~train])[:, 1]
     assert scored.disrupted.to_dict() == disrupted[~train].to_dict()
     assert np.abs(scored.risk - exact).mean() < 0.0005
 
 
-def test_the_tree_beats_the_best_single_threshold(spark, data_dir, flights, x, train):
-    scored = by_flight(training.train_decision_tree(spark, data_dir))
+def test_the_tree_beats_the_best_single_threshold(result_of, flights, x, train):
+    scored = by_flight(result_of(training.train_decision_tree))
     assert ((scored.split == "train") == train).all()
     assert scored.leaf_id.nunique() == scored.leaf_id[train].nunique() <= 32
     for _, leaf in scored.groupby("leaf_id"):
@@ -150,8 +170,8 @@ def test_categories_predict_lateness_better_than_indexes(spark, sample_dir):
     assert log_loss(scored[PROBABILITIES], scored.late_status) < log_loss(by_index, scored.late_status)
 
 
-def test_the_whole_system_counts_every_complete_line(spark, data_dir):
-    counts = rows_of(deliveries.csv_to_route_counts(spark, data_dir))
+def test_the_whole_system_counts_every_complete_line(data_dir, result_of):
+    counts = rows_of(result_of(deliveries.csv_to_route_counts))
     _, expected = run_sql(data_dir, deliveries_sql.COMPLETE_LINES_BY_ROUTE)
     assert [row[:3] for row in counts] == expected
     assert all(sum(row[3:]) == row[2] for row in counts)
