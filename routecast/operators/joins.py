@@ -28,7 +28,8 @@ def lookup(
 
     The table is computed once and measured. It is broadcast if it fits; otherwise this is a ``salted_join``.
     """
-    table = checkpointed(table)
+    # Renaming gives the columns identities of their own, in case the table was derived from the rows.
+    table = checkpointed(table).toDF(*table.columns)
     if _size_in_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, row_id, how)

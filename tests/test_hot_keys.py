@@ -11,8 +11,9 @@ from routecast.operators.frames import small_frame
 from routecast.operators.joins import lookup, near_keys_of, salted_join
 from routecast.operators.running import with_preceding
 from routecast.operators.skew import find_hot_keys
+from routecast.plans import features, features_sql
 from routecast.schema import DOUBLE, INT, LONG, MESSAGE_SCHEMA, TEXT, record
-from tests.support import assert_same_rows, frame, message, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, message, rows_of
 
 
 @pytest.fixture
@@ -62,6 +63,11 @@ def test_lookup_equals_a_plain_join(spark, no_automatic_broadcast, how, max_broa
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_lookup_takes_a_table_derived_from_its_own_rows_without_adaptive_execution(spark, odd_dir, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    assert_matches_sql(features.route_history_features(spark, odd_dir), odd_dir, features_sql.RECENT_ROUTE_RECORDS)
+
+
 def test_lookup_broadcasts_only_what_fits(spark, no_automatic_broadcast, capsys):
     rows, table = skewed_rows(spark), spark.range(10).selectExpr("id AS key", "repeat('x', 1000) AS label")
     lookup(rows, table, ["key"], ["id"], max_broadcast_bytes=20_000).explain()
