@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routecast.cli.options import DELIVERY, FIT, RESULT, STREAM, TABLE
 from routecast.jobs import ingest, republish, training
+from routecast.jobs.snapshot import write_snapshot
 from routecast.jobs.whole_system import run_whole_system
 from routecast.models.fitting import FitSettings
 from routecast.models.serving import answer
@@ -16,11 +17,12 @@ from routecast.operators import evaluation, profiling
 from routecast.operators.labelling import training_rows
 from routecast.plans.catalog import named_queries
 from routecast.sources.csv_folder import CsvFolder
+from routecast.sources.dataset import Dataset
 from routecast.sources.flight_tables import FlightTable, keyed_flight_table
-from routecast.sources.locations import read_flights_at, table_at, topic_at
+from routecast.sources.locations import Topics, read_flights_at, table_at, topic_at
 from routecast.sources.model_registry import ModelRegistry
 from routecast.streaming import counter, csv_watcher, route_table, scorer
-from routecast.streaming.chain import Topics, run_chain
+from routecast.streaming.chain import run_chain
 from routecast.streaming.distinct_counter import DistinctCounter
 from routecast.streaming.live_views import HourlyOriginCounts, RouteKeyEstimates
 from routecast.streaming.monitors import AccuracyMonitor, LagMonitor
@@ -236,6 +238,13 @@ def run_all(spark: SparkSession, args: Namespace) -> int:
     return 1 if trained.model_version is None else 0
 
 
+@command(*TABLE, *DELIVERY, "--topics", "--models", "--data")
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Dump the table, the exports, the topics and the models into a new dataset folder for the named queries."""
+    topics, registry = Topics.at(spark, args.topics), ModelRegistry(spark, args.models)
+    write_snapshot(_flights(spark, args), _delivery(spark, args), topics, registry, Dataset(spark, args.data))
+
+
 @command("name", "--data", *RESULT)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a dataset folder."""

@@ -5,8 +5,9 @@ from routecast.jobs.training import TrainingReport, train
 from routecast.models.fitting import FitSettings
 from routecast.sources.csv_folder import CsvFolder
 from routecast.sources.flight_tables import FlightTable
+from routecast.sources.locations import Topics
 from routecast.sources.model_registry import ModelRegistry
-from routecast.streaming.chain import Topics, run_chain
+from routecast.streaming.chain import run_chain
 from routecast.streaming.runner import Run
 
 

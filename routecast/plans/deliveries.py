@@ -15,9 +15,9 @@ from routecast.schema import ROUTE_COUNT_SCHEMA, SCHEDULE_FIELDS
 from routecast.sources.csv_archive import RestoredFiles, RestoredFolder
 from routecast.sources.dataset import Dataset
 from routecast.sources.flight_tables import ParquetFlightTable, keyed_flight_table
+from routecast.sources.locations import Topics
 from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import FolderTopic
-from routecast.streaming.chain import Topics
 from routecast.streaming.counter import published_totals
 from routecast.streaming.csv_watcher import delivered_flights, start_csv_watcher
 from routecast.streaming.runner import Run

@@ -10,10 +10,10 @@ from routecast.functions.dates import utc_date
 from routecast.operators.messages import forwarded, parse_count_updates, parse_predictions
 from routecast.schema import MESSAGE_ID, ROUTE_COUNT_SCHEMA, SCHEDULE_FIELDS
 from routecast.sources.dataset import Dataset
-from routecast.sources.locations import BROKER_SETTING
+from routecast.sources.locations import BROKER_SETTING, Topics
 from routecast.sources.topics import FolderTopic
 from routecast.streaming import counter, scorer
-from routecast.streaming.chain import Topics, run_chain, running_chain
+from routecast.streaming.chain import run_chain, running_chain
 from routecast.streaming.distinct_counter import DistinctCounter
 from routecast.streaming.live_views import HourlyOriginCounts, RouteKeyEstimates
 from routecast.streaming.monitors import AccuracyMonitor, LagMonitor

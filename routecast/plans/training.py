@@ -37,7 +37,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Challenge a copy of the current model with a fresh fit; the one with the lower log loss is chosen."""
     dataset, registry = Dataset(spark, data_dir), ModelRegistry(spark, new_work_folder(spark, "models"))
     current = dataset.models().current()
-    registry.save(current.model, current.version)
+    registry.save(current.model, current.version, current.saved_at_micros)
     return promote_if_better(dataset.flights(), registry)
 
 

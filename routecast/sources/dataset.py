@@ -9,37 +9,40 @@ from routecast.sources.flight_tables import ParquetFlightTable
 from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import FolderTopic
 
+FLIGHTS, CSV_LINES = "flights", "flight_csv_lines"
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """The six tables under ``folder``, each a file or folder ``<name>.parquet``. They are only ever read."""
+    """The six tables under ``folder``, each a file or folder ``<name>.parquet``."""
 
     spark: SparkSession
     folder: str
 
     def flights(self) -> DataFrame:
         """The flight table, with the unique ``flight_id``."""
-        return ParquetFlightTable(self.spark, self._path("flights"), with_ids=True).read()
+        return ParquetFlightTable(self.spark, self.path_of(FLIGHTS), with_ids=True).read()
 
     def csv_lines(self) -> DataFrame:
         """Every line of every file of the download folder."""
-        return self.spark.read.schema(CSV_LINE_SCHEMA).parquet(self._path("flight_csv_lines"))
+        return self.spark.read.schema(CSV_LINE_SCHEMA).parquet(self.path_of(CSV_LINES))
 
     def flight_topic(self) -> FolderTopic:
         """Flights to be scored."""
-        return FolderTopic(self.spark, self._path("flight_messages"))
+        return FolderTopic(self.spark, self.path_of("flight_messages"))
 
     def prediction_topic(self) -> FolderTopic:
         """Published predictions."""
-        return FolderTopic(self.spark, self._path("prediction_messages"))
+        return FolderTopic(self.spark, self.path_of("prediction_messages"))
 
     def count_topic(self) -> FolderTopic:
         """Published updates of the route counts."""
-        return FolderTopic(self.spark, self._path("route_count_messages"))
+        return FolderTopic(self.spark, self.path_of("route_count_messages"))
 
     def models(self) -> ModelRegistry:
         """The saved models."""
-        return ModelRegistry(self.spark, self._path("saved_models"))
+        return ModelRegistry(self.spark, self.path_of("saved_models"))
 
-    def _path(self, table: str) -> str:
+    def path_of(self, table: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{table}.parquet"

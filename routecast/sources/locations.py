@@ -4,9 +4,11 @@ Credentials are no part of an address. They come from the session's settings, wh
 from a properties file: ``spark.routecast.jdbc.*`` for databases and ``spark.routecast.kafka.*`` for brokers.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from routecast.schema import DATABASE_TABLE, KEYED_FLIGHT_SCHEMA
+from routecast.schema import COUNT_TOPIC, DATABASE_TABLE, FLIGHT_TOPIC, KEYED_FLIGHT_SCHEMA, PREDICTION_TOPIC
 from routecast.sources.flight_tables import (
     DATABASE_CONNECTIONS,
     DatabaseFlightTable,
@@ -22,6 +24,21 @@ BROKER_SETTING = "spark.routecast.broker"
 _JDBC_SCHEME, _KAFKA_SCHEME = "jdbc:", "kafka://"
 
 
+@dataclass(frozen=True)
+class Topics:
+    """The three topics of the chain."""
+
+    flights: Topic
+    predictions: Topic
+    counts: Topic
+
+    @classmethod
+    def at(cls, spark: SparkSession, address: str, prefix: str = "") -> "Topics":
+        """The topics in a folder or on the broker ``kafka://host:port``, with ``prefix`` before their usual names."""
+        names = (FLIGHT_TOPIC, PREDICTION_TOPIC, COUNT_TOPIC)
+        return cls(*(topic_at(spark, f"{address.rstrip('/')}/{prefix}{name}") for name in names))
+
+
 def table_at(
     spark: SparkSession,
     address: str,

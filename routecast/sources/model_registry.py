@@ -49,15 +49,16 @@ class ModelRegistry:
         at_start = rows.where(saved_at <= first_micros).agg(F.max(saved_at)).scalar()
         return self._load(rows.where(saved_at.between(F.nvl(at_start, F.lit(first_micros)), last_micros)))
 
-    def save(self, model: StatusModel, version: int | None = None) -> int:
-        """Store a model, by default under the next version, and return the version. No version is saved twice."""
+    def save(self, model: StatusModel, version: int | None = None, saved_at_micros: int | None = None) -> int:
+        """Store a model, by default as the next version as of now, and return the version. It must be a new one."""
         if version is None:
             version = (self._rows().agg(F.max("model_version")).first()[0] or 0) + 1
         is_listed = isinstance(model.codes, CodeLists)
         labels = [model.codes.labels[name] if is_listed else None for name in _LABEL_COLUMNS]
         coefficients = [weight for weights in model.classifier.coefficients for weight in weights]
         row = (version, None, *labels, model.classifier.intercepts, coefficients)
-        saved = small_frame(self.spark, [row], SAVED_MODEL_SCHEMA).withColumn("saved_at", F.current_timestamp())
+        saved_at = F.current_timestamp() if saved_at_micros is None else F.timestamp_micros(F.lit(saved_at_micros))
+        saved = small_frame(self.spark, [row], SAVED_MODEL_SCHEMA).withColumn("saved_at", saved_at)
         with files.atomic_folder(self.spark, self._folder_of(version)) as draft:
             saved.write.parquet(draft)
             if not is_listed:

@@ -2,35 +2,16 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from routecast.schema import COUNT_TOPIC, FLIGHT_TOPIC, PREDICTION_TOPIC
-from routecast.sources.locations import topic_at
+from routecast.sources.locations import Topics
 from routecast.sources.model_registry import ModelRegistry
-from routecast.sources.topics import Topic
 from routecast.streaming.counter import start_counter
 from routecast.streaming.runner import Run
 from routecast.streaming.scorer import start_scorer
 
 
-@dataclass(frozen=True)
-class Topics:
-    """The three topics of the chain."""
-
-    flights: Topic
-    predictions: Topic
-    counts: Topic
-
-    @classmethod
-    def at(cls, spark: SparkSession, address: str, prefix: str = "") -> "Topics":
-        """The topics in a folder or on the broker ``kafka://host:port``, with ``prefix`` before their usual names."""
-        names = (FLIGHT_TOPIC, PREDICTION_TOPIC, COUNT_TOPIC)
-        return cls(*(topic_at(spark, f"{address.rstrip('/')}/{prefix}{name}") for name in names))
-
-
 def run_chain(topics: Topics, registry: ModelRegistry, run: Run) -> None:
     """Run both streams until the input is used up or, with an interval, until either is stopped or fails."""
     with running_chain(topics, registry, run) as (scorer, counter):

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from routecast.cli import main
+from routecast.plans import reports
 from routecast.plans.catalog import named_queries
 from routecast.schema import CLASS_NAMES, EXPORT_FILE_NAME
+from routecast.sources.dataset import Dataset
+from routecast.sources.model_registry import ModelRegistry
 from routecast.streaming.route_table import route_table
 from tests.support import HEADER, csv_line, flight, rows_of, write_lines
 
@@ -43,11 +46,18 @@ def test_step_by_step(spark, routecast, tmp_path):
     assert "FAR" in routecast("show-counts --predictions @/predictions --state @/console")
 
 
-def test_all_at_once_and_then_nothing_new(routecast, tmp_path):
+def test_all_at_once_then_nothing_new_then_a_snapshot(spark, routecast, tmp_path):
     routecast("run-all --folder @/downloads --table @/table --models @/models --topics @/topics --state @/state")
     routecast("chain --topics @/topics --models @/models --state @/state")
     assert len(list((tmp_path / "topics/origin_dest_count").iterdir())) == 1
 
+    routecast("snapshot --folder @/downloads --table @/table --models @/models --topics @/topics --data @/dump")
+    assert rows_of(reports.route_counts(spark, f"{tmp_path}/dump").select("flight_count")) == [(20,), (20,)]
+    dump = Dataset(spark, f"{tmp_path}/dump")
+    assert dump.models().history() == ModelRegistry(spark, f"{tmp_path}/models").history()
+    assert (dump.flights().select("flight_id").distinct().count(), dump.csv_lines().count()) == (40, 42)
+    assert (dump.flight_topic().read().count(), dump.count_topic().read().count()) == (41, 2)
+
 
 def test_merging_and_watching(spark, routecast, tmp_path):
     assert "inserted|   40" in routecast("merge-csv --folder @/downloads --into @/keyed --skipped @/skipped")

@@ -16,8 +16,9 @@ from pyspark.sql.datasource import (
 
 from routecast.jobs.republish import replay_flights
 from routecast.sources.dataset import Dataset
+from routecast.sources.locations import Topics
 from routecast.sources.topics import KafkaTopic
-from routecast.streaming.chain import Topics, run_chain
+from routecast.streaming.chain import run_chain
 from routecast.streaming.runner import Run
 from tests.support import START, flight, flight_frame, rows_of
 

@@ -19,10 +19,11 @@ from routecast.schema import CODE_FIELDS, EXPORT_FILE_NAME, PREDICTION_SCHEMA, R
 from routecast.sources import files
 from routecast.sources.csv_folder import CsvFolder
 from routecast.sources.dataset import Dataset
+from routecast.sources.locations import Topics
 from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import FolderTopic
 from routecast.streaming import counter, scorer
-from routecast.streaming.chain import Topics, run_chain
+from routecast.streaming.chain import run_chain
 from routecast.streaming.csv_watcher import delivered_flights, start_csv_watcher
 from routecast.streaming.distinct_counter import DistinctCounter
 from routecast.streaming.live_views import HourlyOriginCounts
