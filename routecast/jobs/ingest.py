@@ -65,20 +65,13 @@ def publish_lines(lines: DataFrame, topic: Topic) -> None:
 def upsert_flights(flights: DataFrame, table: KeyedTable) -> int:
     """Insert or replace flights with unique ids in a ``keyed_flight_table``. Returns the table's new version."""
     version = table.version() + 1
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        old = stored.select("flight_id", "inserted_in", "changed_in", F.struct(*FLIGHT_COLUMNS).alias("old"))
-        new = changes.select("flight_id", F.struct(*FLIGHT_COLUMNS).alias("new"))
-        is_kept = F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old"))
-        merged = {
-            "flight": F.coalesce("new", "old"),
-            "inserted_in": F.coalesce("inserted_in", F.lit(version)),
-            "changed_in": F.when(is_kept, F.col("changed_in")).otherwise(version),
-        }
-        paired = old.join(new, "flight_id", "full").withColumns(merged)
-        return paired.select("flight_id", "flight.*", "inserted_in", "changed_in")
-
-    table.upsert(flights.withColumns({"inserted_in": F.lit(version), "changed_in": F.lit(version)}), merge)
+    stamped = flights.withColumns({"inserted_in": F.lit(version), "changed_in": F.lit(version)})
+    # Of a flight's one or two rows, the stored one has the lower version.
+    by_version = F.struct("changed_in", F.struct(*FLIGHT_COLUMNS).alias("flight"))
+    old, new = F.min(by_version), F.max(by_version)
+    changed_in = F.when(new["flight"] == old["flight"], old["changed_in"]).otherwise(new["changed_in"])
+    survivor = new["flight"].withField("inserted_in", F.min("inserted_in")).withField("changed_in", changed_in)
+    table.upsert(stamped, survivor)
     return version
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from routecast.operators.running import with_preceding
 
-# Offsets are unique in a partition, so a block has at most 2^16 messages.
-_BLOCK_BITS = 16
+# Offsets are unique in a partition, so a block has at most 2^14 messages.
+_BLOCK_BITS = 14
 
 
 def partition_lateness(messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routecast.functions import csv_text
 from routecast.operators.frames import latest, with_fields_of
-from routecast.operators.joins import lookup, near_keys_of, salted_join
+from routecast.operators.joins import MAX_LISTING_BYTES, lookup, near_keys_of, salted_join
 from routecast.operators.running import with_preceding
 from routecast.schema import (
     EXPORT_FILE_NAME,
@@ -86,11 +86,11 @@ def numbered_schedules(lines: DataFrame) -> DataFrame:
 def inferred_types(lines: DataFrame) -> DataFrame:
     """For each file and flight column, how many values look like what, and the type that fits them all."""
     headers = lines.where(F.col("line_no") == 1).select("file_path", F.col("line_text").alias("header"))
-    beside_header = lookup(data_lines(lines), headers, ["file_path"], ["line_no"])
+    headed = lookup(data_lines(lines), headers, ["file_path"], ["line_no"], max_broadcast_bytes=MAX_LISTING_BYTES)
     kinds = F.transform(csv_text.split_fields("line_text"), csv_text.value_kind)
     # Lines come in few patterns of kinds, so those are counted before they are taken apart.
     values = (
-        beside_header.where(~F.col("line_text").eqNullSafe(F.col("header")))
+        headed.where(~F.col("line_text").eqNullSafe(F.col("header")))
         .groupBy("file_path", kinds.alias("kinds"))
         .count()
         .select("file_path", "count", F.posexplode(_if_all_fields(F.col("kinds"))).alias("position", "kind"))

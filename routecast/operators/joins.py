@@ -11,6 +11,9 @@ from routecast.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+# For a table with one row per file or split. At a million rows it is still far cheaper than shuffling their lines.
+MAX_LISTING_BYTES = 512 << 20
+
 _BYTES_PER_VALUE = 16
 _SALTS_PER_TASK = 2
 _KEYS_PER_RUN, _RUN_SLOTS = 1 << 16, 1 << 12

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from routecast.operators.joins import lookup
+from routecast.operators.joins import MAX_LISTING_BYTES, lookup
 from routecast.schema import EXPORT_FILE_NAME
 from routecast.sources import files
 from routecast.workspace import cached
@@ -52,7 +52,7 @@ class CsvFolder:
                 .agg(F.count("*").alias("line_count"), F.min("row_no").alias("first_row"))
                 .select(*split, file_path.alias("file_path"), shift.alias("shift"))
             )
-            placed = lookup(rows, shifts, split, ["row_no"])
+            placed = lookup(rows, shifts, split, ["row_no"], max_broadcast_bytes=MAX_LISTING_BYTES)
             yield placed.select("file_path", (F.col("row_no") + F.col("shift")).alias("line_no"), "line_text")
 
     def _origin_of(self, place: Column) -> tuple[Column, Column]:

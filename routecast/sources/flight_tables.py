@@ -124,7 +124,7 @@ def keyed_flight_table(spark: SparkSession, path: str, ids_per_run: int = 1 << 2
     Runs of consecutive ids share a bucket, so a delivery of recent flights rewrites few buckets.
     """
     schema = record(*KEYED_FLIGHT_SCHEMA, inserted_in=LONG, changed_in=LONG)
-    return KeyedTable(spark, path, schema, f"flight_id div {ids_per_run}", bucket_count=4096)
+    return KeyedTable(spark, path, schema, ["flight_id"], f"flight_id div {ids_per_run}", bucket_count=4096)
 
 
 def embedded_database_url(spark: SparkSession, folder: str) -> str:

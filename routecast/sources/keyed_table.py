@@ -1,6 +1,6 @@
 """A partitioned Parquet table that takes upserts."""
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ _MAX_FILES_PER_TASK = 16
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows in ``bucket_count`` buckets, by the SQL expression ``bucket_by`` over their key.
+    """One row per ``key``, in ``bucket_count`` buckets by the SQL expression ``bucket_by`` over that key.
 
     An upsert rewrites only the buckets that it touches, into a new version folder that appears at once. A
     stopped upsert therefore leaves the table as it was. Readers take each bucket from its newest version.
@@ -25,6 +25,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     schema: StructType
+    key: Sequence[str]
     bucket_by: str
     bucket_count: int
 
@@ -46,41 +47,40 @@ class KeyedTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*current.values(), recursiveFileLookup=True)
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that have ``changes`` by ``merge(their rows, changes)``, which drops no key.
+    def upsert(self, changes: DataFrame, survivor: Column) -> None:
+        """Add ``changes``, which have one row per key.
 
-        ``changes`` have one row per key. The first ones are the table as they are.
+        ``survivor`` aggregates a key's stored row and its change into a struct of the columns to keep. One range
+        shuffle brings the two together, shares the work out evenly and leaves the files sorted by key.
         """
         version = self.version() + 1
+        changes, place = self._bucketed(changes), ("bucket", *self.key)
         if version == 1:
-            self._write(changes, version, regroup=self._is_scattered(changes))
+            self._write(changes.repartitionByRange(*place) if self._is_scattered(changes) else changes, version)
             return
         with cached(changes):
-            touched = [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
-            self._write(merge(self.read(touched), changes), version, regroup=True)
+            touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
+            both = self._bucketed(self.read(touched)).union(changes).repartitionByRange(*place)
+            self._write(both.groupBy(*place).agg(survivor.alias("row")).select(*place, "row.*"), version)
 
     def superseded(self) -> list[str]:
         """The bucket folders that newer versions have replaced, for a retention job to remove."""
         newest: dict[int, str] = {}
         return [folder for bucket, folder in self._bucket_folders() if newest.setdefault(bucket, folder) != folder]
 
-    def _write(self, rows: DataFrame, version: int, regroup: bool) -> None:
-        bucketed = rows.to(self.schema).withColumn("bucket", self._bucket())
-        if regroup:
-            # Rebalancing gathers each bucket's rows, yet lets several tasks write a large bucket.
-            bucketed = bucketed.hint("rebalance", "bucket")
-        with files.atomic_folder(self.spark, self._folder_of(version)) as draft:
-            bucketed.write.partitionBy("bucket").parquet(draft)
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).withColumn("bucket", F.pmod(F.expr(self.bucket_by), F.lit(self.bucket_count)))
 
-    def _is_scattered(self, rows: DataFrame) -> bool:
-        """Whether writing ``rows`` without a shuffle would leave many small files."""
+    def _is_scattered(self, bucketed: DataFrame) -> bool:
+        """Whether writing the rows without a shuffle would leave many small files."""
         if self.bucket_count <= _MAX_FILES_PER_TASK:
             return False
-        placements = rows.select(F.spark_partition_id().alias("task"), self._bucket()).distinct()
+        placements = bucketed.select(F.spark_partition_id().alias("task"), "bucket").distinct()
         return not placements.groupBy("task").count().where(F.col("count") > _MAX_FILES_PER_TASK).isEmpty()
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.expr(self.bucket_by), F.lit(self.bucket_count))
+    def _write(self, bucketed: DataFrame, version: int) -> None:
+        with files.atomic_folder(self.spark, self._folder_of(version)) as draft:
+            bucketed.write.partitionBy("bucket").parquet(draft)
 
     def _bucket_folders(self) -> Iterator[tuple[int, str]]:
         """Every written bucket and its folder, newest first."""

@@ -1,11 +1,12 @@
 """Keep a table of each route's latest totals from the keyless count topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.operators.messages import parse
 from routecast.operators.routes import last_updates
-from routecast.schema import COUNT_COLUMNS, MESSAGE_ORDER, MESSAGE_SCHEMA, ROUTE_COUNT_SCHEMA, record
+from routecast.schema import COUNT_COLUMNS, MESSAGE_ORDER, MESSAGE_SCHEMA, ROUTE, ROUTE_COUNT_SCHEMA, record
 from routecast.sources.keyed_table import KeyedTable
 from routecast.sources.topics import Topic
 from routecast.streaming.runner import Run, start_validated
@@ -15,16 +16,14 @@ _SCHEMA = record(*ROUTE_COUNT_SCHEMA, *(MESSAGE_SCHEMA[name] for name in MESSAGE
 
 def route_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per route: its totals, and the time and place in the topic of the update that brought them."""
-    return KeyedTable(spark, path, _SCHEMA, "xxhash64(origin, dest)", bucket_count=8)
+    return KeyedTable(spark, path, _SCHEMA, ROUTE, "xxhash64(origin, dest)", bucket_count=8)
 
 
 def start_route_table(counts: Topic, table: KeyedTable, run: Run) -> StreamingQuery:
     """Upsert each batch of updates. The later update wins, so late and repeated batches do no harm."""
-
-    def keep_later(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return last_updates(stored.unionByName(changes))
+    later = F.max(F.struct(*MESSAGE_ORDER, *COUNT_COLUMNS))
 
     def upsert(updates: DataFrame, _token: str) -> None:
-        table.upsert(last_updates(updates.select(*_SCHEMA.names)), keep_later)
+        table.upsert(last_updates(updates.select(*_SCHEMA.names)), survivor=later)
 
     return start_validated(parse(counts.read_stream(), ROUTE_COUNT_SCHEMA), COUNT_COLUMNS, upsert, run)
