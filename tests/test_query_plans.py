@@ -58,8 +58,12 @@ def test_routes_are_counted_before_the_shuffle(executed):
     assert "ReadSchema: struct<msg_value:binary>" in before
 
 
-def test_a_grand_total_reuses_the_counts(executed):
-    assert "ReusedExchange" in executed(reports.approx_busiest_routes)
+@pytest.mark.parametrize(
+    "plan",
+    [features.split_distribution, features.status_sign_crosstab, reports.approx_busiest_routes, reports.status_rollup],
+)
+def test_a_grand_total_reuses_the_counts(executed, plan):
+    assert "ReusedExchange" in executed(plan)
 
 
 def test_filters_do_not_repeat_parsing_or_scoring(executed):

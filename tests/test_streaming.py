@@ -4,6 +4,7 @@ import os
 import random
 import threading
 import time
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +27,7 @@ from routecast.streaming import counter, scorer
 from routecast.streaming.chain import run_chain
 from routecast.streaming.csv_watcher import delivered_flights, start_csv_watcher
 from routecast.streaming.distinct_counter import DistinctCounter
-from routecast.streaming.live_views import HourlyOriginCounts
+from routecast.streaming.live_views import HourlyOriginCounts, RouteKeyEstimates
 from routecast.streaming.monitors import AccuracyMonitor, LagMonitor
 from routecast.streaming.route_table import route_table, start_route_table
 from routecast.streaming.runner import Run, catch_up
@@ -141,6 +142,14 @@ def test_hourly_counts(spark, odd_dir, topic, run, rough_ride):
     assert_matches_sql(job.read(), odd_dir, streams_sql.HOURLY_ORIGIN_COUNTS)
 
 
+def test_key_estimates(spark, odd_dir, topic, run, rough_ride):
+    predictions, job = topic("prediction_messages"), RouteKeyEstimates(spark, run.folder)
+    rough_ride(lambda: job.start(predictions), "prediction_messages", writes_per_batch=1)
+    # With so few keys, the sketches are exact.
+    estimates = job.read().withColumnRenamed("distinct_estimate", "distinct_keys")
+    assert_matches_sql(estimates, odd_dir, streams_sql.EXACT_KEYS_BY_ROUTE)
+
+
 def test_accuracy_monitor(spark, odd_dir, topic, run, rough_ride):
     predictions, job = topic("prediction_messages"), AccuracyMonitor(spark, run.folder)
     flights = Dataset(spark, odd_dir).flights()
@@ -204,6 +213,29 @@ def test_a_counter_that_lost_its_progress_publishes_afresh(topic, run):
     assert counter.published_totals(counts).first().flight_count == 2
 
 
+def test_a_backlog_is_cut_into_batches_except_for_jobs_that_join_it_to_their_history(topic, run):
+    predictions, counts = replace(topic("predictions"), max_batch_bytes=1), topic("counts")
+    for offset in range(3):
+        write_rows(f"{predictions.path}/{offset}.parquet", [message(offset, schedule(), key=offset)])
+
+    counter.start_counter(predictions, counts, run).awaitTermination()
+    assert rows_of(parse_count_updates(counts.read()).select("flight_count")) == [(1,), (2,), (3,)]
+
+    query = DistinctCounter(predictions.spark, f"{run.folder}/distinct").start(predictions)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 0
+
+
+def test_the_gate_passes_valid_messages_on_byte_for_byte(spark, topic, run):
+    flights, valid = topic("flights"), topic("valid")
+    sound, incomplete = message(0, schedule(note="kept"), key=5), message(1, schedule(year=None, dest=None), key=6)
+    write_rows(f"{flights.path}/0.parquet", [sound, incomplete])
+    scorer.start_gate(flights, valid, run).awaitTermination()
+    assert rows_of(valid.read().select("msg_key", "msg_value")) == [(5, sound["msg_value"])]
+    rejected = run.dead_letters(spark).read().select("msg_value", "bad_fields")
+    assert rows_of(rejected) == [(incomplete["msg_value"], "year,dest")]
+
+
 def test_state_is_not_cut_finer_than_the_cores_can_use(spark, topic, run, set_conf):
     set_conf("spark.sql.shuffle.partitions", "5000")
     predictions, counts = topic("predictions"), topic("counts")
