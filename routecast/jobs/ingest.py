@@ -58,8 +58,8 @@ def publish_csv(delivery: CsvFolder, topic: Topic) -> None:
 
 
 def publish_lines(lines: DataFrame, topic: Topic) -> None:
-    """Publish the schedule of every data line, keyed by the line's position in its file."""
-    topic.publish(encode_flights(csv_lines.numbered_schedules(lines), key="position"))
+    """Publish the schedule of every data line of a ``CsvFolder``, keyed by the line's position in its file."""
+    topic.publish(encode_flights(csv_lines.lenient_schedules(lines, "position"), key="position"))
 
 
 def upsert_flights(flights: DataFrame, table: KeyedTable) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.schema import KEYED_FLIGHT_SCHEMA, MESSAGE_SCHEMA
+from routecast.schema import CSV_LINE_SCHEMA, KEYED_FLIGHT_SCHEMA, MESSAGE_SCHEMA
 from routecast.sources.csv_folder import CsvFolder
 from routecast.sources.dataset import CSV_LINES, FLIGHTS, Dataset
 from routecast.sources.locations import Topics
@@ -19,7 +19,7 @@ def write_snapshot(
     flights.select(*KEYED_FLIGHT_SCHEMA.names).write.parquet(dataset.path_of(FLIGHTS))
 
     with delivery.lines() as lines:
-        lines.write.parquet(dataset.path_of(CSV_LINES))
+        lines.select(*CSV_LINE_SCHEMA.names).write.parquet(dataset.path_of(CSV_LINES))
 
     for topic, dump in (
         (topics.flights, dataset.flight_topic()),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from routecast.functions import csv_text
 from routecast.operators.frames import latest, with_fields_of
 from routecast.operators.joins import MAX_LISTING_BYTES, lookup, near_keys_of, salted_join
-from routecast.operators.running import with_preceding
 from routecast.schema import (
     EXPORT_FILE_NAME,
     FLIGHT_COLUMNS,
@@ -24,7 +23,6 @@ REJECTED_LINE_SCHEMA = record(file_path=TEXT, line_no=LONG, reason=TEXT, column_
 
 _FIELD_NAMES = KEYED_FLIGHT_SCHEMA.names
 _LINE_ID = ("file_path", "line_no")
-_LINES_PER_BLOCK = 1 << 14
 
 
 def in_files_named(lines: DataFrame, file_name: str = EXPORT_FILE_NAME) -> DataFrame:
@@ -66,21 +64,14 @@ def last_delivered(lines: DataFrame) -> DataFrame:
     return _with_flight(last).select("flight_id", *FLIGHT_COLUMNS)
 
 
-def numbered_schedules(lines: DataFrame) -> DataFrame:
-    """The schedule fields of every data line, null where unreadable, and its ``position`` among its file's."""
-    numbered = with_preceding(
-        data_lines(lines),
-        keys=["file_path"],
-        order=["line_no"],
-        measures={"position": (F.sum, F.lit(1))},
-        block=F.floor(F.col("line_no") / _LINES_PER_BLOCK),
-    )
+def lenient_schedules(lines: DataFrame, *extra: str) -> DataFrame:
+    """The schedule fields of every data line, null where missing or unreadable, followed by the ``extra`` columns."""
     values = (
         csv_text.typed_value(F.get("fields", _FIELD_NAMES.index(field.name)), field.dataType).alias(field.name)
         for field in SCHEDULE_SCHEMA
     )
-    split = with_fields_of(numbered, F.struct(csv_text.split_fields("line_text").alias("fields")))
-    return split.select(*_LINE_ID, *values, F.coalesce("position", F.lit(0)).alias("position"))
+    split = with_fields_of(data_lines(lines), F.struct(csv_text.split_fields("line_text").alias("fields")))
+    return split.select(*values, *extra)
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from routecast.schema import EXPORT_FILE_NAME
 from routecast.sources import files
 from routecast.workspace import cached
 
+_SPLIT = ("location", "split_start")
+
 
 @dataclass(frozen=True)
 class CsvFolder:
@@ -27,7 +29,10 @@ class CsvFolder:
     max_batch_bytes: int = 1 << 40
 
     def lines(self) -> AbstractContextManager[DataFrame]:
-        """The files' ``(file_path, line_no, line_text)``, for the length of a ``with`` block."""
+        """The files' ``(file_path, line_no, line_text, position)``, for the length of a ``with`` block.
+
+        ``position`` numbers a file's data lines, the non-empty ones after line 1, from 0.
+        """
         return self.numbered(self._scan(self.spark.read))
 
     def scan_stream(self) -> DataFrame:
@@ -36,24 +41,46 @@ class CsvFolder:
 
     @contextmanager
     def numbered(self, scanned: DataFrame) -> Iterator[DataFrame]:
-        """Give scanned lines their relative path and line number, without a shuffle of the lines.
+        """Give scanned lines their relative path, line number and position, without a shuffle of the lines.
 
-        Spark reads a large file in splits and numbers the rows of a task consecutively. So a line's number
-        is its row number plus a shift per split. The cache makes all passes see the same splits.
+        Spark reads a large file in splits, and its generated ids count up within a task: ``row_no`` on every line,
+        ``filled_no`` only on those that are not empty. So each number is such an id plus a shift per split. The cache
+        makes all passes see the same splits.
         """
-        split = ["location", "split_start"]
-        up_to_split = Window.partitionBy("location").orderBy("split_start")
-        lines_before = F.sum("line_count").over(up_to_split) - F.col("line_count")
+        ids = {
+            "row_no": F.monotonically_increasing_id(),
+            "filled_no": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
+        }
+        with cached(scanned.withColumns(ids)) as rows:
+            placed = lookup(rows, self._shifts(rows), _SPLIT, ["row_no"], max_broadcast_bytes=MAX_LISTING_BYTES)
+            yield placed.selectExpr(
+                "file_path", "row_no + line_shift AS line_no", "line_text", "filled_no + position_shift AS position"
+            )
+
+    def _shifts(self, rows: DataFrame) -> DataFrame:
+        """For each split, its file and what to add to its ids. Both come from counting up to the split's last line."""
         file_path, first_line = self._origin_of(self._relative_location())
-        shift = first_line + lines_before - F.col("first_row")
-        with cached(scanned.withColumn("row_no", F.monotonically_increasing_id())) as rows:
-            shifts = (
-                rows.groupBy(*split)
-                .agg(F.count("*").alias("line_count"), F.min("row_no").alias("first_row"))
-                .select(*split, file_path.alias("file_path"), shift.alias("shift"))
+        last_line = first_line - 1 + F.sum("lines").over(Window.partitionBy("location").orderBy("split_start"))
+        has_header = (F.col("last_line") == F.col("lines")) & F.col("starts_filled")
+        data_lines = F.col("filled_lines") - has_header.cast("int")
+        last_position = F.sum(data_lines).over(Window.partitionBy("file_path").orderBy("last_line")) - 1
+        return (
+            rows.groupBy(*_SPLIT)
+            .agg(
+                F.count("row_no").alias("lines"),
+                F.max("row_no").alias("last_row_no"),
+                F.count("filled_no").alias("filled_lines"),
+                F.max("filled_no").alias("last_filled_no"),
+                F.min_by(F.isnotnull("filled_no"), "row_no").alias("starts_filled"),
+            )
+            .withColumns({"file_path": file_path, "last_line": last_line})
+            .select(
+                *_SPLIT,
+                "file_path",
+                (F.col("last_line") - F.col("last_row_no")).alias("line_shift"),
+                (last_position - F.col("last_filled_no")).alias("position_shift"),
             )
-            placed = lookup(rows, shifts, split, ["row_no"], max_broadcast_bytes=MAX_LISTING_BYTES)
-            yield placed.select("file_path", (F.col("row_no") + F.col("shift")).alias("line_no"), "line_text")
+        )
 
     def _origin_of(self, place: Column) -> tuple[Column, Column]:
         """The path under which the file at ``place`` is reported, and the number of its first line."""

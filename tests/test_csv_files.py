@@ -1,5 +1,7 @@
 """Reading, restoring, loading and merging CSV files. The faulty lines are made up for the tests."""
 
+from itertools import groupby
+
 import pytest
 
 from routecast.jobs import ingest
@@ -14,8 +16,13 @@ from tests.support import HEADER, csv_line, flight, flight_frame, rows_of, write
 
 
 def read_lines(folder):
+    """The folder's lines, after a check that each file's data lines have the positions 0, 1, 2 and so on."""
     with folder.lines() as lines:
-        return rows_of(lines)
+        rows = rows_of(lines)
+    for _, of_file in groupby(rows, key=lambda row: row[0]):
+        positions = [position for _, number, text, position in of_file if number > 1 and text]
+        assert positions == list(range(len(positions)))
+    return [row[:3] for row in rows]
 
 
 def delivery(spark, *flights):
@@ -23,14 +30,16 @@ def delivery(spark, *flights):
     return small_frame(spark, [("a.csv", n, text) for n, text in enumerate(lines, start=1)], CSV_LINE_SCHEMA)
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, set_conf, ending):
+@pytest.mark.parametrize(("ending", "compiled"), [("\n", True), ("\r\n", True), ("\n", False)])
+def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, set_conf, ending, compiled):
+    set_conf("spark.sql.codegen.factoryMode", "FALLBACK" if compiled else "NO_CODEGEN")
     set_conf("spark.sql.files.maxPartitionBytes", "700")
     set_conf("spark.sql.files.openCostInBytes", "1")
     contents = {
         EXPORT_FILE_NAME: ["x" * (n % 23) for n in range(400)],
         f"a b/c+d%20/{EXPORT_FILE_NAME}": ["", "y" * 2000, "z"],
         f"e/{EXPORT_FILE_NAME}": ["only"],
+        f"f/{EXPORT_FILE_NAME}": ["header", "first", *[""] * 1500, "last", ""],
     }
     root = tmp_path / "down loads"
     for path, lines in contents.items():

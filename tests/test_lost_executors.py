@@ -38,4 +38,4 @@ def test_lines_that_are_read_again_keep_their_numbers(spark, tmp_path, set_conf,
         lose_executors()
         # With fewer executors, a fresh scan would cut the file differently.
         set_conf("spark.sql.files.maxPartitionBytes", "900")
-        assert rows_of(lines) == [(EXPORT_FILE_NAME, number, str(number)) for number in range(1, 1000)]
+        assert rows_of(lines) == [(EXPORT_FILE_NAME, number, str(number), number - 2) for number in range(1, 1000)]
