@@ -1,6 +1,7 @@
 """Tables, logs, topics and the model registry."""
 
 import math
+import tempfile
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -193,6 +194,15 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert workspace.new_work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    folders = {workspace.shared_folder(session) for _ in range(2)}
+    assert folders == {str(path) for path in tmp_path.iterdir()} == {chosen[-1]}
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
