@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from routecast.operators.skew import find_hot_keys, shuffle_tasks
-from routecast.schema import LONG, TEXT
+from routecast.schema import LONG
 from routecast.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -14,7 +15,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 # For a table with one row per file or split. At a million rows it is still far cheaper than shuffling their lines.
 MAX_LISTING_BYTES = 512 << 20
 
-_BYTES_PER_VALUE = 16
+_BYTES_PER_VALUE, _BYTES_PER_ELEMENT = 16, 8
 _SALTS_PER_TASK = 2
 _KEYS_PER_RUN, _RUN_SLOTS = 1 << 16, 1 << 12
 
@@ -27,7 +28,7 @@ def lookup(
     how: str = "left",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``rows`` to a flat ``table`` that has one row per key and is usually, but not always, small.
+    """Join ``rows`` to a ``table`` that has one row per key and is usually, but not always, small.
 
     The table is computed once and measured. It is broadcast if it fits; otherwise this is a ``salted_join``.
     """
@@ -72,6 +73,16 @@ def near_keys_of(rows: DataFrame, key: str) -> Column:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [field.name for field in table.schema if field.dataType == TEXT]
-    row_size = F.octet_length(F.concat_ws("", *texts)).cast(LONG) + _BYTES_PER_VALUE * len(table.columns)
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    return table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a broadcast table."""
+    own = F.lit(_BYTES_PER_VALUE).cast(LONG)
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.coalesce(own + _BYTES_PER_ELEMENT * F.array_size(value).cast(LONG), own)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, own, lambda total, item: total + _bytes_of(item, kind.elementType)), own)
+    return F.coalesce(own + F.octet_length(value), own) if isinstance(kind, (StringType, BinaryType)) else own

@@ -27,6 +27,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, as it is named from anywhere."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in ``folder`` that match a glob, in sorted order."""
     return [match.getPath().getName() for match in _glob(spark, folder, pattern)]
