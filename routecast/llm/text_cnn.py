@@ -3,6 +3,9 @@
 A word's vector is the sum of three rows of one table: two chosen by the word's hash, so that a collision shares only
 part of a vector, and one by its first bytes, so that forms of one stem inform each other. Filters of several widths
 slide over the whole text, each keeps its strongest response, and a logistic layer weighs those.
+
+One colliding word would be enough to decide a text, and a long text has many that were never seen in training. So the
+model keeps a bitmap of the hashes that it saw, far finer than the table, and gives all others no vector.
 """
 
 import math
@@ -16,6 +19,7 @@ import pyarrow.compute as pc
 from routecast.llm.words import Words, offsets_of, pieces, ranges
 
 _STEM_BYTES = 5
+_CODES = 1 << 26
 _PRIOR_TEXTS = 10
 
 
@@ -38,8 +42,12 @@ class NetworkSettings:
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The weights. A filter is a row of ``kernels``, as long as the widest and zero beyond its own width."""
+    """The weights. A filter is a row of ``kernels``, as long as the widest and zero beyond its own width.
+
+    The last row of ``embeddings`` is zero, and stands for the codes whose bit in ``seen`` is not set.
+    """
 
+    seen: np.ndarray
     embeddings: np.ndarray
     kernels: np.ndarray
     kernel_biases: np.ndarray
@@ -48,8 +56,9 @@ class TextCnn:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of class 1. Case and punctuation are ignored; null counts as empty."""
-        rows, counts = word_rows(texts, len(self.embeddings))
-        windows, _, first_windows = self.windows(rows, counts)
+        codes, counts = word_codes(texts)
+        unseen, was_seen = np.uint32(len(self.embeddings) - 1), self.seen.take(codes >> 3) >> (codes & 7) & 1
+        windows, _, first_windows = self.windows(np.where(was_seen, codes % unseen, unseen), counts)
         return self.decide(np.maximum.reduceat(self.kernels @ windows.T, first_windows[:-1], axis=1).T)[1]
 
     def windows(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,12 +82,12 @@ class TextCnn:
         return hidden, np.exp(-np.logaddexp(0, -logits))
 
 
-def word_rows(texts: pa.Array, table_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The three table rows of each word, and the number of words in each text."""
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The three hash codes of each word, and the number of words in each text."""
     words = Words.of(pc.utf8_lower(texts), _is_letter_or_digit)
     whole = words.hashes().view(np.uint32)
     stems = words.hashes(_STEM_BYTES).view(np.uint32)
-    return np.stack([whole[::2], whole[1::2], stems[::2]], axis=1) % np.uint32(table_rows), words.counts()
+    return np.stack([whole[::2], whole[1::2], stems[::2]], axis=1) & np.uint32(_CODES - 1), words.counts()
 
 
 def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings = NetworkSettings()) -> TextCnn:
@@ -88,11 +97,12 @@ def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings
     half unless that is the only class seen.
     """
     random = np.random.default_rng(settings.seed)
-    examples = []
+    examples, seen = [], np.zeros(_CODES // 8, np.uint8)
     for piece in pieces(texts):
-        rows, counts = word_rows(texts[piece], settings.table_rows)
-        examples += np.split(rows, np.cumsum(counts))[:-1]
-    network = _initial_network(examples, labels, settings, random)
+        codes, counts = word_codes(texts[piece])
+        np.bitwise_or.at(seen, codes >> 3, (1 << (codes & 7)).astype(np.uint8))
+        examples += np.split(codes % settings.table_rows, np.cumsum(counts))[:-1]
+    network = TextCnn(seen, *_initial_weights(examples, labels, settings, random))
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         network.output[:], network.output_bias[:] = 0, math.log((len(classes[1]) + 0.5) / (len(classes[0]) + 1))
@@ -137,28 +147,28 @@ def gradients(
     return dense, rows[words[words >= 0]], by_word[words >= 0]
 
 
-def _initial_network(
+def _initial_weights(
     examples: Sequence[np.ndarray], labels: np.ndarray, settings: NetworkSettings, random: np.random.Generator
-) -> TextCnn:
+) -> list[np.ndarray]:
     """Start with each row's evidence for class 1 in the first dimension, and with filters that respond to it.
 
     Max pooling passes gradients to one window per filter. From a random start, that is rarely one of the few telling
     words of a long text (Li et al., 2017).
     """
-    seen = np.zeros((2, settings.table_rows), np.float32)
+    texts = np.zeros((2, settings.table_rows), np.float32)
     for rows, label in zip(examples, labels):
-        seen[label, rows.ravel()] += 1
+        texts[label, rows.ravel()] += 1
     share = (labels.sum() + 1) / (len(labels) + 2)
-    evidence = np.log1p(seen[1] / (_PRIOR_TEXTS * share)) - np.log1p(seen[0] / (_PRIOR_TEXTS * (1 - share)))
-    embeddings = np.zeros((settings.table_rows, settings.dimensions), np.float32)
-    embeddings[:, 0] = np.where(seen[1] > 1, np.maximum(evidence, 0), 0) / 3
+    evidence = np.log1p(texts[1] / (_PRIOR_TEXTS * share)) - np.log1p(texts[0] / (_PRIOR_TEXTS * (1 - share)))
+    embeddings = np.zeros((settings.table_rows + 1, settings.dimensions), np.float32)
+    embeddings[:-1, 0] = np.where(texts[1] > 1, np.maximum(evidence, 0), 0) / 3
 
     widths = np.repeat(settings.widths, settings.filters_per_width)
     kernels = random.normal(0, 0.1, (len(widths), widths.max(), settings.dimensions))
     kernels[np.arange(len(widths)), random.integers(widths), 0] += 1
     kernels[np.arange(widths.max()) >= widths[:, None]] = 0
     dense = [kernels.reshape(len(widths), -1), -random.random(len(widths)), np.full(len(widths), 0.1), [-1]]
-    return TextCnn(embeddings, *(np.array(weights, np.float32) for weights in dense))
+    return [embeddings, *(np.array(weights, np.float32) for weights in dense)]
 
 
 class _Adam:
