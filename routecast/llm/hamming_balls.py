@@ -32,7 +32,8 @@ _FILTER_BITS = 20
 def spanning_links(fingerprints: DataFrame, radius: int, max_bucket_variants: int = MAX_BUCKET_VARIANTS) -> DataFrame:
     """Links ``left``, ``right`` that connect the values of ``fingerprint`` just as all pairs within ``radius`` would.
 
-    Each bucket reduces its verified pairs to a spanning forest, so a dense cluster never yields all its pairs.
+    Each bucket links its fingerprints to the smallest that they reach by verified pairs, so a dense cluster never
+    yields all its pairs.
     """
     if not 0 <= radius <= 6:
         raise ValueError(f"the radius must be from 0 to 6 bits, not {radius}")

@@ -103,4 +103,4 @@ def _is_held_out() -> Column:
 def _kept_words(cut: DataFrame) -> DataFrame:
     other_than_one_space = f"[{SPACES}]{{2,}}|[{SPACES}&&[^ ]]"
     kept = F.trim(F.regexp_replace(text_or_empty(), other_than_one_space, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "spans")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
