@@ -62,8 +62,7 @@ def load_csv(spark: SparkSession, args: Namespace) -> None:
 def merge_csv(spark: SparkSession, args: Namespace) -> None:
     """Upsert the CSV exports by row index into a keyed flight table."""
     table, quarantine = keyed_flight_table(spark, args.into), ingest.line_quarantine(spark, args.skipped)
-    with _delivery(spark, args).lines() as lines:
-        ingest.merge_lines(lines, table, quarantine).groupBy("outcome").count().show()
+    ingest.merge_lines(_delivery(spark, args).lines(), table, quarantine).groupBy("outcome").count().show()
 
 
 @command(*DELIVERY, "--into", "--skipped", *STREAM)

@@ -10,7 +10,7 @@ from routecast.operators import csv_lines
 from routecast.operators.messages import encode_flights
 from routecast.schema import FLIGHT_COLUMNS, KEYED_FLIGHT_SCHEMA
 from routecast.sources.batch_log import BatchLog
-from routecast.sources.csv_folder import CsvFolder
+from routecast.sources.csv_folder import CheckedLines, CsvFolder
 from routecast.sources.flight_tables import FlightTable
 from routecast.sources.keyed_table import KeyedTable
 from routecast.sources.topics import Topic
@@ -33,17 +33,16 @@ def line_quarantine(spark: SparkSession, path: str) -> BatchLog:
 
 def load_csv(delivery: CsvFolder, table: FlightTable, quarantine: BatchLog) -> LoadReport:
     """Append the sound lines of a folder's exports to the table, and quarantine the others."""
-    with delivery.lines() as lines:
-        return load_lines(lines, table, quarantine)
+    return load_lines(delivery.checked(), table, quarantine)
 
 
-def load_lines(lines: DataFrame, table: FlightTable, quarantine: BatchLog) -> LoadReport:
+def load_lines(checked: CheckedLines, table: FlightTable, quarantine: BatchLog) -> LoadReport:
     """Append the sound lines to the table, which is created if absent, and quarantine the others."""
     table.create_if_absent()
-    quarantine.append(csv_lines.rejected_lines(lines))
-    table.append(csv_lines.accepted_flights(lines))
+    quarantine.append(csv_lines.rejections_of(checked.faulty))
+    table.append(csv_lines.flights_of(checked.sound))
     skipped = dict(quarantine.read_last().groupBy("reason").count().collect())
-    report = LoadReport(csv_lines.data_lines(lines).count() - sum(skipped.values()), skipped)
+    report = LoadReport(checked.data_line_count - sum(skipped.values()), skipped)
     for reason, count in skipped.items():
         logger.warning("skipped %s lines for %s; they are in %s", count, reason, quarantine.path)
     if not report.accepted_lines:
@@ -53,8 +52,7 @@ def load_lines(lines: DataFrame, table: FlightTable, quarantine: BatchLog) -> Lo
 
 def publish_csv(delivery: CsvFolder, topic: Topic) -> None:
     """Publish the schedules in a folder's exports."""
-    with delivery.lines() as lines:
-        publish_lines(lines, topic)
+    publish_lines(delivery.lines(), topic)
 
 
 def publish_lines(lines: DataFrame, topic: Topic) -> None:

@@ -18,8 +18,7 @@ def write_snapshot(
         flights = flights.withColumn("flight_id", -1 - F.monotonically_increasing_id())
     flights.select(*KEYED_FLIGHT_SCHEMA.names).write.parquet(dataset.path_of(FLIGHTS))
 
-    with delivery.lines() as lines:
-        lines.select(*CSV_LINE_SCHEMA.names).write.parquet(dataset.path_of(CSV_LINES))
+    delivery.lines().select(*CSV_LINE_SCHEMA.names).write.parquet(dataset.path_of(CSV_LINES))
 
     for topic, dump in (
         (topics.flights, dataset.flight_topic()),

@@ -24,9 +24,9 @@ def run_whole_system(
     ``state_folder`` receives the skipped lines, the dead letters and the progress of the two streams. If the table
     has nothing to learn from, the flights wait in their topic.
     """
-    with delivery.lines() as lines:
-        loaded = load_lines(lines, table, line_quarantine(delivery.spark, f"{state_folder}/skipped-lines"))
-        publish_lines(lines, topics.flights)
+    checked = delivery.checked()
+    loaded = load_lines(checked, table, line_quarantine(delivery.spark, f"{state_folder}/skipped-lines"))
+    publish_lines(checked.lines, topics.flights)
     _, trained = train(table.read(), registry, settings)
     topics.counts.create_if_absent()
     if trained.model_version is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routecast.functions import csv_text
 from routecast.operators.frames import latest, with_fields_of
-from routecast.operators.joins import MAX_LISTING_BYTES, lookup, near_keys_of, salted_join
+from routecast.operators.joins import lookup, near_keys_of, salted_join
 from routecast.schema import (
     EXPORT_FILE_NAME,
     FLIGHT_COLUMNS,
@@ -35,22 +35,25 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_data_line())
 
 
-def accepted_flights(lines: DataFrame, *extra: str) -> DataFrame:
-    """The 29 typed flight columns of the data lines without a fault, followed by the ``extra`` columns."""
-    return _with_flight(_sound_lines(lines)).select(*FLIGHT_COLUMNS, *extra)
+def flights_of(sound: DataFrame, *extra: str) -> DataFrame:
+    """The 29 typed flight columns of data lines without a fault, followed by the ``extra`` columns."""
+    return _with_flight(sound).select(*FLIGHT_COLUMNS, *extra)
 
 
 def rejected_lines(lines: DataFrame, need_index: bool = False) -> DataFrame:
-    """The other data lines, unchanged, with their ``reason`` and the leftmost column at fault.
+    """The data lines with a fault, unchanged, with their ``reason`` and the leftmost column at fault.
 
     The reasons are ``field_count``, ``bad_number`` and ``too_long``. With ``need_index``, a line that is otherwise
     sound is a ``bad_index`` unless its row index is a 64-bit integer.
     """
+    return rejections_of(data_lines(lines).withColumn("fault", csv_text.line_fault("line_text")), need_index)
+
+
+def rejections_of(checked: DataFrame, need_index: bool = False) -> DataFrame:
+    """``rejected_lines`` among data lines whose ``fault`` is known already."""
     lacks_index = csv_text.row_index("line_text").isNull() if need_index else F.lit(False)
     return (
-        data_lines(lines)
-        .withColumn("fault", csv_text.line_fault("line_text"))
-        .withColumn("reason", F.coalesce("fault.reason", F.when(lacks_index, "bad_index")))
+        checked.withColumn("reason", F.coalesce("fault.reason", F.when(lacks_index, "bad_index")))
         .where(F.col("reason").isNotNull())
         .withColumn("column_name", _column_at(F.col("fault.position")))
         .select(*REJECTED_LINE_SCHEMA.names)
@@ -77,7 +80,7 @@ def lenient_schedules(lines: DataFrame, *extra: str) -> DataFrame:
 def inferred_types(lines: DataFrame) -> DataFrame:
     """For each file and flight column, how many values look like what, and the type that fits them all."""
     headers = lines.where(F.col("line_no") == 1).select("file_path", F.col("line_text").alias("header"))
-    headed = lookup(data_lines(lines), headers, ["file_path"], ["line_no"], max_broadcast_bytes=MAX_LISTING_BYTES)
+    headed = lookup(data_lines(lines), headers, ["file_path"], ["line_no"])
     kinds = F.transform(csv_text.split_fields("line_text"), csv_text.value_kind)
     # Lines come in few patterns of kinds, so those are counted before they are taken apart.
     values = (

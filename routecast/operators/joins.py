@@ -12,9 +12,6 @@ from routecast.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-# For a table with one row per file or split. At a million rows it is still far cheaper than shuffling their lines.
-MAX_LISTING_BYTES = 512 << 20
-
 _BYTES_PER_VALUE, _BYTES_PER_ELEMENT = 16, 8
 _SALTS_PER_TASK = 2
 _KEYS_PER_RUN, _RUN_SLOTS = 1 << 16, 1 << 12
@@ -42,7 +39,7 @@ def lookup(
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` (inner, left or semi) to a ``table`` of any size that has one row per key.
+    """Join ``rows`` (inner, left, semi or anti) to a ``table`` of any size that has one row per key.
 
     The rows of hot keys are dealt out over all tasks by the columns ``row_id``, and only those keys' rows of the
     table are copied to meet them.

@@ -1,24 +1,25 @@
 """Restore a download folder from its archive, a table of ``(file_path, line_no, line_text)``.
 
 A restored tree has the original paths, with two exceptions that ``RestoredFolder`` undoes when it reads the tree.
-One task writes a file, so a long file continues in pieces under ``~from-line-N/``. And characters for which Spark would
-skip or refuse a name, or that could lead out of the tree, are percent-encoded; an empty name becomes ``~``.
+One task writes a file, so a long file ``NAME`` continues in pieces under ``~rest-of-NAME/first_line=N/``. And characters
+for which Spark would refuse a name, or that could lead out of the tree, are percent-encoded; an empty name becomes ``~``.
 """
 
 import posixpath
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from routecast.schema import LONG
 from routecast.sources import files
 from routecast.sources.csv_folder import CsvFolder
 from routecast.workspace import new_work_folder
 
-_PIECE_MARK, _EMPTY_NAME = "~from-line-", "~"
-_UNSAFE_CHARACTER = re.compile(r"^[_.]|_$|[~%+:\x00-\x1f]")
+_REST_MARK, _EMPTY_NAME = "~rest-of-", "~"
+_UNSAFE_CHARACTER = re.compile(r"^\.(?=\.?$)|^_(?=spark_metadata$)|[~%+:\x00-\x1f]")
 _MIN_LINES_PER_PIECE, _MAX_LINES_PER_PIECE = 20_000, 2_000_000
 _PIECES_PER_CORE = 4
 _CONCURRENT_RENAMES = 8
@@ -27,10 +28,15 @@ _CONCURRENT_RENAMES = 8
 class RestoredFolder(CsvFolder):
     """A download folder that ``RestoredFiles`` fills. Its lines read back with their archived paths and numbers."""
 
+    def _wanted(self, reader: DataFrameReader | DataStreamReader, roots: str | list[str]) -> DataFrame:
+        # Spark applies a filter on the path to its listing, and opens no other file.
+        file_path, _ = self._origin_of(self._place_of("_metadata.file_path"))
+        return reader.text(roots).where(F.substring_index(file_path, "/", -1) == self.file_name)
+
     def _origin_of(self, place: Column) -> tuple[Column, Column]:
-        continuation = f"{_PIECE_MARK}([0-9]+)/"
-        file_path = F.url_decode(F.regexp_replace(place, f"{continuation}|{_EMPTY_NAME}", ""))
-        return file_path, F.coalesce(F.regexp_extract(place, continuation, 1).try_cast(LONG), F.lit(1))
+        piece = f"{_REST_MARK}([^/]+)/first_line=([0-9]+)/[^/]+$"
+        file_path = F.url_decode(F.replace(F.regexp_replace(place, piece, "$1"), F.lit(_EMPTY_NAME)))
+        return file_path, F.coalesce(F.regexp_extract(place, piece, 2).try_cast(LONG), F.lit(1))
 
 
 class RestoredFiles:
@@ -43,24 +49,31 @@ class RestoredFiles:
         pieces = (
             lines.where(line_no >= 1)
             .withColumn("first_line", line_no - (line_no - 1) % (lines_per_piece or _even_piece_length(lines)))
-            .withColumn("piece", F.xxhash64("file_path", "first_line"))
+            .withColumns({"file": F.xxhash64("file_path"), "is_rest": F.col("first_line") > 1})
         )
         _write_pieces(pieces, self._staging)
-        # One entry per written file, as in the listing that Spark itself holds of any folder that it reads.
-        self._listing = sorted(pieces.select("file_path", "first_line", "piece").distinct().toLocalIterator())
+        # One entry per file, however many pieces it has: only a rename can give a file its name.
+        by_file = pieces.groupBy("file_path", "file")
+        extents = by_file.agg((~F.min("is_rest")).alias("has_start"), F.max("is_rest").alias("has_rest"))
+        self._listing = sorted(extents.toLocalIterator())
 
     def deliver(self, folder: RestoredFolder, wave: int = 0, waves: int = 1) -> None:
         """Move the files to their places in ``folder``: all of them, or every ``waves``-th from ``wave`` on."""
         files.make_folder(self._spark, folder.path)
-        due = set(sorted({entry.file_path for entry in self._listing})[wave::waves])
 
         def put_in_place(entry: Row) -> None:
-            staged = f"{self._staging}/piece={entry.piece}"
-            (part,) = files.names(self._spark, staged, "part-*")
-            files.move(self._spark, f"{staged}/{part}", f"{folder.path}/{_place_of(entry.file_path, entry.first_line)}")
+            *parents, name = map(_safe_name, entry.file_path.split("/"))
+            staged, parent = f"{self._staging}/file={entry.file}", posixpath.join(folder.path, *parents)
+            if entry.has_rest:
+                files.move(self._spark, f"{staged}/is_rest=true", f"{parent}/{_REST_MARK}{name}")
+            if entry.has_start:
+                start = f"{staged}/is_rest=false/first_line=1"
+                files.move(self._spark, f"{start}/{files.last_name(self._spark, start, 'part-*')}", f"{parent}/{name}")
+            else:
+                files.write_text(self._spark, f"{parent}/{name}", "")
 
         with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
-            list(pool.map(put_in_place, (entry for entry in self._listing if entry.file_path in due)))
+            list(pool.map(put_in_place, self._listing[wave::waves]))
 
 
 def _even_piece_length(lines: DataFrame) -> int:
@@ -71,18 +84,12 @@ def _even_piece_length(lines: DataFrame) -> int:
 
 def _write_pieces(pieces: DataFrame, folder: str) -> None:
     """Write one text file per piece. Empty lines fill any gaps, so that every line keeps its number."""
-    previous = F.lag("line_no").over(Window.partitionBy("piece").orderBy("line_no"))
+    piece = ("file", "is_rest", "first_line")
+    previous = F.lag("line_no").over(Window.partitionBy(*piece).orderBy("line_no"))
     gap = F.col("line_no") - F.coalesce(previous + 1, "first_line")
     texts = pieces.withColumn("text", F.concat(F.repeat(F.lit("\n"), gap.cast("int")), "line_text"))
-    writer = texts.sortWithinPartitions("piece", "line_no").select("piece", "text").write
-    writer.partitionBy("piece").option("maxRecordsPerFile", 0).text(folder, compression="none")
-
-
-def _place_of(file_path: str, first_line: int) -> str:
-    """Where in a restored tree the piece of a file lies that starts at ``first_line``."""
-    *folders, name = map(_safe_name, file_path.split("/"))
-    continuation = [f"{_PIECE_MARK}{first_line}"] if first_line > 1 else []
-    return posixpath.join(*folders, *continuation, name)
+    writer = texts.sortWithinPartitions(*piece, "line_no").select(*piece, "text").write
+    writer.partitionBy(*piece).option("maxRecordsPerFile", 0).text(folder, compression="none")
 
 
 def _safe_name(name: str) -> str:

@@ -1,82 +1,116 @@
-"""A download folder: find the CSV exports in it and read their lines."""
+"""A download folder: find the CSV exports in it and read their lines.
+
+Lines are numbered without a shuffle or a cache. Spark reads a large file in splits, and its generated ids count up
+within a task: ``row_no`` on every line, ``filled_no`` only on those that are not empty. A first pass counts the lines
+of each split, and after that each number is such an id plus a shift per split.
+"""
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from routecast.operators.joins import MAX_LISTING_BYTES, lookup
+from routecast.functions.csv_text import line_fault
+from routecast.operators.csv_lines import data_lines
+from routecast.operators.frames import with_fields_of
+from routecast.operators.joins import lookup
 from routecast.schema import EXPORT_FILE_NAME
 from routecast.sources import files
-from routecast.workspace import cached
+from routecast.workspace import checkpointed, pinned
 
 _SPLIT = ("location", "split_start")
 
+# The shifts have a short row per split. At a million rows they are still far cheaper to send than the lines.
+_MAX_SHIFT_BYTES = 512 << 20
+
 
 @dataclass(frozen=True)
-class CsvFolder:
-    """The files called ``file_name`` at any depth of ``path``.
+class CheckedLines:
+    """All ``lines`` of a delivery, and its data lines divided into ``sound`` ones and those with a ``fault``."""
 
-    As everywhere in Spark, folders whose names start with a dot or an underscore are not searched.
-    """
+    lines: DataFrame
+    sound: DataFrame
+    faulty: DataFrame
+    data_line_count: int
+
+
+@dataclass(frozen=True)
+class CsvFolder:
+    """The files called ``file_name`` at any depth of ``path``, whatever the folders between are called."""
 
     spark: SparkSession
     path: str
     file_name: str = EXPORT_FILE_NAME
     max_batch_bytes: int = 1 << 40
 
-    def lines(self) -> AbstractContextManager[DataFrame]:
-        """The files' ``(file_path, line_no, line_text, position)``, for the length of a ``with`` block.
+    def __post_init__(self) -> None:
+        if self.file_name.startswith(("_", ".")):
+            raise ValueError(f"Spark reads no file whose name starts with a dot or an underscore: {self.file_name}")
+
+    def lines(self) -> DataFrame:
+        """The files' ``(file_path, line_no, line_text, position)``.
 
         ``position`` numbers a file's data lines, the non-empty ones after line 1, from 0.
         """
-        return self.numbered(self._scan(self.spark.read))
-
-    def scan_stream(self) -> DataFrame:
-        """The lines of each file as it appears, however old its timestamp. Pass each batch to ``numbered``."""
-        return self._scan(self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.max_batch_bytes))
+        rows = _with_ids(self._scan_all())
+        return _numbered(rows, self._shifts(_tallies(rows))).drop("row_no")
+
+    def checked(self, batch: DataFrame | None = None) -> CheckedLines:
+        """The ``lines``, or those of a batch of ``scan_stream``, each checked once while they are counted."""
+        rows = _with_ids(self._scan_all() if batch is None else batch)
+        inspected = with_fields_of(rows, F.struct(line_fault("line_text").alias("fault")))
+        reject = F.when(F.isnotnull("fault") & F.isnotnull("filled_no"), F.struct("row_no", "line_text", "fault"))
+        tallies = checkpointed(_tallies(inspected, reject.alias("reject")))
+        shifts = checkpointed(self._shifts(tallies))
+
+        rejects = tallies.where("reject IS NOT NULL").selectExpr(*_SPLIT, "reject.*", "last_filled_no AS filled_no")
+        lines, faulty = _numbered(rows, shifts), data_lines(_numbered(rejects, shifts, "fault"))
+        sound = lookup(data_lines(lines), rejects.select("row_no"), ["row_no"], ["row_no"], how="anti")
+        return CheckedLines(lines.drop("row_no"), sound, faulty, shifts.agg(F.sum("data_lines")).first()[0] or 0)
+
+    def hidden_folders(self) -> list[str]:
+        """The folders with wanted files that Spark finds only if it is told of them."""
+        return files.hidden_folders(self.spark, self.path, holding=self.file_name)
+
+    def scan_stream(self, hidden_folders: list[str]) -> DataFrame:
+        """The lines of each file as it appears, however old its timestamp, also in the given ``hidden_folders``."""
+        reader = self.spark.readStream.options(maxFileAge=files.ANY_AGE, maxBytesPerTrigger=self.max_batch_bytes)
+        # A stream takes one glob, and Hadoop takes escapes off its alternatives twice.
+        alternatives = "".join(f",/{files.escape_glob(files.escape_glob(folder))}" for folder in hidden_folders)
+        return self._scan(reader, files.escape_glob(self.path) + (f"{{/{alternatives}}}" if alternatives else ""))
+
+    def _scan_all(self) -> DataFrame:
+        roots = [self.path, *(f"{self.path}/{folder}" for folder in self.hidden_folders())]
+        return self._scan(self.spark.read, [files.escape_glob(root) for root in roots])
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, roots: str | list[str]) -> DataFrame:
+        return self._wanted(reader.option("recursiveFileLookup", True), roots).selectExpr(
+            "_metadata.file_path AS location", "_metadata.file_block_start AS split_start", "value AS line_text"
+        )
 
-    @contextmanager
-    def numbered(self, scanned: DataFrame) -> Iterator[DataFrame]:
-        """Give scanned lines their relative path, line number and position, without a shuffle of the lines.
+    def _wanted(self, reader: DataFrameReader | DataStreamReader, roots: str | list[str]) -> DataFrame:
+        return reader.text(roots, pathGlobFilter=files.escape_glob(self.file_name))
 
-        Spark reads a large file in splits, and its generated ids count up within a task: ``row_no`` on every line,
-        ``filled_no`` only on those that are not empty. So each number is such an id plus a shift per split. The cache
-        makes all passes see the same splits.
-        """
-        ids = {
-            "row_no": F.monotonically_increasing_id(),
-            "filled_no": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
-        }
-        with cached(scanned.withColumns(ids)) as rows:
-            placed = lookup(rows, self._shifts(rows), _SPLIT, ["row_no"], max_broadcast_bytes=MAX_LISTING_BYTES)
-            yield placed.selectExpr(
-                "file_path", "row_no + line_shift AS line_no", "line_text", "filled_no + position_shift AS position"
-            )
-
-    def _shifts(self, rows: DataFrame) -> DataFrame:
+    def _shifts(self, tallies: DataFrame) -> DataFrame:
         """For each split, its file and what to add to its ids. Both come from counting up to the split's last line."""
-        file_path, first_line = self._origin_of(self._relative_location())
+        file_path, first_line = self._origin_of(self._place_of("location"))
         last_line = first_line - 1 + F.sum("lines").over(Window.partitionBy("location").orderBy("split_start"))
         has_header = (F.col("last_line") == F.col("lines")) & F.col("starts_filled")
-        data_lines = F.col("filled_lines") - has_header.cast("int")
-        last_position = F.sum(data_lines).over(Window.partitionBy("file_path").orderBy("last_line")) - 1
+        last_position = F.sum("data_lines").over(Window.partitionBy("file_path").orderBy("last_line")) - 1
         return (
-            rows.groupBy(*_SPLIT)
+            tallies.groupBy(*_SPLIT)
             .agg(
-                F.count("row_no").alias("lines"),
-                F.max("row_no").alias("last_row_no"),
-                F.count("filled_no").alias("filled_lines"),
-                F.max("filled_no").alias("last_filled_no"),
-                F.min_by(F.isnotnull("filled_no"), "row_no").alias("starts_filled"),
+                *(F.sum(name).alias(name) for name in ("lines", "filled_lines")),
+                *(F.max(name).alias(name) for name in ("last_row_no", "last_filled_no")),
+                F.min_by("starts_filled", "first_row_no").alias("starts_filled"),
             )
             .withColumns({"file_path": file_path, "last_line": last_line})
+            .withColumn("data_lines", F.col("filled_lines") - has_header.cast("int"))
             .select(
                 *_SPLIT,
                 "file_path",
+                "data_lines",
                 (F.col("last_line") - F.col("last_row_no")).alias("line_shift"),
                 (last_position - F.col("last_filled_no")).alias("position_shift"),
             )
@@ -86,14 +120,31 @@ class CsvFolder:
         """The path under which the file at ``place`` is reported, and the number of its first line."""
         return place, F.lit(1)
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        found = reader.text(self.path, recursiveFileLookup=True, pathGlobFilter=files.escape_glob(self.file_name))
-        return found.selectExpr(
-            "_metadata.file_path AS location", "_metadata.file_block_start AS split_start", "value AS line_text"
-        )
-
-    def _relative_location(self) -> Column:
-        uri_path = F.regexp_replace("location", r"\A[^:/]+:(//[^/]*)?", "")
+    def _place_of(self, uri: str) -> Column:
+        """The path, relative to the folder, of the file that the column ``uri`` names."""
+        uri_path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
         path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
         root = files.absolute_path(self.spark, self.path).rstrip("/")
         return F.substr(path, F.lit(len(root) + 2))
+
+
+def _with_ids(scanned: DataFrame) -> DataFrame:
+    filled_no = F.when(F.col("line_text") != "", F.monotonically_increasing_id())
+    return pinned(scanned.withColumns({"row_no": F.monotonically_increasing_id(), "filled_no": filled_no}))
+
+
+def _tallies(rows: DataFrame, *set_apart: Column) -> DataFrame:
+    return rows.groupBy(*_SPLIT, *set_apart).agg(
+        F.count("row_no").alias("lines"),
+        F.min("row_no").alias("first_row_no"),
+        F.max("row_no").alias("last_row_no"),
+        F.count("filled_no").alias("filled_lines"),
+        F.max("filled_no").alias("last_filled_no"),
+        F.min_by(F.isnotnull("filled_no"), "row_no").alias("starts_filled"),
+    )
+
+
+def _numbered(rows: DataFrame, shifts: DataFrame, *others: str) -> DataFrame:
+    placed = lookup(rows, shifts, _SPLIT, ["row_no"], max_broadcast_bytes=_MAX_SHIFT_BYTES)
+    line_no, position = "row_no + line_shift AS line_no", "filled_no + position_shift AS position"
+    return placed.selectExpr("file_path", line_no, "line_text", position, "row_no", *others)

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default a stream ignores files whose timestamp is a week behind the newest that it has seen.
+ANY_AGE = "36500d"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -35,7 +38,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in ``folder`` that match a glob, in sorted order."""
-    return [match.getPath().getName() for match in _glob(spark, folder, pattern)]
+    matches, hadoop = _glob(spark, folder, pattern), spark._jvm.org.apache.hadoop
+    if not matches:
+        return []
+    # One call fetches them all; a call for each would take longer than the listing.
+    paths = hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(matches)))
+    return [posixpath.basename(path) for path in paths.split("\0")]
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
@@ -44,9 +52,29 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
 
+def hidden_folders(spark: SparkSession, root: str, holding: str) -> list[str]:
+    """The folders under ``root`` that Spark's search would skip although they hold a file named ``holding``.
+
+    Spark skips names that start with a dot or an underscore. It does read such a folder if given its path.
+    """
+    system, location = _resolve(spark, root)
+    found, unvisited = set(), [(location, "", None)] if system.exists(location) else []
+    while unvisited:
+        folder, place, hidden = unvisited.pop()
+        for entry in system.listStatus(folder):
+            if entry.isDirectory():
+                name = entry.getPath().getName()
+                inner = posixpath.join(place, name)
+                is_hidden = name.startswith(("_", ".")) or name.endswith("._COPYING_")
+                unvisited.append((entry.getPath(), inner, inner if is_hidden else hidden))
+            elif hidden and entry.getPath().getName() == holding:
+                found.add(hidden)
+    return sorted(found)
+
+
 def escape_glob(text: str) -> str:
     """The glob that matches just ``text``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -69,6 +97,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 @contextmanager
 def atomic_folder(spark: SparkSession, target: str) -> Iterator[str]:
     """Give a path to write a folder at. When the block succeeds, the folder appears whole at ``target``.

@@ -16,11 +16,18 @@ def delivered_flights(spark: SparkSession, path: str) -> BatchLog:
 
 
 def start_csv_watcher(downloads: CsvFolder, table: BatchLog, quarantine: BatchLog, run: Run) -> StreamingQuery:
-    """Append the sound lines of each new file exactly once. Files must appear whole, as after a rename."""
+    """Append the sound lines of each new file exactly once. Files must appear whole, as after a rename.
+
+    A running stream can't take on a new folder whose name starts with a dot or an underscore. If an export turns up
+    in one, the next batch fails and names it; the stream loads it when it is started again.
+    """
+    watched = downloads.hidden_folders()
 
     def handle(batch: DataFrame, token: str) -> None:
-        with downloads.numbered(batch) as lines:
-            quarantine.append(csv_lines.rejected_lines(lines), token)
-            table.append(csv_lines.accepted_flights(lines, "file_path"), token)
+        if unwatched := [folder for folder in downloads.hidden_folders() if folder not in watched]:
+            raise RuntimeError(f"start the watcher again to load the exports in {', '.join(unwatched)}")
+        checked = downloads.checked(batch)
+        quarantine.append(csv_lines.rejections_of(checked.faulty), token)
+        table.append(csv_lines.flights_of(checked.sound, "file_path"), token)
 
-    return start_batches(downloads.scan_stream(), handle, run)
+    return start_batches(downloads.scan_stream(watched), handle, run)

@@ -17,8 +17,7 @@ from tests.support import HEADER, csv_line, flight, flight_frame, rows_of, write
 
 def read_lines(folder):
     """The folder's lines, after a check that each file's data lines have the positions 0, 1, 2 and so on."""
-    with folder.lines() as lines:
-        rows = rows_of(lines)
+    rows = rows_of(folder.lines())
     for _, of_file in groupby(rows, key=lambda row: row[0]):
         positions = [position for _, number, text, position in of_file if number > 1 and text]
         assert positions == list(range(len(positions)))
@@ -54,19 +53,48 @@ def test_only_the_exact_file_name_is_read(spark, tmp_path):
     assert read_lines(CsvFolder(spark, str(tmp_path), "data[1].csv")) == [("deep/data[1].csv", 1, "data[1].csv")]
 
 
-def test_a_restored_folder_reads_back_as_its_archive(spark, tmp_path):
+def test_exports_are_loaded_and_published_whatever_their_folders_are_called(spark, tmp_path):
+    folders = ["a", "_inbox", ".old", "b/_2024", "_inbox/x/.deeper/y", "_k=v", "_{odd},[1]*", "c._COPYING_"]
+    for number, folder in enumerate(folders):
+        write_lines(tmp_path / "in" / folder / EXPORT_FILE_NAME, [HEADER, csv_line(flight(flightnum=number))])
+    write_lines(tmp_path / "in/_notes/at 10:30.txt", ["no export"])
+    downloads, topic = CsvFolder(spark, str(tmp_path / "in")), FolderTopic(spark, str(tmp_path / "topic"))
+    table = ParquetFlightTable(spark, str(tmp_path / "table"))
+
+    report = ingest.load_csv(downloads, table, ingest.line_quarantine(spark, str(tmp_path / "skipped")))
+    ingest.publish_csv(downloads, topic)
+
+    assert rows_of(table.read().select("flightnum")) == list(zip(range(len(folders))))
+    assert report.accepted_lines == topic.read().count() == len(folders)
+    with pytest.raises(ValueError, match="_export.csv"):
+        CsvFolder(spark, str(tmp_path), "_export.csv")
+
+
+def test_sound_lines_are_neither_cached_nor_checked_again(spark, tmp_path, capsys):
+    write_lines(tmp_path / EXPORT_FILE_NAME, [csv_line(flight(1)), "1,2", csv_line(flight(2))])
+    checked = CsvFolder(spark, str(tmp_path)).checked()
+    checked.sound.explain()
+    plan = capsys.readouterr().out
+    assert "RLIKE" not in plan and "InMemory" not in plan
+    assert (rows_of(checked.sound.select("line_no")), rows_of(checked.faulty.select("line_no"))) == ([(3,)], [(2,)])
+
+
+def test_a_restored_folder_reads_back_as_its_archive(spark, tmp_path, monkeypatch):
     folders = ["long", "../out", "/root", "a//b", "_skipped/.hidden", "~/~from-line-7", "%5F+1", "x._COPYING_"]
     lines = [(f"{folder}/{EXPORT_FILE_NAME}", n, f"{folder} {n}") for folder in folders for n in (1, 2)]
     lines += [(f"long/{EXPORT_FILE_NAME}", n, "" if n % 10 == 1 else str(n)) for n in range(3, 48)]
     archive = small_frame(spark, [("notes 10:30.txt", 1, "no export"), *lines[::-1]], CSV_LINE_SCHEMA)
     root = tmp_path / "downloads"
-    restored = RestoredFolder(spark, str(root))
+    restored, moves, move = RestoredFolder(spark, str(root)), [], files.move
+    monkeypatch.setattr(files, "move", lambda *arguments: moves.append(move(*arguments)))
 
     RestoredFiles(archive, lines_per_piece=10).deliver(restored)
 
     assert read_lines(restored) == sorted(lines)
     assert list(tmp_path.iterdir()) == [root]
     assert max(len(path.read_text().splitlines()) for path in root.rglob(EXPORT_FILE_NAME)) == 10
+    # One move per file, and one for all four further pieces of the long one.
+    assert len(moves) == len(folders) + 2
 
 
 def test_a_short_file_is_restored_byte_for_byte(spark, tmp_path):

@@ -34,8 +34,8 @@ def test_a_result_is_computed_again_alike(spark, odd_dir, lose_executors, plan):
 def test_lines_that_are_read_again_keep_their_numbers(spark, tmp_path, set_conf, lose_executors):
     write_lines(tmp_path / EXPORT_FILE_NAME, [str(number) for number in range(1, 1000)])
     set_conf("spark.sql.files.maxPartitionBytes", "500")
-    with CsvFolder(spark, str(tmp_path)).lines() as lines:
-        lose_executors()
-        # With fewer executors, a fresh scan would cut the file differently.
-        set_conf("spark.sql.files.maxPartitionBytes", "900")
-        assert rows_of(lines) == [(EXPORT_FILE_NAME, number, str(number), number - 2) for number in range(1, 1000)]
+    lines = CsvFolder(spark, str(tmp_path)).lines()
+    lose_executors()
+    # With fewer executors, a fresh scan would cut the file differently.
+    set_conf("spark.sql.files.maxPartitionBytes", "900")
+    assert rows_of(lines) == [(EXPORT_FILE_NAME, number, str(number), number - 2) for number in range(1, 1000)]

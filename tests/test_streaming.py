@@ -303,3 +303,23 @@ def test_the_watcher_loads_each_file_once_however_old(spark, run, tmp_path):
     loaded = rows_of(table.read().select("file_path", "batch_no"))
     assert loaded == [(f"new/{EXPORT_FILE_NAME}", 0), (f"old/{EXPORT_FILE_NAME}", 1)]
     assert rows_of(quarantine.read().select("line_no", "reason")) == [(2, "field_count")]
+
+
+def test_the_watcher_loads_hidden_folders_and_names_those_that_appear_while_it_runs(spark, run, tmp_path):
+    def deliver(*folders):
+        for folder in folders:
+            write_lines(tmp_path / "next", [HEADER, csv_line(flight())])
+            os.renames(tmp_path / "next", tmp_path / "in" / folder / EXPORT_FILE_NAME)
+
+    downloads = CsvFolder(spark, str(tmp_path / "in"))
+    table, quarantine = delivered_flights(spark, str(tmp_path / "table")), line_quarantine(spark, str(tmp_path / "bad"))
+    early, late = ["a", "_inbox", ".old", "b/_2024", "_k=v", "_{odd},[1]*"], ["_new", "c"]
+    deliver(*early)
+    query = start_csv_watcher(downloads, table, quarantine, Run(run.folder, "0 seconds"))
+    catch_up(query)
+    deliver(*late)
+    with pytest.raises(StreamingQueryException, match="exports in _new"):
+        catch_up(query)
+
+    start_csv_watcher(downloads, table, quarantine, run).awaitTermination()
+    assert rows_of(table.read().select("file_path")) == sorted((f"{name}/{EXPORT_FILE_NAME}",) for name in early + late)
