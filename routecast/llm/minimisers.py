@@ -21,8 +21,9 @@ from routecast.operators.joins import lookup
 # Stands for a null id while texts are compared, so that such a document comes after all others.
 LAST_ID = (1 << 63) - 1
 
-_SIGHTINGS = "anchor long, doc_id long, position int, is_shared boolean"
+_SIGHTINGS = "anchor long, doc_id long, ordinal int, is_shared boolean"
 _SEEDS = "anchor long, doc_id long, text_hash long, position int, before binary, after binary"
+_MARK_BITS = 64
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -76,28 +77,35 @@ class Anchors:
         end = start + np.diff(firsts, append=len(chosen)) - 1 + winnowing.window
         return cls(runs[at].view(np.int64), np.searchsorted(words.first, at, "right") - 1, at, start, end)
 
+    def ordinals(self) -> np.ndarray:
+        """Each anchor's number within its text, from 0."""
+        return np.arange(len(self.text)) - np.searchsorted(self.text, self.text)
 
-def shared_seeds(documents: DataFrame, winnowing: Winnowing) -> DataFrame:
+
+def shared_seeds(documents: DataFrame, winnowing: Winnowing, with_anchor_words: bool) -> DataFrame:
     """Every occurrence of an ``anchor`` that several documents have: a *seed*.
 
-    A seed has its document, its word ``position``, and the words of the windows that choose it: those ``before`` the
-    anchor, and ``after`` from the anchor on, each followed by a space. Anchors are first matched as bare hashes, so
-    that no words travel for the many that occur once.
+    A seed has its document, its word ``position``, and the words of the windows that choose it, each followed by a
+    space: those ``before`` the anchor and those ``after`` it, if asked including its own. Anchors are first matched
+    as bare hashes, and a text learns by one bit per anchor which of them need their words.
     """
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_sightings(batch, winnowing) for batch in batches)
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_seeds(batch[piece], winnowing) for batch in batches for piece in pieces(batch["text"]))
+        parts = (batch[piece] for batch in batches for piece in pieces(batch["text"]))
+        return (_seeds(part, winnowing, with_anchor_words) for part in parts)
 
     texts = documents.select(*identity(), "text").withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
     same_anchor = Window.partitionBy("anchor")
     in_several = F.col("is_shared") | (F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor))
     sightings = texts.select("doc_id", "text").mapInArrow(sight, _SIGHTINGS).withColumn("is_shared", in_several)
-    shared = sightings.where("is_shared").groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
 
-    seeds = lookup(texts, shared, ["doc_id"], row_id=["text_hash"], how="inner").mapInArrow(excerpt, _SEEDS)
+    by_block = sightings.where("is_shared").groupBy("doc_id", F.expr(f"ordinal div {_MARK_BITS}").alias("block"))
+    blocks = by_block.agg(F.expr(f"bit_or(shiftleft(1L, ordinal % {_MARK_BITS}))").alias("bits"))
+    marks = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("marks"))
+    seeds = lookup(texts, marks, ["doc_id"], row_id=["text_hash"], how="inner").mapInArrow(excerpt, _SEEDS)
     return seeds.withColumns({side: F.col(side).cast("string") for side in ("before", "after")})
 
 
@@ -112,8 +120,8 @@ def _sightings(batch: pa.RecordBatch, winnowing: Winnowing) -> pa.RecordBatch:
         words = Words.of(batch["text"][piece])
         anchors = Anchors.of(words, winnowing)
         doc_ids = batch["doc_id"][piece].to_numpy()[anchors.text]
-        found.append((anchors.hashes, doc_ids, (anchors.at - words.first[anchors.text]).astype(np.int32)))
-    hashes, doc_ids, positions = map(np.concatenate, zip(*found))
+        found.append((anchors.hashes, doc_ids, anchors.ordinals().astype(np.int32)))
+    hashes, doc_ids, ordinals = map(np.concatenate, zip(*found))
 
     order = np.lexsort((doc_ids, hashes))
     opens = run_starts(hashes[order])
@@ -121,20 +129,20 @@ def _sightings(batch: pa.RecordBatch, winnowing: Winnowing) -> pa.RecordBatch:
     is_shared = np.empty(len(order), bool)
     is_shared[order] = (doc_ids[order[opens]] < doc_ids[order[closes]])[np.cumsum(opens) - 1]
     scattered = order[is_shared[order] & ~opens & ~closes]
-    hashes[scattered] += scramble(scramble(doc_ids[scattered].view(np.uint64)) + scattered.view(np.uint64)).view(np.int64)
-    return pa.record_batch([hashes, doc_ids, positions, is_shared], ["anchor", "doc_id", "position", "is_shared"])
+    noise = scramble(scramble(doc_ids[scattered].view(np.uint64)) + ordinals[scattered].astype(np.uint64))
+    hashes[scattered] += noise.view(np.int64)
+    return pa.record_batch({"anchor": hashes, "doc_id": doc_ids, "ordinal": ordinals, "is_shared": is_shared})
 
 
-def _seeds(batch: pa.RecordBatch, winnowing: Winnowing) -> pa.RecordBatch:
-    """The anchors at each text's listed ``positions``, with the words around them."""
+def _seeds(batch: pa.RecordBatch, winnowing: Winnowing, with_anchor_words: bool) -> pa.RecordBatch:
+    """The anchors that each text's ``marks`` name, with the words around them."""
     words = Words.of(batch["text"])
     anchors = Anchors.of(words, winnowing)
-    positions = batch["positions"].flatten().to_numpy()
-    owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["positions"]).to_numpy())
-    is_listed = np.zeros(len(words.starts), bool)
-    # Different texts under one id share a list, which may reach beyond the shorter ones.
-    is_listed[(words.first[owners] + positions)[positions < words.counts()[owners]]] = True
-    kept = is_listed[anchors.at]
+    blocks, bits = (field.to_numpy() for field in batch["marks"].flatten().flatten())
+    owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["marks"]).to_numpy())
+    mark, bit = np.nonzero(np.unpackbits(bits.view(np.uint8), bitorder="little").reshape(-1, _MARK_BITS))
+    marked = owners[mark] << 32 | blocks[mark] * _MARK_BITS + bit
+    kept = np.isin(anchors.text << 32 | anchors.ordinals(), marked, assume_unique=True)
 
     spaced, offsets = words.single_spaced()
 
@@ -149,6 +157,6 @@ def _seeds(batch: pa.RecordBatch, winnowing: Winnowing) -> pa.RecordBatch:
         "text_hash": batch["text_hash"].take(text),
         "position": (anchors.at[kept] - words.first[text]).astype(np.int32),
         "before": excerpts(anchors.start, anchors.at),
-        "after": excerpts(anchors.at, anchors.end),
+        "after": excerpts(anchors.at + (0 if with_anchor_words else winnowing.anchor), anchors.end),
     }
     return pa.record_batch(columns)

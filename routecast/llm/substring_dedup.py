@@ -8,14 +8,13 @@ Where an extension stops early, two later documents may still agree with each ot
 are compared among themselves, which makes the result exact up to collisions of 64-bit hashes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.llm.documents import IDENTITY
 from routecast.llm.minimisers import Winnowing, shared_seeds
 from routecast.llm.repeats import cut_repeats, maximal_repeats
-from routecast.operators.joins import salted_join
-from routecast.workspace import stored
+from routecast.operators.skew import find_hot_keys, shuffle_tasks
 
 SHORT_PASSAGES = Winnowing(window=13, anchor=6)
 
@@ -31,51 +30,53 @@ def remove_repeated_substrings(documents: DataFrame, winnowing: Winnowing = SHOR
 
 def repeated_substrings(documents: DataFrame, winnowing: Winnowing = SHORT_PASSAGES) -> DataFrame:
     """The ``maximal_repeats`` that ``remove_repeated_substrings`` cuts out."""
-    seeds = stored(shared_seeds(documents, winnowing), "seeds")
-    earliest = seeds.groupBy("anchor").agg(F.min(F.struct("doc_id", "position", "before", "after")).alias("source"))
-    pairs = salted_join(seeds, earliest, ["anchor"], row_id=["doc_id", "position"], how="inner")
-    return maximal_repeats(_matches(_extended(pairs), winnowing.window))
+    seeds = shared_seeds(documents, winnowing, with_anchor_words=False)
+    return maximal_repeats(_matches(_extended(_paired(seeds)), winnowing))
+
+
+def _paired(seeds: DataFrame) -> DataFrame:
+    """Give each seed the earliest of its anchor as its ``source``. A hot anchor ``is_split`` into parts with one each."""
+    is_hot = find_hot_keys(seeds, ["anchor"])
+    seeds = seeds.withColumn("is_split", F.lit(False) if is_hot is None else is_hot)
+    part = F.when(F.col("is_split"), F.pmod(F.hash("doc_id", "position"), shuffle_tasks(seeds)))
+    earliest = F.first(F.struct("doc_id", "before", "after"))
+    return seeds.withColumn("source", earliest.over(Window.partitionBy("anchor", part).orderBy("doc_id", "position")))
 
 
 def _extended(pairs: DataFrame) -> DataFrame:
-    """Give each seed its ``words``, the position of the ``first``, and the range of them that the source has too."""
-    sides = {"before": F.reverse(_words("before")), "after": _words("after")}
-    sides |= {"source_before": F.reverse(_words("source.before")), "source_after": _words("source.after")}
-    at = F.size("before")
-    return pairs.withColumns(sides).select(
-        *IDENTITY,
-        "anchor",
-        (F.col("source.doc_id") < F.col("doc_id")).alias("is_later"),
-        F.concat(F.reverse("before"), "after").alias("words"),
-        (F.col("position") - at).alias("first"),
-        (at - _agreeing("before", "source_before")).alias("match_start"),
-        (at + _agreeing("after", "source_after")).alias("match_end"),
-    )
-
-
-def _matches(extended: DataFrame, window: int) -> DataFrame:
-    """Each match that is long enough, and each window of a seed that its match does not contain."""
-    match_start, match_end = F.col("match_start"), F.col("match_end")
-
-    def row(start: Column, end: Column, window_hash: Column) -> Column:
-        first = F.col("first")
-        return F.struct((first + start).alias("start"), (first + end).alias("end"), window_hash.alias("window_hash"))
-
-    def open_window(start: Column) -> Column:
-        return row(start, start + window, F.xxhash64(F.slice("words", start + 1, window)))
-
-    is_repeat = F.col("is_later") & (match_end - match_start >= window)
-    match = F.filter(F.array(row(match_start, match_end, F.lit(None).cast("long"))), lambda _: is_repeat)
-    starts = F.sequence(F.lit(0), F.size("words") - window)
-    beyond = F.filter(starts, lambda start: (start < match_start) | (start + window > match_end))
-    return extended.select(*IDENTITY, "anchor", F.inline(F.concat(match, F.transform(beyond, open_window))))
-
-
-def _words(excerpt: str) -> Column:
-    return F.array_remove(F.split(excerpt, " "), "")
+    """Count each seed's words on either side, and how many to the ``left`` and ``right`` the source has too."""
+    for side, reach, outwards in (("before", "left", F.reverse), ("after", "right", lambda words: words)):
+        own, other = F.col(side), F.col("source")[side]
+        count = F.octet_length(own) - F.octet_length(F.replace(own, F.lit(" ")))
+        agrees = F.zip_with(outwards(_words(own)), outwards(_words(other)), lambda word, its: word.eqNullSafe(its))
+        agreeing = F.when(own == other, count).otherwise(F.array_position(agrees, False).cast("int") - 1)
+        pairs = pairs.withColumns({f"n_{side}": count, reach: agreeing})
+    return pairs
+
+
+def _matches(extended: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Each match with an earlier document that is long enough, and the windows that its source can't decide."""
+    left, right, n_before, n_after = map(F.col, ("left", "right", "n_before", "n_after"))
+    flanks = winnowing.window - winnowing.anchor
+    is_later = F.col("source.doc_id") < F.col("doc_id")
 
+    def row(to_left: Column, to_right: Column, window_hash: Column) -> Column:
+        start, end = F.col("position") - to_left, F.col("position") + winnowing.anchor + to_right
+        return F.struct(start.alias("start"), end.alias("end"), window_hash.alias("window_hash"))
 
-def _agreeing(words: str, others: str) -> Column:
-    """How many leading elements two arrays have in common."""
-    mismatch = F.array_position(F.zip_with(words, others, lambda one, other: one.eqNullSafe(other)), False)
-    return F.coalesce(F.nullif(mismatch, F.lit(0)).cast("int") - 1, F.size(words))
+    def is_open(to_left: Column) -> Column:
+        # The source of one part of a split anchor may itself repeat that of another.
+        return (to_left > left) | (flanks - to_left > right) | (F.col("is_split") & ~is_later)
+
+    def open_window(to_left: Column) -> Column:
+        leftward = F.call_function("substring_index", F.concat(F.lit(" "), "before"), F.lit(" "), -1 - to_left)
+        rightward = F.call_function("substring_index", F.col("after"), F.lit(" "), flanks - to_left)
+        return row(to_left, flanks - to_left, F.xxhash64(leftward, rightward))
+
+    match = F.filter(F.array(row(left, right, F.lit(None).cast("long"))), lambda _: is_later & (left + right >= flanks))
+    windows = F.transform(F.filter(F.sequence(flanks - n_after, n_before), is_open), open_window)
+    return extended.select(*IDENTITY, "anchor", F.inline(F.concat(match, windows)))
+
+
+def _words(excerpt: Column) -> Column:
+    return F.array_remove(F.split(excerpt, " "), "")

@@ -44,7 +44,8 @@ def repeated_passages(documents: DataFrame, winnowing: Winnowing = LONG_PASSAGES
 def sparse_suffix_array(documents: DataFrame, winnowing: Winnowing) -> DataFrame:
     """The suffixes (``after``) at minimisers that several documents have, sorted within and across partitions."""
     order = ["after", "doc_id", "position"]
-    return stored(shared_seeds(documents, winnowing), "suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
+    suffixes = stored(shared_seeds(documents, winnowing, with_anchor_words=True), "suffixes")
+    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def match_suffixes(suffixes: pa.RecordBatch, winnowing: Winnowing) -> pa.RecordBatch:
