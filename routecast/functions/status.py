@@ -31,6 +31,12 @@ def status(late_is_positive: bool = False, bounds: tuple[float, float] = DELAY_B
     )
 
 
+def describe_status(late_is_positive: bool = False) -> str:
+    """The rule of ``status`` in words."""
+    minor, major = (f">= {bound}" if late_is_positive else f"<= {-bound}" for bound in DELAY_BOUNDS)
+    return f"3 if cancelled or diverted, else 2 if arrdelay or depdelay {major}, else 1 if either {minor}, else 0"
+
+
 def class_name(column: str) -> Column:
     """The published name of the class number in ``column``; null for any other value."""
     value = F.col(column)

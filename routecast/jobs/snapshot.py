@@ -28,4 +28,4 @@ def write_snapshot(
         topic.read().select(*MESSAGE_SCHEMA.names).write.parquet(dump.path)
 
     for saved in registry.history():
-        dataset.models().save(saved.model, saved.version, saved.saved_at_micros)
+        dataset.models().save(saved.model, saved.version, saved.saved_at_micros, registry.report(saved.version))

@@ -1,13 +1,15 @@
 """Train the four-class model and put it where the scorer finds it."""
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.functions.splits import SPLIT_SEED, TEST, TRAIN, random_side
+from routecast.functions.status import describe_status
 from routecast.models.codes import fit_codes
 from routecast.models.fitting import CONVERGED, FitSettings, TrainingSet
 from routecast.models.linear import LinearClassifier, StatusModel
@@ -15,7 +17,6 @@ from routecast.models.serving import outcomes_by_model
 from routecast.operators.evaluation import is_correct, quality
 from routecast.operators.frames import small_frame
 from routecast.operators.labelling import drop_incomplete, hash_sides, labelled_schedules, training_rows
-from routecast.operators.profiling import missing_counts
 from routecast.schema import BOOLEAN, DOUBLE, LONG, SCHEDULE_FIELDS, TEXT, record
 from routecast.sources.model_registry import ModelRegistry
 from routecast.workspace import stored
@@ -30,14 +31,29 @@ class TrainingReport:
     """What a training run saw and achieved. ``model_version`` is None if there was nothing to learn from."""
 
     model_version: int | None
+    label_rule: str
+    fit_settings: dict[str, float]
+    split_seed: int
     table_rows: int
     missing_values: dict[str, int]
+    missing_after_drop: dict[str, int]
     used_rows: int
+    train_rows: int
     train_share: float | None
     correct_rows: int
     test_rows: int
     correct_test_rows: int
 
+    def as_text(self) -> str:
+        """The report as indented JSON, which is how it is stored."""
+        return json.dumps(asdict(self), indent=2) + "\n"
+
+
+def stored_report(registry: ModelRegistry) -> TrainingReport | None:
+    """The report on the current model; None if that model did not come from ``train``."""
+    text = registry.report(registry.next_version() - 1)
+    return TrainingReport(**json.loads(text)) if text else None
+
 
 def train(
     flights: DataFrame,
@@ -48,7 +64,8 @@ def train(
 ) -> tuple[DataFrame, TrainingReport]:
     """Label, encode, split at random, fit and save. Returns all complete flights scored, and a report.
 
-    The scores come from the model as reloaded from the registry, so they are those that a scorer will give.
+    The report is saved beside the model. The scores come from the model as reloaded from the registry, so they are
+    those that a scorer will give.
     """
     drawn = labelled_schedules(flights, late_is_positive).withColumn("split", random_side(seed))
     # Stored, so that a database is read only once and every later step sees the same draw.
@@ -57,31 +74,36 @@ def train(
 
     codes = fit_codes(complete)
     training = TrainingSet(codes.encode(complete.where(F.col("split") == TRAIN)))
-    model, version = StatusModel(codes, training.fit(settings)), None
-    if training.size:
-        version = registry.save(model)
-        model = registry.current().model
-    else:
+    model = StatusModel(codes, training.fit(settings), late_is_positive)
+    version = registry.next_version() if training.size else None
+    figures = _figures(schedules, model.score(complete))
+    report = TrainingReport(version, describe_status(late_is_positive), asdict(settings), seed, **figures)
+    logger.info("%s", report)
+    if version is None:
         logger.warning("no complete flight to train on; %s is left as it was", registry.path)
+        return model.score(complete), report
 
-    scored = model.score(complete)
-    return scored, _report(schedules, scored, version)
+    registry.save(model, version, report=report.as_text())
+    return registry.current().model.score(complete), report
 
 
 def promote_if_better(flights: DataFrame, registry: ModelRegistry, settings: FitSettings = CONVERGED) -> DataFrame:
     """Fit a candidate, and save it only if its log loss on the held-out flights is below the current model's.
 
-    Returns the figures of ``candidate`` and ``saved``. The flights need a ``flight_id`` for the hash split.
+    Returns the figures of ``candidate`` and ``saved``. The flights need a ``flight_id`` for the hash split, and are
+    labelled by the current model's rule.
     """
     models = {"saved": registry.current().model}
-    labelled = training_rows(flights)
+    late_is_positive = models["saved"].late_is_positive
+    labelled = training_rows(flights, late_is_positive)
     codes = fit_codes(labelled)
     train_side, test_side = hash_sides(labelled)
     training = TrainingSet(codes.encode(train_side))
     if training.size:
-        models["candidate"] = StatusModel(codes, training.fit(settings))
+        models["candidate"] = StatusModel(codes, training.fit(settings), late_is_positive)
 
-    measured = {row.model: row for row in quality(outcomes_by_model(test_side, models), "model").collect()}
+    outcomes = outcomes_by_model(test_side, {name: model.score for name, model in models.items()})
+    measured = {row.model: row for row in quality(outcomes, "model").collect()}
     is_better = "candidate" in measured and measured["candidate"].log_loss < measured["saved"].log_loss
     if is_better:
         version = registry.save(models["candidate"])
@@ -102,24 +124,18 @@ def adopt_mllib_model(model_path: str, flights: DataFrame, registry: ModelRegist
     return registry.save(StatusModel(fit_codes(training_rows(flights)), classifier))
 
 
-def _report(schedules: DataFrame, scored: DataFrame, version: int | None) -> TrainingReport:
-    missing = missing_counts(schedules.select(*SCHEDULE_FIELDS, "status")).collect()
-    is_test = F.col("split") == TEST
-    totals = scored.agg(
+def _figures(schedules: DataFrame, scored: DataFrame) -> dict:
+    """The counts of a ``TrainingReport``."""
+    kept, is_test = (*SCHEDULE_FIELDS, "status"), F.col("split") == TEST
+    missing = F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in kept))
+    before = schedules.agg(F.count("*").alias("table_rows"), missing.alias("missing_values"))
+    after = scored.agg(
+        missing.alias("missing_after_drop"),
         F.count("*").alias("used_rows"),
+        F.count_if(~is_test).alias("train_rows"),
         F.try_divide(F.count_if(~is_test), F.count("*")).alias("train_share"),
         F.count_if(is_correct()).alias("correct_rows"),
         F.count_if(is_test).alias("test_rows"),
         F.count_if(is_test & is_correct()).alias("correct_test_rows"),
     )
-    report = TrainingReport(
-        model_version=version,
-        table_rows=missing[0].total_rows,
-        missing_values={row.column_name: row.missing_values for row in missing},
-        **totals.first().asDict(),
-    )
-    logger.info("%s rows, %s complete; missing values: %s", report.table_rows, report.used_rows, report.missing_values)
-    logger.info("train share: %s", report.train_share)
-    logger.info("correct on all rows: %s of %s", report.correct_rows, report.used_rows)
-    logger.info("correct on the test rows: %s of %s", report.correct_test_rows, report.test_rows)
-    return report
+    return before.first().asDict(recursive=True) | after.first().asDict(recursive=True)

@@ -18,15 +18,17 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from routecast.functions.dates import clock_hour
-from routecast.models.codes import MAX_LISTED_CODES
 from routecast.operators.evaluation import PROBABILITY_COLUMNS
 from routecast.schema import CLASSES, CODE_FIELDS
 from routecast.workspace import checkpointed
 
 CATEGORY_FIELDS = (*CODE_FIELDS, "month", "hour")
 
-# With fewer flights, a category's class shares are mostly noise, and it gets no effect of its own.
-MIN_CATEGORY_FLIGHTS = 20
+# The weights are held in one process and sent to every task. A table with more categories than this is refused.
+MAX_CATEGORIES = 1_000_000
+
+# Even in a field that hardly matters as a whole, a single category may earn an effect.
+_MIN_SPREAD = 0.1
 
 # A prior spread of 1 per this many miles leaves the distance's weight practically free.
 _MILES_PER_UNIT = 100
@@ -78,25 +80,24 @@ def fit_categorical(labelled: DataFrame) -> CategoricalModel:
 
 
 def _prior_spreads(groups: DataFrame, class_sizes: Mapping[int, int]) -> dict[str, float]:
-    """The categories that get an effect, each with the spread of its field's prior."""
+    """Every category of the training flights, with the spread of its field's prior."""
     total = sum(class_sizes.values())
-    # A least share of the flights bounds the number of categories, and with it the size of the model.
-    min_flights = max(MIN_CATEGORY_FLIGHTS, total * len(CATEGORY_FIELDS) / MAX_LISTED_CODES)
     by_class = (F.sum(F.when(F.col("status") == number, F.col("flights")).otherwise(0)) for number in class_sizes)
     tallies = sorted(
         groups.select("status", "flights", F.posexplode("categories").alias("field", "category"))
         .groupBy("field", "category")
         .agg(F.sum("flights").alias("size"), F.array(*by_class).alias("by_class"))
-        .where(F.col("size") >= min_flights)
+        .limit(MAX_CATEGORIES + 1)
         .collect()
     )
+    if len(tallies) > MAX_CATEGORIES:
+        raise ValueError(f"the flights have over {MAX_CATEGORIES} categories; consolidate their codes first")
     shares = [size / total for size in class_sizes.values()]
     spreads = {
         field: _effect_spread([tally for tally in tallies if tally.field == field], shares)
         for field in {tally.field for tally in tallies}
     }
-    # Where the prior outweighs a category's flights, its effect would come out next to zero anyway.
-    return {tally.category: spreads[tally.field] for tally in tallies if tally.size * spreads[tally.field] ** 2 >= 1}
+    return {tally.category: max(spreads[tally.field], _MIN_SPREAD) for tally in tallies}
 
 
 def _effect_spread(tallies: Sequence[Row], shares: Sequence[float]) -> float:
@@ -113,8 +114,6 @@ def _effect_spread(tallies: Sequence[Row], shares: Sequence[float]) -> float:
 
 def _feature_stages(spreads: Mapping[str, float]) -> list[Transformer]:
     """Indicators as large as their prior's spread, so that one ridge penalty serves all fields."""
-    if not spreads:
-        return [VectorAssembler(inputCols=["length"], outputCol="features")]
     return [
         CountVectorizerModel.from_vocabulary(list(spreads), inputCol="categories", outputCol="indicators"),
         VectorAssembler(inputCols=["indicators", "length"], outputCol="unscaled"),

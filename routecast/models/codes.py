@@ -74,17 +74,26 @@ Codes = CodeLists | CodeTable
 
 def fit_codes(flights: DataFrame, max_listed: int = MAX_LISTED_CODES) -> Codes:
     """Index the codes of complete flights: as lists if there are few enough, otherwise as a table."""
-    counts = _code_counts(flights).orderBy(*_index_order()).limit(max_listed + 1).collect()
-    if len(counts) > max_listed:
-        return CodeTable(stored(ranked_codes(flights), "codes"))
-    return CodeLists({name: tuple(row.code for row in counts if row.column_name == name) for name in CODE_FIELDS})
+    return codes_by_count(code_counts(flights), max_listed)
+
+
+def codes_by_count(counts: DataFrame, max_listed: int = MAX_LISTED_CODES) -> Codes:
+    """``fit_codes`` from ``code_counts``."""
+    listed = counts.orderBy(*_index_order()).limit(max_listed + 1).collect()
+    if len(listed) > max_listed:
+        return CodeTable(stored(_ranked(counts), "codes"))
+    return CodeLists({name: tuple(row.code for row in listed if row.column_name == name) for name in CODE_FIELDS})
 
 
 def ranked_codes(flights: DataFrame) -> DataFrame:
     """Every code of the complete flights with its frequency and index. Ties go by code point order."""
-    counts = checkpointed(_code_counts(flights))
-    ranked = with_preceding(counts, ["column_name"], _index_order(), {"code_index": (F.sum, F.lit(1.0))})
-    return ranked.fillna({"code_index": 0.0})
+    return _ranked(code_counts(flights))
+
+
+def code_counts(flights: DataFrame, *groups: str) -> DataFrame:
+    """The ``flight_count`` of each ``column_name`` and ``code``, in all flights or in each of their ``groups``."""
+    codes = flights.unpivot(list(groups), list(CODE_FIELDS), "column_name", "code")
+    return codes.groupBy(*groups, "column_name", "code").agg(F.count("*").alias("flight_count"))
 
 
 def feature_array(columns: Sequence[str] = FEATURE_COLUMNS) -> Column:
@@ -92,9 +101,9 @@ def feature_array(columns: Sequence[str] = FEATURE_COLUMNS) -> Column:
     return F.array(*columns).cast("array<double>")
 
 
-def _code_counts(flights: DataFrame) -> DataFrame:
-    codes = flights.unpivot([], list(CODE_FIELDS), "column_name", "code")
-    return codes.groupBy("column_name", "code").agg(F.count("*").alias("flight_count"))
+def _ranked(counts: DataFrame) -> DataFrame:
+    ranked = with_preceding(checkpointed(counts), ["column_name"], _index_order(), {"code_index": (F.sum, F.lit(1.0))})
+    return ranked.fillna({"code_index": 0.0})
 
 
 def _index_order() -> list[Column]:

@@ -95,10 +95,7 @@ class TrainingSet:
 
 
 def run_fits(fit: Callable[[Task], Result], tasks: Sequence[Task], flights: DataFrame) -> list[Result]:
-    """Apply ``fit`` to each task, several at a time if one fit on ``flights`` would leave cores idle.
-
-    Every running fit caches its input, so fits that fill the cluster by themselves go one after the other.
-    """
+    """Apply ``fit`` to each task, several at a time if one fit on ``flights`` would leave cores idle."""
     spark = flights.sparkSession
     room = 2 * spark.sparkContext.defaultParallelism // max(1, flights.rdd.getNumPartitions())
     with ThreadPoolExecutor(max(1, min(room, _MAX_CONCURRENT_FITS))) as pool:

@@ -49,15 +49,16 @@ class LinearClassifier:
             ),
         )
 
+    def scores(self) -> list[Column]:
+        """An encoded flight's score for each class."""
+        return [_score(*weights) for weights in zip(self.intercepts, self.coefficients, strict=True)]
+
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add the probabilities ``p0``, ``p1``, ... and the likeliest class, the lowest on ties, as ``prediction``.
 
         This is plain column arithmetic, so it is compiled with the scan and unused outputs cost nothing.
         """
-        scores = {
-            f"_score{number}": _score(intercept, weights)
-            for number, (intercept, weights) in enumerate(zip(self.intercepts, self.coefficients, strict=True))
-        }
+        scores = {f"_score{number}": score for number, score in enumerate(self.scores())}
         # Taking the top score off all of them keeps the exponentials from overflowing.
         odds = [f"exp({name} - _top)" for name in scores]
         probabilities = {f"p{number}": F.expr(f"{share} / ({' + '.join(odds)})") for number, share in enumerate(odds)}
@@ -72,10 +73,11 @@ class LinearClassifier:
 
 @dataclass(frozen=True)
 class StatusModel:
-    """A classifier together with the code indexes that it was trained on. One is useless without the other."""
+    """A classifier with the code indexes that it was trained on, and the sign that made a delay late in its labels."""
 
     codes: Codes
     classifier: LinearClassifier
+    late_is_positive: bool = False
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add code indexes, class probabilities and ``prediction`` to complete flights."""

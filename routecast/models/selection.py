@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.functions.splits import hash_bucket
-from routecast.models.codes import FEATURE_COLUMNS, fit_codes
-from routecast.models.fitting import CONVERGED, FitSettings, TrainingSet, run_fits
-from routecast.operators.evaluation import outcome, quality
+from routecast.models.codes import FEATURE_COLUMNS, code_counts, codes_by_count
+from routecast.models.fitting import CONVERGED, FitSettings, run_fits
+from routecast.models.linear import LinearClassifier
+from routecast.models.newton import fit_together
+from routecast.models.serving import outcomes_by_model
+from routecast.operators.evaluation import quality
 from routecast.operators.frames import small_frame
 from routecast.schema import BOOLEAN, DOUBLE, INT, LONG, SCHEDULE_FIELDS, TEXT, record
-from routecast.workspace import cached
+from routecast.workspace import checkpointed, stored
 
 REG_PARAMS = (0.3, 0.1, 0.01)
 ELASTIC_NETS = (0.8, 0.0)
@@ -38,13 +41,12 @@ class _Score(NamedTuple):
 def weight_path(encoded: DataFrame, reg_params: Sequence[float] = REG_PARAMS) -> DataFrame:
     """The standardised weight of every feature for every class, at each strength of the penalty."""
     settings = [replace(CONVERGED, reg_param=value, tolerance=_WEIGHT_TOLERANCE) for value in reg_params]
-    with cached(encoded.select(*FEATURE_COLUMNS, "status")) as rows:
-        training = TrainingSet(rows)
-        classifiers = run_fits(training.fit, settings, rows)
+    rows = stored(encoded.select(*FEATURE_COLUMNS, "status"), "encoded")
+    ((training, classifiers),) = fit_together(rows, [F.lit(True)], settings)
     weights = [
-        (reg_param, number, name, coefficient * deviation, training.size)
+        (reg_param, number, name, coefficient * deviation, training.class_sizes.sum())
         for reg_param, classifier in zip(reg_params, classifiers)
-        for number in training.classes
+        for number in training.class_sizes.nonzero()[0]
         for name, coefficient, deviation in zip(SCHEDULE_FIELDS, classifier.coefficients[number], training.deviations)
     ]
     return small_frame(encoded.sparkSession, weights, _WEIGHT_SCHEMA)
@@ -58,16 +60,10 @@ def cross_validate(
 ) -> DataFrame:
     """Log loss and accuracy of each penalty when every flight is predicted by a fit on the other folds."""
     grid = [replace(CONVERGED, reg_param=reg, elastic_net=mix) for reg, mix in product(reg_params, elastic_nets)]
-    tasks = list(product(grid, range(folds)))
-    with cached(encoded.select(*FEATURE_COLUMNS, "status", (hash_bucket() % folds).alias("fold"))) as rows:
-        training = run_fits(TrainingSet, [rows.where(F.col("fold") != fold) for fold in range(folds)], rows)
-
-        def trial(task: tuple[FitSettings, int]) -> _Score:
-            settings, fold = task
-            return _measure(training[fold].fit(settings).predict(rows.where(F.col("fold") == fold)))
-
-        trials = dict(zip(tasks, run_fits(trial, tasks, rows)))
-    scores = {settings: _pooled([trials[settings, fold] for fold in range(folds)]) for settings in grid}
+    rows = stored(encoded.select(*FEATURE_COLUMNS, "status", (hash_bucket() % folds).alias("fold")), "folds")
+    fitted = fit_together(rows, [F.col("fold") != fold for fold in range(folds)], grid)
+    trials = run_fits(lambda fold: _measure(rows.where(F.col("fold") == fold), fitted[fold][1]), range(folds), rows)
+    scores = {settings: _pooled(by_fold) for settings, by_fold in zip(grid, zip(*trials))}
     best = min(grid, key=lambda settings: scores[settings].log_loss or 0.0)
     results = [(each.reg_param, each.elastic_net, *scores[each], each is best) for each in grid]
     return small_frame(encoded.sparkSession, results, _TRIAL_SCHEMA)
@@ -75,20 +71,26 @@ def cross_validate(
 
 def backtest_by_year(labelled: DataFrame, settings: FitSettings = CONVERGED) -> DataFrame:
     """Predict each year from the years before it. The code indexes, too, know only those years."""
-    years = sorted(row.year for row in labelled.select("year").distinct().collect())
+    rows = stored(labelled.select(*SCHEDULE_FIELDS, "status").sortWithinPartitions("year"), "years")
+    counts = checkpointed(code_counts(rows, "year"))
+    years = sorted(row.year for row in counts.select("year").distinct().collect())
 
     def trial(year: int) -> tuple:
-        earlier = labelled.where(F.col("year") < year)
-        codes = fit_codes(earlier)
-        training = TrainingSet(codes.encode(earlier))
-        score = _measure(training.fit(settings).predict(codes.encode(labelled.where(F.col("year") == year))))
-        return year, training.size, score.flight_count, score.accuracy, score.log_loss
+        is_earlier = F.col("year") < year
+        earlier_counts = counts.where(is_earlier).groupBy("column_name", "code")
+        codes = codes_by_count(earlier_counts.agg(F.sum("flight_count").alias("flight_count")))
+        ((training, classifiers),) = fit_together(codes.encode(rows.where(is_earlier)), [F.lit(True)], [settings])
+        (score,) = _measure(codes.encode(rows.where(F.col("year") == year)), classifiers)
+        return year, training.class_sizes.sum(), score.flight_count, score.accuracy, score.log_loss
 
-    return small_frame(labelled.sparkSession, run_fits(trial, years[1:], labelled), _BACKTEST_SCHEMA)
+    return small_frame(labelled.sparkSession, run_fits(trial, years[1:], rows), _BACKTEST_SCHEMA)
 
 
-def _measure(scored: DataFrame) -> _Score:
-    return _Score(*quality(scored.select(outcome().alias("outcome"))).select(*_Score._fields).first())
+def _measure(encoded: DataFrame, classifiers: Sequence[LinearClassifier]) -> list[_Score]:
+    """Judge all classifiers in one scan."""
+    outcomes = outcomes_by_model(encoded, {number: each.predict for number, each in enumerate(classifiers)})
+    measured = {row[0]: row[1:] for row in quality(outcomes, "model").select("model", *_Score._fields).collect()}
+    return [_Score(*measured.get(number, ())) for number in range(len(classifiers))]
 
 
 def _pooled(folds: Sequence[_Score]) -> _Score:

@@ -1,6 +1,6 @@
 """Put saved models to use and watch them. All inputs are complete: they have the nine schedule fields."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -40,16 +40,16 @@ def corrections(predictions: DataFrame, saved: SavedModel) -> DataFrame:
     return rescored.where(~F.col("old_predict").eqNullSafe(F.col("predict")))
 
 
-def outcomes_by_model(labelled: DataFrame, models: Mapping[int | str, StatusModel]) -> DataFrame:
-    """One row per flight and ``model`` (its key in ``models``) with the ``outcome``, from a single scan."""
+def outcomes_by_model(labelled: DataFrame, models: Mapping[int | str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """One row per flight and ``model`` (the key of its scoring function) with the ``outcome``, from a single scan."""
     if not models:
         raise LookupError("there is no model to judge")
     rows, results = labelled, [f"_result{position}" for position in range(len(models))]
-    for column, (name, model) in zip(results, models.items()):
+    for column, (name, score) in zip(results, models.items()):
         result = F.struct(F.lit(name).alias("model"), outcome().alias("outcome")).alias(column)
         # Spark compiles what follows a generator over all columns as a method of its own. One method for all
         # models would be too long for the JVM to optimise.
-        rows = model.score(rows).select(*rows.columns, result).select(F.inline(F.array(F.struct("*"))))
+        rows = score(rows).select(*rows.columns, result).select(F.inline(F.array(F.struct("*"))))
     return rows.select(*labelled.columns, F.inline(F.array(*results)))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from routecast.functions.splits import TEST, is_train
 from routecast.functions.status import class_name
+from routecast.models.explanation import explain
 from routecast.models.serving import answer, outcomes_by_model
 from routecast.operators import evaluation
 from routecast.plans.features import training_frame
@@ -25,9 +26,15 @@ def prediction_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select("flight_id", *PREDICTION_SCHEMA.names)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each input of a flight speaks for its predicted class against the runner-up."""
+    explained = explain(training_frame(spark, data_dir), Dataset(spark, data_dir).models().current().model)
+    return explained.select("flight_id", "prediction", "runner_up", "base_margin", "contributions", "top_field")
+
+
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and log loss of every saved model, on all flights and on the test side of the hash split."""
-    models = {saved.version: saved.model for saved in Dataset(spark, data_dir).models().history()}
+    models = {saved.version: saved.model.score for saved in Dataset(spark, data_dir).models().history()}
     scopes = F.when(is_train(), F.lit(["all"])).otherwise(F.lit(["all", TEST]))
     outcomes = outcomes_by_model(training_frame(spark, data_dir).withColumn("scopes", scopes), models).select(
         F.col("model").cast("bigint").alias("model_version"), F.explode("scopes").alias("scope"), "outcome"

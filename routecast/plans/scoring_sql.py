@@ -1,6 +1,6 @@
 """What the plans in ``scoring`` return, in DuckDB's SQL."""
 
-from routecast.plans.sql_parts import CODES, LABELLED, SCHEDULE, scored
+from routecast.plans.sql_parts import CODES, CURRENT_MODEL, LABELLED, SCHEDULE, SCHEDULE_NAMES, features, scored, scores
 
 _SCORED = scored(LABELLED)
 _CLASSES = "(VALUES (0), (1), (2), (3)) classes(class_no)"
@@ -12,6 +12,18 @@ SCORED_FLIGHTS = f"""
 
 PREDICTION_RECORDS = f"SELECT flight_id, {SCHEDULE}, predicted_name AS predict FROM {_SCORED}"
 
+EXPLAINED_PREDICTIONS = f"""
+    WITH encoded AS (SELECT flight_id, intercepts, coefficients, {features()} AS x FROM {LABELLED}, {CURRENT_MODEL}),
+    centre AS (SELECT [{", ".join(f"avg(x[{place}])" for place in range(1, 10))}] AS means FROM encoded),
+    ranked AS (SELECT *, list_grade_up([-score FOR score IN own]) AS best
+        FROM (SELECT *, {scores("x")} AS own, {scores("means")} AS at_mean FROM encoded, centre))
+    SELECT *, {SCHEDULE_NAMES}[list_position(contributions, list_max(contributions))] AS top_field
+    FROM (SELECT flight_id, (best[1] - 1)::DOUBLE AS prediction, (best[2] - 1)::DOUBLE AS runner_up,
+            at_mean[best[1]] - at_mean[best[2]] AS base_margin,
+            [(coefficients[9 * best[1] - 9 + j] - coefficients[9 * best[2] - 9 + j]) * (x[j] - means[j])
+                FOR j IN range(1, 10)] AS contributions
+        FROM ranked)"""
+
 ACCURACY_BY_MODEL = f"""
     SELECT model_version, scope, count(*) AS flight_count, count(*) FILTER (status = prediction) AS correct_count,
         avg((status = prediction)::INTEGER) AS accuracy, avg(-ln(greatest(p[status + 1], 1e-15))) AS log_loss

@@ -34,16 +34,20 @@ def class_counts(class_number: str) -> str:
         count(*) FILTER ({class_number} = 3) AS cancel_diverted_count"""
 
 
-def scores(zero_indexes: bool = False) -> str:
-    """The list of four scores, for a row that has the columns of a schedule and of a saved model."""
+def features(zero_indexes: bool = False) -> str:
+    """The list of nine features, for a row that has the columns of a schedule and of a saved model."""
     lists = dict(zip(CODES, ("carrier_labels", "origin_labels", "dest_labels")))
     indexes = {
         code: "0" if zero_indexes else f"coalesce(list_position({labels}, {code}) - 1, len({labels}))"
         for code, labels in lists.items()
     }
-    features = ", ".join(indexes.get(name, name) for name in SCHEDULE_NAMES)
+    return f"[{', '.join(indexes.get(name, name) for name in SCHEDULE_NAMES)}]::DOUBLE[]"
+
+
+def scores(inputs: str = features()) -> str:
+    """The list of four scores for a list of features, in a row that has the columns of a saved model."""
     return f"""list_transform([0, 1, 2, 3], lambda k:
-        intercepts[k + 1] + list_dot_product(coefficients[9 * k + 1 : 9 * k + 9], [{features}]::DOUBLE[]))"""
+        intercepts[k + 1] + list_dot_product(coefficients[9 * k + 1 : 9 * k + 9], {inputs}))"""
 
 
 def scored(rows: str, models: str = CURRENT_MODEL) -> str:

@@ -9,6 +9,7 @@ from routecast.plans.sql_parts import (
     SCHEDULE,
     SCHEDULE_NAMES,
     VALID_FLIGHT_MESSAGES,
+    features,
     scored,
     scores,
 )
@@ -69,7 +70,7 @@ FEATURE_DRIFT = f"""
 CLASSES_WITHOUT_CODE_LISTS = f"""
     SELECT list_position(saved, list_max(saved)) - 1 AS saved_class,
         list_position(zeroed, list_max(zeroed)) - 1 AS zero_index_class, count(*) AS message_count
-    FROM (SELECT {scores()} AS saved, {scores(zero_indexes=True)} AS zeroed
+    FROM (SELECT {scores()} AS saved, {scores(features(zero_indexes=True))} AS zeroed
         FROM {VALID_FLIGHT_MESSAGES}, {CURRENT_MODEL})
     GROUP BY 1, 2"""
 

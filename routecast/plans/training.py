@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.functions.splits import hash_side, is_train
-from routecast.jobs.training import promote_if_better, train
+from routecast.jobs.training import promote_if_better, stored_report, train
 from routecast.models import selection
 from routecast.models.categorical import fit_categorical
 from routecast.models.codes import fit_codes
 from routecast.models.fitting import CONVERGED, TrainingSet
 from routecast.models.tree import fit_tree
 from routecast.operators.evaluation import PROBABILITY_COLUMNS
+from routecast.operators.frames import small_frame
 from routecast.operators.history import majority_baseline
 from routecast.operators.labelling import hash_sides, training_rows
 from routecast.plans.features import training_frame
-from routecast.schema import DISRUPTED
+from routecast.schema import DISRUPTED, DOUBLE, LONG, TEXT, record
 from routecast.sources import files
 from routecast.sources.dataset import Dataset
 from routecast.sources.model_registry import ModelRegistry
@@ -25,6 +26,14 @@ from routecast.workspace import new_work_folder
 
 logger = logging.getLogger(__name__)
 
+_REPORT_SCHEMA = record(
+    column_name=TEXT,
+    **dict.fromkeys(("missing_values", "missing_after_drop", "total_rows", "used_rows", "train_rows"), LONG),
+    train_share=DOUBLE,
+    correct_count=LONG,
+    test_correct_count=LONG,
+)
+
 
 def train_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job into a new registry, and return every complete flight as that model scores it."""
@@ -33,6 +42,20 @@ def train_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("flight_id", "status", "split", "prediction", *PROBABILITY_COLUMNS)
 
 
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job, and return the report that it leaves beside the model, with a row per kept column."""
+    registry = ModelRegistry(spark, new_work_folder(spark, "models"))
+    _, unsaved = train(Dataset(spark, data_dir).flights(), registry)
+    # Without a complete flight there is no model to leave a report beside.
+    report = stored_report(registry) or unsaved
+    sizes = (report.table_rows, report.used_rows, report.train_rows, report.train_share)
+    rows = [
+        (name, missing, report.missing_after_drop[name], *sizes, report.correct_rows, report.correct_test_rows)
+        for name, missing in report.missing_values.items()
+    ]
+    return small_frame(spark, rows, _REPORT_SCHEMA)
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Challenge a copy of the current model with a fresh fit; the one with the lower log loss is chosen."""
     dataset, registry = Dataset(spark, data_dir), ModelRegistry(spark, new_work_folder(spark, "models"))

@@ -1,23 +1,20 @@
-"""Saved models: one Parquet row each, with weights and code lists. The highest version is the current one.
-
-A model with too many codes to list has null lists, and keeps its codes in a table beside its row.
-"""
+"""Saved models: one Parquet row each, with weights, code lists and label rule. The highest version is the current one."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.models.codes import FEATURE_COLUMNS, CodeLists, Codes, CodeTable
+from routecast.models.codes import FEATURE_COLUMNS, MAX_LISTED_CODES, CodeLists, Codes, CodeTable
 from routecast.models.linear import LinearClassifier, SavedModel, StatusModel
-from routecast.operators.frames import small_frame
-from routecast.schema import SAVED_MODEL_SCHEMA
+from routecast.operators.frames import small_frame, union_all
+from routecast.schema import DOUBLE, SAVED_MODEL_SCHEMA
 from routecast.sources import files
 
 _LABEL_COLUMNS = {"uniquecarrier": "carrier_labels", "origin": "origin_labels", "dest": "dest_labels"}
 
-# The underscore keeps the table out of the scan of the models' rows.
-_CODE_TABLE = "_codes/index"
+# The underscore keeps the report out of the scan of the models' rows.
+_REPORT_FILE = "_report.json"
 
 
 class NoModelError(LookupError):
@@ -26,10 +23,14 @@ class NoModelError(LookupError):
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """A folder of saved models. Saving replaces the current model but keeps the earlier ones."""
+    """A folder of saved models. Saving replaces the current model but keeps the earlier ones.
+
+    A model with over ``max_listed`` codes is saved like any other, but its lists stay on the executors when it is loaded.
+    """
 
     spark: SparkSession
     path: str
+    max_listed: int = MAX_LISTED_CODES
 
     def current(self) -> SavedModel:
         """The model with the highest version."""
@@ -49,22 +50,41 @@ class ModelRegistry:
         at_start = rows.where(saved_at <= first_micros).agg(F.max(saved_at)).scalar()
         return self._load(rows.where(saved_at.between(F.nvl(at_start, F.lit(first_micros)), last_micros)))
 
-    def save(self, model: StatusModel, version: int | None = None, saved_at_micros: int | None = None) -> int:
-        """Store a model, by default as the next version as of now, and return the version. It must be a new one."""
-        if version is None:
-            version = (self._rows().agg(F.max("model_version")).first()[0] or 0) + 1
+    def late_is_positive_versions(self) -> list[int]:
+        """The versions whose labels count positive delays as late."""
+        return [row.model_version for row in self._rows().where("late_is_positive").select("model_version").collect()]
+
+    def next_version(self) -> int:
+        """The version that a model saved now gets."""
+        return (self._rows().agg(F.max("model_version")).first()[0] or 0) + 1
+
+    def save(
+        self, model: StatusModel, version: int | None = None, saved_at_micros: int | None = None, report: str = ""
+    ) -> int:
+        """Store a model, by default as the next version as of now, and return the version. It must be a new one.
+
+        The ``report`` on its training appears together with it.
+        """
+        version = self.next_version() if version is None else version
         is_listed = isinstance(model.codes, CodeLists)
         labels = [model.codes.labels[name] if is_listed else None for name in _LABEL_COLUMNS]
         coefficients = [weight for weights in model.classifier.coefficients for weight in weights]
-        row = (version, None, *labels, model.classifier.intercepts, coefficients)
+        row = (version, None, *labels, model.classifier.intercepts, coefficients, model.late_is_positive)
         saved_at = F.current_timestamp() if saved_at_micros is None else F.timestamp_micros(F.lit(saved_at_micros))
         saved = small_frame(self.spark, [row], SAVED_MODEL_SCHEMA).withColumn("saved_at", saved_at)
+        if not is_listed:
+            saved = _with_lists_of(model.codes, saved)
         with files.atomic_folder(self.spark, self._folder_of(version)) as draft:
             saved.write.parquet(draft)
-            if not is_listed:
-                model.codes.index.write.parquet(f"{draft}/{_CODE_TABLE}")
+            if report:
+                files.write_text(self.spark, f"{draft}/{_REPORT_FILE}", report)
         return version
 
+    def report(self, version: int) -> str:
+        """The report that was saved with a version; empty if there is none."""
+        path = f"{self._folder_of(version)}/{_REPORT_FILE}"
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
+
     def _folder_of(self, version: int) -> str:
         return f"{self.path}/version-{version}"
 
@@ -74,16 +94,36 @@ class ModelRegistry:
         return self.spark.read.schema(SAVED_MODEL_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def _load(self, rows: DataFrame) -> list[SavedModel]:
-        fetched = rows.withColumn("saved_at", F.unix_micros("saved_at")).collect()
+        fits = sum(map(F.size, _LABEL_COLUMNS.values())) <= self.max_listed
+        short_lists = {column: F.when(fits, F.col(column)) for column in _LABEL_COLUMNS.values()}
+        fetched = rows.withColumns({"saved_at": F.unix_micros("saved_at"), **short_lists}).collect()
         return [
-            SavedModel(row.model_version, row.saved_at, StatusModel(self._codes_of(row), _classifier_of(row)))
+            SavedModel(row.model_version, row.saved_at, self._model_of(row))
             for row in sorted(fetched, key=lambda row: row.model_version)
         ]
 
+    def _model_of(self, row: Row) -> StatusModel:
+        return StatusModel(self._codes_of(row), _classifier_of(row), bool(row.late_is_positive))
+
     def _codes_of(self, row: Row) -> Codes:
-        if row.carrier_labels is None:
-            return CodeTable(self.spark.read.parquet(f"{self._folder_of(row.model_version)}/{_CODE_TABLE}"))
-        return CodeLists({name: tuple(row[column]) for name, column in _LABEL_COLUMNS.items()})
+        if row.carrier_labels is not None:
+            return CodeLists({name: tuple(row[column]) for name, column in _LABEL_COLUMNS.items()})
+        own = self._rows().where(F.col("model_version") == row.model_version)
+        lists = own.select(*_LABEL_COLUMNS.values()).toDF(*_LABEL_COLUMNS).unpivot([], None, "column_name", "codes")
+        index = lists.select("column_name", F.posexplode("codes").alias("code_index", "code"))
+        return CodeTable(index.withColumn("code_index", F.col("code_index").cast(DOUBLE)))
+
+
+def _with_lists_of(codes: CodeTable, saved: DataFrame) -> DataFrame:
+    """Fill in the lists of a model's row without fetching them."""
+
+    def in_order(name: str) -> Column:
+        entry = F.when(F.col("column_name") == name, F.struct("code_index", "code"))
+        return F.sort_array(F.collect_list(entry))["code"]
+
+    columns = {column: F.first(column, ignorenulls=True) for column in saved.columns}
+    columns |= {column: in_order(name) for name, column in _LABEL_COLUMNS.items()}
+    return union_all([saved, codes.index]).agg(*(value.alias(column) for column, value in columns.items()))
 
 
 def _classifier_of(row: Row) -> LinearClassifier:

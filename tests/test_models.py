@@ -1,7 +1,9 @@
 """Encoding, fitting and the training jobs on small made-up tables."""
 
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +11,8 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from routecast.jobs.training import adopt_mllib_model, promote_if_better, train
+from routecast.jobs.training import adopt_mllib_model, promote_if_better, stored_report, train
+from routecast.models import newton
 from routecast.models.categorical import fit_categorical
 from routecast.models.codes import FEATURE_COLUMNS, INDEX_COLUMNS, CodeLists, CodeTable, fit_codes
 from routecast.models.fitting import CONVERGED, FitSettings, TrainingSet
@@ -83,12 +86,36 @@ def test_only_fields_that_matter_get_effects(spark):
     ]
     labelled = training_rows(flight_frame(spark, rows))
     scored = fit_categorical(labelled).score(labelled)
-    assert rows_of(scored.select("origin", "p3").distinct()) == [
+    assert rows_of(scored.select("origin", F.round("p3", 6)).distinct()) == [
         ("CALM", pytest.approx(0.1, abs=0.02)),
         ("STORMY", pytest.approx(0.75, abs=0.02)),
     ]
 
 
+def test_every_category_has_a_feature_and_a_rare_one_with_a_strong_signal_an_effect(spark):
+    common = flight_frame(spark, [flight()]).drop("origin", "cancelled").join(spark.range(1_000_000))
+    origin = "CASE WHEN id < 90 THEN 'STORMY' WHEN id = 90 THEN 'ONCE' ELSE 'HUB' END AS origin"
+    model = fit_categorical(training_rows(common.selectExpr("*", origin, "int(id < 90 OR id % 10 = 1) AS cancelled")))
+
+    assert "origin=ONCE" in model.stages.stages[0].vocabulary
+    probes = training_rows(flight_frame(spark, [flight(origin=code) for code in ("HUB", "STORMY")]))
+    risks = dict(rows_of(model.score(probes).select("origin", "p3")))
+    assert risks["HUB"] == pytest.approx(0.1, abs=0.01) and risks["STORMY"] > 0.2
+
+
+def test_joint_fits_take_few_passes_and_cope_with_absent_classes_and_empty_subsets(spark, monkeypatch):
+    flights, passes, one_pass = encoded(learnable(spark)), [], newton._derivative_sums
+    monkeypatch.setattr(newton, "_derivative_sums", lambda *given: passes.append(1) or one_pass(*given))
+    conditions = [F.col("status").isin(classes) for classes in ([0, 1, 2, 3], [1, 3], [2], [9])]
+    fitted = newton.fit_together(flights, conditions, [CONVERGED, replace(CONVERGED, elastic_net=0.5)])
+
+    assert len(passes) <= 10
+    for condition, (_, (classifier, _)) in zip(conditions, fitted):
+        by_mllib = TrainingSet(flights.where(condition)).fit(replace(CONVERGED, tolerance=1e-9))
+        ours, theirs = (rows_of(each.predict(flights).select("flight_id", "p1", "p2")) for each in (classifier, by_mllib))
+        assert np.allclose(ours, theirs, atol=0.005)
+
+
 def test_without_varying_features_the_model_gives_the_class_shares(spark):
     flights = encoded(flight_frame(spark, [flight(), flight(), flight(), flight(cancelled=1)]))
     for balanced, shares in ((False, (0.75, 0.25)), (True, (0.5, 0.5))):
@@ -113,6 +140,18 @@ def test_training_reports_on_the_table_and_saves_the_model(spark, registry):
     assert rows_of(reloaded.select("distance", "p1")) == rows_of(scored.select("distance", "p1"))
 
 
+def test_a_model_is_challenged_under_its_own_label_rule_and_its_report_goes_with_it(spark, registry):
+    late = learnable(spark).withColumns({name: -F.col(name) for name in ("arrdelay", "depdelay")})
+    _, report = train(late, registry, FitSettings(reg_param=5), late_is_positive=True)
+    assert stored_report(registry) == report
+    assert ">= 15" in report.label_rule and report.fit_settings["reg_param"] == 5
+
+    promote_if_better(late, registry)
+    promoted = registry.current()
+    assert promoted.version == 2 and promoted.model.late_is_positive and stored_report(registry) is None
+    assert promoted.model.score(training_rows(late, late_is_positive=True)).where("prediction <> status").count() == 0
+
+
 def test_nothing_is_saved_without_flights_to_learn_from(spark, registry):
     scored, report = train(flight_frame(spark, [flight(origin=None)]), registry)
     assert report.model_version is None and scored.count() == 0 and registry.history() == []
@@ -161,6 +200,7 @@ def test_an_adopted_model_scores_as_it_does_in_mllib(spark, registry, tmp_path,
     ("plan", "rows"),
     [
         (training.train_status_model, 0),
+        (training.training_report, 10),
         (training.retrain_and_promote, 2),
         (training.regularization_path, 0),
         (training.tune_regularization, 6),

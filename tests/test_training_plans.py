@@ -15,6 +15,7 @@ from tests.support import rows_of, run_sql
 PROBABILITIES = ["p0", "p1", "p2", "p3"]
 FITTING_PLANS = (
     training.train_status_model,
+    training.training_report,
     training.regularization_path,
     training.tune_regularization,
     training.yearly_backtest,
@@ -81,6 +82,16 @@ def test_the_standard_model_is_close_to_converged(result_of, flights, x):
     assert loss == pytest.approx(log_loss(exact, flights.status[used]), abs=0.02)
 
 
+def test_the_stored_report_agrees_with_the_table_and_the_scored_flights(data_dir, result_of):
+    scored = by_flight(result_of(training.train_status_model))
+    trained, correct = scored.split == "train", scored.status == scored.prediction
+    nulls = ", ".join(f"count(*) - count({name})" for name in SCHEDULE_FIELDS)
+    _, [(total, *missing)] = run_sql(data_dir, f"SELECT count(*), {nulls}, 0 FROM flights")
+    figures = (0, total, len(scored), trained.sum(), trained.mean(), correct.sum(), correct[~trained].sum())
+    expected = [(name, count, *figures) for name, count in zip((*SCHEDULE_FIELDS, "status"), missing)]
+    assert rows_of(result_of(training.training_report)) == sorted(expected)
+
+
 def test_weights_along_the_regularization_path(result_of, flights, x, train):
     path = result_of(training.regularization_path).toPandas()
     assert set(path.train_flights) == {train.sum()}
