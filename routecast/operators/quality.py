@@ -1,22 +1,22 @@
 """Faults in the flight table that its types do not rule out."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.functions.dates import flight_date, is_clock
+from routecast.operators.joins import lookup
 from routecast.schema import CODE_FIELDS, FLIGHT_COLUMNS
 
+# What makes rows the same scheduled flight, and what becomes of a row when the table is consolidated.
+FLIGHT_IDENTITY = ("year", "month", "dayofmonth", "flightnum", *CODE_FIELDS)
+KEPT, SUPERSEDED, INVALID, UNIDENTIFIED = "kept", "superseded", "invalid", "unidentified"
+
 
 def rule_violations(flights: DataFrame) -> DataFrame:
     """One row per flight and rule that it breaks. A missing value breaks none."""
-    has_date = F.isnotnull("year") & F.isnotnull("month") & F.isnotnull("dayofmonth")
-    broken = {
-        "bad_date": has_date & flight_date().isNull(),
-        "bad_clock": ~(is_clock("crsdeptime") & is_clock("crsarrtime")),
-        "bad_distance": F.col("distance") <= 0,
-        "bad_flag": ~(F.col("cancelled").isin(0, 1) & F.col("diverted").isin(0, 1)),
-    }
-    names = [F.when(condition, name) for name, condition in broken.items()]
+    names = _broken_rules()
     return (
         flights.where(F.coalesce(*names).isNotNull())
         .select("flight_id", F.explode(F.array(*names)).alias("rule_name"))
@@ -26,9 +26,51 @@ def rule_violations(flights: DataFrame) -> DataFrame:
 
 def repeated_rows(flights: DataFrame) -> DataFrame:
     """One row per group of flights that are equal in all 29 columns. Null equals null and NaN equals NaN."""
-    groups = flights.groupBy(*FLIGHT_COLUMNS).agg(
+    # Only rows whose hash repeats are shuffled whole.
+    hashed = flights.withColumn("hash", F.xxhash64(*FLIGHT_COLUMNS))
+    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    suspects = lookup(hashed, repeated, ["hash"], ["flight_id"], how="semi")
+    groups = suspects.groupBy(*FLIGHT_COLUMNS).agg(
         F.min("flight_id").alias("first_flight_id"),
         F.max("flight_id").alias("last_flight_id"),
         F.count("*").alias("copies"),
     )
     return groups.where("copies > 1").select("first_flight_id", "last_flight_id", "copies", *CODE_FIELDS)
+
+
+def with_tidy_codes(flights: DataFrame) -> DataFrame:
+    """Strip the spaces around each code and put a to z in capitals. An empty code becomes null."""
+    tidied = {name: F.translate(F.trim(name), ascii_lowercase, ascii_uppercase) for name in CODE_FIELDS}
+    return flights.withColumns({name: F.nullif(code, F.lit("")) for name, code in tidied.items()})
+
+
+def with_current_row(flights: DataFrame) -> DataFrame:
+    """Add each row's ``outcome``, and the ``kept_id`` of the row that now stands for its scheduled flight.
+
+    A row that lacks part of the ``FLIGHT_IDENTITY``, with tidy codes, is ``unidentified``; one that breaks a rule is
+    ``invalid``. Neither has a ``kept_id``. Of the others, each flight's highest id is ``kept`` and supersedes the rest.
+    """
+    tidied = with_tidy_codes(flights.select("*", F.struct("*").alias("unchanged")))
+    is_unidentified = F.greatest(*map(F.isnull, FLIGHT_IDENTITY))
+    fault = F.when(is_unidentified, UNIDENTIFIED).when(F.coalesce(*_broken_rules()).isNotNull(), INVALID)
+    judged = tidied.withColumn("fault", fault)
+
+    # Most flights have one row, and need no entry here.
+    sound = judged.where("fault IS NULL").groupBy(*FLIGHT_IDENTITY)
+    contested = sound.agg(F.max("flight_id").alias("last_id"), F.count("*").alias("rows")).where("rows > 1")
+    kept_id = F.when(F.isnull("fault"), F.coalesce("last_id", "flight_id"))
+    outcome = F.coalesce("fault", F.when(kept_id == F.col("flight_id"), KEPT).otherwise(SUPERSEDED))
+    matched = lookup(judged, contested, FLIGHT_IDENTITY, ["flight_id"])
+    return matched.select("unchanged.*", outcome.alias("outcome"), kept_id.alias("kept_id"))
+
+
+def _broken_rules() -> list[Column]:
+    """For each rule its name if the flight breaks it, and null otherwise."""
+    has_date = F.isnotnull("year") & F.isnotnull("month") & F.isnotnull("dayofmonth")
+    broken = {
+        "bad_date": has_date & flight_date().isNull(),
+        "bad_clock": ~(is_clock("crsdeptime") & is_clock("crsarrtime")),
+        "bad_distance": F.col("distance") <= 0,
+        "bad_flag": ~(F.col("cancelled").isin(0, 1) & F.col("diverted").isin(0, 1)),
+    }
+    return [F.when(condition, name) for name, condition in broken.items()]

@@ -1,6 +1,8 @@
 """What the plans in ``flight_table`` return, in DuckDB's SQL."""
 
-from routecast.plans.sql_parts import ALL_COLUMNS, FLIGHT_DATE, SCHEDULE
+from string import ascii_lowercase, ascii_uppercase
+
+from routecast.plans.sql_parts import ALL_COLUMNS, CODES, FLIGHT_DATE, SCHEDULE
 from routecast.schema import DOUBLE, FLIGHT_SCHEMA, TEXT
 
 STORED_FLIGHTS = f"SELECT {ALL_COLUMNS} FROM flights"
@@ -43,3 +45,17 @@ REPEATED_FLIGHTS = f"""
     SELECT min(flight_id) AS first_flight_id, max(flight_id) AS last_flight_id, count(*) AS copies,
         uniquecarrier, origin, dest
     FROM flights GROUP BY {ALL_COLUMNS} HAVING count(*) > 1"""
+
+_TIDY_CODES = ", ".join(
+    f"nullif(translate(trim({code}, ' '), '{ascii_lowercase}', '{ascii_uppercase}'), '') AS {code}" for code in CODES
+)
+
+CONSOLIDATED_ROWS = f"""
+    WITH judged AS (
+        SELECT *, CASE WHEN list_count([year, month, dayofmonth, flightnum]) + list_count([uniquecarrier, origin, dest]) < 7
+            THEN 'unidentified' WHEN flight_id IN (SELECT flight_id FROM ({RULE_VIOLATIONS})) THEN 'invalid' END AS fault
+        FROM (SELECT * REPLACE ({_TIDY_CODES}) FROM flights))
+    SELECT flight_id, uniquecarrier, origin, dest, coalesce(fault, if(last = flight_id, 'kept', 'superseded')) AS outcome,
+        if(fault IS NULL, last, NULL) AS kept_id
+    FROM (SELECT *, max(flight_id) OVER same AS last FROM judged
+        WINDOW same AS (PARTITION BY fault, year, month, dayofmonth, flightnum, uniquecarrier, origin, dest))"""

@@ -64,8 +64,9 @@ class ParquetFlightTable:
 class DatabaseFlightTable:
     """A flight table behind JDBC. ``properties`` hold the credentials and any other connection options.
 
-    It is read in up to ``connections`` parallel ranges of month and day, so that even a single busy month is
-    shared out. It is written over at most as many connections, with one transaction for each.
+    It is read in about ``connections`` parallel ranges: by month, and within those by id, so that even a single busy
+    day is shared out. An index on the id spares each range a full scan. A table without ids is cut by day instead.
+    It is written over at most as many connections, with one transaction for each.
     """
 
     spark: SparkSession
@@ -95,11 +96,34 @@ class DatabaseFlightTable:
 
     def read(self) -> DataFrame:
         month_ranges = min(12, self.connections // math.isqrt(self.connections))
-        day_ranges = min(31, self.connections // month_ranges)
         # The outer ranges are open-ended and the first takes the nulls, so impossible dates arrive too.
+        by_month = _ranges("month", [1 + 12 * step // month_ranges for step in range(1, month_ranges)])
+        if self.with_ids:
+            return self._read_by_id(by_month)
+        day_ranges = min(31, self.connections // month_ranges)
         scan = self._reader().load(partitionColumn="month", lowerBound=1, upperBound=13, numPartitions=month_ranges)
-        by_month = _conformed(scan, self.with_ids)
-        return union_all(by_month.where(days) for days in _day_ranges(day_ranges))
+        by_day = _ranges("dayofmonth", [1 + 31 * step // day_ranges for step in range(1, day_ranges)])
+        return union_all(_conformed(scan, with_ids=False).where(days) for days in by_day)
+
+    def _read_by_id(self, month_ranges: list[Column]) -> DataFrame:
+        """Give each month range connections by its share of the rows, and cut it evenly between its own ids."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = {name.lower(): dialect.quoteIdentifier(name) for name in self._reader().load().columns}
+        month, key = quoted["month"], quoted["flight_id"]
+        tally = f"SELECT {month}, count(*) AS n, min({key}) AS low, max({key}) AS high FROM {self.table} GROUP BY {month}"
+        months = self._reader().load(dbtable=f"({tally}) months")
+        place = F.coalesce(*(F.when(within, number) for number, within in enumerate(month_ranges)))
+        extents = {row[0]: row[1:] for row in months.groupBy(place).agg(F.sum("n"), F.min("low"), F.max("high")).collect()}
+
+        spare, rows_left = self.connections - len(month_ranges), sum(rows for rows, _, _ in extents.values())
+        scans = []
+        for number, within in enumerate(month_ranges):
+            rows, low, high = (value or 0 for value in extents.get(number, (0, 0, 0)))
+            more = round(spare * rows / rows_left) if rows else 0
+            spare, rows_left = spare - more, rows_left - rows
+            scan = self._reader().load(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=1 + more)
+            scans.append(_conformed(scan, with_ids=True).where(within))
+        return union_all(scans)
 
     @property
     def _is_derby(self) -> bool:
@@ -154,11 +178,10 @@ def _require_columns(existing: DataFrame, schema: StructType, name: str) -> None
         raise ValueError(f"{name} is no flight table; missing or of another type: {', '.join(unfit)}")
 
 
-def _day_ranges(count: int) -> list[Column]:
-    """Conditions on the day of the month that between them take every row once."""
-    day = F.col("dayofmonth")
-    cuts = [1 + 31 * step // count for step in range(1, count)]
+def _ranges(column: str, cuts: list[int]) -> list[Column]:
+    """Conditions on a column that between them take every row once."""
+    value = F.col(column)
     if not cuts:
         return [F.lit(True)]
-    inner = [(day >= low) & (day < high) for low, high in zip(cuts, cuts[1:])]
-    return [day.isNull() | (day < cuts[0]), *inner, day >= cuts[-1]]
+    inner = [(value >= low) & (value < high) for low, high in zip(cuts, cuts[1:])]
+    return [value.isNull() | (value < cuts[0]), *inner, value >= cuts[-1]]

@@ -93,6 +93,13 @@ def test_parallel_ranges_take_every_row_once(spark, database_url, connections):
     assert rows_of(table.read()) == rows_of(flights)
 
 
+def test_a_busy_day_is_read_over_several_connections(spark, database_url):
+    table = DatabaseFlightTable(spark, database_url, workspace.unique_name("flights"), with_ids=True)
+    table.append(flight_frame(spark, [*map(flight, range(100)), flight(None), flight(1 << 40, month=12)]))
+    sizes = [rows for _, rows in table.read().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 102 and max(sizes) <= 25
+
+
 def test_texts_are_bounded_where_the_database_allows_it(spark, database_url, monkeypatch):
     monkeypatch.setattr(DatabaseFlightTable, "_is_derby", False)
     table = table_at(spark, database_url, workspace.unique_name("flights"))
@@ -172,15 +179,17 @@ class TestRegistry:
         with pytest.raises(LookupError):
             ModelRegistry(spark, str(tmp_path / "models")).current()
 
-    def test_codes_too_many_to_list_are_saved_as_a_table(self, spark, tmp_path):
-        known, scored = (flight_frame(spark, [flight(origin=code) for code in codes]) for codes in ("aabc", "abcZ"))
-        registry = ModelRegistry(spark, str(tmp_path))
-        registry.save(replace(self.MODEL, codes=fit_codes(known, max_listed=2)))
-
-        (reloaded,) = registry.history()
-        assert isinstance(reloaded.model.codes, CodeTable)
-        with_lists = replace(self.MODEL, codes=fit_codes(known))
-        assert rows_of(reloaded.model.score(scored)) == rows_of(with_lists.score(scored))
+    def test_codes_too_many_to_list_are_saved_in_the_same_format(self, spark, tmp_path):
+        known, scored = (flight_frame(spark, [flight(origin=code) for code in codes]) for codes in ("cacb", "abcZ"))
+        with_table, with_lists = (replace(self.MODEL, codes=fit_codes(known, limit)) for limit in (2, 9))
+        registry = ModelRegistry(spark, str(tmp_path), max_listed=2)
+        registry.save(with_lists)
+        registry.save(with_table)
+
+        first, second = rows_of(spark.read.parquet(f"{tmp_path}/*").drop("model_version", "saved_at"))
+        reloaded = registry.current().model
+        assert first == second and isinstance(reloaded.codes, CodeTable)
+        assert rows_of(reloaded.score(scored)) == rows_of(with_lists.score(scored))
 
     @pytest.mark.parametrize(
         ("first_hour", "last_hour", "versions"), [(0, 0, []), (0, 1, [1, 2]), (25, 30, [9]), (24, 99, [3, 9])]
