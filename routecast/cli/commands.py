@@ -8,9 +8,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from routecast.cli.options import DELIVERY, FIT, RESULT, STREAM, TABLE
-from routecast.jobs import ingest, republish, training
+from routecast.jobs import consolidation, ingest, recovery, republish, training
 from routecast.jobs.snapshot import write_snapshot
 from routecast.jobs.whole_system import run_whole_system
+from routecast.models import explanation
 from routecast.models.fitting import FitSettings
 from routecast.models.serving import answer
 from routecast.operators import evaluation, profiling
@@ -72,6 +73,14 @@ def watch_csv(spark: SparkSession, args: Namespace) -> None:
     csv_watcher.start_csv_watcher(_delivery(spark, args), table, quarantine, _run(args)).awaitTermination()
 
 
+@command(*TABLE, "--target", "--target-name", "--set-aside")
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Copy a table that has flight ids to a new one with one current row per scheduled flight."""
+    target = table_at(spark, args.target, args.target_name, with_ids=True, connections=args.connections)
+    others = consolidation.set_aside_rows(spark, args.set_aside)
+    consolidation.consolidate(_flights(spark, args, with_ids=True), target, others).groupBy("outcome").count().show()
+
+
 @command(*TABLE)
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Print the type, range and missing values of each flight column."""
@@ -102,21 +111,28 @@ def adopt_model(spark: SparkSession, args: Namespace) -> None:
     print("saved as version", training.adopt_mllib_model(args.mllib_model, _flights(spark, args), registry))
 
 
-@command(*TABLE, "--models", "--late-is-positive", *RESULT)
+@command(*TABLE, "--models", *RESULT)
 def score_table(spark: SparkSession, args: Namespace) -> None:
     """Give each complete flight of the table its true and its predicted class."""
-    labelled = training_rows(_flights(spark, args), args.late_is_positive)
-    _hand_over(answer(labelled, ModelRegistry(spark, args.models).current()), args)
+    saved = ModelRegistry(spark, args.models).current()
+    _hand_over(answer(training_rows(_flights(spark, args), saved.model.late_is_positive), saved), args)
 
 
-@command(*TABLE, "--models", "--late-is-positive", *RESULT)
+@command(*TABLE, "--models", *RESULT)
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Give the current model's confusion matrix on the table."""
-    labelled = training_rows(_flights(spark, args), args.late_is_positive)
-    scored = ModelRegistry(spark, args.models).current().model.score(labelled)
+    model = ModelRegistry(spark, args.models).current().model
+    scored = model.score(training_rows(_flights(spark, args), model.late_is_positive))
     _hand_over(evaluation.confusion(scored).orderBy("status"), args)
 
 
+@command(*TABLE, "--models", *RESULT)
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """Tell for each complete flight which inputs speak for its predicted class against the runner-up."""
+    model = ModelRegistry(spark, args.models).current().model
+    _hand_over(explanation.explain(training_rows(_flights(spark, args), model.late_is_positive), model), args)
+
+
 @command(*DELIVERY, "--flights")
 def publish_csv(spark: SparkSession, args: Namespace) -> None:
     """Publish the schedules in the CSV exports to the flight topic."""
@@ -147,6 +163,14 @@ def score(spark: SparkSession, args: Namespace) -> None:
     stream.awaitTermination()
 
 
+@command("--state", *TABLE, "--predictions", "--models")
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Score a scorer's dead letters after repairing them, or completing them from a table that has flight ids."""
+    flights, saved = _flights(spark, args, with_ids=True), ModelRegistry(spark, args.models).current()
+    outcomes = recovery.recover(Run(args.state), flights, saved, topic_at(spark, args.predictions))
+    outcomes.groupBy("outcome").count().show()
+
+
 @command("--predictions", "--models")
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Publish corrections for the predictions that the current model disagrees with."""
@@ -162,11 +186,11 @@ def count(spark: SparkSession, args: Namespace) -> None:
     counter.start_counter(predictions, counts, _run(args), args.mode, args.keep_nulls).awaitTermination()
 
 
-@command("--predictions", *STREAM, "--mode", "--rows")
+@command("--predictions", *STREAM, "--mode")
 def show_counts(spark: SparkSession, args: Namespace) -> None:
     """Count the prediction topic by route onto the console."""
     predictions = topic_at(spark, args.predictions)
-    counter.start_console_counter(predictions, _run(args), args.mode, args.rows).awaitTermination()
+    counter.start_console_counter(predictions, _run(args), args.mode).awaitTermination()
 
 
 @command("--predictions", "--counts")
@@ -190,11 +214,11 @@ def count_distinct(spark: SparkSession, args: Namespace) -> None:
     _hand_over(job.read(), args)
 
 
-@command("--predictions", *STREAM, "--max-lateness", *RESULT)
+@command("--predictions", *STREAM, *RESULT)
 def count_hourly(spark: SparkSession, args: Namespace) -> None:
     """Count the prediction topic by departure airport and hour."""
     job = HourlyOriginCounts(spark, args.state)
-    job.start(topic_at(spark, args.predictions), args.every, args.max_lateness).awaitTermination()
+    job.start(topic_at(spark, args.predictions), args.every).awaitTermination()
     _hand_over(job.read(), args)
 
 
@@ -206,11 +230,12 @@ def monitor_repeats(spark: SparkSession, args: Namespace) -> None:
     _hand_over(job.read(), args)
 
 
-@command("--predictions", *TABLE, *STREAM, *RESULT)
+@command("--predictions", *TABLE, "--models", *STREAM, *RESULT)
 def monitor_accuracy(spark: SparkSession, args: Namespace) -> None:
     """Compare the published predictions, day by day, with a table that has flight ids."""
-    job = AccuracyMonitor(spark, args.state)
-    job.start(topic_at(spark, args.predictions), _flights(spark, args, with_ids=True), args.every).awaitTermination()
+    job = AccuracyMonitor(spark, args.state, ModelRegistry(spark, args.models))
+    predictions = topic_at(spark, args.predictions)
+    job.start(predictions, lambda: _flights(spark, args, with_ids=True), args.every).awaitTermination()
     _hand_over(job.read(), args)
 
 

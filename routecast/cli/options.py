@@ -16,6 +16,9 @@ OPTIONS = {
     "--table-name": {"default": DATABASE_TABLE, "help": "its name in a database (default: %(default)s)"},
     "--connections": {"type": int, "default": DATABASE_CONNECTIONS, "help": "to a database (default: %(default)s)"},
     "--into": {"required": True, "help": "folder of the table that this job keeps"},
+    "--target": {"required": True, "help": "new flight table: a folder or a jdbc: address"},
+    "--target-name": {"default": DATABASE_TABLE, "help": "its name in a database (default: %(default)s)"},
+    "--set-aside": {"required": True, "help": "folder for the rows that are not kept"},
     "--models": {"required": True, "help": "folder of the saved models"},
     "--mllib-model": {"required": True, "help": "folder of a LogisticRegressionModel saved by MLlib"},
     "--max-iter": {"type": int, "default": FitSettings.max_iter, "help": "of the fit (default: %(default)s)"},
@@ -33,7 +36,6 @@ OPTIONS = {
     "--follow-models": {"action": "store_true", "help": "score by the model in force at each message's time"},
     "--mode": {"choices": ("update", "complete"), "default": "update", "help": "changed routes, or all"},
     "--keep-nulls": {"action": "store_true", "help": "write a missing origin or dest as null; default: leave it out"},
-    "--max-lateness": {"help": "drop messages later than this (e.g. '3 days') to bound the state; default: count all"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print (default: %(default)s)"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of those that list-queries prints"},
     "--data": {"required": True, "help": "dataset folder"},

@@ -1,10 +1,11 @@
 """JSON message values."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Without this, the parser picks up again in the middle of a text and may invent fields from its remainder.
 _READ_OPTIONS = {"allowUnquotedControlChars": "true"}
@@ -35,10 +36,8 @@ def skeleton(text: Column) -> Column:
 
 def field_types(text: Column) -> Column:
     """An array of ``(field_name, json_type)`` for the top level of an object; null if it is no object."""
-    # Read as text, the number 7 and the string "7" look alike; so every string is first tagged with an "s".
-    tagged = F.from_json(F.regexp_replace(text, _JSON_TEXT, '"s$1'), "map<string,string>")
     return F.transform(
-        F.map_entries(tagged),
+        _tagged_entries(text),
         lambda field: F.struct(
             F.substr(field["key"], F.lit(2)).alias("field_name"),
             _tagged_type(field["value"]).alias("json_type"),
@@ -46,6 +45,34 @@ def field_types(text: Column) -> Column:
     )
 
 
+def loose_entries(text: Column) -> Column:
+    """The top level of an object, ready for ``loose_field``; null if it is no object."""
+    return F.transform(
+        _tagged_entries(text, _READ_OPTIONS),
+        lambda entry: entry.withField("key", F.translate(entry["key"], ascii_uppercase, ascii_lowercase)),
+    )
+
+
+def loose_field(entries: Column, field: StructField) -> Column:
+    """A text or integer field, named in any ASCII case. An integer may be any whole number, or a text of digits."""
+
+    def typed(entry: Column) -> Column:
+        value = entry["value"]
+        untagged = F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(value)
+        if field.dataType == StringType():
+            return untagged
+        number = F.when(value.rlike(r"\A(?:-?[0-9]|s-?[0-9]++\z)"), untagged.try_cast("double"))
+        return F.when(number == F.rint(number), number.try_cast(field.dataType))
+
+    named = F.filter(entries, lambda entry: entry["key"] == f"s{field.name}")
+    return F.get(F.array_compact(F.transform(named, typed)), 0)
+
+
+def _tagged_entries(text: Column, options: dict[str, str] | None = None) -> Column:
+    """Read as text, the number 7 and the string "7" look alike; so every string and name is first tagged with an "s"."""
+    return F.map_entries(F.from_json(F.regexp_replace(text, _JSON_TEXT, '"s$1'), "map<string,string>", options))
+
+
 def _tagged_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

@@ -1,6 +1,7 @@
 """Repair a topic in one batch."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from routecast.models.linear import SavedModel
 from routecast.models.serving import corrections
@@ -9,10 +10,11 @@ from routecast.operators.messages import (
     encode_flights,
     encode_predictions,
     encode_route_counts,
+    key_bytes,
     parse_predictions,
 )
 from routecast.operators.routes import count_routes
-from routecast.schema import MESSAGE_ID, PREDICTION_SCHEMA, ROUTE
+from routecast.schema import MESSAGE_ID, MESSAGE_KEY, PREDICTION_SCHEMA, ROUTE
 from routecast.sources.topics import Topic
 from routecast.workspace import stored
 
@@ -23,15 +25,29 @@ def replay_flights(flights: DataFrame, topic: Topic) -> None:
 
 
 def publish_corrections(predictions: Topic, saved: SavedModel, target: Topic) -> DataFrame:
-    """Score published predictions again; publish and return those whose class comes out differently."""
+    """Score published predictions again, and publish those whose class comes out differently.
+
+    Returns the corrections that this run published. Those that the same model has sent to ``target`` before are left
+    out, so running it again publishes nothing.
+    """
     complete = drop_incomplete(parse_predictions(predictions.read()))
-    published = complete.select(*MESSAGE_ID, "msg_key", *PREDICTION_SCHEMA.names)
+    published = complete.select(*MESSAGE_ID, *MESSAGE_KEY, *PREDICTION_SCHEMA.names)
+    target.create_if_absent()
+    by_this_model = target.read().where(F.col("model_version") == saved.version)
     # Stored first, because the target may be the very topic that is being read.
-    changed = stored(corrections(published, saved), "corrections")
-    target.publish(encode_predictions(changed))
+    changed = stored(unanswered(corrections(published, saved), by_this_model), "corrections")
+    if not changed.isEmpty():
+        target.publish(encode_predictions(changed))
     return changed
 
 
+def unanswered(messages: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ``messages`` that no answer names as its source under the same key."""
+    sources = answers.withColumns({"msg_partition": F.col("source_partition"), "msg_offset": F.col("source_offset")})
+    message = F.struct(*MESSAGE_ID, key_bytes().alias("key")).alias("message")
+    return messages.select("*", message).join(sources.select(message), "message", "anti").drop("message")
+
+
 def publish_count_snapshot(predictions: Topic, counts: Topic) -> None:
     """Recount the whole prediction topic and publish the totals of every route."""
     counts.publish(encode_route_counts(count_routes(parse_predictions(predictions.read(), ROUTE))))

@@ -1,6 +1,8 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
+import heapq
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_VALUE, _BYTES_PER_ELEMENT = 16, 8
 _SALTS_PER_TASK = 2
-_KEYS_PER_RUN, _RUN_SLOTS = 1 << 16, 1 << 12
+_RUN_BITS, _MAX_RUNS, _MAX_RANGES = (6, 12, 18, 24, 36, 50), 1 << 14, 32
 
 
 def lookup(
@@ -57,16 +59,24 @@ def salted_join(
 def near_keys_of(rows: DataFrame, key: str) -> Column:
     """A cheap condition on the integer column ``key`` that holds at least for its values in ``rows``.
 
-    Keys are row indexes, and a delivery or a batch has only some stretches of them. Applied to a large table before
-    a join, their range lets the scan skip files; the slots of their runs spare the shuffle even if a few keys stray.
+    Keys are row indexes, and a delivery or a batch has only some runs of them. The runs are made as short as their
+    bounded number allows. Applied to a large table before a join, a few ranges around them let the scan skip files and
+    pages, and the runs themselves spare the shuffle even if the keys are spread over the whole table.
     """
-    slot = f"pmod({key} div {_KEYS_PER_RUN}, {_RUN_SLOTS})"
-    by_slot = rows.groupBy(F.expr(slot).alias("slot")).agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
-    used = [row for row in by_slot.collect() if row.slot is not None]
-    if not used:
+    for bits in _RUN_BITS:
+        run = f"shiftright({key}, {bits})"
+        by_run = rows.where(F.isnotnull(key)).groupBy(F.expr(run)).agg(F.min(key), F.max(key))
+        runs = sorted(by_run.limit(_MAX_RUNS + 1).collect())
+        if len(runs) <= _MAX_RUNS:
+            break
+    if not runs:
         return F.lit(False)
-    in_range = F.col(key).between(min(row.lowest for row in used), max(row.highest for row in used))
-    return in_range & F.expr(f"{slot} IN ({', '.join(str(row.slot) for row in used)})")
+
+    numbers, lowest, highest = zip(*runs)
+    after_widest_gaps = heapq.nlargest(_MAX_RANGES - 1, range(1, len(runs)), key=lambda n: lowest[n] - highest[n - 1])
+    cuts = pairwise([0, *sorted(after_widest_gaps), len(runs)])
+    ranges = " OR ".join(f"{key} >= {lowest[start]}L AND {key} <= {highest[end - 1]}L" for start, end in cuts)
+    return F.expr(f"({ranges}) AND {run} IN ({', '.join(f'{number}L' for number in numbers)})")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -12,6 +12,7 @@ from routecast.operators.frames import with_fields_of
 from routecast.operators.labelling import drop_incomplete
 from routecast.schema import (
     COUNT_COLUMNS,
+    MESSAGE_KEY,
     MESSAGE_ORDER,
     MESSAGE_SCHEMA,
     PREDICTION_SCHEMA,
@@ -35,6 +36,18 @@ def parse_flights(messages: DataFrame, fields: Sequence[str] = SCHEDULE_FIELDS)
     return parse(messages, record(*(SCHEDULE_SCHEMA[name] for name in fields)))
 
 
+def repair_flights(messages: DataFrame) -> DataFrame:
+    """Like ``parse_flights``, but names may be in any case, and integers may be written as ``402.0`` or ``"402"``."""
+    entries = with_fields_of(messages, F.struct(json_text.loose_entries(_value_text()).alias("entries")))
+    fields = {field.name: json_text.loose_field(F.col("entries"), field) for field in SCHEDULE_SCHEMA}
+    return with_fields_of(entries, F.struct(*(value.alias(name) for name, value in fields.items()))).drop("entries")
+
+
+def key_bytes() -> Column:
+    """A message's key exactly as it is sent; null if it has none."""
+    return F.coalesce("raw_key", F.col("msg_key").cast("string").cast("binary"))
+
+
 def parse_predictions(messages: DataFrame, fields: Sequence[str] = SCHEDULE_FIELDS) -> DataFrame:
     """Messages of the prediction topic with their schedule ``fields``, ``predict`` and ``predicted_class``."""
     parsed = parse(messages, record(*(PREDICTION_SCHEMA[name] for name in (*fields, "predict"))))
@@ -78,7 +91,7 @@ def encode_flights(flights: DataFrame, key: str) -> DataFrame:
 def encode_predictions(scored: DataFrame) -> DataFrame:
     """Messages for the prediction topic, each under the key of the message that it answers."""
     value = _value(PREDICTION_SCHEMA.names, keep_nulls=False)
-    return scored.select("msg_key", value, *_source_headers(), "model_version")
+    return scored.select(*MESSAGE_KEY, value, *_source_headers(), "model_version")
 
 
 def encode_route_counts(counts: DataFrame, keep_nulls: bool = False) -> DataFrame:
@@ -88,7 +101,7 @@ def encode_route_counts(counts: DataFrame, keep_nulls: bool = False) -> DataFram
 
 def forwarded(messages: DataFrame) -> DataFrame:
     """Messages for another topic with key and value unchanged."""
-    return messages.select("msg_key", "msg_value", *_source_headers())
+    return messages.select(*MESSAGE_KEY, "msg_value", *_source_headers())
 
 
 def field_census(messages: DataFrame) -> DataFrame:

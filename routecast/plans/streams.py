@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.functions.dates import utc_date
+from routecast.jobs.recovery import recover
 from routecast.operators.messages import forwarded, parse_count_updates, parse_predictions
 from routecast.schema import MESSAGE_ID, ROUTE_COUNT_SCHEMA, SCHEDULE_FIELDS
 from routecast.sources.dataset import Dataset
@@ -20,7 +21,7 @@ from routecast.streaming.monitors import AccuracyMonitor, LagMonitor
 from routecast.streaming.replay import Replay
 from routecast.streaming.route_table import route_table, start_route_table
 from routecast.streaming.runner import Run, catch_up
-from routecast.workspace import new_work_folder, unique_name
+from routecast.workspace import new_work_folder
 
 
 def score_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,15 @@ def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.dead_letters(spark).read().select(*MESSAGE_ID, "msg_key", "reason", "bad_fields")
 
 
+def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the flight topic, then repair or complete what the scorer rejected; return each such message's outcome."""
+    dataset, run = Dataset(spark, data_dir), Run(new_work_folder(spark, "recovery"))
+    predictions, model = FolderTopic(spark, f"{run.folder}/predictions"), dataset.models().current()
+    scorer.start_scorer(dataset.flight_topic(), model, predictions, run).awaitTermination()
+    outcomes = recover(run, dataset.flights(), model, predictions)
+    return outcomes.select(*MESSAGE_ID, "msg_key", "outcome", *SCHEDULE_FIELDS, "predict")
+
+
 def route_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the prediction topic by route; return the last update published for each route."""
     work = new_work_folder(spark, "counter")
@@ -116,11 +126,11 @@ def score_and_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_topic_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the flight messages into a chain that is already running; return the last update for each route.
 
-    The chain uses three new topics on the broker ``kafka://host:port`` in the setting
-    ``spark.routecast.broker``. Without one, folders stand in for them.
+    The chain uses the broker ``kafka://host:port`` in the setting ``spark.routecast.broker``, on which the topics
+    that ``spark.routecast.topics.*`` name must exist. Without a broker, folders stand in for them.
     """
     dataset, work = Dataset(spark, data_dir), new_work_folder(spark, "live-chain")
-    topics = Topics.at(spark, spark.conf.get(BROKER_SETTING, work), prefix=f"{unique_name('trial')}-")
+    topics = Topics.at(spark, spark.conf.get(BROKER_SETTING, work))
     topics.flights.create_if_absent()
     with running_chain(topics, dataset.models(), Run(work, "0 seconds")) as queries:
         topics.flights.publish(forwarded(dataset.flight_topic().read()))
@@ -168,7 +178,7 @@ def scoring_lag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_accuracy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how often the published predictions match the real outcomes."""
     dataset, job = Dataset(spark, data_dir), AccuracyMonitor(spark, new_work_folder(spark, "accuracy"))
-    job.start(dataset.prediction_topic(), dataset.flights()).awaitTermination()
+    job.start(dataset.prediction_topic(), dataset.flights).awaitTermination()
     return job.read()
 
 

@@ -1,6 +1,7 @@
 """What the plans in ``streams`` return, in DuckDB's SQL."""
 
 from routecast.plans.sql_parts import (
+    CODES,
     COUNT_UPDATES,
     COUNTS,
     FLIGHT_MESSAGES,
@@ -93,3 +94,27 @@ DAILY_ACCURACY = f"""
 EXACT_KEYS_BY_ROUTE = f"""
     SELECT origin, dest, count(*) AS message_count, count(DISTINCT msg_key) AS distinct_keys FROM {PREDICTIONS}
     WHERE origin IS NOT NULL AND dest IS NOT NULL AND msg_key IS NOT NULL GROUP BY ALL"""
+
+
+def _loose_field(name: str) -> str:
+    path = f"'$.' || [key FOR key IN json_keys(doc) IF lower(key) = '{name}'][1]"
+    value, kind = f"json_extract_string(doc, {path})", f"json_type(doc, {path})"
+    if name in CODES:
+        return f"{value} AS {name}"
+    return f"""CASE WHEN if({kind} = 'VARCHAR', regexp_full_match({value}, '-?[0-9]+'), TRY_CAST({value} AS DOUBLE) % 1 = 0)
+        THEN TRY_CAST(TRY_CAST({value} AS DOUBLE) AS INTEGER) END AS {name}"""
+
+
+_AGREES = " AND ".join(f"coalesce(m.{name} = f.{name}, true)" for name in SCHEDULE_NAMES)
+_RECOVERED_FIELDS = ", ".join(f"if(is_whole, m.{name}, f.{name}) AS {name}" for name in SCHEDULE_NAMES)
+
+RECOVERED_LETTERS = f"""
+    WITH reread AS (SELECT msg_partition, msg_offset, msg_key, {", ".join(map(_loose_field, SCHEDULE_NAMES))}
+        FROM {FLIGHT_MESSAGES} WHERE NOT ({IS_COMPLETE})),
+    recovered AS (SELECT msg_partition, msg_offset, msg_key, {_RECOVERED_FIELDS},
+            CASE WHEN is_whole THEN 'repaired' WHEN flight_id IS NOT NULL THEN 'looked_up' ELSE 'lost' END AS outcome
+        FROM (SELECT *, {IS_COMPLETE} AS is_whole FROM reread) m
+        LEFT JOIN (SELECT * FROM flights WHERE {IS_COMPLETE}) f ON flight_id = msg_key AND {_AGREES})
+    SELECT msg_partition, msg_offset, msg_key, outcome, {SCHEDULE}, predicted_name AS predict
+    FROM (FROM {scored("(FROM recovered WHERE outcome <> 'lost')")}
+        UNION ALL BY NAME FROM recovered WHERE outcome = 'lost')"""

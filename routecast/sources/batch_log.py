@@ -1,6 +1,7 @@
 """An output that a stream can write exactly once."""
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +22,32 @@ class BatchLog:
     Each batch is a partition ``batch=<number>-<token>``, so any Parquet reader can read the folder. Appending under
     the same token again does nothing: a batch that is repeated after a crash adds no rows. One job writes to a log
     at a time.
+
+    With ``part_by``, an integer SQL expression, each batch is divided into parts that can be read on their own.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     number_column: str = "batch_no"
+    part_by: str | None = None
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool:
         """Add a batch, and tell whether it was new. Declared columns that ``rows`` lack read back as null."""
-        if token is not None and self.holds(token):
+        batches = files.names(self.spark, self.path, _pattern("*"))
+        if token in (name.partition("-")[2] for name in batches):
             return False
-        number = self.batch_count()
+        number = _number_after(batches[-1] if batches else None)
         given = rows.columns
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema if field.name in given]
         numbered = rows.select(*columns, F.lit(number).cast(LONG).alias(self.number_column))
         name = f"{_PREFIX}{number:0{_DIGITS}}-{token or uuid.uuid4().hex}"
         with files.atomic_folder(self.spark, f"{self.path}/{name}") as draft:
-            numbered.write.parquet(draft)
+            if self.part_by:
+                parted = numbered.withColumn("part", F.expr(self.part_by)).hint("rebalance", "part")
+                parted.write.partitionBy("part").parquet(draft)
+            else:
+                numbered.write.parquet(draft)
         return True
 
     def holds(self, token: str) -> bool:
@@ -47,23 +56,40 @@ class BatchLog:
 
     def batch_count(self) -> int:
         """How many batches were appended; also the number of the next one."""
-        last = self._last_batch()
-        return int(last.removeprefix(_PREFIX)[:_DIGITS]) + 1 if last else 0
+        return _number_after(self._last_batch())
 
     def read(self) -> DataFrame:
         """All batches so far."""
-        return self._scan(self.path if self._last_batch() else None)
+        return self._scan([self.path] if self._last_batch() else [])
 
     def read_last(self) -> DataFrame:
         """The newest batch."""
         last = self._last_batch()
-        return self._scan(last and f"{self.path}/{last}")
+        return self._scan([f"{self.path}/{last}"] if last else [])
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The given parts of all batches. No file of another part is listed or opened."""
+        wanted = {f"part={part}" for part in parts}
+        folders = files.paths(self.spark, self.path, f"{_pattern('*')}/part=*")
+        return self._scan([folder for folder in folders if folder.rpartition("/")[2] in wanted])
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` would go to."""
+        return {part for (part,) in rows.select(F.expr(self.part_by).alias("part")).distinct().dropna().collect()}
 
     def _last_batch(self, token_pattern: str = "*") -> str | None:
-        return files.last_name(self.spark, self.path, f"{_PREFIX}{'[0-9]' * _DIGITS}-{token_pattern}")
+        return files.last_name(self.spark, self.path, _pattern(token_pattern))
 
-    def _scan(self, path: str | None) -> DataFrame:
+    def _scan(self, paths: list[str]) -> DataFrame:
         schema = record(*self.schema, **{self.number_column: LONG})
-        if path is None:
+        if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _pattern(token_pattern: str) -> str:
+    return f"{_PREFIX}{'[0-9]' * _DIGITS}-{token_pattern}"
+
+
+def _number_after(last_batch: str | None) -> int:
+    return int(last_batch.removeprefix(_PREFIX)[:_DIGITS]) + 1 if last_batch else 0

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # By default a stream ignores files whose timestamp is a week behind the newest that it has seen.
 ANY_AGE = "36500d"
 
+_SEPARATOR = "\0"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -36,14 +38,20 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names in ``folder`` that match a glob, in sorted order."""
-    matches, hadoop = _glob(spark, folder, pattern), spark._jvm.org.apache.hadoop
+def paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths under ``folder`` that match a glob, in sorted order."""
+    matches, java, hadoop = _glob(spark, folder, pattern), spark._jvm.java, spark._jvm.org.apache.hadoop
     if not matches:
         return []
-    # One call fetches them all; a call for each would take longer than the listing.
-    paths = hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(matches)))
-    return [posixpath.basename(path) for path in paths.split("\0")]
+    # They are fetched as one text, because a call for each would take longer than the listing.
+    found = spark.sparkContext._gateway.new_array(java.lang.Object, len(matches))
+    java.lang.System.arraycopy(hadoop.fs.FileUtil.stat2Paths(matches), 0, found, 0, len(matches))
+    return hadoop.util.StringUtils.join(_SEPARATOR, java.util.Arrays.asList(found)).split(_SEPARATOR)
+
+
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a glob, in sorted order."""
+    return [posixpath.basename(path) for path in paths(spark, folder, pattern)]
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:

@@ -20,6 +20,7 @@ from routecast.sources.topics import FolderTopic, KafkaTopic, Topic
 
 DATABASE_SETTING = "spark.routecast.database"
 BROKER_SETTING = "spark.routecast.broker"
+TOPIC_SETTINGS = "spark.routecast.topics."
 
 _JDBC_SCHEME, _KAFKA_SCHEME = "jdbc:", "kafka://"
 
@@ -33,10 +34,14 @@ class Topics:
     counts: Topic
 
     @classmethod
-    def at(cls, spark: SparkSession, address: str, prefix: str = "") -> "Topics":
-        """The topics in a folder or on the broker ``kafka://host:port``, with ``prefix`` before their usual names."""
-        names = (FLIGHT_TOPIC, PREDICTION_TOPIC, COUNT_TOPIC)
-        return cls(*(topic_at(spark, f"{address.rstrip('/')}/{prefix}{name}") for name in names))
+    def at(cls, spark: SparkSession, address: str) -> "Topics":
+        """The topics in a folder or on the broker ``kafka://host:port``.
+
+        The settings ``spark.routecast.topics.flights``, ``.predictions`` and ``.counts`` replace their usual names.
+        """
+        names = {"flights": FLIGHT_TOPIC, "predictions": PREDICTION_TOPIC, "counts": COUNT_TOPIC}
+        names |= _settings_under(spark, TOPIC_SETTINGS)
+        return cls(**{role: topic_at(spark, f"{address.rstrip('/')}/{name}") for role, name in names.items()})
 
 
 def table_at(

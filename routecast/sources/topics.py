@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.schema import LONG, MESSAGE_SCHEMA, record
+from routecast.schema import LONG, MESSAGE_KEY, MESSAGE_SCHEMA, record
 from routecast.sources import files
 from routecast.sources.batch_log import BatchLog
 
@@ -28,14 +28,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def read_stream(self, whole_backlog: bool = False) -> DataFrame:
-        """All messages from the earliest on, or from where the stream's saved progress ends.
-
-        ``whole_backlog`` lifts the limit on a batch's size, for jobs that join every batch to a large table.
-        """
+    def read_stream(self) -> DataFrame:
+        """All messages from the earliest on, or from where the stream's saved progress ends."""
 
     def publish(self, messages: DataFrame, token: str | None = None) -> bool:
-        """Send ``msg_value``, with ``msg_key`` and headers where given.
+        """Send ``msg_value``, with ``msg_key`` or ``raw_key`` and headers where given.
 
         Returns false, having sent nothing, if the topic knows that it already has the batch named ``token``.
         """
@@ -58,12 +55,15 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def read_stream(self, whole_backlog: bool = False) -> DataFrame:
-        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes and not whole_backlog else {}
-        return self.spark.readStream.schema(_SCHEMA).options(**limit).parquet(self.path, recursiveFileLookup=True)
+    def read_stream(self) -> DataFrame:
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        reader = self.spark.readStream.schema(_SCHEMA).options(maxFileAge=files.ANY_AGE, **limit)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> bool:
         stamps = {"msg_offset": F.monotonically_increasing_id(), "msg_time": F.current_timestamp()}
+        if "raw_key" in messages.columns and "msg_key" not in messages.columns:
+            stamps["msg_key"] = F.col("raw_key").cast("string").try_cast(LONG)
         return self._log.append(messages.withColumns(stamps), token)
 
     def batch_count(self) -> int:
@@ -95,11 +95,8 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return _from_records(self.spark.read.format(self.connector).options(**self._read_options()).load())
 
-    def read_stream(self, whole_backlog: bool = False) -> DataFrame:
-        options = self._read_options()
-        if whole_backlog:
-            options.pop("maxOffsetsPerTrigger", None)
-        return _from_records(self.spark.readStream.format(self.connector).options(**options).load())
+    def read_stream(self) -> DataFrame:
+        return _from_records(self.spark.readStream.format(self.connector).options(**self._read_options()).load())
 
     def publish(self, messages: DataFrame, token: str | None = None) -> bool:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
@@ -125,6 +122,7 @@ def _from_records(records: DataFrame) -> DataFrame:
         "timestamp AS msg_time",
         "try_cast(string(key) AS bigint) AS msg_key",
         "value AS msg_value",
+        "key AS raw_key",
         *(
             f"try_cast(string(get(filter(headers, h -> h.key = '{name}'), 0).value) AS bigint) AS {name}"
             for name in HEADERS
@@ -135,8 +133,9 @@ def _from_records(records: DataFrame) -> DataFrame:
 def _to_records(messages: DataFrame) -> DataFrame:
     given = messages.columns
     headers = [f"struct('{name}' AS key, binary(string({name})) AS value)" for name in HEADERS if name in given]
+    index, raw = (name if name in given else "NULL" for name in MESSAGE_KEY)
     return messages.selectExpr(
-        f"binary(string({'msg_key' if 'msg_key' in given else 'NULL'})) AS key",
+        f"coalesce({raw}, binary(string({index}))) AS key",
         "msg_value AS value",
         *([f"filter(array({', '.join(headers)}), h -> h.value IS NOT NULL) AS headers"] if headers else []),
     )

@@ -4,13 +4,15 @@ There is no watermark: every message counts, however late. The state is five num
 counts its own messages before the shuffle, so a busy route costs no more than a quiet one.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.operators.messages import encode_route_counts, parse_count_updates, parse_predictions
 from routecast.operators.routes import count_routes, last_updates
-from routecast.schema import ROUTE
+from routecast.schema import ROUTE, ROUTE_COUNT_SCHEMA
 from routecast.sources.topics import Topic
 from routecast.streaming.runner import Run, start_aggregate
 from routecast.workspace import cached
@@ -32,17 +34,19 @@ def start_counter(
 
 
 def start_console_counter(
-    predictions: Topic, run: Run, mode: str = "update", shown: int = 20, counts: Topic | None = None
+    predictions: Topic, run: Run, mode: str = "update", counts: Topic | None = None
 ) -> StreamingQuery:
-    """Print the same routes as a table, busiest first, up to ``shown`` lines; publish them too if asked.
+    """Print all the same routes uncut, busiest first; publish them too if asked.
 
-    Spark's console sink would fetch all the rows of a batch in order to print the first few.
+    Spark's console sink would fetch a whole batch at once. This fetches one partition at a time.
     """
 
     def show(batch: DataFrame, token: str) -> bool:
         with cached(batch) as routes:
             print(f"Batch {token.rpartition('-')[2]}: {routes.count()} routes")
-            routes.orderBy(F.desc("flight_count"), *ROUTE).show(shown)
+            print(_table_line(routes.columns))
+            for route in routes.orderBy(F.desc("flight_count"), *ROUTE).toLocalIterator():
+                print(_table_line(route))
             if counts is not None:
                 counts.publish(encode_route_counts(routes), token)
         return True
@@ -57,3 +61,8 @@ def published_totals(counts: Topic) -> DataFrame:
 
 def _running_counts(predictions: Topic) -> DataFrame:
     return count_routes(parse_predictions(predictions.read_stream()))
+
+
+def _table_line(cells: Iterable[object]) -> str:
+    texts = ("NULL" if cell is None else str(cell) for cell in cells)
+    return "".join(f"|{text:>{len(name)}}" for text, name in zip(texts, ROUTE_COUNT_SCHEMA.names)) + "|"

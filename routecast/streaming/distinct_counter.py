@@ -2,7 +2,8 @@
 
 A later message can take a count away from one route and give it to another, which Spark's streaming
 aggregates can't express. So the job keeps a ledger: +1 for each message that starts to count and -1 for the
-one that it displaces. A batch appends only its own entries and adds them to the totals.
+one that it displaces. A batch appends only its own entries and adds them to the totals. The ledger is divided
+into buckets of consecutive keys, and a batch reads only those that its own keys fall in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ _LEDGER_SCHEMA = record(
     predicted_class=INT,
     sign=INT,
 )
+_KEY_BUCKET = "pmod(shiftright(msg_key, 20), 4096)"
 
 
 class DistinctCounter:
@@ -45,12 +47,12 @@ class DistinctCounter:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._ledger = BatchLog(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+        self._ledger = BatchLog(spark, f"{folder}/ledger", _LEDGER_SCHEMA, part_by=_KEY_BUCKET)
         self._totals = RunningTotals(BatchLog(spark, f"{folder}/totals", ROUTE_COUNT_SCHEMA), ROUTE)
 
     def start(self, predictions: Topic, interval: str | None = None) -> StreamingQuery:
         """Count the messages that name both airports. Those without a key each count."""
-        routed = drop_incomplete(parse_predictions(predictions.read_stream(whole_backlog=True), ROUTE), ROUTE)
+        routed = drop_incomplete(parse_predictions(predictions.read_stream(), ROUTE), ROUTE)
         return start_batches(routed.select("msg_key", *_ENTRY), self._handle, Run(self._folder, interval))
 
     def read(self) -> DataFrame:
@@ -60,7 +62,8 @@ class DistinctCounter:
     def _handle(self, batch: DataFrame, token: str) -> None:
         if not self._ledger.holds(token):
             with cached(batch) as arrived:
-                self._ledger.append(_ledger_entries(arrived, self._ledger.read()), token)
+                touched = self._ledger.read_parts(self._ledger.parts_of(arrived))
+                self._ledger.append(_ledger_entries(arrived, touched), token)
         by_sign = self._ledger.read_last().groupBy(*ROUTE, "sign").agg(*class_counts("predicted_class"))
         amounts = by_sign.select(*ROUTE, *((F.col("sign") * F.col(name)).alias(name) for name in COUNT_COLUMNS))
         self._totals.add(amounts, token)

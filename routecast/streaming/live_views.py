@@ -25,11 +25,9 @@ class HourlyOriginCounts:
         self._folder = folder
         self._changes = BatchLog(spark, f"{folder}/changes", schema)
 
-    def start(self, predictions: Topic, interval: str | None = None, max_lateness: str | None = None) -> StreamingQuery:
-        """Count every message; or, with ``max_lateness``, close older hours and free their state."""
+    def start(self, predictions: Topic, interval: str | None = None) -> StreamingQuery:
+        """Count every message that names an origin, however late it is."""
         messages = parse_predictions(predictions.read_stream(), ["origin"]).where(F.isnotnull("origin"))
-        if max_lateness:
-            messages = messages.withWatermark("msg_time", max_lateness)
         counts = messages.groupBy(F.window("msg_time", "1 hour"), "origin").agg(*class_counts("predicted_class"))
         hourly = counts.withColumn("hour_start", F.col("window.start"))
         return start_aggregate(hourly, self._changes.append, Run(self._folder, interval))

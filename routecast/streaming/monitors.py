@@ -1,5 +1,7 @@
 """Watch the scorer: is it right, and is it keeping up?"""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from routecast.functions.dates import MICROS_PER_HOUR, utc_date
 from routecast.functions.status import status
 from routecast.operators.answers import ENVELOPE_SCHEMA, answers_within, envelopes_of
-from routecast.operators.frames import bounds_of
 from routecast.operators.joins import lookup, near_keys_of
 from routecast.operators.messages import parse_predictions
 from routecast.schema import DATE, LONG, MESSAGE_ID, record
 from routecast.sources.batch_log import BatchLog
+from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import Topic
 from routecast.streaming.runner import Run, start_batches
 from routecast.streaming.totals import RunningTotals
@@ -22,26 +24,37 @@ _FINDING_SCHEMA = record(msg_partition=LONG, msg_offset=LONG, msg_key=LONG, answ
 
 
 class AccuracyMonitor:
-    """Published predictions against the flights' real outcomes, by UTC day; kept in ``folder``."""
+    """Published predictions against the flights' real outcomes, by UTC day; kept in ``folder``.
+
+    With a ``registry``, a message that names its model is judged by that model's label rule, and not by the default.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, registry: ModelRegistry | None = None) -> None:
+        self._folder, self._registry = folder, registry
         self._totals = RunningTotals(BatchLog(spark, f"{folder}/totals", _DAY_SCHEMA), ["msg_date"])
 
-    def start(self, predictions: Topic, flights: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the topic. A message is matched if it names a class and its key is a ``flight_id``."""
-        outcomes = flights.select(F.col("flight_id").alias("msg_key"), status().alias("status"))
-        messages = parse_predictions(predictions.read_stream(whole_backlog=True), fields=())
-        dated = messages.select(utc_date("msg_time").alias("msg_date"), "msg_key", "predicted_class")
-        return start_batches(dated, lambda batch, token: self._add(batch, outcomes, token), Run(self._folder, interval))
+    def start(
+        self, predictions: Topic, read_flights: Callable[[], DataFrame], interval: str | None = None
+    ) -> StreamingQuery:
+        """Follow the topic. A message is matched if it names a class and its key is a ``flight_id``.
+
+        ``read_flights`` is called for every batch, so that flights added meanwhile are found.
+        """
+        messages = parse_predictions(predictions.read_stream(), fields=())
+        dated = messages.select(utc_date("msg_time").alias("msg_date"), "msg_key", "predicted_class", "model_version")
+        run = Run(self._folder, interval)
+        return start_batches(dated, lambda batch, token: self._add(batch, read_flights(), token), run)
 
     def read(self) -> DataFrame:
         """Each day's messages, matches, hits and accuracy."""
         return self._totals.read().withColumn("accuracy", F.try_divide("correct_count", "matched_count"))
 
-    def _add(self, batch: DataFrame, outcomes: DataFrame, token: str) -> None:
+    def _add(self, batch: DataFrame, flights: DataFrame, token: str) -> None:
+        outcomes = flights.select("flight_id", status(), status(late_is_positive=True)).toDF("msg_key", "usual", "late")
+        late_versions = self._registry.late_is_positive_versions() if self._registry else []
+        true_class = F.when(F.col("model_version").isin(late_versions), F.col("late")).otherwise(F.col("usual"))
         # Null unless both classes are known.
-        is_correct = F.col("status") == F.col("predicted_class")
+        is_correct = true_class == F.col("predicted_class")
         amounts = {
             "message_count": F.col("count"),
             "matched_count": F.when(is_correct.isNotNull(), F.col("count")).otherwise(0),
@@ -57,17 +70,19 @@ class LagMonitor:
     """For each keyed flight message, how many predictions answered it and how soon; kept in ``folder``.
 
     A stream-stream join would need a watermark, lose late messages and pair up all messages of a hot key.
-    Instead the envelopes are logged, and each batch works out again only the requests that it can affect.
+    Instead the envelopes are logged by periods as long as the wait. A batch reads only the periods next to its own
+    messages, and works out again only the requests that it can affect.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_wait_micros: int = MICROS_PER_HOUR) -> None:
         self._folder, self._max_wait = folder, max_wait_micros
-        self._envelopes = BatchLog(spark, f"{folder}/envelopes", ENVELOPE_SCHEMA)
+        period = f"sent_micros div {max_wait_micros}"
+        self._envelopes = BatchLog(spark, f"{folder}/envelopes", ENVELOPE_SCHEMA, part_by=period)
         self._findings = BatchLog(spark, f"{folder}/findings", _FINDING_SCHEMA)
 
     def start(self, flights: Topic, predictions: Topic, interval: str | None = None) -> StreamingQuery:
         """Follow both topics. Message values are not read."""
-        envelopes = envelopes_of(flights.read_stream(whole_backlog=True), predictions.read_stream(whole_backlog=True))
+        envelopes = envelopes_of(flights.read_stream(), predictions.read_stream())
         return start_batches(envelopes, self._handle, Run(self._folder, interval))
 
     def read(self) -> DataFrame:
@@ -76,17 +91,18 @@ class LagMonitor:
         return by_request.agg(F.max("answer_count").alias("answer_count"), F.min("lag_ms").alias("lag_ms"))
 
     def _handle(self, batch: DataFrame, token: str) -> None:
-        # Findings go first: while they are missing, the logged envelopes are those of earlier batches only.
-        if not self._findings.holds(token):
-            affected = batch.unionByName(self._related(batch)) if self._envelopes.batch_count() else batch
-            self._findings.append(answers_within(affected, self._max_wait), token)
-        self._envelopes.append(batch, token)
+        with cached(batch):
+            # Findings go first: while they are missing, the logged envelopes are those of earlier batches only.
+            if not self._findings.holds(token):
+                affected = batch.unionByName(self._related(batch)) if self._envelopes.batch_count() else batch
+                self._findings.append(answers_within(affected, self._max_wait), token)
+            self._envelopes.append(batch, token)
 
     def _related(self, batch: DataFrame) -> DataFrame:
-        """The earlier requests that the batch may answer, and the earlier answers to these and to its own."""
-        sent = F.col("sent_micros")
-        first, last = (F.lit(micros).cast(LONG) for micros in bounds_of(batch, sent))
-        is_in_time = (sent <= last) | (F.col("is_answer") & (sent <= last + self._max_wait))
-        is_nearby = (sent >= first - self._max_wait) & is_in_time
-        nearby, keys = self._envelopes.read().where(is_nearby), batch.select("msg_key").distinct()
+        """The earlier requests that the batch may answer, and the earlier answers to these and to its own.
+
+        Other requests that come along may lack some of their answers here; ``read`` keeps their earlier findings.
+        """
+        periods = {period + step for period in self._envelopes.parts_of(batch) for step in (-1, 0, 1)}
+        nearby, keys = self._envelopes.read_parts(periods), batch.select("msg_key").distinct()
         return lookup(nearby, keys, ["msg_key"], MESSAGE_ID, how="semi").select(*batch.columns)

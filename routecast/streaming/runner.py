@@ -1,11 +1,9 @@
 """Start and stop streams."""
 
 import logging
-import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routecast.operators import messages
 from routecast.sources.batch_log import BatchLog
-from routecast.workspace import PARTITIONS_SETTING, cached
+from routecast.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], object]
 
-_partitions_lock = threading.Lock()
-
-# For a cluster that has yet to get its executors.
-_MIN_STATE_PARTITIONS = 8
-
 
 @dataclass(frozen=True)
 class Run:
@@ -92,7 +85,8 @@ def start_aggregate(
 ) -> StreamingQuery:
     """``write`` the groups of a running aggregate that each batch touched, or all in mode ``complete``.
 
-    ``write`` returns false for a batch that it already has.
+    ``write`` returns false for a batch that it already has. The state has as many partitions as
+    ``spark.sql.shuffle.partitions`` says when the stream first starts, and keeps them for good.
     """
 
     def handle(rows: DataFrame, token: str) -> None:
@@ -100,8 +94,7 @@ def start_aggregate(
             # Spark saves a batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
 
-    with _one_wave_of_state_partitions(totals.sparkSession):
-        return start_batches(totals, handle, run, mode)
+    return start_batches(totals, handle, run, mode)
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -109,19 +102,3 @@ def catch_up(query: StreamingQuery) -> None:
     # The first wait can be ended by a look at the source that began before the call; the second can't.
     query.processAllAvailable()
     query.processAllAvailable()
-
-
-@contextmanager
-def _one_wave_of_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts in this block no more state partitions than the cluster can run at once.
-
-    Each of them costs every batch a commit. A stream copies the setting as it starts and keeps it for good.
-    """
-    one_wave = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-    with _partitions_lock:
-        configured = int(spark.conf.get(PARTITIONS_SETTING))
-        spark.conf.set(PARTITIONS_SETTING, min(configured, one_wave))
-        try:
-            yield
-        finally:
-            spark.conf.set(PARTITIONS_SETTING, configured)

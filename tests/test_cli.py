@@ -77,14 +77,18 @@ def test_a_merged_table_is_profiled_trained_on_scored_and_monitored(spark, route
     assert re.search(r"candidate.*true", routecast("promote --table @/table --models @/models"))
     assert set(result_of("score-table --table @/table --models @/models").predict) == set(CLASS_NAMES[:2])
     assert list(result_of("evaluate --table @/table --models @/models").f1.dropna()) == [1, 1]
+    assert set(result_of("explain --table @/table --models @/models").top_field) <= {"dest", "distance"}
+    assert "superseded|   38" in routecast("consolidate --table @/table --target @/current --set-aside @/others")
 
     routecast("publish-table --table @/table --flights @/raw")
     routecast("gate --flights @/raw --valid @/flights --state @/gate")
     routecast("score --flights @/flights --predictions @/out --models @/models --state @/scorer --follow-models")
+    assert "lost" not in routecast("recover --state @/scorer --table @/table --predictions @/out --models @/models")
     assert list(result_of("count-distinct --predictions @/out --state @/distinct").flight_count) == [20, 20]
     assert list(result_of("count-hourly --predictions @/out --state @/hourly").flight_count) == [40]
     assert list(result_of("monitor-repeats --predictions @/out --state @/repeats").distinct_estimate) == [20, 20]
-    assert list(result_of("monitor-accuracy --predictions @/out --table @/table --state @/hits").accuracy) == [1]
+    hits = result_of("monitor-accuracy --predictions @/out --table @/table --models @/models --state @/hits")
+    assert list(hits.accuracy) == [1]
     assert set(result_of("monitor-lag --flights @/flights --predictions @/out --state @/lag").answer_count) == {1}
 
 

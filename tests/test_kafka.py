@@ -2,7 +2,10 @@
 
 import json
 import pickle
+import shutil
+import time
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,13 +17,10 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from routecast.jobs.republish import replay_flights
-from routecast.sources.dataset import Dataset
-from routecast.sources.locations import Topics
+from routecast.plans.streams import broker_topic_chain
+from routecast.sources import locations
 from routecast.sources.topics import KafkaTopic
-from routecast.streaming.chain import run_chain
-from routecast.streaming.runner import Run
-from tests.support import START, flight, flight_frame, rows_of
+from tests.support import START, message, rows_of, schedule, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def connector(spark):
             self.folder = folder
 
         def read(self, partition):
-            sent = [row for path in self.folder.glob("*.sent") for row in pickle.loads(path.read_bytes())]
+            sent = [row for path in sorted(self.folder.glob("*.sent")) for row in pickle.loads(path.read_bytes())]
             for offset, row in enumerate(sent):
                 yield row["key"], row["value"], 3, offset, START, row.get("headers")
 
@@ -54,7 +54,9 @@ def connector(spark):
 
         def write(self, rows):
             sent = [row.asDict(recursive=True) for row in rows]
-            (self.folder / f"{uuid.uuid4()}.sent").write_bytes(pickle.dumps(sent))
+            draft = self.folder / str(uuid.uuid4())
+            draft.write_bytes(pickle.dumps(sent))
+            draft.rename(self.folder / f"{time.time_ns()}.sent")
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -74,7 +76,9 @@ def connector(spark):
             return Writer(self.note_options("write"))
 
         def note_options(self, action):
-            folder = Path(self.options["folder"])
+            folder = Path(self.options["folder"], self.options["subscribe" if action == "read" else "topic"])
+            if not folder.is_dir():
+                raise LookupError(f"unknown topic {folder.name}")
             (folder / f"{action}.json").write_text(json.dumps(dict(self.options)))
             return folder
 
@@ -84,6 +88,7 @@ def connector(spark):
 
 @pytest.fixture
 def topic(spark, connector, tmp_path):
+    (tmp_path / "flight").mkdir()
     return KafkaTopic(spark, "broker.invalid:9092", "flight", {"folder": str(tmp_path)}, connector)
 
 
@@ -92,11 +97,11 @@ def test_keys_and_headers_travel_as_decimal_text(spark, topic, tmp_path):
         spark.sql("SELECT 42L AS msg_key, x'80ff' AS msg_value, 5L AS source_offset, bigint(NULL) AS model_version")
     )
 
-    (sent,) = pickle.loads(next(tmp_path.glob("*.sent")).read_bytes())
+    (sent,) = pickle.loads(next(tmp_path.glob("flight/*.sent")).read_bytes())
     assert sent == {"key": b"42", "value": b"\x80\xff", "headers": [{"key": "source_offset", "value": b"5"}]}
-    assert rows_of(topic.read()) == [(3, 0, START, 42, b"\x80\xff", None, 5, None)]
+    assert rows_of(topic.read()) == [(3, 0, START, 42, b"\x80\xff", b"42", None, 5, None)]
 
-    read, write = (json.loads((tmp_path / f"{action}.json").read_text()) for action in ("read", "write"))
+    read, write = (json.loads((tmp_path / f"flight/{action}.json").read_text()) for action in ("read", "write"))
     assert read["kafka.bootstrap.servers"] == write["kafka.bootstrap.servers"] == "broker.invalid:9092"
     assert (read["subscribe"], read["startingoffsets"]) == ("flight", "earliest")
     assert (write["topic"], write["kafka.acks"]) == ("flight", "all")
@@ -104,21 +109,29 @@ def test_keys_and_headers_travel_as_decimal_text(spark, topic, tmp_path):
 
 def test_a_message_needs_no_key(spark, topic):
     topic.publish(spark.sql("SELECT binary('{}') AS msg_value"))
-    assert rows_of(topic.read()) == [(3, 0, START, None, b"{}", None, None, None)]
+    assert rows_of(topic.read()) == [(3, 0, START, None, b"{}", None, None, None, None)]
 
 
-def test_the_chain_runs_from_topic_to_topic(spark, connector, odd_dir, tmp_path):
-    def topic_named(name):
-        (tmp_path / name).mkdir()
-        return KafkaTopic(spark, "broker.invalid:9092", name, {"folder": str(tmp_path / name)}, connector)
-
+def test_the_chain_runs_on_existing_topics_and_keeps_each_keys_bytes(
+    spark, connector, odd_dir, tmp_path, set_conf, monkeypatch
+):
     def sent_to(name):
         return [row for path in (tmp_path / name).glob("*.sent") for row in pickle.loads(path.read_bytes())]
 
-    topics = Topics(*map(topic_named, ("flights", "predictions", "counts")))
-    replay_flights(flight_frame(spark, [flight(5), flight(6), flight(7, dest=None)]).coalesce(1), topics.flights)
-    run_chain(topics, Dataset(spark, odd_dir).models(), Run(str(tmp_path / "run")))
-
-    assert sorted(row["key"] for row in sent_to("predictions")) == [b"5", b"6"]
-    (update,) = sent_to("counts")
-    assert update["key"] is None and update["value"].startswith(b'{"origin":"AAA","dest":"BBB","flight_count":2,')
+    monkeypatch.setattr(locations, "KafkaTopic", partial(KafkaTopic, connector=connector))
+    set_conf("spark.routecast.broker", "kafka://broker.invalid:9092")
+    set_conf("spark.routecast.kafka.folder", str(tmp_path))
+    for role in ("flights", "predictions", "counts"):
+        (tmp_path / f"our-{role}").mkdir()
+        set_conf(f"spark.routecast.topics.{role}", f"our-{role}")
+    odd_keys = [{**message(0, schedule()), "raw_key": key} for key in (b"007", b"AA100-2024")]
+    sent = [*odd_keys, message(1, schedule(), key=5), message(2, schedule(dest=None), key=6)]
+    write_rows(tmp_path / "flight_messages.parquet", sent)
+    shutil.copy(f"{odd_dir}/saved_models.parquet", tmp_path)
+
+    totals = broker_topic_chain(spark, str(tmp_path))
+
+    assert rows_of(totals.select("origin", "dest", "flight_count")) == [("AAA", "BBB", 3)]
+    assert sorted(row["key"] for row in sent_to("our-predictions")) == [b"007", b"5", b"AA100-2024"]
+    (update,) = sent_to("our-counts")
+    assert update["key"] is None and update["value"].startswith(b'{"origin":"AAA","dest":"BBB","flight_count":3,')

@@ -3,11 +3,14 @@
 import json
 
 from routecast.jobs import republish
+from routecast.jobs.recovery import lost_letters, recover
 from routecast.models.codes import CodeLists
 from routecast.models.linear import LinearClassifier, SavedModel, StatusModel
 from routecast.schema import CODE_FIELDS
 from routecast.sources.topics import FolderTopic
-from tests.support import message, rows_of, schedule, write_rows
+from routecast.streaming.runner import Run
+from routecast.streaming.scorer import start_scorer
+from tests.support import flight, flight_frame, message, rows_of, schedule, write_rows
 
 ALWAYS_ON_TIME = StatusModel(CodeLists(dict.fromkeys(CODE_FIELDS, ())), LinearClassifier.constant([1.0, 0.0, 0.0, 0.0]))
 
@@ -37,3 +40,36 @@ def test_a_recount_has_no_keys_and_leaves_out_missing_airports(spark, tmp_path):
             b'"cancel_diverted_count":0}',
         )
     ]
+
+
+def test_correcting_a_topic_again_publishes_nothing(spark, tmp_path):
+    write_rows(tmp_path / "0.parquet", [message(0, schedule(predict="?"), partition=5), message(1, schedule(), 1)])
+    topic = FolderTopic(spark, str(tmp_path))
+    published = [republish.publish_corrections(topic, SavedModel(7, 0, ALWAYS_ON_TIME), topic).count() for _ in range(2)]
+    assert (published, topic.read().count(), topic.batch_count()) == ([2, 0], 4, 1)
+
+
+def test_dead_letters_are_repaired_looked_up_or_lost_and_published_once(spark, tmp_path):
+    # The faults are made up for the test.
+    letters = [
+        ("repaired", None, {name.title(): value for name, value in schedule(year="2024", distance=400.0).items()}),
+        ("looked_up", 1, schedule(year="2024.0", distance=400.5, month=1 << 31, dayofmonth="+6", crsdeptime=True)),
+        ("looked_up", 1, b"\xff no JSON"),
+        ("lost", 1, schedule(year=None, origin="aaa")),
+        ("lost", 2, schedule(year=None)),
+        ("lost", 3, None),
+    ]
+    sent = [message(offset, value, key) for offset, (_, key, value) in enumerate(letters)]
+    write_rows(tmp_path / "in/0.parquet", [*sent, message(9, schedule(), 1)])
+    run, model = Run(str(tmp_path / "run")), SavedModel(7, 0, ALWAYS_ON_TIME)
+    predictions, flights = FolderTopic(spark, str(tmp_path / "out")), flight_frame(spark, [flight(1), flight(2, month=None)])
+    start_scorer(FolderTopic(spark, str(tmp_path / "in")), model, predictions, run).awaitTermination()
+
+    for _ in range(2):
+        outcomes = rows_of(recover(run, flights, model, predictions).select("msg_offset", "outcome"))
+        assert outcomes == [(offset, outcome) for offset, (outcome, _, _) in enumerate(letters)]
+        published = rows_of(predictions.read().select("source_offset", "msg_key", "msg_value"))
+        assert [row[:2] for row in published] == [(0, None), (1, 1), (2, 1), (9, 1)]
+        assert all(json.loads(row[2]) == schedule(predict="On Time") for row in published)
+    lost = lost_letters(spark, run).read_last().select("msg_offset", "msg_value")
+    assert rows_of(lost) == [(letter["msg_offset"], letter["msg_value"]) for letter in sent[3:]]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import threading
 import time
 from dataclasses import replace
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from routecast.jobs.ingest import line_quarantine
 from routecast.models.codes import CodeLists
-from routecast.models.linear import LinearClassifier, StatusModel
-from routecast.operators.messages import parse_count_updates, parse_predictions
+from routecast.models.linear import LinearClassifier, SavedModel, StatusModel
+from routecast.models.serving import answer
+from routecast.operators.messages import key_bytes, parse_count_updates, parse_predictions
 from routecast.plans import reports_sql, streams_sql
 from routecast.schema import CODE_FIELDS, EXPORT_FILE_NAME, PREDICTION_SCHEMA, ROUTE_COUNT_SCHEMA
 from routecast.sources import files
+from routecast.sources.batch_log import BatchLog
 from routecast.sources.csv_folder import CsvFolder
 from routecast.sources.dataset import Dataset
+from routecast.sources.flight_tables import ParquetFlightTable
 from routecast.sources.locations import Topics
 from routecast.sources.model_registry import ModelRegistry
 from routecast.sources.topics import FolderTopic
@@ -37,6 +41,7 @@ from tests.support import (
     assert_matches_sql,
     csv_line,
     flight,
+    flight_frame,
     message,
     rows_of,
     schedule,
@@ -152,7 +157,7 @@ def test_key_estimates(spark, odd_dir, topic, run, rough_ride):
 
 def test_accuracy_monitor(spark, odd_dir, topic, run, rough_ride):
     predictions, job = topic("prediction_messages"), AccuracyMonitor(spark, run.folder)
-    flights = Dataset(spark, odd_dir).flights()
+    flights = Dataset(spark, odd_dir).flights
     rough_ride(lambda: job.start(predictions, flights), "prediction_messages", writes_per_batch=1)
     assert_matches_sql(job.read(), odd_dir, streams_sql.DAILY_ACCURACY)
 
@@ -213,7 +218,16 @@ def test_a_counter_that_lost_its_progress_publishes_afresh(topic, run):
     assert counter.published_totals(counts).first().flight_count == 2
 
 
-def test_a_backlog_is_cut_into_batches_except_for_jobs_that_join_it_to_their_history(topic, run):
+@pytest.mark.parametrize("mode", ["update", "complete"])
+def test_the_console_shows_every_route_uncut(topic, run, capsys, mode):
+    predictions, origins = topic("predictions"), [f"{number}-{'long' * 8}" for number in range(30)]
+    write_rows(f"{predictions.path}/0.parquet", [message(0, {"origin": origin}) for origin in origins])
+    counter.start_console_counter(predictions, run, mode).awaitTermination()
+    printed = capsys.readouterr().out
+    assert all(f"|{origin}|" in printed for origin in origins)
+
+
+def test_every_job_cuts_a_backlog_into_batches_of_the_size_asked_for(topic, run):
     predictions, counts = replace(topic("predictions"), max_batch_bytes=1), topic("counts")
     for offset in range(3):
         write_rows(f"{predictions.path}/{offset}.parquet", [message(offset, schedule(), key=offset)])
@@ -223,7 +237,69 @@ def test_a_backlog_is_cut_into_batches_except_for_jobs_that_join_it_to_their_his
 
     query = DistinctCounter(predictions.spark, f"{run.folder}/distinct").start(predictions)
     query.awaitTermination()
-    assert query.lastProgress.batchId == 0
+    assert query.lastProgress.batchId == 2
+
+
+def test_a_restarted_scorer_and_counter_take_in_a_file_dated_eight_days_back(topic, run):
+    source, predictions, counts = topic("source"), topic("predictions"), topic("counts")
+    for days in (0, 8):
+        write_rows(f"{source.path}/{days}.parquet", [message(days, schedule())])
+        os.utime(f"{source.path}/{days}.parquet", (time.time() - 86_400 * days,) * 2)
+        scorer.start_scorer(source, SavedModel(1, 0, always(0)), predictions, run.part("scorer")).awaitTermination()
+        counter.start_counter(source, counts, run.part("counter")).awaitTermination()
+    assert predictions.read().count() == counter.published_totals(counts).first().flight_count == 2
+
+
+def test_predictions_and_dead_letters_keep_the_bytes_of_their_keys(spark, topic, run):
+    flights, predictions = topic("flights"), topic("predictions")
+    keys = [b"", b"007", b"7", b"AA100-2024", b"\xff\x00", None]
+    sent = [{**message(0, value), "raw_key": key} for key in keys for value in (schedule(), b"no JSON")]
+    write_rows(f"{flights.path}/0.parquet", sent)
+    scorer.start_scorer(flights, SavedModel(1, 0, always(0)), predictions, run).awaitTermination()
+    for output in (predictions, run.dead_letters(spark)):
+        assert rows_of(output.read().select(key_bytes())) == list(zip(keys))
+
+
+def test_a_batch_reads_its_source_once_and_only_the_hours_and_buckets_that_it_touches(spark, topic, run, monkeypatch):
+    opened, scan = set(), BatchLog._scan
+
+    def noting_scan(log, paths):
+        opened.update(re.findall(r"(envelopes|ledger)/.*?/part=(\d+)", " ".join(scan(log, paths).inputFiles())))
+        return scan(log, paths)
+
+    flights, predictions = topic("flights"), topic("predictions")
+    lag, distinct = LagMonitor(spark, f"{run.folder}/lag"), DistinctCounter(spark, f"{run.folder}/distinct")
+    # Each hour has a key in a bucket of its own. The last batch has one message that is two days late.
+    for batch, hours in enumerate([range(0, 20), range(20, 40), range(40, 60), (5, 59)]):
+        sent = [message(hour, schedule(), key=hour << 20, seconds=3600 * hour, partition=batch) for hour in hours]
+        write_rows(f"{predictions.path}/{batch}.parquet", sent)
+        if batch == 3:
+            monkeypatch.setattr(BatchLog, "_scan", noting_scan)
+        for query in (lag.start(flights, predictions), distinct.start(predictions)):
+            query.awaitTermination()
+            assert query.lastProgress.numInputRows == len(hours)
+
+    first_hour = int(START.timestamp()) // 3600
+    hours_read = {("envelopes", str(first_hour + hour)) for hour in (4, 5, 6, 58, 59)}
+    assert opened == hours_read | {("ledger", "5"), ("ledger", "59")}
+
+
+def test_the_accuracy_monitor_finds_new_flights_and_judges_by_each_models_rule(spark, topic, run):
+    table, registry = ParquetFlightTable(spark, f"{run.folder}/t", with_ids=True), ModelRegistry(spark, f"{run.folder}/m")
+    registry.save(always(0))
+    registry.save(replace(always(1), late_is_positive=True))
+    predictions, job = topic("predictions"), AccuracyMonitor(spark, run.folder, registry)
+    query = job.start(predictions, table.read, "0 seconds")
+    try:
+        for saved in registry.history():
+            late_flight = flight_frame(spark, [flight(saved.version, arrdelay=20.0)])
+            table.append(late_flight)
+            value = "binary(to_json(struct(predict))) AS msg_value"
+            predictions.publish(answer(late_flight, saved).selectExpr("flight_id AS msg_key", value, "model_version"))
+            catch_up(query)
+    finally:
+        query.stop()
+    assert rows_of(job.read().groupBy().sum("matched_count", "correct_count")) == [(2, 2)]
 
 
 def test_the_gate_passes_valid_messages_on_byte_for_byte(spark, topic, run):
@@ -236,28 +312,24 @@ def test_the_gate_passes_valid_messages_on_byte_for_byte(spark, topic, run):
     assert rows_of(rejected) == [(incomplete["msg_value"], "year,dest")]
 
 
-def test_state_is_not_cut_finer_than_the_cores_can_use(spark, topic, run, set_conf):
-    set_conf("spark.sql.shuffle.partitions", "5000")
+def test_state_has_the_configured_partitions_however_few_the_cores(spark, topic, run, set_conf):
+    partitions = spark.sparkContext.defaultParallelism + 9
+    set_conf("spark.sql.shuffle.partitions", str(partitions))
     predictions, counts = topic("predictions"), topic("counts")
     write_rows(f"{predictions.path}/0.parquet", [message(0, {"dest": "B"})])
     query = counter.start_counter(predictions, counts, run, keep_nulls=True)
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == max(8, spark.sparkContext.defaultParallelism)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == partitions
     assert counts.read().first().msg_value.startswith(b'{"origin":null,"dest":"B","flight_count":0,')
 
 
-def test_a_lateness_limit_closes_old_hours(spark, topic, run):
+def test_a_message_counts_in_its_hour_however_late(spark, topic, run):
     predictions, job = topic("predictions"), HourlyOriginCounts(spark, run.folder)
-    for batch, hours in enumerate([(0, 9), (0, 8)]):
+    for batch, hours in enumerate([(0, 9000), (0, 8)]):
         messages = [message(hour, schedule(), seconds=3600 * hour) for hour in hours]
         write_rows(f"{predictions.path}/{batch}.parquet", messages)
-        job.start(predictions, max_lateness="2 hours").awaitTermination()
-    assert [(start.astimezone(START.tzinfo).hour, count) for start, _, count, *_ in rows_of(job.read())] == [
-        (0, 1),
-        (8, 1),
-        (9, 1),
-    ]
+        job.start(predictions).awaitTermination()
+    assert [count for _, _, count, *_ in rows_of(job.read())] == [2, 1, 1]
 
 
 def test_a_newly_saved_model_takes_over_without_a_restart(spark, topic, run):
