@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,11 +98,16 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _words(stretches: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The matches of the split pattern, which cover each stretch. Bytes that are no UTF-8 count as signs."""
-    find_all = regex.compile(SPLIT_PATTERN).findall
+    split_ascii = regex.compile(SPLIT_PATTERN).findall
+    # Which characters are letters depends on the Unicode version. That of this engine is tiktoken's.
+    split_any = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
     lengths, first_words = [], [0]
     for stretch in stretches.to_numpy(zero_copy_only=False):
-        matches = find_all(stretch.decode(errors="surrogateescape"))
-        lengths += [len(match.encode(errors="surrogateescape")) for match in matches]
+        if stretch.isascii():
+            lengths += map(len, split_ascii(stretch.decode()))
+        else:
+            readable = stretch.decode(errors="surrogateescape").encode(errors="replace").decode()
+            lengths += [len(word.encode()) for word, _ in split_any(readable)]
         first_words.append(len(lengths))
     return binary_array(flat_bytes(stretches)[0], offsets_of(lengths)), np.array(first_words)
 

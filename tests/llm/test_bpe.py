@@ -39,7 +39,13 @@ def test_any_text_is_encoded_as_tiktoken_does(codec, expected_ids, texts):
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=40)))
 def test_ranks_in_any_order_are_replayed_as_tiktoken_does(tokens, texts):
     vocabulary = Vocabulary.of({token: rank for rank, token in enumerate([*SINGLE_BYTES, *map(str.encode, tokens)])})
-    assert encode_shard(pa.array(texts, pa.string()), vocabulary).to_pylist() == list(map(tiktoken_for(vocabulary), texts))
+    encoded = encode_shard(pa.array(texts, pa.string()), vocabulary)
+    assert encoded.to_pylist() == list(map(tiktoken_for(vocabulary), texts))
+
+
+def test_characters_from_all_over_unicode_are_split_as_tiktoken_does(codec, expected_ids):
+    texts = [f"a{chr(point)}'s" for point in range(0, 0x34000, 7) if not 0xD800 <= point < 0xE000]
+    assert encode_shard(pa.array(texts), codec.vocabulary).to_pylist() == list(map(expected_ids, texts))
 
 
 def test_odd_documents_are_encoded_and_decoded_again(spark, codec, expected_ids):
