@@ -69,7 +69,7 @@ def loose_field(entries: Column, field: StructField) -> Column:
 
 
 def _tagged_entries(text: Column, options: dict[str, str] | None = None) -> Column:
-    """Read as text, the number 7 and the string "7" look alike; so every string and name is first tagged with an "s"."""
+    """Read as text, the number 7 and the string "7" look alike; so strings and names are first tagged with an "s"."""
     return F.map_entries(F.from_json(F.regexp_replace(text, _JSON_TEXT, '"s$1'), "map<string,string>", options))
 
 

@@ -128,7 +128,8 @@ def _derivative_sums(rows: DataFrame, searches: Sequence[_Search]) -> np.ndarray
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(trials), 1 + _SIZE + _SIZE**2))
-        for block in (batch.slice(start, _BLOCK_ROWS) for batch in batches for start in range(0, len(batch), _BLOCK_ROWS)):
+        blocks = (batch.slice(start, _BLOCK_ROWS) for batch in batches for start in range(0, len(batch), _BLOCK_ROWS))
+        for block in blocks:
             for member, (means, scales) in subsets.items():
                 used = block.filter(block[f"member{member}"])
                 standardised = (np.column_stack([used[name] for name in FEATURE_COLUMNS]) - means) * scales

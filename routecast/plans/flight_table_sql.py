@@ -52,10 +52,11 @@ _TIDY_CODES = ", ".join(
 
 CONSOLIDATED_ROWS = f"""
     WITH judged AS (
-        SELECT *, CASE WHEN list_count([year, month, dayofmonth, flightnum]) + list_count([uniquecarrier, origin, dest]) < 7
-            THEN 'unidentified' WHEN flight_id IN (SELECT flight_id FROM ({RULE_VIOLATIONS})) THEN 'invalid' END AS fault
+        SELECT *, CASE WHEN list_count([year, month, dayofmonth, flightnum]) < 4 THEN 'unidentified'
+            WHEN list_count([uniquecarrier, origin, dest]) < 3 THEN 'unidentified'
+            WHEN flight_id IN (SELECT flight_id FROM ({RULE_VIOLATIONS})) THEN 'invalid' END AS fault
         FROM (SELECT * REPLACE ({_TIDY_CODES}) FROM flights))
-    SELECT flight_id, uniquecarrier, origin, dest, coalesce(fault, if(last = flight_id, 'kept', 'superseded')) AS outcome,
-        if(fault IS NULL, last, NULL) AS kept_id
+    SELECT flight_id, uniquecarrier, origin, dest,
+        coalesce(fault, if(last = flight_id, 'kept', 'superseded')) AS outcome, if(fault IS NULL, last, NULL) AS kept_id
     FROM (SELECT *, max(flight_id) OVER same AS last FROM judged
         WINDOW same AS (PARTITION BY fault, year, month, dayofmonth, flightnum, uniquecarrier, origin, dest))"""

@@ -1,16 +1,21 @@
 """Score the complete flights with the saved models, and judge the predictions."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.functions.splits import TEST, is_train
 from routecast.functions.status import class_name
 from routecast.models.explanation import explain
+from routecast.models.linear import SavedModel
 from routecast.models.serving import answer, outcomes_by_model
 from routecast.operators import evaluation
 from routecast.plans.features import training_frame
 from routecast.schema import ON_TIME, PREDICTION_SCHEMA, SCHEDULE_FIELDS
 from routecast.sources.dataset import Dataset
+from routecast.sources.model_registry import MODELS_AT_A_TIME
+from routecast.workspace import checkpointed
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +39,20 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and log loss of every saved model, on all flights and on the test side of the hash split."""
-    models = {saved.version: saved.model.score for saved in Dataset(spark, data_dir).models().history()}
     scopes = F.when(is_train(), F.lit(["all"])).otherwise(F.lit(["all", TEST]))
-    outcomes = outcomes_by_model(training_frame(spark, data_dir).withColumn("scopes", scopes), models).select(
-        F.col("model").cast("bigint").alias("model_version"), F.explode("scopes").alias("scope"), "outcome"
-    )
-    return evaluation.quality(outcomes, "model_version", "scope")
+    labelled = training_frame(spark, data_dir).withColumn("scopes", scopes)
+
+    def judged(models: list[SavedModel]) -> DataFrame:
+        outcomes = outcomes_by_model(labelled, {saved.version: saved.model.score for saved in models}).select(
+            F.col("model").cast("bigint").alias("model_version"), F.explode("scopes").alias("scope"), "outcome"
+        )
+        return evaluation.quality(outcomes, "model_version", "scope")
+
+    history = Dataset(spark, data_dir).models().history()
+    results = judged(list(islice(history, MODELS_AT_A_TIME)))
+    while models := list(islice(history, MODELS_AT_A_TIME)):
+        results = checkpointed(results).union(judged(models))
+    return results
 
 
 def correct_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,8 +101,9 @@ def _loose_field(name: str) -> str:
     value, kind = f"json_extract_string(doc, {path})", f"json_type(doc, {path})"
     if name in CODES:
         return f"{value} AS {name}"
-    return f"""CASE WHEN if({kind} = 'VARCHAR', regexp_full_match({value}, '-?[0-9]+'), TRY_CAST({value} AS DOUBLE) % 1 = 0)
-        THEN TRY_CAST(TRY_CAST({value} AS DOUBLE) AS INTEGER) END AS {name}"""
+    number = f"TRY_CAST({value} AS DOUBLE)"
+    return f"""CASE WHEN if({kind} = 'VARCHAR', regexp_full_match({value}, '-?[0-9]+'), {number} % 1 = 0)
+        THEN TRY_CAST({number} AS INTEGER) END AS {name}"""
 
 
 _AGREES = " AND ".join(f"coalesce(m.{name} = f.{name}, true)" for name in SCHEDULE_NAMES)

@@ -96,8 +96,8 @@ SCHEDULE_SCHEMA = record(*(FLIGHT_SCHEMA[name] for name in SCHEDULE_FIELDS))
 PREDICTION_SCHEMA = record(*SCHEDULE_SCHEMA, predict=TEXT)
 ROUTE_COUNT_SCHEMA = record(origin=TEXT, dest=TEXT, **dict.fromkeys(COUNT_COLUMNS, LONG))
 
-# The envelope of a message. ``msg_key`` is the row index that the key spells in decimal, if it does. ``raw_key`` has the
-# key's own bytes, and may be null where they are just that text.
+# The envelope of a message. ``msg_key`` is the row index that the key spells in decimal, if it does. ``raw_key`` has
+# the key's own bytes, and may be null where they are just that text.
 MESSAGE_SCHEMA = record(
     msg_partition=LONG, msg_offset=LONG, msg_time=TIMESTAMP, msg_key=LONG, msg_value=BYTES, raw_key=BYTES
 )

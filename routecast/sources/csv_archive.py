@@ -1,8 +1,9 @@
 """Restore a download folder from its archive, a table of ``(file_path, line_no, line_text)``.
 
 A restored tree has the original paths, with two exceptions that ``RestoredFolder`` undoes when it reads the tree.
-One task writes a file, so a long file ``NAME`` continues in pieces under ``~rest-of-NAME/first_line=N/``. And characters
-for which Spark would refuse a name, or that could lead out of the tree, are percent-encoded; an empty name becomes ``~``.
+One task writes a file, so a long file ``NAME`` continues in pieces under ``~rest-of-NAME/first_line=N/``. And
+characters for which Spark would refuse a name, or that could lead out of the tree, are percent-encoded; an empty name
+becomes ``~``.
 """
 
 import posixpath

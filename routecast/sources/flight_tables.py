@@ -110,10 +110,11 @@ class DatabaseFlightTable:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         quoted = {name.lower(): dialect.quoteIdentifier(name) for name in self._reader().load().columns}
         month, key = quoted["month"], quoted["flight_id"]
-        tally = f"SELECT {month}, count(*) AS n, min({key}) AS low, max({key}) AS high FROM {self.table} GROUP BY {month}"
-        months = self._reader().load(dbtable=f"({tally}) months")
+        figures = f"count(*) AS n, min({key}) AS low, max({key}) AS high"
+        months = self._reader().load(dbtable=f"(SELECT {month}, {figures} FROM {self.table} GROUP BY {month}) months")
         place = F.coalesce(*(F.when(within, number) for number, within in enumerate(month_ranges)))
-        extents = {row[0]: row[1:] for row in months.groupBy(place).agg(F.sum("n"), F.min("low"), F.max("high")).collect()}
+        by_range = months.groupBy(place).agg(F.sum("n"), F.min("low"), F.max("high"))
+        extents = {row[0]: row[1:] for row in by_range.collect()}
 
         spare, rows_left = self.connections - len(month_ranges), sum(rows for rows, _, _ in extents.values())
         scans = []

@@ -1,5 +1,6 @@
-"""Saved models: one Parquet row each, with weights, code lists and label rule. The highest version is the current one."""
+"""Saved models: one Parquet row each, with weights, code lists and label rule. The highest version is current."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,6 +12,8 @@ from routecast.operators.frames import small_frame, union_all
 from routecast.schema import DOUBLE, SAVED_MODEL_SCHEMA
 from routecast.sources import files
 
+MODELS_AT_A_TIME = 8
+
 _LABEL_COLUMNS = {"uniquecarrier": "carrier_labels", "origin": "origin_labels", "dest": "dest_labels"}
 
 # The underscore keeps the report out of the scan of the models' rows.
@@ -25,7 +28,7 @@ class NoModelError(LookupError):
 class ModelRegistry:
     """A folder of saved models. Saving replaces the current model but keeps the earlier ones.
 
-    A model with over ``max_listed`` codes is saved like any other, but its lists stay on the executors when it is loaded.
+    A model with over ``max_listed`` codes is saved like any other, but loading leaves its lists on the executors.
     """
 
     spark: SparkSession
@@ -39,9 +42,14 @@ class ModelRegistry:
             raise NoModelError(f"no model has been saved in {self.path}")
         return newest[0]
 
-    def history(self) -> list[SavedModel]:
-        """All models, by version."""
-        return self._load(self._rows())
+    def history(self) -> Iterator[SavedModel]:
+        """All models, by version. The registry only grows, so they are fetched a few at a time."""
+        rows = later = self._rows()
+        while page := self._load(later.orderBy("model_version").limit(MODELS_AT_A_TIME)):
+            yield from page
+            if len(page) < MODELS_AT_A_TIME:
+                return
+            later = rows.where(F.col("model_version") > page[-1].version)
 
     def in_force(self, first_micros: int, last_micros: int) -> list[SavedModel]:
         """The models saved during a span of time, and the last saved before it."""

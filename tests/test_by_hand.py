@@ -38,11 +38,11 @@ FLIGHTS = [
 
 @pytest.fixture
 def result_of(spark, tmp_path):
-    def run(plan, flights=FLIGHTS, lines=(), requests=(), predictions=(), updates=()):
+    def run(plan, flights=FLIGHTS, lines=(), requests=(), predictions=(), updates=(), models=(MODEL,)):
         numbered = [dict(zip(CSV_LINE_SCHEMA.names, (EXPORT_FILE_NAME, *line))) for line in enumerate(lines, start=1)]
         write_rows(tmp_path / "flights.parquet", flights, KEYED_FLIGHT_SCHEMA)
         write_rows(tmp_path / "flight_csv_lines.parquet", numbered, CSV_LINE_SCHEMA)
-        write_rows(tmp_path / "saved_models.parquet", [MODEL], SAVED_MODEL_SCHEMA)
+        write_rows(tmp_path / "saved_models.parquet", list(models), SAVED_MODEL_SCHEMA)
         for name, sent in (("flight", requests), ("prediction", predictions), ("route_count", updates)):
             write_rows(tmp_path / f"{name}_messages.parquet", sent)
         return rows_of(plan(spark, str(tmp_path)))
@@ -60,6 +60,12 @@ def test_confusion_matrix(result_of):
     assert_same_rows(result_of(scoring.confusion_matrix), expected)
 
 
+def test_model_accuracy_of_more_models_than_are_fetched_at_a_time(result_of):
+    loss = -math.log(4 / 7 * 4 / 7 * 1 / 7 * 7 / 13 * 1 / 13) / 5
+    found = result_of(scoring.model_accuracy, models=[{**MODEL, "model_version": version} for version in range(9)])
+    assert_same_rows(found, [(version, "all", 5, 3, 3 / 5, loss) for version in range(9)])
+
+
 def test_accuracy_by_slice(result_of):
     expected = [
         ("uniquecarrier", "C1", 5, 3, 3 / 5, 2 / 5),
@@ -145,7 +151,8 @@ def test_csv_column_types(result_of):
     odd = flight(year=10**30, month=None, distance="1e3", flightnum=" 7", arrdelay=NAN)
     found = result_of(deliveries.csv_column_types, lines=[HEADER, csv_line(flight()), csv_line(odd), HEADER, "1,2"])
     by_column = {row[1]: row[2:] for row in found}
-    assert len(found) == 29 and [by_column[name] for name in ("year", "month", "distance", "flightnum", "arrdelay")] == [
+    assert len(found) == 29
+    assert [by_column[name] for name in ("year", "month", "distance", "flightnum", "arrdelay")] == [
         ("integer", 0, 2, 0, 0),
         ("float", 1, 1, 0, 0),
         ("float", 0, 1, 1, 0),

@@ -54,7 +54,7 @@ def test_all_at_once_then_nothing_new_then_a_snapshot(spark, routecast, tmp_path
     routecast("snapshot --folder @/downloads --table @/table --models @/models --topics @/topics --data @/dump")
     assert rows_of(reports.route_counts(spark, f"{tmp_path}/dump").select("flight_count")) == [(20,), (20,)]
     dump = Dataset(spark, f"{tmp_path}/dump")
-    assert dump.models().history() == ModelRegistry(spark, f"{tmp_path}/models").history()
+    assert list(dump.models().history()) == list(ModelRegistry(spark, f"{tmp_path}/models").history())
     assert (dump.flights().select("flight_id").distinct().count(), dump.csv_lines().count()) == (40, 42)
     assert (dump.flight_topic().read().count(), dump.count_topic().read().count()) == (41, 2)
 

@@ -24,7 +24,7 @@ def rebuild(spark, tmp_path):
 
 def test_the_last_sound_row_of_each_flight_stays_and_the_result_is_stable(spark, rebuild):
     account, table, set_aside = rebuild(flight_frame(spark, KEPT + OTHERS), "first")
-    outcomes = [("superseded", 3), ("superseded", 3), ("kept", 3), ("invalid", None), ("unidentified", None), ("kept", 6)]
+    outcomes = [*[("superseded", 3)] * 2, ("kept", 3), ("invalid", None), ("unidentified", None), ("kept", 6)]
     assert [row[1:] for row in account] == outcomes
     assert rows_of(table) == rows_of(flight_frame(spark, [flight(3, arrdelay=9.0), flight(6, origin="åA\t")]))
     assert rows_of(set_aside) == rows_of(flight_frame(spark, OTHERS))

@@ -112,8 +112,8 @@ def test_joint_fits_take_few_passes_and_cope_with_absent_classes_and_empty_subse
     assert len(passes) <= 10
     for condition, (_, (classifier, _)) in zip(conditions, fitted):
         by_mllib = TrainingSet(flights.where(condition)).fit(replace(CONVERGED, tolerance=1e-9))
-        ours, theirs = (rows_of(each.predict(flights).select("flight_id", "p1", "p2")) for each in (classifier, by_mllib))
-        assert np.allclose(ours, theirs, atol=0.005)
+        ours, theirs = (each.predict(flights).select("flight_id", "p1", "p2") for each in (classifier, by_mllib))
+        assert np.allclose(rows_of(ours), rows_of(theirs), atol=0.005)
 
 
 def test_without_varying_features_the_model_gives_the_class_shares(spark):
@@ -154,7 +154,7 @@ def test_a_model_is_challenged_under_its_own_label_rule_and_its_report_goes_with
 
 def test_nothing_is_saved_without_flights_to_learn_from(spark, registry):
     scored, report = train(flight_frame(spark, [flight(origin=None)]), registry)
-    assert report.model_version is None and scored.count() == 0 and registry.history() == []
+    assert report.model_version is None and scored.count() == 0 and not any(registry.history())
 
 
 def test_a_candidate_is_promoted_only_if_it_is_better(spark, registry):

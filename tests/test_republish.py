@@ -44,8 +44,8 @@ def test_a_recount_has_no_keys_and_leaves_out_missing_airports(spark, tmp_path):
 
 def test_correcting_a_topic_again_publishes_nothing(spark, tmp_path):
     write_rows(tmp_path / "0.parquet", [message(0, schedule(predict="?"), partition=5), message(1, schedule(), 1)])
-    topic = FolderTopic(spark, str(tmp_path))
-    published = [republish.publish_corrections(topic, SavedModel(7, 0, ALWAYS_ON_TIME), topic).count() for _ in range(2)]
+    topic, model = FolderTopic(spark, str(tmp_path)), SavedModel(7, 0, ALWAYS_ON_TIME)
+    published = [republish.publish_corrections(topic, model, topic).count() for _ in range(2)]
     assert (published, topic.read().count(), topic.batch_count()) == ([2, 0], 4, 1)
 
 
@@ -62,7 +62,8 @@ def test_dead_letters_are_repaired_looked_up_or_lost_and_published_once(spark, t
     sent = [message(offset, value, key) for offset, (_, key, value) in enumerate(letters)]
     write_rows(tmp_path / "in/0.parquet", [*sent, message(9, schedule(), 1)])
     run, model = Run(str(tmp_path / "run")), SavedModel(7, 0, ALWAYS_ON_TIME)
-    predictions, flights = FolderTopic(spark, str(tmp_path / "out")), flight_frame(spark, [flight(1), flight(2, month=None)])
+    predictions = FolderTopic(spark, str(tmp_path / "out"))
+    flights = flight_frame(spark, [flight(1), flight(2, month=None)])
     start_scorer(FolderTopic(spark, str(tmp_path / "in")), model, predictions, run).awaitTermination()
 
     for _ in range(2):

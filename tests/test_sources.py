@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from routecast import workspace
 from routecast.models.codes import CodeLists, CodeTable, fit_codes
@@ -96,7 +97,7 @@ def test_parallel_ranges_take_every_row_once(spark, database_url, connections):
 def test_a_busy_day_is_read_over_several_connections(spark, database_url):
     table = DatabaseFlightTable(spark, database_url, workspace.unique_name("flights"), with_ids=True)
     table.append(flight_frame(spark, [*map(flight, range(100)), flight(None), flight(1 << 40, month=12)]))
-    sizes = [rows for _, rows in table.read().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    sizes = [rows for _, rows in table.read().groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 102 and max(sizes) <= 25
 
 

@@ -285,7 +285,8 @@ def test_a_batch_reads_its_source_once_and_only_the_hours_and_buckets_that_it_to
 
 
 def test_the_accuracy_monitor_finds_new_flights_and_judges_by_each_models_rule(spark, topic, run):
-    table, registry = ParquetFlightTable(spark, f"{run.folder}/t", with_ids=True), ModelRegistry(spark, f"{run.folder}/m")
+    table = ParquetFlightTable(spark, f"{run.folder}/flights", with_ids=True)
+    registry = ModelRegistry(spark, f"{run.folder}/models")
     registry.save(always(0))
     registry.save(replace(always(1), late_is_positive=True))
     predictions, job = topic("predictions"), AccuracyMonitor(spark, run.folder, registry)
