@@ -10,8 +10,8 @@ from routecast.workspace import stored
 def component_roots(links: DataFrame) -> DataFrame:
     """From undirected ``links`` in two columns, give each ``node`` the smallest node that it reaches: its ``root``.
 
-    Roots get no row of their own. The rounds needed grow with the logarithm of the longest path, and each is
-    written to the shared folder.
+    Roots get no row of their own. The steps needed grow with the logarithm of the longest path, and each pair of
+    them is written to the shared folder.
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = stored(ends.where("high > low").distinct(), "edges")

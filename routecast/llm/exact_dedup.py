@@ -63,7 +63,7 @@ class DigestIndex:
         return keep_once(documents, self._verdicts(documents))
 
     def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
-        """A copy with one file per bucket. Use it when deliveries have left many small files or outgrown the buckets."""
+        """A copy with one file per bucket. Use it once there are many small files, or too few buckets."""
         copy = DigestIndex(self._spark, path, buckets or self.buckets)
         copy._append_unseen(self.entries())
         return copy

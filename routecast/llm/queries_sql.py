@@ -27,7 +27,8 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {{width}} - 1 FOLLOWING)),
 judged AS (SELECT *, content IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY content) AS repeats FROM windows),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS {{width}} - 1 PRECEDING) AS goes FROM judged)
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS {{width}} - 1 PRECEDING) AS goes
+    FROM judged)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id

@@ -17,7 +17,7 @@ MATCHES = "doc_id long, text_hash long, start int, end int, anchor long, window_
 def maximal_repeats(matches: DataFrame) -> DataFrame:
     """For each document with a repeat, its ``spans``: the sorted ``start`` and ``end`` of stretches that don't touch.
 
-    A row of ``MATCHES`` without a ``window_hash`` is known to repeat an earlier document. One with that hash is a window
+    A row of ``MATCHES`` without a ``window_hash`` is known to repeat an earlier document. One with it is a window
     that is still open: it repeats if an open window of an earlier document has the same anchor and hash.
     """
     matches = stored(matches, "matches")

@@ -150,6 +150,7 @@ def _features(dictionary: Sequence[str]) -> Column:
     @F.arrow_udf("array<double>")
     def describe(candidates: pa.Array, befores: pa.Array, afters: pa.Array, paths: pa.Array) -> pa.Array:
         findings = zip(*(texts.fill_null("").to_pylist() for texts in (candidates, befores, afters, paths)))
-        return pa.array([list(map(float, describer.features(*finding))) for finding in findings], pa.list_(pa.float64()))
+        features = [list(map(float, describer.features(*finding))) for finding in findings]
+        return pa.array(features, pa.list_(pa.float64()))
 
     return array_to_vector(describe(*EVIDENCE))

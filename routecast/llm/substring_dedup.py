@@ -35,7 +35,7 @@ def repeated_substrings(documents: DataFrame, winnowing: Winnowing = SHORT_PASSA
 
 
 def _paired(seeds: DataFrame) -> DataFrame:
-    """Give each seed the earliest of its anchor as its ``source``. A hot anchor ``is_split`` into parts with one each."""
+    """Give each seed the earliest of its anchor as its ``source``. A hot anchor ``is_split`` and has several."""
     is_hot = find_hot_keys(seeds, ["anchor"])
     seeds = seeds.withColumn("is_split", F.lit(False) if is_hot is None else is_hot)
     part = F.when(F.col("is_split"), F.pmod(F.hash("doc_id", "position"), shuffle_tasks(seeds)))

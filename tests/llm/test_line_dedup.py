@@ -42,7 +42,8 @@ def brute_force(rows, tree):
 def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
     def page(n):
         lines = [f"Posted by {prose(n, 1)} in the forum", prose(n + 0.5, 30), "", f"Page {n} of  {2 * n}\r", f"{n} {n}"]
-        return document(n, "\n".join(lines + ["Accept all cookies"] * (n % 2) + ["Only one page has this"] * 9 * (n == 3)))
+        lines += ["Accept all cookies"] * (n % 2) + ["Only one page has this"] * 9 * (n == 3)
+        return document(n, "\n".join(lines))
 
     pages = table(spark, map(page, range(12)))
     expected = [("Accept all cookies", 6, 6), ("Page <*> of <*>", 12, 12), ("Posted by <*> in the forum", 12, 12)]

@@ -56,8 +56,8 @@ def test_every_window_has_one_anchor_which_depends_on_its_words_alone(texts, anc
 def test_planted_passages_and_odd_rows_with_the_default_threshold(spark, remove, width):
     rows = list(ODD_DOCUMENTS)
     for length in (width - 1, width, width + 1, 3 * width):
-        ids = range(100 * length, 100 * length + 12)
-        rows += [document(n, f"{prose(n, n % 4)} {prose(f'passage {length}', length)} {prose(-n - 0.5, n % 3)}") for n in ids]
+        ids, passage = range(100 * length, 100 * length + 12), prose(f"passage {length}", length)
+        rows += [document(n, f"{prose(n, n % 4)} {passage} {prose(-n - 0.5, n % 3)}") for n in ids]
     rows += [document(90_000, prose("own", 70) + " " + prose("own", 70)), *(document(n, "a " * 999) for n in (50, 51))]
 
     result = remove(with_clashing_columns(table(spark, rows))).collect()

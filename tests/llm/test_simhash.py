@@ -17,7 +17,8 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows, rows_of
 
-NEAR_COPIES = [document(100 + n, f"{prose('base', 600).title() if n % 2 else prose('base', 600)} {n}") for n in range(30)]
+BASE = prose("base", 600)
+NEAR_COPIES = [document(100 + n, f"{BASE.title() if n % 2 else BASE} {n}") for n in range(30)]
 CORPUS = ODD_DOCUMENTS + NEAR_COPIES + [document(200 + n, prose(n, n)) for n in range(1, 9)]
 
 

@@ -74,7 +74,7 @@ def test_unlabelled_documents_are_judged_right(spark, model):
 
 
 def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, model):
-    rows = [document(1, f"{LONG_TEXT} «GROBNAK»!"), document(2, None), document(3, ""), document(None, "...", None, None)]
+    rows = [document(1, f"{LONG_TEXT} «GROBNAK»!"), document(2, None), document(3, ""), document(None, "...", None)]
     scores = dict(model.judge(table(spark, rows)).select("doc_id", "score").collect())
     assert scores[1] > 0.5 > scores[2] == scores[3] == scores[None] >= 0
 
@@ -90,7 +90,8 @@ def test_a_saved_model_applies_each_languages_threshold(spark, model, tmp_path):
     replace(model, thresholds={"fr": 0.0}, default_threshold=0.7).save(spark, str(tmp_path / "model"))
     rows = table(spark, [document(n, "hello", lang) for n, lang in enumerate(["fr", "xx", None])])
     judged = ToxicityModel.load(spark, str(tmp_path / "model")).judge(rows)
-    assert rows_of(judged.select("doc_id", "threshold", "is_toxic")) == [(0, 0.0, True), (1, 0.7, False), (2, 0.7, False)]
+    decisions = rows_of(judged.select("doc_id", "threshold", "is_toxic"))
+    assert decisions == [(0, 0.0, True), (1, 0.7, False), (2, 0.7, False)]
     assert rows_of(judged.select("score")) == rows_of(model.judge(rows).select("score"))
 
 

@@ -24,8 +24,8 @@ def brute_force(vectors, queries, k, skip_own_id):
 
 
 def page_of(vectors, bits):
-    rows = {"page": [0] * len(vectors), "vec_id": range(len(vectors)), "vector": pa.array(vectors, pa.list_(pa.int64()))}
-    return vector_pages.write_page(pa.table(rows), bits)
+    places = {"page": [0] * len(vectors), "vec_id": range(len(vectors))}
+    return vector_pages.write_page(pa.table({**places, "vector": pa.array(vectors, pa.list_(pa.int64()))}), bits)
 
 
 def query_of(vector):
