@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from routecast.llm.words import run_starts, scramble
 from routecast.operators.frames import union_all
 from routecast.operators.joins import lookup
+from routecast.operators.skew import shuffle_tasks
 from routecast.workspace import stored
 
 # The variants that a task holds at a time.
@@ -50,7 +51,9 @@ def spanning_links(fingerprints: DataFrame, radius: int, max_bucket_variants: in
 def _buckets(distinct: DataFrame, reach: int, limit: int) -> DataFrame:
     """Each fingerprint once for each ``bucket`` of its variants; a bucket is a value of the ``depth`` leading bits."""
     wanted = _HEADROOM * distinct.count() * _ball_size(_BITS, reach) / limit
-    stems, depth = distinct.withColumn("stem", F.col("fingerprint")), 0
+    # The fingerprints are few bytes, but each grows into dozens of stems, so all tasks should get some.
+    spread = distinct.repartition(shuffle_tasks(distinct), "fingerprint")
+    stems, depth = spread.withColumn("stem", F.col("fingerprint")), 0
     deeper = min(max(int(wanted).bit_length(), 1), _BITS)
     settled = []
     while True:
