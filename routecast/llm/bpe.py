@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.llm.merge_replay import Vocabulary, replay_merges
-from routecast.llm.words import binary_array, by_piece, flat_bytes, offsets_of
+from routecast.llm.words import binary_array, by_piece, flat_bytes, offsets_of, pieces
 
 # How texts are split into words before merging: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The text that shares one replay. More of it has relatively fewer distinct words, but takes more memory.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
-_DECODED_ROWS = 256
+_DECODED_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -46,23 +46,26 @@ class BytePairCodec:
     def encode(self, text: Column) -> Column:
         """The token ids of a text. A null or empty text has none."""
         vocabulary = self.vocabulary
-
-        @F.arrow_udf("array<int>")
-        def bpe_encode(texts: pa.Array) -> pa.Array:
-            return by_piece(lambda shard: encode_shard(shard, vocabulary), texts, SHARD_BYTES)
-
-        return bpe_encode(text)
+        return by_piece(lambda shard: encode_shard(shard, vocabulary), text, "array<int>", SHARD_BYTES)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for. Nulls stand for nothing; an id outside the vocabulary is an error."""
         tokens = self.vocabulary.tokens
+        return by_piece(lambda lists: _decode(lists, tokens), ids, "binary", _DECODED_TOKENS)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``token_ids`` and what they are ``decoded`` to.
+
+        Given ``encode`` beside ``decode`` of it, Spark would encode every text twice.
+        """
+        vocabulary = self.vocabulary
 
-        @F.arrow_udf("binary")
-        def bpe_decode(lists: pa.Array) -> pa.Array:
-            starts = range(0, max(len(lists), 1), _DECODED_ROWS)
-            return pa.concat_arrays([_decode(lists.slice(start, _DECODED_ROWS), tokens) for start in starts])
+        def there_and_back(shard: pa.Array) -> pa.Array:
+            ids = encode_shard(shard, vocabulary)
+            decoded = [_decode(ids[piece], vocabulary.tokens) for piece in pieces(ids, _DECODED_TOKENS)]
+            return pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], ["token_ids", "decoded"])
 
-        return bpe_decode(ids)
+        return by_piece(there_and_back, text, "token_ids array<int>, decoded binary", SHARD_BYTES)
 
     def tokenize(self, documents: DataFrame) -> DataFrame:
         """The documents with their ``token_ids`` and ``n_tokens``."""

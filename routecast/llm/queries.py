@@ -60,12 +60,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    codec = BytePairCodec.load(RANK_FILE)
-    return codec.tokenize(read_table(spark, data_dir, "documents")).select(
+    trip = BytePairCodec.load(RANK_FILE).round_trip(F.col("text"))
+    return read_table(spark, data_dir, "documents").select(
         "doc_id",
-        "n_tokens",
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.size(trip.token_ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", trip.token_ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(trip.decoded, 256).alias("decoded_sha256"),
     )
 
 

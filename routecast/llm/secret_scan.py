@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from routecast.llm.documents import IDENTITY, identity, text_or_empty, with_notes
 from routecast.llm.secret_features import CONTEXT_CHARACTERS, Describer, candidate_spans
-from routecast.llm.words import pieces
+from routecast.llm.words import by_piece, pieces
 from routecast.operators.frames import small_frame
 from routecast.workspace import checkpointed
 
@@ -35,12 +35,7 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     ``path`` names the column that tells where a text came from. Null and empty texts have no findings, and a document
     delivered twice has each of its findings twice.
     """
-
-    @F.arrow_udf(f"array<struct<{_SPOTTED}>>")
-    def spot(texts: pa.Array) -> pa.Array:
-        return _spot(texts)
-
-    spotted = spot(F.make_valid_utf8(text_or_empty())).alias("spotted")
+    spotted = by_piece(_spot, F.make_valid_utf8(text_or_empty()), f"array<struct<{_SPOTTED}>>").alias("spotted")
     found = documents.select(*identity(), F.col(path).cast("string").alias("path"), spotted)
     return found.select(*IDENTITY, F.inline("spotted"), "path")
 

@@ -27,12 +27,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     A to Z count as lower case, repeated shingles vote again, and a tie gives 0. A text with too few words is one
     shingle. A null text or one without words has the fingerprint 0.
     """
-
-    @F.arrow_udf("long")
-    def simhash(texts: pa.Array) -> pa.Array:
-        return by_piece(lambda piece: _fingerprints(Words.of(piece), shingle_words), texts)
-
-    return simhash(text)
+    return by_piece(lambda texts: _fingerprints(Words.of(texts), shingle_words), text, "long")
 
 
 def near_duplicate_groups(

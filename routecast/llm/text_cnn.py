@@ -90,7 +90,9 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([whole[::2], whole[1::2], stems[::2]], axis=1) & np.uint32(_CODES - 1), words.counts()
 
 
-def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings = NetworkSettings()) -> TextCnn:
+def train_network(
+    texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, settings: NetworkSettings = NetworkSettings()
+) -> TextCnn:
     """Fit the network to texts with labels 0 and 1 by log loss, on batches that hold both classes equally.
 
     Without both classes there is nothing to tell apart, and every text gets the smoothed share of class 1: below one
@@ -99,7 +101,7 @@ def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings
     random = np.random.default_rng(settings.seed)
     examples, seen = [], np.zeros(_CODES // 8, np.uint8)
     for piece in pieces(texts):
-        codes, counts = word_codes(texts[piece])
+        codes, counts = word_codes(pa.chunked_array(texts[piece]).combine_chunks())
         np.bitwise_or.at(seen, codes >> 3, (1 << (codes & 7)).astype(np.uint8))
         examples += np.split(codes % settings.table_rows, np.cumsum(counts))[:-1]
     network = TextCnn(seen, *_initial_weights(examples, labels, settings, random))

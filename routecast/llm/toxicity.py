@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from routecast.llm.documents import identity, text_or_empty
 from routecast.llm.text_cnn import NetworkSettings, TextCnn, train_network
-from routecast.llm.words import by_piece
+from routecast.llm.words import by_piece, release_memory
 from routecast.operators.frames import small_frame
 from routecast.operators.joins import lookup
 
@@ -62,9 +62,8 @@ class ToxicityModel:
         labelled = lookup(texts, marks, ["doc_id"], row_id=["text_hash"], how="inner")
 
         in_sample = _sample_condition(labelled, limits)
-        sample = labelled.where(in_sample).select("text_hash", "toxic", "text").distinct().toArrow()
-        sample = sample.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
-        network = train_network(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+        network = _train(labelled.where(in_sample), settings)
+        release_memory()
         return cls(network, *_calibrate(network, labelled, in_sample))
 
     def judge(self, documents: DataFrame) -> DataFrame:
@@ -127,6 +126,11 @@ def _sample_condition(labelled: DataFrame, limits: SampleLimits) -> Column:
     return eligible & below_cut
 
 
+def _train(sample: DataFrame, settings: NetworkSettings) -> TextCnn:
+    rows = sample.select("text_hash", "toxic", "text").distinct().orderBy("text_hash", "toxic").toArrow()
+    return train_network(rows["text"], rows["toxic"].to_numpy(), settings)
+
+
 def _calibrate(network: TextCnn, labelled: DataFrame, in_sample: Column) -> tuple[dict[str, float], float]:
     """A threshold for each language, and one for all together."""
     score = _score(network, F.when(~in_sample, F.col("text")))
@@ -151,11 +155,7 @@ def _calibrate(network: TextCnn, labelled: DataFrame, in_sample: Column) -> tupl
 
 
 def _score(network: TextCnn, text: Column) -> Column:
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return by_piece(lambda piece: pa.array(network.probabilities(piece)), texts)
-
-    return toxicity(text)
+    return by_piece(lambda texts: pa.array(network.probabilities(texts)), text, "double")
 
 
 def _valid_text() -> Column:

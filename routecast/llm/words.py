@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Working on this much text at a time keeps NumPy's temporary arrays small enough for the processor's caches.
 PIECE_BYTES = 1 << 20
@@ -18,15 +20,30 @@ _LANE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(_LANE_BYTES + 1)
 
 
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
-    """Runs of consecutive texts with about ``size`` bytes each. A text is never split; there is at least one run."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    """One or more runs of consecutive texts with about ``size`` bytes each, or of lists with as many values."""
+    length_of = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    lengths = length_of(texts).fill_null(0).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def by_piece(compute: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = PIECE_BYTES) -> pa.Array:
-    """One value per text, computed piece by piece."""
-    return pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts, size)])
+def by_piece(compute: Callable[[pa.Array], pa.Array], column: Column, returns: str, size: int = PIECE_BYTES) -> Column:
+    """The expression that gives each text or array of a column the value that ``compute`` gives it.
+
+    Spark's batches can be large. They are worked on and handed back in ``pieces``, which bounds a task's memory.
+    """
+
+    def piecewise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (compute(batch[piece]) for batch in batches for piece in pieces(batch, size))
+        release_memory()
+
+    return F.arrow_udf(piecewise, returns)(column)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A Python process outlives its work, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +56,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
