@@ -13,17 +13,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.llm.merge_replay import Vocabulary, replay_merges
+from routecast.llm.word_splitting import character_kinds, split_words
 from routecast.llm.words import binary_array, by_piece, flat_bytes, offsets_of, pieces
 
-# How texts are split into words before merging: contractions, letters, numbers, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The text that shares one replay. More of it has relatively fewer distinct words, but takes more memory.
 SHARD_BYTES = 8 << 20
 
@@ -45,8 +41,8 @@ class BytePairCodec:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text. A null or empty text has none."""
-        vocabulary = self.vocabulary
-        return by_piece(lambda shard: encode_shard(shard, vocabulary), text, "array<int>", SHARD_BYTES)
+        vocabulary, kinds = self.vocabulary, character_kinds()
+        return by_piece(lambda shard: encode_shard(shard, vocabulary, kinds), text, "array<int>", SHARD_BYTES)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for. Nulls stand for nothing; an id outside the vocabulary is an error."""
@@ -58,10 +54,10 @@ class BytePairCodec:
 
         Given ``encode`` beside ``decode`` of it, Spark would encode every text twice.
         """
-        vocabulary = self.vocabulary
+        vocabulary, kinds = self.vocabulary, character_kinds()
 
         def there_and_back(shard: pa.Array) -> pa.Array:
-            ids = encode_shard(shard, vocabulary)
+            ids = encode_shard(shard, vocabulary, kinds)
             decoded = [_decode(ids[piece], vocabulary.tokens) for piece in pieces(ids, _DECODED_TOKENS)]
             return pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], ["token_ids", "decoded"])
 
@@ -73,51 +69,12 @@ class BytePairCodec:
         return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def encode_shard(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """The token ids of each text."""
-    stretches, stretches_by_text = _stretches(texts)
-    stretches = stretches.dictionary_encode()
-    words, words_by_stretch = _words(stretches.dictionary)
+def encode_shard(texts: pa.Array, vocabulary: Vocabulary, kinds: np.ndarray) -> pa.ListArray:
+    """The token ids of each text, given the ``character_kinds``."""
+    words, first_words = split_words(texts, kinds)
     words = words.dictionary_encode()
-
-    word_ids = replay_merges(words.dictionary, vocabulary)
-    stretch_ids = _joined(word_ids.take(words.indices), words_by_stretch)
-    return _joined(stretch_ids.take(stretches.indices), stretches_by_text)
-
-
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a visible ASCII character.
-
-    No match of the split pattern crosses such a place or looks across it, so the pattern need only see each distinct
-    stretch once.
-    """
-    data, offsets = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts), np.searchsorted(cuts, offsets)
-
-
-def _words(stretches: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The matches of the split pattern, which cover each stretch. Bytes that are no UTF-8 count as signs."""
-    split_ascii = regex.compile(SPLIT_PATTERN).findall
-    # Which characters are letters depends on the Unicode version. That of this engine is tiktoken's.
-    split_any = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
-    lengths, first_words = [], [0]
-    for stretch in stretches.to_numpy(zero_copy_only=False):
-        if stretch.isascii():
-            lengths += map(len, split_ascii(stretch.decode()))
-        else:
-            readable = stretch.decode(errors="surrogateescape").encode(errors="replace").decode()
-            lengths += [len(word.encode()) for word, _ in split_any(readable)]
-        first_words.append(len(lengths))
-    return binary_array(flat_bytes(stretches)[0], offsets_of(lengths)), np.array(first_words)
-
-
-def _joined(lists: pa.ListArray, groups: np.ndarray) -> pa.ListArray:
-    """Concatenate the lists between each two consecutive offsets of ``groups``."""
-    return pa.ListArray.from_arrays(lists.offsets.take(groups), lists.values)
+    ids = replay_merges(words.dictionary, vocabulary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:

@@ -21,12 +21,16 @@ _NO_RANK = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens by rank, which is also their id, and every pair of tokens whose bytes together are a token."""
+    """Tokens by rank, which is also their id, and every pair of tokens whose bytes together are a token.
+
+    ``can_be_outranked`` marks the tokens that are part of a pair with a lower rank than their own.
+    """
 
     tokens: pa.Array
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
+    can_be_outranked: np.ndarray
 
     @classmethod
     def of(cls, ranks: Mapping[bytes, int]) -> "Vocabulary":
@@ -39,11 +43,13 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        keys, merged = zip(*merges, (np.iinfo(np.int64).max, _NO_RANK))
+        keys, merged = np.array([*merges, (np.iinfo(np.int64).max, _NO_RANK)]).T.copy()
         by_rank = {rank: token for token, rank in ranks.items()}
         tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
         byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        return cls(tokens, byte_ids, np.array(keys, np.int64), np.array(merged, np.int32))
+        parts = np.stack(np.divmod(keys[:-1], 1 << 32))
+        can_be_outranked = np.isin(np.arange(len(tokens)), parts[merged[:-1] < parts])
+        return cls(tokens, byte_ids, keys, merged.astype(np.int32), can_be_outranked)
 
     def rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The rank that each pair merges to, or one above all ranks."""
@@ -61,7 +67,7 @@ def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
 
 class _Replay:
-    """The linked tokens of all words. One more position, which holds no token, is the neighbour at every word's edge."""
+    """The linked tokens of all words. One more position, without a token, is the neighbour at each word's edge."""
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, self.offsets = flat_bytes(words)
@@ -78,7 +84,10 @@ class _Replay:
         self.pair_rank = np.full(edge + 1, _NO_RANK, np.int32)
         self.positions_by_rank: dict[int, list[np.ndarray]] = {}
         self.ranks_due: list[int] = []
-        self._index(np.arange(edge, dtype=np.int32))
+
+        rank_of_bytes = vocabulary.rank_of(vocabulary.byte_ids[:, None], vocabulary.byte_ids)
+        paired = np.flatnonzero(self.token[self.after] != self.nothing)
+        self._list(paired, rank_of_bytes[data[paired], data[paired + 1]])
 
     def run(self) -> pa.ListArray:
         while self.ranks_due:
@@ -93,19 +102,24 @@ class _Replay:
 
     def _index(self, positions: np.ndarray) -> None:
         """List the pairs that start at ``positions``. Their older entries are skipped when they come up."""
-        ranks = self.vocabulary.rank_of(self.token[positions], self.token[self.after[positions]])
+        self._list(positions, self.vocabulary.rank_of(self.token[positions], self.token[self.after[positions]]))
+
+    def _list(self, positions: np.ndarray, ranks: np.ndarray) -> None:
         self.pair_rank[positions] = ranks
-        order = np.argsort(ranks)[: np.count_nonzero(ranks != _NO_RANK)]
-        ranks, positions = ranks[order], positions[order]
-        for start, end in pairwise([*np.flatnonzero(run_starts(ranks)).tolist(), len(ranks)]):
-            rank = int(ranks[start])
+        entries = np.empty((len(ranks), 2), "<i4")
+        entries[:, 0], entries[:, 1] = positions, ranks
+        # Read as one number, each entry sorts by its rank first, and in place.
+        entries.view("<i8").sort(axis=0)
+        positions, ranks = entries[: np.count_nonzero(ranks != _NO_RANK)].T
+        starts = np.flatnonzero(run_starts(ranks))
+        for rank, (start, end) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(ranks)])):
             if rank not in self.positions_by_rank:
                 heapq.heappush(self.ranks_due, rank)
             self.positions_by_rank.setdefault(rank, []).append(positions[start:end])
 
     def _merge(self, positions: np.ndarray, rank: int) -> None:
         separate = self._without_overlaps(positions)
-        merged = self._until_outranked(separate, rank)
+        merged = self._until_outranked(separate, rank) if self.vocabulary.can_be_outranked[rank] else separate
         absorbed = self.after[merged]
         beyond = self.after[absorbed]
         self.token[merged], self.token[absorbed], self.pair_rank[absorbed] = rank, self.nothing, _NO_RANK

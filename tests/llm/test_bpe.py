@@ -1,16 +1,19 @@
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from routecast.llm.bpe import SPLIT_PATTERN, BytePairCodec, encode_shard
+from routecast.llm.bpe import BytePairCodec, encode_shard
 from routecast.llm.merge_replay import Vocabulary
 from routecast.llm.queries import RANK_FILE
+from routecast.llm.word_splitting import SPLIT_PATTERN, character_kinds, split_words
 from tests.llm.support import ODD_DOCUMENTS, assert_rows_with_clashing_columns, table, with_clashing_columns
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+FRAGMENTS = [*"  \n\x1c\x00\x85\u3000''stdlmrveS1²é漢😀𝒜.", "'re", "'ll", "'ve"]
 
 
 def tiktoken_for(vocabulary):
@@ -18,6 +21,10 @@ def tiktoken_for(vocabulary):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+def ids_of(texts, vocabulary):
+    return encode_shard(pa.array(texts, pa.string()), vocabulary, character_kinds()).to_pylist()
+
+
 @pytest.fixture(scope="module")
 def codec():
     return BytePairCodec.load(RANK_FILE)
@@ -28,24 +35,37 @@ def expected_ids(codec):
     return tiktoken_for(codec.vocabulary)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+def test_words_are_the_matches_of_the_split_pattern(texts):
+    words, offsets = split_words(pa.array(texts, pa.string()), character_kinds())
+    by_text = [words[start:end].cast(pa.string()).to_pylist() for start, end in zip(offsets, offsets[1:])]
+    assert by_text == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+@settings(deadline=None)
+@given(st.lists(st.binary()))
+def test_any_bytes_survive_the_round_trip(codec, texts):
+    encoded = encode_shard(pa.array(texts, pa.binary()), codec.vocabulary, character_kinds())
+    assert [b"".join(codec.vocabulary.tokens.take(ids.values).to_pylist()) for ids in encoded] == texts
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text() | st.text(" \n\t\x1c\x85 　'stdlme1²é漢.<|>")))
 def test_any_text_is_encoded_as_tiktoken_does(codec, expected_ids, texts):
-    encoded = encode_shard(pa.array(texts, pa.string()), codec.vocabulary)
-    assert encoded.to_pylist() == [expected_ids(text or "") for text in texts]
+    assert ids_of(texts, codec.vocabulary) == [expected_ids(text or "") for text in texts]
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=40)))
 def test_ranks_in_any_order_are_replayed_as_tiktoken_does(tokens, texts):
     vocabulary = Vocabulary.of({token: rank for rank, token in enumerate([*SINGLE_BYTES, *map(str.encode, tokens)])})
-    encoded = encode_shard(pa.array(texts, pa.string()), vocabulary)
-    assert encoded.to_pylist() == list(map(tiktoken_for(vocabulary), texts))
+    assert ids_of(texts, vocabulary) == list(map(tiktoken_for(vocabulary), texts))
 
 
 def test_characters_from_all_over_unicode_are_split_as_tiktoken_does(codec, expected_ids):
     texts = [f"a{chr(point)}'s" for point in range(0, 0x34000, 7) if not 0xD800 <= point < 0xE000]
-    assert encode_shard(pa.array(texts), codec.vocabulary).to_pylist() == list(map(expected_ids, texts))
+    assert ids_of(texts, codec.vocabulary) == list(map(expected_ids, texts))
 
 
 def test_odd_documents_are_encoded_and_decoded_again(spark, codec, expected_ids):
