@@ -17,9 +17,12 @@ from routecast.llm.simhash import drop_near_duplicates
 from routecast.session import build_session
 from routecast.workspace import new_work_folder, stored
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below their language's threshold, by a model learnt from the dataset's labels."""
+    _prefer_small_batches(spark)
     return fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
@@ -30,6 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 4-word SimHash fingerprints within 4 bits, keep the row with the smallest id."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,10 +44,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, none for null, and tell whether they decode to that text again."""
-    codec = BytePairCodec.load(RANK_FILE)
-    round_trips = codec.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    kept = ["doc_id", "lang", "source", "n_tokens", "token_ids"]
-    return codec.tokenize(docs).select(*kept, round_trips.alias("round_trips"))
+    _prefer_small_batches(spark)
+    trip = BytePairCodec.load(RANK_FILE).round_trip(F.col("text"))
+    return docs.select(
+        "doc_id",
+        "lang",
+        "source",
+        F.size(trip.token_ids).cast("long").alias("n_tokens"),
+        trip.token_ids.alias("token_ids"),
+        (trip.decoded == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
+    )
 
 
 STAGES = [
@@ -72,5 +82,14 @@ def main(arguments: list[str] | None = None) -> None:
     run(build_session(), options.data_dir).write.parquet(options.output)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session names a size.
+
+    Batches lie outside an executor's heap, where there is little room, and Spark's default allows 64 MiB for each.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 if __name__ == "__main__":
     main()
