@@ -123,3 +123,17 @@ def test_auc_is_exact_when_equal_probabilities_span_many_tasks(spark, set_conf):
         return number, len(positives), len(negatives), sum(wins) / len(wins) if wins else None
 
     assert_same_rows(rows_of(one_vs_rest_auc(small_frame(spark, rows, schema))), map(expected, range(4)))
+
+
+@pytest.mark.parametrize("payload", ["sequence(1, 500)", "array(struct(repeat('x', 4000)))", "binary(space(4000))"])
+def test_nested_values_count_towards_the_broadcast_limit(spark, set_conf, capsys, payload):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = spark.range(1).selectExpr("id", f"{payload} AS payload")
+    for limit, is_broadcast in ((3000, False), (5000, True)):
+        lookup(spark.range(9), table, ["id"], ["id"], max_broadcast_bytes=limit).explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
+def test_keys_spread_over_the_whole_table_keep_little_of_it(spark):
+    is_near = near_keys_of(spark.range(0, 4097 * 4096, 4096), "id")
+    assert 4097 <= spark.range(4097 * 4096).where(is_near).count() <= 4097 * 64
