@@ -16,6 +16,7 @@ from routecast.llm.text_cnn import NetworkSettings, TextCnn, train_network
 from routecast.llm.words import by_piece, release_memory
 from routecast.operators.frames import small_frame
 from routecast.operators.joins import lookup
+from routecast.workspace import checkpointed
 
 # Thresholds are chosen in one process, from a histogram per language. More languages than this are refused.
 MAX_LANGUAGES = 10_000
@@ -119,7 +120,8 @@ def _sample_condition(labelled: DataFrame, limits: SampleLimits) -> Column:
     for label in (0, 1):
         of_class = F.col("toxic") == label
         lengths = labelled.where(eligible & of_class).select("text_hash", length.alias("length")).distinct()
-        lowest = lengths.orderBy("text_hash").limit(limits.texts).collect()
+        # Collected directly, every task would send its own lowest.
+        lowest = sorted(checkpointed(lengths.orderBy("text_hash").limit(limits.texts)).collect())
         fitting = int(np.searchsorted(np.cumsum([row.length for row in lowest]), limits.text_bytes, "right"))
         if fitting:
             below_cut |= of_class & (F.col("text_hash") <= lowest[fitting - 1].text_hash)
