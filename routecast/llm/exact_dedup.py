@@ -72,6 +72,8 @@ class DigestIndex:
         digest = F.unhex(F.sha2(text_or_empty(), 256))
         digests = stored(documents.select(*identity(), digest.alias("digest")), "digests")
         groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        # While the index is small, Spark would move the anti-join below the aggregate and send a hot text to one task.
+        groups = stored(groups, "groups")
         self._append_unseen(groups)
 
         holders = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
