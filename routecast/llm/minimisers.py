@@ -11,12 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.llm.documents import identity
 from routecast.llm.words import Words, pieces, ranges, run_starts, scramble
 from routecast.operators.joins import lookup
+from routecast.operators.skew import find_hot_keys, shuffle_tasks
 
 # Stands for a null id while texts are compared, so that such a document comes after all others.
 LAST_ID = (1 << 63) - 1
@@ -109,6 +110,24 @@ def shared_seeds(documents: DataFrame, winnowing: Winnowing, with_anchor_words:
     return seeds.withColumns({side: F.col(side).cast("string") for side in ("before", "after")})
 
 
+def find_hot_anchors(documents: DataFrame, winnowing: Winnowing) -> Column | None:
+    """A condition that holds for an ``anchor`` with too many occurrences for one task; None without any anchors.
+
+    Most occurrences of such an anchor lie in batches where it is frequent. Elsewhere anchors are counted as null, so
+    hardly anything is shuffled.
+    """
+    frequent_share = 1 / (8 * shuffle_tasks(documents))
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"] for batch in batches):
+            hashes = np.concatenate([Anchors.of(Words.of(texts[piece]), winnowing).hashes for piece in pieces(texts)])
+            values, counts = np.unique(hashes, return_counts=True)
+            is_rare = counts <= max(frequent_share * len(hashes), 1)
+            yield pa.record_batch({"anchor": pa.array(values.repeat(counts), mask=is_rare.repeat(counts))})
+
+    return find_hot_keys(documents.select("text").mapInArrow(frequent, "anchor long"), ["anchor"])
+
+
 def _sightings(batch: pa.RecordBatch, winnowing: Winnowing) -> pa.RecordBatch:
     """All anchors of a batch, arranged so that none is a hot key.
 

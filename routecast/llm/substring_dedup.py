@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.llm.documents import IDENTITY
-from routecast.llm.minimisers import Winnowing, shared_seeds
+from routecast.llm.minimisers import Winnowing, find_hot_anchors, shared_seeds
 from routecast.llm.repeats import cut_repeats, maximal_repeats
-from routecast.operators.skew import find_hot_keys, shuffle_tasks
+from routecast.operators.skew import shuffle_tasks
 
 SHORT_PASSAGES = Winnowing(window=13, anchor=6)
 
@@ -31,12 +31,12 @@ def remove_repeated_substrings(documents: DataFrame, winnowing: Winnowing = SHOR
 def repeated_substrings(documents: DataFrame, winnowing: Winnowing = SHORT_PASSAGES) -> DataFrame:
     """The ``maximal_repeats`` that ``remove_repeated_substrings`` cuts out."""
     seeds = shared_seeds(documents, winnowing, with_anchor_words=False)
-    return maximal_repeats(_matches(_extended(_paired(seeds)), winnowing))
+    pairs = _paired(seeds, find_hot_anchors(documents, winnowing))
+    return maximal_repeats(_matches(_extended(pairs), winnowing))
 
 
-def _paired(seeds: DataFrame) -> DataFrame:
+def _paired(seeds: DataFrame, is_hot: Column | None) -> DataFrame:
     """Give each seed the earliest of its anchor as its ``source``. A hot anchor ``is_split`` and has several."""
-    is_hot = find_hot_keys(seeds, ["anchor"])
     seeds = seeds.withColumn("is_split", F.lit(False) if is_hot is None else is_hot)
     part = F.when(F.col("is_split"), F.pmod(F.hash("doc_id", "position"), shuffle_tasks(seeds)))
     earliest = F.first(F.struct("doc_id", "before", "after"))

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from routecast.llm.minimisers import Anchors, Winnowing
+from routecast.llm.minimisers import Anchors, Winnowing, find_hot_anchors, shared_seeds
 from routecast.llm.substring_dedup import remove_repeated_substrings
 from routecast.llm.suffix_dedup import remove_repeated_passages, sparse_suffix_array
 from routecast.llm.words import Words
@@ -75,6 +75,16 @@ def test_texts_full_of_partial_matches_in_tiny_batches(spark, set_conf, remove):
     assert 0.1 < sum(row.n_removed for row in result) / sum(row.n_words for row in result) < 0.9
 
 
+@BOTH
+def test_a_passage_in_most_documents_is_split_over_tasks_and_still_kept_once(spark, remove):
+    winnowing, passage = Winnowing(window=8, anchor=3), prose("hot", 8)
+    rows = [document(n, f"{prose(n, n % 2, 3)} {passage} {prose(-n - 0.5, n % 3, 2)}") for n in range(150)]
+    documents = table(spark, rows)
+    seeds = shared_seeds(documents, winnowing, with_anchor_words=False)
+    assert seeds.where(find_hot_anchors(documents, winnowing)).count() >= 150
+    assert_same_rows(outcome(remove(documents, winnowing).collect()), brute_force(rows, 8))
+
+
 @BOTH
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark, remove):
     rows = [document(1, "a b c d"), document(2, "e f g"), document(3, "  x\n\na  b\tc d e f g y,\nz b c d\n")]
