@@ -6,6 +6,7 @@ findings that someone has labelled, removes those false positives.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +20,7 @@ from routecast.llm.documents import IDENTITY, identity, text_or_empty, with_note
 from routecast.llm.secret_features import CONTEXT_CHARACTERS, Describer, candidate_spans
 from routecast.llm.words import by_piece, pieces
 from routecast.operators.frames import small_frame
-from routecast.workspace import checkpointed
+from routecast.workspace import checkpointed, stored
 
 # What the forest sees of a finding.
 EVIDENCE = ("candidate", "before", "after", "path")
@@ -35,9 +36,9 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     ``path`` names the column that tells where a text came from. Null and empty texts have no findings, and a document
     delivered twice has each of its findings twice.
     """
-    spotted = by_piece(_spot, F.make_valid_utf8(text_or_empty()), f"array<struct<{_SPOTTED}>>").alias("spotted")
-    found = documents.select(*identity(), F.col(path).cast("string").alias("path"), spotted)
-    return found.select(*IDENTITY, F.inline("spotted"), "path")
+    spotted = by_piece(_spot, F.make_valid_utf8("text"), f"array<struct<{_SPOTTED}>>")
+    texts = documents.select(*identity(), F.col(path).cast("string").alias("path"), text_or_empty().alias("text"))
+    return texts.select(*IDENTITY, F.inline(spotted), "path")
 
 
 def common_words(documents: DataFrame, count: int = 50_000) -> list[str]:
@@ -49,7 +50,13 @@ def common_words(documents: DataFrame, count: int = 50_000) -> list[str]:
 
     texts = documents.select(F.make_valid_utf8(text_or_empty()).alias("text"))
     totals = texts.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").limit(count).collect()]
+    totals = stored(totals, "word_counts")
+
+    # Every task would send its own top words. Knowing how frequent they must be, all send about ``count`` together.
+    by_frequency = totals.groupBy("n").count().orderBy(F.desc("n")).limit(count).collect()
+    reached = accumulate(words for _, words in by_frequency)
+    floor = next((row.n for row, words in zip(by_frequency, reached) if words >= count), 0)
+    return [row.word for row in totals.where(F.col("n") >= floor).orderBy(F.desc("n"), "word").limit(count).collect()]
 
 
 @dataclass(frozen=True)
