@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,29 @@ _SALTS_PER_TASK = 2
 _RUN_BITS, _MAX_RUNS, _MAX_RANGES = (6, 12, 18, 24, 36, 50), 1 << 14, 32
 
 
+@dataclass(frozen=True)
+class MeasuredTable:
+    """A table with one row per key, computed once and measured, for any number of joins."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> "MeasuredTable":
+        """Compute ``table``. It ``is_small`` if it fits into ``max_broadcast_bytes``."""
+        # Renaming gives the columns identities of their own, in case the table was derived from the rows to join.
+        table = checkpointed(table).toDF(*table.columns)
+        return cls(table, _size_in_bytes(table) <= max_broadcast_bytes)
+
+    def joined_to(
+        self, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str | Column], how: str = "left"
+    ) -> DataFrame:
+        """Join ``rows`` to the table: by a broadcast if it is small, and otherwise by a ``salted_join``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(rows, self.rows, keys, row_id, how)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -31,15 +55,11 @@ def lookup(
 
     The table is computed once and measured. It is broadcast if it fits; otherwise this is a ``salted_join``.
     """
-    # Renaming gives the columns identities of their own, in case the table was derived from the rows.
-    table = checkpointed(table).toDF(*table.columns)
-    if _size_in_bytes(table) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, row_id, how)
+    return MeasuredTable.of(table, max_broadcast_bytes).joined_to(rows, keys, row_id, how)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str | Column], how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` (inner, left, semi or anti) to a ``table`` of any size that has one row per key.
 

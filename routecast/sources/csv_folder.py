@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from routecast.functions.csv_text import line_fault
 from routecast.operators.csv_lines import data_lines
 from routecast.operators.frames import with_fields_of
-from routecast.operators.joins import lookup
+from routecast.operators.joins import MeasuredTable, lookup
 from routecast.schema import EXPORT_FILE_NAME
 from routecast.sources import files
 from routecast.workspace import checkpointed, pinned
@@ -62,12 +62,12 @@ class CsvFolder:
         inspected = with_fields_of(rows, F.struct(line_fault("line_text").alias("fault")))
         reject = F.when(F.isnotnull("fault") & F.isnotnull("filled_no"), F.struct("row_no", "line_text", "fault"))
         tallies = checkpointed(_tallies(inspected, reject.alias("reject")))
-        shifts = checkpointed(self._shifts(tallies))
+        shifts = self._shifts(tallies)
 
         rejects = tallies.where("reject IS NOT NULL").selectExpr(*_SPLIT, "reject.*", "last_filled_no AS filled_no")
         lines, faulty = _numbered(rows, shifts), data_lines(_numbered(rejects, shifts, "fault"))
         sound = lookup(data_lines(lines), rejects.select("row_no"), ["row_no"], ["row_no"], how="anti")
-        return CheckedLines(lines.drop("row_no"), sound, faulty, shifts.agg(F.sum("data_lines")).first()[0] or 0)
+        return CheckedLines(lines.drop("row_no"), sound, faulty, shifts.rows.agg(F.sum("data_lines")).first()[0] or 0)
 
     def hidden_folders(self) -> list[str]:
         """The folders with wanted files that Spark finds only if it is told of them."""
@@ -92,20 +92,23 @@ class CsvFolder:
     def _wanted(self, reader: DataFrameReader | DataStreamReader, roots: str | list[str]) -> DataFrame:
         return reader.text(roots, pathGlobFilter=files.escape_glob(self.file_name))
 
-    def _shifts(self, tallies: DataFrame) -> DataFrame:
+    def _shifts(self, tallies: DataFrame) -> MeasuredTable:
         """For each split, its file and what to add to its ids. Both come from counting up to the split's last line."""
         file_path, first_line = self._origin_of(self._place_of("location"))
-        last_line = first_line - 1 + F.sum("lines").over(Window.partitionBy("location").orderBy("split_start"))
+        so_far = Window.partitionBy("file_path", "location").orderBy("split_start")
         has_header = (F.col("last_line") == F.col("lines")) & F.col("starts_filled")
         last_position = F.sum("data_lines").over(Window.partitionBy("file_path").orderBy("last_line")) - 1
-        return (
+        shifts = (
             tallies.groupBy(*_SPLIT)
             .agg(
                 *(F.sum(name).alias(name) for name in ("lines", "filled_lines")),
                 *(F.max(name).alias(name) for name in ("last_row_no", "last_filled_no")),
                 F.min_by("starts_filled", "first_row_no").alias("starts_filled"),
             )
-            .withColumns({"file_path": file_path, "last_line": last_line})
+            .withColumn("file_path", file_path)
+            # One shuffle serves both windows.
+            .repartition("file_path")
+            .withColumn("last_line", first_line - 1 + F.sum("lines").over(so_far))
             .withColumn("data_lines", F.col("filled_lines") - has_header.cast("int"))
             .select(
                 *_SPLIT,
@@ -115,6 +118,7 @@ class CsvFolder:
                 (last_position - F.col("last_filled_no")).alias("position_shift"),
             )
         )
+        return MeasuredTable.of(shifts, _MAX_SHIFT_BYTES)
 
     def _origin_of(self, place: Column) -> tuple[Column, Column]:
         """The path under which the file at ``place`` is reported, and the number of its first line."""
@@ -144,7 +148,7 @@ def _tallies(rows: DataFrame, *set_apart: Column) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame, shifts: DataFrame, *others: str) -> DataFrame:
-    placed = lookup(rows, shifts, _SPLIT, ["row_no"], max_broadcast_bytes=_MAX_SHIFT_BYTES)
+def _numbered(rows: DataFrame, shifts: MeasuredTable, *others: str) -> DataFrame:
+    placed = shifts.joined_to(rows, _SPLIT, ["row_no"])
     line_no, position = "row_no + line_shift AS line_no", "filled_no + position_shift AS position"
     return placed.selectExpr("file_path", line_no, "line_text", position, "row_no", *others)
