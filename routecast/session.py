@@ -13,6 +13,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams checkpoint frames in every batch; Spark drops those files once the frames are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's batch or a fit's pass runs more generated classes than the 100 that Spark keeps, and every stream
+    # would get a class loader of its own. Either way the same code would be compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
