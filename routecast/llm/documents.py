@@ -1,9 +1,12 @@
 """Name documents, and bring decisions that were made on narrow rows back to their texts."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.operators.joins import lookup
+from routecast.operators.joins import MeasuredTable
 from routecast.workspace import stored, unique_name
 
 # A word is a run of anything but ASCII white space.
@@ -29,18 +32,31 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def joined_by_id(texts: DataFrame, table: DataFrame, other_keys: Sequence[str] = (), how: str = "left") -> DataFrame:
+    """Join ``texts`` to a ``table`` that has one row per ``doc_id`` and ``other_keys``. Null ids match each other.
+
+    Texts are shuffled only if the table is too large to broadcast and they are not bucketed by ``doc_id``.
+    """
+    measured = MeasuredTable.of(table)
+    # Structs compare nulls as equal, but only the bare id lets Spark use a table's buckets.
+    is_bare = not measured.is_small and measured.rows.where("doc_id IS NULL").isEmpty()
+    key = F.col("doc_id") if is_bare else F.struct("doc_id")
+    keyed = replace(measured, rows=measured.rows.withColumn("id", key).drop("doc_id"))
+    # The rows of a document that was delivered very often differ only in where they were read.
+    return keyed.joined_to(texts.withColumn("id", key), ["id", *other_keys], [F.spark_partition_id()], how).drop("id")
+
+
 def with_notes(documents: DataFrame, notes: DataFrame) -> tuple[DataFrame, str]:
     """Give each document its row of ``notes``, which have at most one row per ``IDENTITY``.
 
-    Returns the documents with one more column, a struct that is null without a note, and that column's name. Texts
-    are shuffled only if the notes are too large to broadcast.
+    Returns the documents with one more column, a struct that is null without a note, and that column's name.
     """
     name = unique_name("note")
-    # Packed in a struct, the caller's columns can't clash with the join's. Structs also compare nulls as equal.
-    rows = documents.select(F.struct("*").alias("row"), F.struct(*identity()).alias("document"))
+    # Packed in a struct, the caller's columns can't clash with the join's.
+    rows = documents.select(F.struct("*").alias("row"), *identity())
     fields = [column for column in notes.columns if column not in IDENTITY]
-    table = notes.select(F.struct(*IDENTITY).alias("document"), F.struct(*fields).alias(name))
-    return lookup(rows, table, ["document"], row_id=["document"]).select("row.*", name), name
+    table = notes.select(*IDENTITY, F.struct(*fields).alias(name))
+    return joined_by_id(rows, table, ["text_hash"]).select("row.*", name), name
 
 
 def keep_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.llm.documents import identity
+from routecast.llm.documents import identity, joined_by_id
 from routecast.llm.words import Words, pieces, ranges, run_starts, scramble
-from routecast.operators.joins import lookup
 from routecast.operators.skew import find_hot_keys, shuffle_tasks
 
 # Stands for a null id while texts are compared, so that such a document comes after all others.
@@ -98,18 +97,24 @@ def shared_seeds(documents: DataFrame, winnowing: Winnowing, with_anchor_words:
         parts = (batch[piece] for batch in batches for piece in pieces(batch["text"]))
         return (_seeds(part, winnowing, with_anchor_words) for part in parts)
 
-    texts = documents.select(*identity(), "text").withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
+    texts, filled_id = documents.select(*identity(), "text"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id")
     same_anchor = Window.partitionBy("anchor")
     in_several = F.col("is_shared") | (F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor))
-    sightings = texts.select("doc_id", "text").mapInArrow(sight, _SIGHTINGS).withColumn("is_shared", in_several)
+    sightings = texts.select(filled_id, "text").mapInArrow(sight, _SIGHTINGS).withColumn("is_shared", in_several)
 
     by_block = sightings.where("is_shared").groupBy("doc_id", F.expr(f"ordinal div {_MARK_BITS}").alias("block"))
     blocks = by_block.agg(F.expr(f"bit_or(shiftleft(1L, ordinal % {_MARK_BITS}))").alias("bits"))
     marks = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("marks"))
-    seeds = lookup(texts, marks, ["doc_id"], row_id=["text_hash"], how="inner").mapInArrow(excerpt, _SEEDS)
+    marked = joined_by_id(texts, marks.select(original_ids(), "marks"), how="inner")
+    seeds = marked.select(filled_id, "text_hash", "text", "marks").mapInArrow(excerpt, _SEEDS)
     return seeds.withColumns({side: F.col(side).cast("string") for side in ("before", "after")})
 
 
+def original_ids() -> Column:
+    """A row for each ``doc_id`` that a compared id may stand for: itself, and for ``LAST_ID`` also null."""
+    return F.explode(F.array_distinct(F.array("doc_id", F.nullif("doc_id", F.lit(LAST_ID))))).alias("doc_id")
+
+
 def find_hot_anchors(documents: DataFrame, winnowing: Winnowing) -> Column | None:
     """A condition that holds for an ``anchor`` with too many occurrences for one task; None without any anchors.
 

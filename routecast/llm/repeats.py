@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.llm.documents import IDENTITY, with_notes
-from routecast.llm.minimisers import LAST_ID
+from routecast.llm.minimisers import original_ids
 from routecast.llm.words import Words, pieces
 from routecast.operators.joins import salted_join
 from routecast.workspace import stored
@@ -30,8 +30,8 @@ def maximal_repeats(matches: DataFrame) -> DataFrame:
     known = matches.where("window_hash IS NULL").select(*place).union(later.select(*place))
     gathered = known.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
     edges = gathered.withColumns({side + "s": F.sort_array(f"matches.{side}") for side in ("start", "end")})
-    doc_id = F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id")
-    return edges.select(doc_id, "text_hash", _merged(F.col("starts"), F.col("ends")).alias("spans"))
+    merged = edges.withColumn("spans", _merged(F.col("starts"), F.col("ends")))
+    return merged.select(original_ids(), "text_hash", "spans")
 
 
 def cut_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -1,13 +1,55 @@
 """Bringing decisions back to texts when they are too many to broadcast, as they are on a large corpus."""
 
-from routecast.llm.documents import identity, keep_once
+import pytest
+from pyspark.sql import functions as F
+
+from routecast.llm.documents import identity, keep_once, with_notes
+from routecast.llm.minimisers import Winnowing, shared_seeds
+from routecast.llm.suffix_dedup import remove_repeated_passages
 from routecast.operators import joins
-from tests.llm.support import ODD_DOCUMENTS, assert_rows_with_clashing_columns, plan_of, table, with_clashing_columns
+from routecast.workspace import unique_name
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    assert_rows_with_clashing_columns,
+    document,
+    plan_of,
+    prose,
+    table,
+    with_clashing_columns,
+)
+from tests.llm.test_repeats import brute_force, outcome
+from tests.support import assert_same_rows
 
 
-def test_a_shuffle_keeps_the_same_odd_rows_as_a_broadcast(spark, monkeypatch, set_conf):
+@pytest.fixture(autouse=True)
+def nothing_is_broadcast(monkeypatch, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "_size_in_bytes", lambda _: joins.MAX_BROADCAST_BYTES + 1)
+
+
+def test_texts_that_are_bucketed_by_id_are_never_shuffled(spark, set_conf):
+    set_conf("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    rows, name = [document(n, f"{prose(n, 9)} {prose(n % 7 + 0.5, 12)}") for n in range(60)], unique_name("corpus")
+    table(spark, rows).write.bucketBy(5, "doc_id").saveAsTable(name)
+    documents, winnowing = spark.table(name), Winnowing(window=8, anchor=3)
+
+    cut = remove_repeated_passages(documents, winnowing)
+    kept = keep_once(documents, documents.select(*identity(), (F.col("doc_id") < 9).alias("kept")))
+
+    for plan in map(plan_of, (cut, kept, shared_seeds(documents, winnowing, with_anchor_words=True))):
+        assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert_same_rows(outcome(cut.collect()), brute_force(rows, 8))
+    assert_same_rows(map(tuple, kept.collect()), rows[:9])
+
+
+def test_a_document_that_was_delivered_very_often_is_split_over_tasks(spark):
+    documents = table(spark, [document(1, "again")] * 400).repartition(16)
+    noted, note = with_notes(documents, documents.select(*identity(), F.lit(7).alias("mark")).distinct())
+    loads = noted.where(F.col(note)["mark"] == 7).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in loads) == 400 and max(row["count"] for row in loads) <= 250
+
+
+def test_a_shuffle_keeps_the_same_odd_rows_as_a_broadcast(spark):
     documents = with_clashing_columns(table(spark, ODD_DOCUMENTS))
     verdicts = documents.select(*identity(), documents.text.startswith("w").eqNullSafe(True).alias("kept"))
 

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from routecast.llm.minimisers import Anchors, Winnowing, find_hot_anchors, shared_seeds
+from routecast.llm.minimisers import LAST_ID, Anchors, Winnowing, find_hot_anchors, shared_seeds
 from routecast.llm.substring_dedup import remove_repeated_substrings
 from routecast.llm.suffix_dedup import remove_repeated_passages, sparse_suffix_array
 from routecast.llm.words import Words
@@ -54,7 +54,7 @@ def test_every_window_has_one_anchor_which_depends_on_its_words_alone(texts, anc
 
 @pytest.mark.parametrize(("remove", "width"), [(remove_repeated_substrings, 13), (remove_repeated_passages, 50)])
 def test_planted_passages_and_odd_rows_with_the_default_threshold(spark, remove, width):
-    rows = list(ODD_DOCUMENTS)
+    rows = [*ODD_DOCUMENTS, document(LAST_ID, prose("shared", 70))]
     for length in (width - 1, width, width + 1, 3 * width):
         ids, passage = range(100 * length, 100 * length + 12), prose(f"passage {length}", length)
         rows += [document(n, f"{prose(n, n % 4)} {passage} {prose(-n - 0.5, n % 3)}") for n in ids]
