@@ -1,6 +1,6 @@
 """The operators with their production settings, applied to the corpus tables of a dataset folder.
 
-Where an operator returns whole texts or token ids, its query reports digests of them, so that runs can be compared.
+Some queries report digests in place of texts or token ids, so that runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,12 +77,16 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 or more words that an earlier one has."""
-    return _kept_words(remove_repeated_substrings(read_table(spark, data_dir, "documents")))
+    cut = remove_repeated_substrings(read_table(spark, data_dir, "documents"))
+    other_than_one_space = f"[{SPACES}]{{2,}}|[{SPACES}&&[^ ]]"
+    kept = F.trim(F.regexp_replace(text_or_empty(), other_than_one_space, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the passages of 50 or more words that an earlier one has."""
-    return _kept_words(remove_repeated_passages(read_table(spark, data_dir, "documents")))
+    """Each document without the passages of 50 or more words that an earlier one has, and where they stood."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", "spans", "text")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,9 +102,3 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 0
-
-
-def _kept_words(cut: DataFrame) -> DataFrame:
-    other_than_one_space = f"[{SPACES}]{{2,}}|[{SPACES}&&[^ ]]"
-    kept = F.trim(F.regexp_replace(text_or_empty(), other_than_one_space, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -1,6 +1,8 @@
 """What the corpus queries return, stated plainly for DuckDB, wherever SQL can say it."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_SPACED_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+[\x20\x09-\x0D]*')"
+_INDENT = r"regexp_extract(text, '^[\x20\x09-\x0D]*')"
 
 EXACT_COPIES = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -19,20 +21,32 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores QUALIFY rank <= 5
 """
 
-_WORDS_OUTSIDE_REPEATS = f"""
-WITH words AS (SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
-               FROM (SELECT doc_id, {_WORDS} AS list FROM documents)),
+_COVERED_WORDS = f"""
+WITH words AS (SELECT doc_id, unnest(list) AS word, unnest(spaced) AS spaced, generate_subscripts(list, 1) AS place
+               FROM (SELECT doc_id, {_WORDS} AS list, {_SPACED_WORDS} AS spaced FROM documents)),
 windows AS (
     SELECT *, CASE WHEN count(*) OVER ahead = {{width}} THEN string_agg(word, ' ') OVER ahead END AS content FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {{width}} - 1 FOLLOWING)),
 judged AS (SELECT *, content IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY content) AS repeats FROM windows),
 covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS {{width}} - 1 PRECEDING) AS goes
-    FROM judged)
+    FROM judged)"""
+
+WORDS_OUTSIDE_SHORT_REPEATS = f"""{_COVERED_WORDS.format(width=13)}
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
-WORDS_OUTSIDE_SHORT_REPEATS = _WORDS_OUTSIDE_REPEATS.format(width=13)
-WORDS_OUTSIDE_LONG_REPEATS = _WORDS_OUTSIDE_REPEATS.format(width=50)
+WORDS_OUTSIDE_LONG_REPEATS = f"""{_COVERED_WORDS.format(width=50)},
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run FROM covered WHERE goes),
+edges AS (SELECT doc_id, min(place) - 1 AS opens, max(place) AS closes FROM runs GROUP BY doc_id, run),
+cuts AS (SELECT doc_id, list(struct_pack(start := opens, "end" := closes) ORDER BY opens) AS found
+         FROM edges GROUP BY doc_id),
+kept AS (SELECT doc_id, count(*) AS total, count(*) FILTER (goes) AS gone,
+                string_agg(spaced, '' ORDER BY place) FILTER (NOT goes) AS rest
+         FROM covered GROUP BY doc_id)
+SELECT doc_id, coalesce(total, 0) AS n_words, coalesce(gone, 0) AS n_removed, coalesce(found, []) AS spans,
+       {_INDENT} || coalesce(rest, '') AS text
+FROM documents LEFT JOIN kept USING (doc_id) LEFT JOIN cuts USING (doc_id)
+"""
