@@ -10,7 +10,7 @@ model keeps a bitmap of the hashes that it saw, far finer than the table, and gi
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,10 @@ class NetworkSettings:
     embedding_rate: float = 0.5
     seed: int = 0
 
+    def __post_init__(self):
+        if self.dimensions < 2:
+            raise ValueError("a word's vector needs at least two dimensions")
+
 
 @dataclass(frozen=True)
 class TextCnn:
@@ -61,6 +65,10 @@ class TextCnn:
         windows, _, first_windows = self.windows(np.where(was_seen, codes % unseen, unseen), counts)
         return self.decide(np.maximum.reduceat(self.kernels @ windows.T, first_windows[:-1], axis=1).T)[1]
 
+    def for_share(self, share: float) -> "TextCnn":
+        """A network that was trained on even classes, for texts of which this share has class 1."""
+        return replace(self, output_bias=self.output_bias + np.float32(math.log(share / (1 - share))))
+
     def windows(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word vectors under a filter at each position, each word's position, and each text's first window.
 
@@ -152,10 +160,11 @@ def gradients(
 def _initial_weights(
     examples: Sequence[np.ndarray], labels: np.ndarray, settings: NetworkSettings, random: np.random.Generator
 ) -> list[np.ndarray]:
-    """Start with each row's evidence for class 1 in the first dimension, and with filters that respond to it.
+    """Start with each row's evidence for class 1 in two dimensions, and with filters that each respond to one.
 
     Max pooling passes gradients to one window per filter. From a random start, that is rarely one of the few telling
-    words of a long text (Li et al., 2017).
+    words of a long text (Li et al., 2017). Nor can one filter count. So every row has its evidence in the first
+    dimension and in one that its number picks: the more telling words a text has, the more filters respond.
     """
     texts = np.zeros((2, settings.table_rows), np.float32)
     for rows, label in zip(examples, labels):
@@ -163,11 +172,14 @@ def _initial_weights(
     share = (labels.sum() + 1) / (len(labels) + 2)
     evidence = np.log1p(texts[1] / (_PRIOR_TEXTS * share)) - np.log1p(texts[0] / (_PRIOR_TEXTS * (1 - share)))
     embeddings = np.zeros((settings.table_rows + 1, settings.dimensions), np.float32)
-    embeddings[:-1, 0] = np.where(texts[1] > 1, np.maximum(evidence, 0), 0) / 3
+    telling = np.flatnonzero((texts[1] > 1) & (evidence > 0))
+    embeddings[telling, 0] = evidence[telling] / 3
+    embeddings[telling, 1 + telling % (settings.dimensions - 1)] = evidence[telling]
 
     widths = np.repeat(settings.widths, settings.filters_per_width)
     kernels = random.normal(0, 0.1, (len(widths), widths.max(), settings.dimensions))
-    kernels[np.arange(len(widths)), random.integers(widths), 0] += 1
+    filters = np.arange(len(widths))
+    kernels[filters, random.integers(widths), filters % settings.dimensions] += 1
     kernels[np.arange(widths.max()) >= widths[:, None]] = 0
     dense = [kernels.reshape(len(widths), -1), -random.random(len(widths)), np.full(len(widths), 0.1), [-1]]
     return [embeddings, *(np.array(weights, np.float32) for weights in dense)]

@@ -54,8 +54,8 @@ class ToxicityModel:
         """Learn from the documents (with ``lang``) that ``labels`` mark by ``doc_id`` as ``toxic`` 0 or 1.
 
         Null ids and other labels are ignored, and of contrary labels 1 wins. The network sees a hash-chosen sample
-        within ``limits``. Every labelled row that it did not see, an eighth at least, goes into the thresholds.
-        Without any labels, nothing is toxic.
+        within ``limits``, and its scores are adjusted to the toxic share of all labels. Every labelled row that it
+        did not see, an eighth at least, goes into the thresholds. Without any labels, nothing is toxic.
         """
         known = labels.where(F.col("toxic").cast("int").isin(0, 1))
         marks = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -63,7 +63,8 @@ class ToxicityModel:
         labelled = lookup(texts, marks, ["doc_id"], row_id=["text_hash"], how="inner")
 
         in_sample = _sample_condition(labelled, limits)
-        network = _train(labelled.where(in_sample), settings)
+        toxic, total = marks.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
+        network = _train(labelled.where(in_sample), settings).for_share((toxic + 1) / (total + 2))
         release_memory()
         return cls(network, *_calibrate(network, labelled, in_sample))
 

@@ -68,6 +68,21 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_in_another_order()
     assert ((network.probabilities(texts[500:]) >= 0.5) == labels[500:]).mean() > 0.9
 
 
+def test_several_rude_words_count_for_more_than_one():
+    rude, labels = prose("rude", 30).replace("w", "x").split(), np.arange(600) % 2
+    planted = (random.Random(n).sample(rude, 4 if label else n % 8 == 0) for n, label in enumerate(labels))
+    # Two other words lie between the rude ones, so that no filter sees two of them at once.
+    texts = pa.array([text_with(n, " zz yy ".join(["", *words, ""])) for n, words in enumerate(planted)])
+    network = train_network(texts[:400], labels[:400])
+    assert ((network.probabilities(texts[400:]) >= 0.5) == labels[400:]).mean() > 0.95
+
+
+def test_odds_follow_the_share_of_toxic_texts(model):
+    texts = pa.array(["", text_with(1, "grobnak")])
+    even, rare = model.network.probabilities(texts), model.network.for_share(0.1).probabilities(texts)
+    assert rare / (1 - rare) == pytest.approx(even / (1 - even) / 9, rel=1e-4)
+
+
 def test_unlabelled_documents_are_judged_right(spark, model):
     judged = model.judge(table(spark, CORPUS[800:]))
     assert rows_of(judged.select("doc_id", "is_toxic")) == [(n, n % 4 == 0) for n in range(800, 1000)]
