@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.functions.splits import SPLIT_SEED, TEST, TRAIN, random_side
+from routecast.functions.splits import SPLIT_SEED, TEST, TRAIN, hash_side, random_side
 from routecast.functions.status import describe_status
 from routecast.models.codes import fit_codes
 from routecast.models.fitting import CONVERGED, FitSettings, TrainingSet
@@ -28,12 +28,15 @@ _CONTEST_SCHEMA = record(model_name=TEXT, test_flights=LONG, accuracy=DOUBLE, lo
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """What a training run saw and achieved. ``model_version`` is None if there was nothing to learn from."""
+    """What a training run saw and achieved.
+
+    ``model_version`` is None if there was nothing to learn from, and ``split_seed`` if the split was by hash.
+    """
 
     model_version: int | None
     label_rule: str
     fit_settings: dict[str, float]
-    split_seed: int
+    split_seed: int | None
     table_rows: int
     missing_values: dict[str, int]
     missing_after_drop: dict[str, int]
@@ -50,7 +53,7 @@ class TrainingReport:
 
 
 def stored_report(registry: ModelRegistry) -> TrainingReport | None:
-    """The report on the current model; None if that model did not come from ``train``."""
+    """The report on the current model; None if that model was trained elsewhere."""
     text = registry.report(registry.next_version() - 1)
     return TrainingReport(**json.loads(text)) if text else None
 
@@ -91,7 +94,7 @@ def promote_if_better(flights: DataFrame, registry: ModelRegistry, settings: Fit
     """Fit a candidate, and save it only if its log loss on the held-out flights is below the current model's.
 
     Returns the figures of ``candidate`` and ``saved``. The flights need a ``flight_id`` for the hash split, and are
-    labelled by the current model's rule.
+    labelled by the current model's rule. A promoted model is saved with its ``TrainingReport``.
     """
     models = {"saved": registry.current().model}
     late_is_positive = models["saved"].late_is_positive
@@ -106,7 +109,11 @@ def promote_if_better(flights: DataFrame, registry: ModelRegistry, settings: Fit
     measured = {row.model: row for row in quality(outcomes, "model").collect()}
     is_better = "candidate" in measured and measured["candidate"].log_loss < measured["saved"].log_loss
     if is_better:
-        version = registry.save(models["candidate"])
+        version, candidate = registry.next_version(), models["candidate"]
+        scored = candidate.score(labelled.withColumn("split", hash_side()))
+        counts = _figures(labelled_schedules(flights, late_is_positive), scored)
+        report = TrainingReport(version, describe_status(late_is_positive), asdict(settings), None, **counts)
+        registry.save(candidate, version, report=report.as_text())
         logger.info("promoted the candidate to version %s", version)
 
     figures = {name: (row.flight_count, row.accuracy, row.log_loss) for name, row in measured.items()}
