@@ -148,7 +148,8 @@ def test_a_model_is_challenged_under_its_own_label_rule_and_its_report_goes_with
 
     promote_if_better(late, registry)
     promoted = registry.current()
-    assert promoted.version == 2 and promoted.model.late_is_positive and stored_report(registry) is None
+    assert promoted.version == 2 and promoted.model.late_is_positive
+    assert stored_report(registry).model_version == 2 and ">= 60" in stored_report(registry).label_rule
     assert promoted.model.score(training_rows(late, late_is_positive=True)).where("prediction <> status").count() == 0
 
 
