@@ -1,10 +1,11 @@
 """From raw documents to training tokens: drop toxic documents, exact copies and near copies, mix, and encode.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``. ``DATA_DIR`` holds ``documents.parquet`` and
-``labels.parquet``.
+``labels.parquet``. With ``--work FOLDER``, a run that was stopped goes on after its last finished stage.
 """
 
 import argparse
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from routecast.llm.mixing import Mixture
 from routecast.llm.queries import RANK_FILE, RECIPE, fit_toxicity, read_table
 from routecast.llm.simhash import drop_near_duplicates
 from routecast.session import build_session
-from routecast.workspace import new_work_folder, stored
+from routecast.sources import files
+from routecast.workspace import new_work_folder, stored, unique_name
 
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -67,10 +69,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the dataset's documents. Each result is written to the shared folder and read again."""
+    return stored(resume(spark, sf_dir, new_work_folder(spark, "pipeline")), "tokens")
+
+
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Apply the ``STAGES`` that have no result in ``work`` yet, and return the last one's, for the caller to write.
+
+    Every attempt at a stage writes a folder of its own, which counts once Spark has marked it as complete. A work
+    folder serves one dataset, which must not change between attempts; another dataset is refused.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    _reserve(spark, work, files.qualified_path(spark, sf_dir))
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
+        marks = files.paths(spark, work, f"{name}_*/_SUCCESS")
+        folder = posixpath.dirname(marks[0]) if marks else f"{work}/{unique_name(name)}"
+        if not marks:
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(files.escape_glob(folder))
+    return last(spark, docs, sf_dir)
 
 
 def main(arguments: list[str] | None = None) -> None:
@@ -78,8 +95,20 @@ def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new Parquet folder for the encoded documents")
-    options = parser.parse_args(arguments)
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    parser.add_argument("--work", help="a shared folder for the stages' results; name it again to resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    resume(spark, options.data_dir, options.work or new_work_folder(spark, "pipeline")).write.parquet(options.output)
+
+
+def _reserve(spark: SparkSession, work: str, dataset: str) -> None:
+    """Note which dataset a work folder serves, or fail if it serves another."""
+    note = f"{work}/_dataset"
+    if not files.exists(spark, note):
+        files.write_text(spark, note, dataset)
+    elif (served := files.read_text(spark, note)) != dataset:
+        raise ValueError(f"{work} holds results for {served}, not for {dataset}")
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:

@@ -1,6 +1,8 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -38,3 +40,37 @@ def test_an_empty_dataset_goes_through_from_the_command_line(spark, tmp_path, se
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
     tokens = pq.read_table(tmp_path / "tokens")
     assert len(tokens) == 0 and "token_ids" in tokens.column_names
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, broken = [], {"second"}
+
+    def appending(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            word = F.raise_error("stopped").cast("string") if name in broken else F.lit(name)
+            return docs.withColumn("text", F.concat_ws(" ", "text", word))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending(name) for name in ("first", "second", "third")])
+    table(spark, [document(1, "raw")]).write.parquet(str(tmp_path / "documents.parquet"))
+    data_dir, work = str(tmp_path), str(tmp_path / "work [a b]")
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.resume(spark, data_dir, work)
+
+    broken.clear()
+    assert [row.text for row in corpus_pipeline.resume(spark, data_dir, work).collect()] == ["raw first second third"]
+    assert started == ["first", "second", "second", "third"]
+    assert [row.text for row in corpus_pipeline.run(spark, data_dir).collect()] == ["raw first second third"]
+
+    table(spark, [document(2, "other")]).write.parquet(str(tmp_path / "other" / "documents.parquet"))
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.resume(spark, str(tmp_path / "other"), work)
+
+
+def test_an_output_that_exists_is_refused_before_any_work(spark, tmp_path, set_conf, capsys):
+    set_conf("spark.sql.session.timeZone", "UTC")
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path / "no dataset"), str(tmp_path)])
+    assert "exists already" in capsys.readouterr().err
