@@ -16,7 +16,7 @@ from routecast.llm.text_cnn import NetworkSettings, TextCnn, train_network
 from routecast.llm.words import by_piece, release_memory
 from routecast.operators.frames import small_frame
 from routecast.operators.joins import lookup
-from routecast.workspace import checkpointed
+from routecast.workspace import checkpointed, stored
 
 # Thresholds are chosen in one process, from a histogram per language. More languages than this are refused.
 MAX_LANGUAGES = 10_000
@@ -60,7 +60,8 @@ class ToxicityModel:
         known = labels.where(F.col("toxic").cast("int").isin(0, 1))
         marks = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         texts = documents.select(*identity(), "lang", _valid_text().alias("text"))
-        labelled = lookup(texts, marks, ["doc_id"], row_id=["text_hash"], how="inner")
+        # The labelled rows are read four times, which must not mean as many scans or shuffles of the corpus.
+        labelled = stored(lookup(texts, marks, ["doc_id"], row_id=["text_hash"], how="inner"), "labelled")
 
         in_sample = _sample_condition(labelled, limits)
         toxic, total = marks.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()

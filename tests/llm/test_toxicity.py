@@ -128,3 +128,16 @@ def test_the_fit_stays_within_its_limits(spark, monkeypatch):
 def test_without_labels_nothing_is_toxic(spark):
     model = ToxicityModel.fit(table(spark, []), table(spark, [], LABELS))
     assert model.drop_toxic(table(spark, CORPUS[:8])).count() == 8
+
+
+def test_fitting_reads_the_corpus_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents = table(spark, [document(n, f"text {n}") for n in range(40)])
+    ToxicityModel.fit(documents.mapInArrow(counted, documents.schema), table(spark, [(1, 0), (2, 1)], LABELS))
+    assert rows_read.value == 40
